@@ -1,0 +1,42 @@
+"""Numbering rows in order without sorting them in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from eventmill.scratch import materialize
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``position``: 1, 2, 3 and so on over the whole table in ``order``.
+
+    A range sort numbers the rows inside each range, and the sizes of the earlier ranges give its offset. The
+    sorted rows are stored first, because range bounds are sampled and would differ between two evaluations.
+    """
+    ranged = materialize(
+        # Sorting on the input partition last lets a run of equal rows span several ranges.
+        rows.withColumn("_origin", F.spark_partition_id())
+        .orderBy(*order, "_origin")
+        .select(
+            *rows.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_serial")
+        )
+    )
+    # One row per shuffle partition, whatever the size of the table.
+    ranges = ranged.groupBy("_range").agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
+    shifts = ranges.select(
+        "_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_last")).alias("_shift")
+    )
+    return ranged.join(F.broadcast(shifts), "_range").select(
+        *rows.columns, (F.col("_serial") + F.col("_shift")).alias("position")
+    )
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Each group's first ``count`` rows in ``order``, numbered by ``place``.
+
+    For a count up to 1000 Spark applies the cut in every input partition before the shuffle, so a large group
+    never arrives whole in one task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
