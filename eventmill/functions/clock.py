@@ -54,6 +54,11 @@ def from_epoch_seconds(seconds: Column | str) -> Column:
     return _epoch() + F.when(in_range, seconds).cast("interval second")
 
 
+def from_epoch_millis(millis: Column | str) -> Column:
+    """Like ``from_epoch_seconds``, for milliseconds."""
+    return from_epoch_seconds(_column(millis).cast("decimal(19,0)") / 1000)
+
+
 def monday_of(day: Column | str) -> Column:
     """The Monday on or before a date or zone-less timestamp."""
     return F.trunc(_column(day).cast("date"), "week")

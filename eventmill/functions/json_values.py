@@ -7,12 +7,6 @@ type is null. The one exception is a number in place of text, which gives its di
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _kind(value: Column) -> Column:
-    """The first three letters of the value's Spark type, which tell all JSON types apart."""
-    return F.schema_of_variant(value).substr(1, 3)
-
-
 # JSON types by the first letters of their Spark types. BIGINT is the only integer.
 _JSON_TYPES = {
     "STR": "string",
@@ -23,18 +17,33 @@ _JSON_TYPES = {
     "ARR": "array",
     "OBJ": "object",
 }
+INTEGER_KIND = "BIG"
 _NUMBERS = ("BIG", "DEC", "DOU")
 
 
+def kind_of(value: Column) -> Column:
+    """The first three letters of the value's Spark type, which tell all JSON types apart."""
+    return F.schema_of_variant(value).substr(1, 3)
+
+
 def property_of(key: str) -> Column:
-    """The member of a parsed line's ``properties`` with exactly this key."""
+    """The member with exactly this key, of ``properties`` parsed as a map or a struct."""
     return F.col("properties")[key]
 
 
+def stored_property(key: str) -> Column:
+    """The member with exactly this key, of ``properties`` held as one VARIANT as in the stored event tables."""
+    return F.try_variant_get("properties", f'$["{key}"]', "variant")
+
+
+def json_type_of_kind(kind: Column) -> Column:
+    """The JSON type that a ``kind_of`` stands for."""
+    return F.try_element_at(F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair)), kind)
+
+
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``array`` or ``object``; null for an absent or null value."""
-    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    return F.try_element_at(names, _kind(value))
+    return json_type_of_kind(kind_of(value))
 
 
 def is_filled(value: Column) -> Column:
@@ -44,27 +53,32 @@ def is_filled(value: Column) -> Column:
 
 def is_object(value: Column) -> Column:
     """True for a JSON object; false for anything else, and for an absent value."""
-    return _kind(value).eqNullSafe("OBJ")
+    return value.try_cast("struct<>").isNotNull()
 
 
 def as_string(value: Column) -> Column:
     """A JSON string and nothing else."""
-    return F.when(_kind(value) == "STR", value.try_cast("string"))
+    return F.when(kind_of(value) == "STR", value.try_cast("string"))
 
 
 def as_text(value: Column) -> Column:
     """A JSON string, or the digits of a number."""
-    return F.when(_kind(value).isin("STR", *_NUMBERS), value.try_cast("string"))
+    return F.when(kind_of(value).isin("STR", *_NUMBERS), value.try_cast("string"))
 
 
 def as_integer(value: Column) -> Column:
     """A JSON integer that fits 64 bits."""
-    return F.when(_kind(value) == "BIG", value.try_cast("bigint"))
+    return F.when(kind_of(value) == INTEGER_KIND, value.try_cast("bigint"))
 
 
 def as_double(value: Column) -> Column:
     """Any JSON number."""
-    return F.when(_kind(value).isin(*_NUMBERS), value.try_cast("double"))
+    return F.when(kind_of(value).isin(*_NUMBERS), value.try_cast("double"))
+
+
+def as_boolean(value: Column) -> Column:
+    """A JSON ``true`` or ``false``."""
+    return F.when(kind_of(value) == "BOO", value.try_cast("boolean"))
 
 
 def as_text_list(value: Column) -> Column:

@@ -4,8 +4,9 @@ Repeated events multiply in a join. Multiplying their counts instead keeps a bur
 one task, and the rows are only written out again at the very end.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,20 @@ def expand_copies(counted: DataFrame) -> DataFrame:
     width = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.least(F.col("copies") - F.col("_done"), F.lit(COPIES_PER_CHUNK)).cast("int")
     return (
-        chunks.repartition(width, *chunks.columns)
+        chunks.repartition(width)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
         .drop("copies", "_done", "_copy")
     )
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie in the same Arrow batch, without a shuffle.
+
+    A streaming ``dropDuplicates`` has no such partial step, and would send every copy of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 2_000
 MAX_SALTS = 16_384
 MAX_SALTED_KEYS = 10_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,3 +56,15 @@ def salted_join(
     rows = join_on(rows, hot, keys, "left").select(*rows.columns, scatter.alias("_salt"))
     lookup = join_on(lookup, hot, keys, "left").select(*lookup.columns, repeat.alias("_salt"))
     return join_on(rows, lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that match a row of ``wanted`` in all of its columns.
+
+    The wanted keys are counted first. Up to ``MAX_BROADCAST_KEYS`` are broadcast, so that a large table is
+    filtered without being shuffled; more than that take a salted join.
+    """
+    wanted = wanted.distinct()
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        return join_on(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    return salted_join(rows, wanted, wanted.columns, "left_semi")

@@ -1,76 +1,109 @@
-"""Propagating values along weighted edges, the computation behind PageRank and absorption probabilities."""
+"""Pushing values along weighted edges, the computation behind PageRank and absorption probabilities."""
 
 import math
+from collections import defaultdict
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.operators.joins import hot_keys
 from eventmill.scratch import materialize
 
-EDGES_PER_TASK = 250_000
-_STEPS_PER_JOB = 10
+EDGES_PER_BLOCK = 1_000_000
+
+_MAX_LOCAL_STEPS = 200
+_SETTLED = -1
 
 
 def propagate(
-    edges: DataFrame, seeds: DataFrame, max_steps: int, tolerance: float = 0, edges_per_task: int = EDGES_PER_TASK
+    edges: DataFrame,
+    seeds: DataFrame,
+    max_steps: int | None = None,
+    tolerance: float = 1e-10,
+    edges_per_block: int = EDGES_PER_BLOCK,
 ) -> DataFrame:
-    """Repeat ``value = seed + sum(weight * value of the source)`` over each node's incoming edges.
+    """Each ``node`` with its ``value``: its own seed plus all that flows to it from the seeds.
 
-    ``edges`` has ``source``, ``target`` and ``weight``. ``seeds`` has a ``node`` and its ``seed`` for every node,
-    and the values start at the seeds. The result has each ``node`` and its ``value`` after ``max_steps``, or once a
-    step adds no more than ``tolerance`` of the total. Seeds and weights must not be negative.
+    ``edges`` has ``source``, ``target`` and the ``weight`` by which a flow along it is multiplied. ``seeds`` has
+    ``node`` and ``seed``. Neither may be negative. A flow takes at most ``max_steps`` edges. Without that limit the
+    weights out of a node must sum to less than 1, and flows go on until under ``tolerance`` of the seeds is moving.
 
-    The edges are partitioned once and stay in place; a step shuffles only pre-summed values.
+    Nodes are hashed into blocks, each holding the edges out of its nodes. In one pass a task follows the flows for
+    as long as they stay inside its block, and Spark shuffles those that leave to their next block.
     """
-    spark = edges.sparkSession
-    stored = materialize(_salted_links(edges, seeds))
-    tasks = max(1, math.ceil(stored.count() / edges_per_task))
-    session = _iteration_session(spark, tasks)
-    links = _reopen(stored, session).repartition(tasks, "node", "salt").sortWithinPartitions("node", "salt").persist()
-    sums = [F.sum(F.col("seed") + F.col("weight") * F.col("value")).alias("value"), F.max("salts").alias("salts")]
-    per_salt = [F.col("node"), F.col("value"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")]
+    edges = materialize(edges)
+    blocks = max(1, math.ceil(edges.count() / edges_per_block))
+    blocked, send = _partition(edges, blocks, edges_per_block)
+    flows = [materialize(seeds.select("node", F.lit(0).alias("step"), F.col("seed").alias("flow")))]
+    is_moving = F.col("step").between(0, 0 if max_steps is None else max_steps - 1)
+
+    def amount_moving() -> float:
+        return flows[-1].where(is_moving).select(F.sum("flow")).first()[0] or 0.0
+
+    moving = amount_moving()
+    negligible = tolerance * moving if max_steps is None else 0.0
+    blocked.persist()
     try:
-        values = links.where(F.col("salts").isNotNull()).select("node", F.col("seed").alias("value"), "salts")
-        total = 0.0
-        for done in range(0, max(max_steps, 1), _STEPS_PER_JOB):
-            steps = min(_STEPS_PER_JOB, max_steps - done)
-            for _ in range(steps):
-                arriving = links.join(values.select(*per_salt), ["node", "salt"])
-                values = arriving.groupBy(F.col("target").alias("node")).agg(*sums)
-            values = materialize(values)
-            if tolerance:
-                before, total = total, values.select(F.sum("value")).first()[0] or 0.0
-                if total - before <= steps * tolerance * total:
-                    break
+        while moving > negligible:
+            inflow = send(flows[-1].where(is_moving).groupBy("node", "step").agg(F.sum("flow").alias("flow")))
+            together = blocked.groupBy("block").cogroup(inflow.groupBy("block"))
+            flows.append(materialize(together.applyInPandas(_push(max_steps), "node string, step int, flow double")))
+            moving = amount_moving()
     finally:
-        links.unpersist()
-    return _reopen(values, spark).select("node", "value")
+        blocked.unpersist()
+    return reduce(DataFrame.union, flows).groupBy("node").agg(F.sum("flow").alias("value"))
 
 
-def _salted_links(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The edges, a hub's spread over salts, and for each node a weightless loop with its seed and salt count."""
-    edges = edges.withColumnRenamed("source", "node")
-    hubs = F.broadcast(hot_keys(edges, ["node"]))
-    salts = F.coalesce("_salts", F.lit(1))
-    weighted = edges.join(hubs, "node", "left").withColumns(
-        {"salt": F.pmod(F.xxhash64("target"), salts), "seed": F.lit(0.0)}
-    )
-    loops = seeds.join(hubs, "node", "left").withColumns(
-        {"salt": F.lit(0), "target": F.col("node"), "weight": F.lit(0.0), "salts": salts}
+def _partition(edges: DataFrame, blocks: int, block_size: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The edges by ``block``, and a function that sends flows to the blocks holding the edges out of their ``node``.
+
+    The edges of a hub, a node that would overfill a block, are shared among all blocks. There are fewer hubs than
+    blocks, which bounds their broadcast.
+    """
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.hash(node), F.lit(blocks))
+
+    def mark_hubs(rows: DataFrame, node: str) -> DataFrame:
+        marks = hubs.select(F.col("source").alias(node), F.lit(True).alias(f"{node}_is_hub"))
+        return rows.join(F.broadcast(marks), node, "left").fillna({f"{node}_is_hub": False})
+
+    def send(flows: DataFrame) -> DataFrame:
+        all_blocks, own_block = F.sequence(F.lit(0), F.lit(blocks - 1)), F.array(block_of("node"))
+        block = F.explode(F.when(F.col("node_is_hub"), all_blocks).otherwise(own_block))
+        return mark_hubs(flows, "node").select(block.alias("block"), *flows.columns).repartition(blocks, "block")
+
+    hubs = materialize(edges.groupBy("source").count().where(F.col("count") > block_size))
+    blocked = (
+        mark_hubs(mark_hubs(edges, "source"), "target")
+        .withColumn("block", F.when(F.col("source_is_hub"), block_of("target")).otherwise(block_of("source")))
+        .withColumn("stays", ~F.col("target_is_hub") & (block_of("target") == F.col("block")))
     )
-    return weighted.unionByName(loops, allowMissingColumns=True).drop("_salts")
+    return blocked.select("block", "source", "target", "weight", "stays").repartition(blocks, "block"), send
 
 
-def _iteration_session(spark: SparkSession, tasks: int) -> SparkSession:
-    """A session of its own in which every step has the same plan and width, so that none is planned anew."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", tasks)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.constraintPropagation.enabled", False)
-    return session
+def _push(max_steps: int | None) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """One block's task. It reports each flow that reached a node, as settled or with the steps taken so far."""
+    steps = _MAX_LOCAL_STEPS if max_steps is None else max_steps
 
+    def push(edges: pd.DataFrame, inflow: pd.DataFrame) -> pd.DataFrame:
+        codes, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"], inflow["node"]]))
+        source, target, entry = np.split(codes, [len(edges), 2 * len(edges)])
+        weight, size = edges["weight"].to_numpy(), len(nodes)
+        stays = np.bincount(target, edges["stays"], size) > 0
+        moving = np.zeros(size)
+        reported = defaultdict(lambda: np.zeros(size))
+        for step in range(1, steps + 1):
+            moving = moving + np.bincount(entry, inflow["flow"] * (inflow["step"] == step - 1), size)
+            reached = np.bincount(target, weight * moving[source], size)
+            moving = reached * (stays & (step < steps))
+            reported[_SETTLED] += moving
+            reported[0 if max_steps is None else step] += reached - moving
+        return pd.concat(
+            pd.DataFrame({"node": nodes, "step": step, "flow": flow})[flow > 0] for step, flow in reported.items()
+        )
 
-def _reopen(stored: DataFrame, session: SparkSession) -> DataFrame:
-    return session.read.schema(stored.schema).parquet(*stored.inputFiles())
+    return push

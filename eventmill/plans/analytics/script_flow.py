@@ -1,7 +1,5 @@
 """How conversations flow through the units of the chat script. A completion's units, in order, are its route."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +93,7 @@ QUALIFY place <= 20
 """
 
 
-def unit_page_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def unit_page_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each unit's weighted PageRank over the moves between units.
 
     A jump lands on every unit alike, whether it is by choice or from a dead end. So each unit is seeded with 1,
@@ -108,8 +106,7 @@ def unit_page_rank(events: DataFrame, damping: float = 0.85, tolerance: float =
         (damping * F.col("probability")).alias("weight"),
     )
     seeds = moves.select(F.col("from_unit").alias("node"), F.lit(1.0).alias("seed")).distinct()
-    # What is still under way shrinks by at least the damping factor in each step.
-    totals = propagate(edges, seeds, math.ceil(math.log(tolerance, damping)), tolerance)
+    totals = materialize(propagate(edges, seeds))
     score = F.col("value") / totals.select(F.sum("value")).scalar()
     return totals.select(F.col("node").alias("unit"), score.alias("score"))
 

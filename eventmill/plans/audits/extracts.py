@@ -9,7 +9,7 @@ from eventmill.events import COMPLETION, EXPERIMENT, FIRST_START, START, SUBSCRI
 from eventmill.functions.json_values import is_filled, property_of
 from eventmill.plans.ingest.run_days import days_from
 from eventmill.sources.landing import first_and_latest_runs, in_runs
-from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL, PARSED_LINES_SQL, parse_lines, valid_lines
+from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL, PARSED_LINES_SQL, only_properties, parse_lines, valid_lines
 from eventmill.sources.tables import read_export_lines, small_table, use_all_cores
 
 # The properties that the feature export reads from each event type.
@@ -33,7 +33,7 @@ def extract_status(lines: DataFrame, first_day: date, last_day: date) -> DataFra
     run_ids = dict(latest)
     calendar = [(day, run_ids.get(day)) for day in days_from(first_day, last_day)]
     counts = (
-        parse_lines(use_all_cores(lines).where(in_runs(latest)), keys=())
+        parse_lines(use_all_cores(lines).where(in_runs(latest)), only_properties())
         .groupBy(F.col("export_day").alias("day"))
         .agg(F.count_if("valid").alias("valid_lines"), F.count_if(~F.col("valid")).alias("invalid_lines"))
     )
@@ -82,7 +82,7 @@ def property_coverage(lines: DataFrame) -> DataFrame:
         F.struct(F.lit(key).alias("property"), F.count_if(is_filled(property_of(key))).alias("filled")) for key in keys
     ]
     counts = (
-        valid_lines(use_all_cores(lines).where(in_runs(latest)), keys)
+        valid_lines(use_all_cores(lines).where(in_runs(latest)), only_properties(*keys))
         .where(F.col("event").isin(*REQUIRED_PROPERTIES))
         .groupBy(F.col("export_day").alias("day"), "event")
         .agg(F.count("*").alias("event_count"), F.array(*filled).alias("properties"))

@@ -48,18 +48,15 @@ def export_days(spark: SparkSession, settings: Settings, runs: Collection[Run],
     The days share one set of indicator columns, unless ``own_paths`` gives each just the ones that it needs.
     """
     features = _build_features(spark, settings, runs, scope=["day"])
-    header_for = _header_rule(spark, settings)
-    used = _used_paths(features, F.col("day"), len(runs))
-    everywhere = set().union(*used.values())
-    headers = {day: header_for(used.get(day, ()) if own_paths else everywhere) for day, _ in runs}
+    _write_days(features, settings, [run.export_day for run in runs], own_paths)
+    return Export(features)
 
-    def write(header: Header, days: list[date]) -> None:
-        rows = expand_copies(features.where(F.col("day").isin(days))).hint("rebalance", "day")
-        empty_days = [day for day in days if day not in used]
-        write_daily_exports(export_layout(rows, paths_of(header)), settings.exports, empty_days)
 
-    run_together(spark, [partial(write, *group) for group in days_by_header(headers).items()])
-    log.info("Exported %d days to %s", len(runs), settings.exports)
+def export_event_history(events: DataFrame, settings: Settings) -> Export:
+    """Replace the daily export of every day in an already parsed table of events."""
+    events = events.withColumnRenamed("export_day", "day")
+    features = materialize(conversation_features(events, scope=["day"]))
+    _write_days(features, settings, [row.day for row in events.select("day").distinct().collect()])
     return Export(features)
 
 
@@ -86,6 +83,21 @@ def _build_features(spark: SparkSession, settings: Settings, runs: Collection[Ru
     return features
 
 
+def _write_days(features: DataFrame, settings: Settings, days: Sequence[date], own_paths: bool = False) -> None:
+    spark = features.sparkSession
+    header_for = _header_rule(spark, settings)
+    used = _used_paths(features, F.col("day"), len(days))
+    everywhere = set().union(*used.values())
+    headers = {day: header_for(used.get(day, ()) if own_paths else everywhere) for day in days}
+
+    def write(header: Header, alike: list[date]) -> None:
+        rows = expand_copies(features.where(F.col("day").isin(alike))).hint("rebalance", "day")
+        write_daily_exports(export_layout(rows, paths_of(header)), settings.exports, set(alike) - set(used))
+
+    run_together(spark, [partial(write, *group) for group in days_by_header(headers).items()])
+    log.info("Exported %d days to %s", len(days), settings.exports)
+
+
 def _header_rule(spark: SparkSession, settings: Settings) -> Callable[[Iterable[str]], Header]:
     """How an export's columns follow from the paths in its rows."""
     if settings.vocabulary:

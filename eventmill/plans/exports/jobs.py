@@ -1,23 +1,25 @@
 """The export jobs: one day, chosen past days, a range of days, and the whole history."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmill.functions.encoders import STANDARD_PATHS
-from eventmill.plans.exports.build import Export, export_as_one_batch, export_days
+from eventmill.plans.exports.build import Export, export_as_one_batch, export_days, export_event_history
 from eventmill.plans.exports.delivery import deliver
-from eventmill.plans.features.conversations import conversation_features_sql
+from eventmill.plans.features.conversations import conversation_features_sql, feature_events_sql
 from eventmill.plans.ingest.run_days import days_from, parse_day_argument, resolve_call
 from eventmill.plans.ingest.staging import land_export_lines
 from eventmill.plans.schema.vocabulary import restore_template
+from eventmill.scratch import new_folder
 from eventmill.settings import Settings
 from eventmill.sources.exports import read_daily_exports
 from eventmill.sources.landing import landed_runs, latest_runs
 from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL, VALID_LINES_SQL
+from eventmill.sources.tables import read_app_events
 
 log = logging.getLogger(__name__)
 
@@ -74,13 +76,18 @@ def _export_latest(spark: SparkSession, settings: Settings, days: list[date], ow
     return replace(export_days(spark, settings, runs, own_paths), missing_days=missing)
 
 
+def _export_sql(valid_lines: str, scope: Sequence[str] = ()) -> str:
+    return conversation_features_sql(feature_events_sql(valid_lines), scope)
+
+
 def daily_features(spark: SparkSession, data_dir: str, today: date = date(2024, 3, 11)) -> DataFrame:
     """The daily job: yesterday's raw lines turned into the feature export, with the standard indicators."""
-    settings = replace(land_export_lines(spark, data_dir), template=restore_template(spark, data_dir))
+    landed = land_export_lines(spark, data_dir, resolve_call("local", None, today))
+    settings = replace(landed, template=restore_template(spark, data_dir))
     return run_daily(spark, settings, "local", today=today).rows().drop("day")
 
 
-DAILY_FEATURES_SQL = conversation_features_sql(f"{LATEST_VALID_LINES_SQL} AND export_day = DATE '2024-03-10'")
+DAILY_FEATURES_SQL = _export_sql(f"{LATEST_VALID_LINES_SQL} AND export_day = DATE '2024-03-10'")
 
 
 def backfill_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +95,7 @@ def backfill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_backfill(spark, land_export_lines(spark, data_dir)).rows()
 
 
-BACKFILL_FEATURES_SQL = conversation_features_sql(LATEST_VALID_LINES_SQL, ["day"])
+BACKFILL_FEATURES_SQL = _export_sql(LATEST_VALID_LINES_SQL, ["day"])
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +103,7 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history(spark, land_export_lines(spark, data_dir)).rows()
 
 
-HISTORY_FEATURES_SQL = conversation_features_sql(LATEST_VALID_LINES_SQL)
+HISTORY_FEATURES_SQL = _export_sql(LATEST_VALID_LINES_SQL)
 
 
 def rerun_day_export(
@@ -110,7 +117,7 @@ def rerun_day_export(
     return read_daily_exports(spark, settings.exports, STANDARD_PATHS)
 
 
-RERUN_DAY_EXPORT_SQL = conversation_features_sql(
+RERUN_DAY_EXPORT_SQL = _export_sql(
     f"""
     SELECT * FROM ({VALID_LINES_SQL})
     JOIN (SELECT export_day, CASE WHEN export_day IN (DATE '2024-02-28', DATE '2024-03-05') THEN max(run_id)
@@ -119,3 +126,13 @@ RERUN_DAY_EXPORT_SQL = conversation_features_sql(
     """,
     ["day"],
 )
+
+
+def write_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily CSV exports rebuilt from the event history, for days whose raw lines are gone, and read back."""
+    settings = Settings.under(new_folder(spark, "workspace"))
+    export_event_history(read_app_events(spark, data_dir), settings)
+    return read_daily_exports(spark, settings.exports, STANDARD_PATHS)
+
+
+WRITE_DAILY_CSV_SQL = conversation_features_sql("SELECT * FROM app_events", ["day"])

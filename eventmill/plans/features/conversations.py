@@ -21,7 +21,7 @@ from eventmill.functions.encoders import (
     path_set,
     path_set_sql,
 )
-from eventmill.functions.json_values import as_integer, as_text, as_text_list, integer_sql, property_of, text_sql
+from eventmill.functions.json_values import integer_sql, text_sql
 from eventmill.operators.copies import count_copies
 from eventmill.operators.joins import join_on
 from eventmill.plans.features.merge import (
@@ -33,23 +33,24 @@ from eventmill.plans.features.merge import (
 )
 from eventmill.plans.features.timing import gap_sql, start_gaps, timed_starts
 from eventmill.plans.features.users import conversation_counts
+from eventmill.plans.ingest.declared import DECLARED_PROPERTIES, declared_columns, properties_behind
 from eventmill.sources.exports import LEADING_COLUMNS, TRAILING_COLUMNS
 from eventmill.sources.ndjson import parse_lines
 
 EXCLUDED_FREQUENCY = "monthly"
 
-# The event columns behind the features, each with its property key and its reader.
-_FEATURE_PROPERTIES = {
-    "distinct_id": ("distinct_id", as_text),
-    "conversation_id": ("Conversation ID", as_text),
-    "app_version": ("$app_version", as_text),
-    "conversation_index": ("Conversation Index", as_integer),
-    "conversation_started_at": ("Conversation Started at", as_text),
-    "local_time": ("Date: Local Time", as_text),
-    "paths_completed": ("Paths Completed", as_text_list),
-    "ab_value": ("Value", as_text),
-    "frequency": ("Frequency", as_text),
-}
+# The event columns that the features are made from.
+FEATURE_INPUTS = (
+    "distinct_id",
+    "conversation_id",
+    "app_version",
+    "conversation_started_at",
+    "local_time",
+    "ab_value",
+    "frequency",
+    "conversation_index",
+    "paths_completed",
+)
 
 
 def parse_feature_events(lines: DataFrame) -> DataFrame:
@@ -57,17 +58,31 @@ def parse_feature_events(lines: DataFrame) -> DataFrame:
 
     Invalid lines stay, with ``valid`` false and their ``line_text``, so that one pass also feeds the quarantine.
     """
-    parsed = parse_lines(lines, [key for key, _ in _FEATURE_PROPERTIES.values()])
+    parsed = parse_lines(lines, properties_behind(FEATURE_INPUTS))
     return parsed.where(F.col("event").isin(*EVENT_TYPES) | ~F.col("valid")).select(
         "export_day",
         "run_id",
         "valid",
         F.when(~F.col("valid"), F.col("line_text")).alias("line_text"),
         F.col("event").alias("event_name"),
-        *(read(property_of(key)).alias(column) for column, (key, read) in _FEATURE_PROPERTIES.items()),
+        *declared_columns(FEATURE_INPUTS),
     )
 
 
+def feature_events_sql(valid_lines: str) -> str:
+    """``parse_feature_events`` for the lines that the statement ``valid_lines`` selects, as DuckDB SQL."""
+    texts = [f"{text_sql(DECLARED_PROPERTIES[name].key)} AS {name}" for name in FEATURE_INPUTS[:-2]]
+    return f"""
+    SELECT export_day, event AS event_name, {", ".join(texts)},
+           {integer_sql("Conversation Index")} AS conversation_index,
+           CASE WHEN json_type(properties, '/Paths Completed') = 'ARRAY' THEN
+               [json_extract_string(label, '$') FOR label IN json_extract(properties, '$."Paths Completed"[*]')
+                IF json_type(label) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')]
+           END AS paths_completed
+    FROM ({valid_lines}) WHERE event IN {EVENT_TYPES}
+    """
+
+
 def has_both_times() -> Column:
     """True for merged rows with both clock texts. Text that is there but unparsable counts."""
     return has("conversationstartedatconsta", "datelocaltimecomfirsta")
@@ -83,6 +98,12 @@ def is_exported() -> Column:
     return has_both_times() & is_not_monthly()
 
 
+EXPORTED_SQL = f"""
+conversationstartedatconsta IS NOT NULL AND datelocaltimecomfirsta IS NOT NULL
+AND frequencysubcon IS DISTINCT FROM '{EXCLUDED_FREQUENCY}'
+"""
+
+
 def encode_values(merged: DataFrame) -> DataFrame:
     """Parse the two clock texts, add ``hours_since_start`` and replace the experiment arm by its code."""
     return merged.withColumns(
@@ -142,25 +163,16 @@ def export_layout_sql(rows: str, scope: Sequence[str] = ()) -> str:
     FROM (SELECT *, {parse_clock_text_sql("conversationstartedatconsta")} AS started_at,
                  {parse_clock_text_sql("datelocaltimecomfirsta")} AS first_start_at,
                  coalesce({path_set_sql("pathscompletedconcom")}, ['path_n']) AS paths
-          FROM {rows}
-          WHERE conversationstartedatconsta IS NOT NULL AND datelocaltimecomfirsta IS NOT NULL
-            AND frequencysubcon IS DISTINCT FROM '{EXCLUDED_FREQUENCY}')
+          FROM {rows} WHERE {EXPORTED_SQL})
     """
 
 
-def conversation_features_sql(valid_lines: str, scope: Sequence[str] = ()) -> str:
-    """The export rows for the lines that the statement ``valid_lines`` selects, as DuckDB SQL."""
-    texts = [f"{text_sql(key)} AS {name}" for name, (key, read) in _FEATURE_PROPERTIES.items() if read is as_text]
+def conversation_features_sql(events: str, scope: Sequence[str] = ()) -> str:
+    """The export rows for the events that the statement ``events`` selects, as DuckDB SQL."""
     user = [*scope, "distinct_id"]
     return f"""
     WITH events AS MATERIALIZED (
-        SELECT export_day AS day, event AS event_name, {", ".join(texts)},
-               {integer_sql("Conversation Index")} AS conversation_index,
-               CASE WHEN json_type(properties, '/Paths Completed') = 'ARRAY' THEN
-                   [json_extract_string(label, '$') FOR label IN json_extract(properties, '$."Paths Completed"[*]')
-                    IF json_type(label) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')]
-               END AS paths_completed
-        FROM ({valid_lines})
+        SELECT *, export_day AS day FROM ({events})
     ), starts AS (
         SELECT *, {parse_clock_text_sql("conversation_started_at")} AS started_at
         FROM events WHERE event_name = '{START}'

@@ -1,6 +1,6 @@
 """The feature table with exactly one row per conversation: repeated events are resolved before the merge."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmill.events import (
@@ -16,12 +16,12 @@ from eventmill.events import (
     is_type,
     of_type,
 )
-from eventmill.functions.clock import parse_clock_text, parse_clock_text_sql
+from eventmill.functions.clock import parse_clock_text, parse_clock_text_sql, time_slot
 from eventmill.functions.encoders import NO_PATH, STANDARD_PATHS, mask_indicators, path_mask
 from eventmill.functions.ordering import sort_key
-from eventmill.operators.joins import hot_keys, salted_join
+from eventmill.operators.joins import MAX_SALTS, join_on
 from eventmill.plans.features.conversations import encode_values, export_layout_sql, is_exported
-from eventmill.plans.features.timing import gap_sql, starts_after_pause
+from eventmill.plans.features.timing import gap_sql, hour_summary, pause_before_hour
 from eventmill.scratch import materialize, new_folder
 from eventmill.sources.exports import LEADING_COLUMNS, TRAILING_COLUMNS
 from eventmill.sources.tables import read_app_events, replace_table
@@ -61,28 +61,47 @@ def reduce_facts(facts: DataFrame) -> DataFrame:
 def candidate_rows(facts: DataFrame) -> DataFrame:
     """A feature row for each started conversation of a user with a first start, and whether it is ``exported``.
 
-    ``facts`` must be reduced, and stored, since it is read several times.
+    What a row needs from the rest of its user's history is worked out on one summary per user and clock hour, and
+    joined back on both. The hour thus splits a busy user over many tasks. ``facts`` must be reduced, and stored,
+    since it is read twice.
     """
-    started = facts.where(has("start")).withColumn("started_at", parse_clock_text("start.conversation_started_at"))
-    first_starts = facts.where(has("first_start")).select(
-        "distinct_id", F.col("first_start.local_time").alias("datelocaltimecomfirsta")
+    slot = ["distinct_id", "hour", "salt"]
+    slotted = (
+        facts.where(has("start") | has("first_start"))
+        .withColumn("started_at", parse_clock_text("start.conversation_started_at"))
+        .withColumn("hour", time_slot("started_at"))
+        # Starts without a usable clock have no hour, so they are split by their id.
+        .withColumn("salt", F.when(~has("started_at"), F.pmod(F.hash("conversation_id"), F.lit(MAX_SALTS))))
     )
-    users = first_starts.join(started.groupBy(*USER_KEY).agg(F.count("*").alias("num_convo")), "distinct_id")
-    pauses = starts_after_pause(started).drop("started_at")
-    conversations = started.join(pauses, list(CONVERSATION_KEY), "left").select(
+    user = Window.partitionBy("distinct_id")
+    summaries = (
+        slotted.groupBy(*slot)
+        .agg(*hour_summary(), F.count("start").alias("starts"), F.min("first_start").alias("first_start"))
+        .select(
+            *slot,
+            F.col("first.conversation_id").alias("opener"),
+            pause_before_hour(USER_KEY).alias("pause"),
+            F.sum("starts").over(user).alias("num_convo"),
+            F.min("first_start").over(user).alias("first_start"),
+        )
+        .where(has("first_start"))
+    )
+    pause = F.when(F.col("conversation_id") == F.col("opener"), F.col("pause"))
+    merged = join_on(slotted.where(has("start")).drop("first_start"), summaries, slot).select(
         "distinct_id",
         F.col("conversation_id").alias("conversationid"),
         F.col("start.app_version").alias("app_versionconsta"),
         F.col("start.conversation_index").alias("conversationindexconsta"),
         F.col("start.conversation_started_at").alias("conversationstartedatconsta"),
         F.col("experiment.ab_value").alias("valueabonbvoi"),
+        F.col("first_start.local_time").alias("datelocaltimecomfirsta"),
         F.col("subscription.frequency").alias("frequencysubcon"),
         F.coalesce("path_mask", F.lit(1 << STANDARD_PATHS.index(NO_PATH))).alias("path_mask"),
-        F.when(has("started_at"), F.coalesce("hours_since_last", F.lit(0))).alias("hours_since_last"),
+        "num_convo",
+        F.when(has("hour"), F.coalesce(pause, F.lit(0))).alias("hours_since_last"),
     )
     return (
-        salted_join(conversations, users, USER_KEY, hot=hot_keys(started, USER_KEY))
-        .withColumn("exported", is_exported())
+        merged.withColumn("exported", is_exported())
         .transform(encode_values)
         .select(*LEADING_COLUMNS, *mask_indicators("path_mask"), *TRAILING_COLUMNS, "exported")
     )

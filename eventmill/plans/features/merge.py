@@ -30,6 +30,19 @@ _MERGED_COLUMNS = {
     SUBSCRIPTION: {"conversation_id": "conversationid", "frequency": "frequencysubcon"},
 }
 
+# The columns of the full merge, in order.
+RAW_COLUMNS = (
+    "distinct_id",
+    "conversationid",
+    "app_versionconsta",
+    "conversationindexconsta",
+    "conversationstartedatconsta",
+    "valueabonbvoi",
+    "pathscompletedconcom",
+    "datelocaltimecomfirsta",
+    "frequencysubcon",
+)
+
 # The event types that describe a conversation which a start has opened.
 OUTCOME_TYPES = (COMPLETION, EXPERIMENT, SUBSCRIPTION)
 
@@ -41,7 +54,11 @@ def event_table(events: DataFrame, name: str, scope: Sequence[str] = ()) -> Data
 
 
 def attach_to_conversations(conversations: DataFrame, other: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Left-match a counted table on user and conversation."""
+    """Left-match a counted table on user and conversation.
+
+    Counting leaves a busy conversation few rows on the right. Both sides are shuffled just for this join, so
+    adaptive execution can split one that has many distinct starts on the left.
+    """
     return join_copies(conversations, other, [*scope, "distinct_id", "conversationid"], "left")
 
 
@@ -81,19 +98,18 @@ def merge_events(events: DataFrame, types: Sequence[str] = OUTCOME_TYPES) -> Dat
     return attach_users(attach_outcomes(starts, events, types=types), first_starts, events)
 
 
+def show_merged(merged: DataFrame) -> DataFrame:
+    """A counted merge with every copy written out, its raw columns in order and its paths joined by ``|``."""
+    rows = expand_copies(merged)
+    if "pathscompletedconcom" in rows.columns:
+        rows = rows.withColumn("pathscompletedconcom", F.array_join("pathscompletedconcom", "|"))
+    raw = [column for column in RAW_COLUMNS if column in rows.columns]
+    return rows.select(*raw, *(column for column in rows.columns if column not in raw))
+
+
 def join_conversation_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine raw feature columns over the whole history, before any filter or encoding."""
-    return expand_copies(merge_events(read_app_events(spark, data_dir))).select(
-        "distinct_id",
-        "conversationid",
-        "app_versionconsta",
-        "conversationindexconsta",
-        "conversationstartedatconsta",
-        "valueabonbvoi",
-        F.array_join("pathscompletedconcom", "|").alias("pathscompletedconcom"),
-        "datelocaltimecomfirsta",
-        "frequencysubcon",
-    )
+    return show_merged(merge_events(read_app_events(spark, data_dir)))
 
 
 def merged_events_sql(events: str, scope: Sequence[str] = (), types: Sequence[str] = OUTCOME_TYPES) -> str:
@@ -113,11 +129,12 @@ def merged_events_sql(events: str, scope: Sequence[str] = (), types: Sequence[st
     return f"SELECT * FROM {merged}"
 
 
-JOIN_CONVERSATION_EVENTS_SQL = f"""
-SELECT distinct_id, conversationid, app_versionconsta, conversationindexconsta, conversationstartedatconsta,
-       valueabonbvoi,
-       CASE WHEN pathscompletedconcom IS NOT NULL
-            THEN coalesce(list_aggregate(pathscompletedconcom, 'string_agg', '|'), '') END AS pathscompletedconcom,
-       datelocaltimecomfirsta, frequencysubcon
-FROM ({merged_events_sql("app_events")})
-"""
+def shown_merge_sql(types: Sequence[str] = OUTCOME_TYPES) -> str:
+    """``show_merged`` of the history's merge with ``types``, as DuckDB SQL."""
+    merged = {column for name in (FIRST_START, START, *types) for column in _MERGED_COLUMNS[name].values()}
+    paths = "array_to_string([p FOR p IN pathscompletedconcom IF p IS NOT NULL], '|') AS pathscompletedconcom"
+    columns = [paths if name == "pathscompletedconcom" else name for name in RAW_COLUMNS if name in merged]
+    return f"SELECT distinct_id, {', '.join(columns)} FROM ({merged_events_sql('app_events', types=types)})"
+
+
+JOIN_CONVERSATION_EVENTS_SQL = shown_merge_sql()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmill.events import FIRST_START, START, USER_KEY, has, is_type
@@ -37,25 +37,30 @@ FROM app_events WHERE event_name = '{START}'
 """
 
 
-def starts_after_pause(starts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The ``timed_starts`` that follow their user's previous one by an hour or more, with ``hours_since_last``.
+def hour_summary() -> list[Column]:
+    """Aggregates of a user's ``timed_starts`` in one clock hour: the ``first`` of them and the time of the last.
 
-    Starts in the same clock hour are less than an hour apart, so only the first of each hour can qualify. The
-    window therefore sees one row per user and hour, however many conversations a shared account crams into it.
+    Starts in the same clock hour are less than an hour apart, so only the first can have a gap of a whole hour.
+    Gaps thus need one row per user and hour, however many conversations a shared account crams into it.
     """
+    return [F.min(sort_key("started_at", "conversation_id")).alias("first"), F.max("started_at").alias("last_at")]
+
+
+def pause_before_hour(user: Sequence[str]) -> Column:
+    """On an ``hour_summary`` by ``hour``: the whole hours from the user's previous start to the hour's first."""
+    return hours_between(F.lag("last_at").over(Window.partitionBy(*user).orderBy("hour")), "first.started_at")
+
+
+def starts_after_pause(starts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``timed_starts`` that follow their user's previous one by an hour or more, with ``hours_since_last``."""
     user = [*scope, "distinct_id"]
-    hours = (
-        starts.where(has("distinct_id", "started_at"))
+    return (
+        starts.where(has("distinct_id"))
         .groupBy(*user, time_slot("started_at").alias("hour"))
-        .agg(F.min(sort_key("started_at", "conversation_id")).alias("first"), F.max("started_at").alias("last_at"))
+        .agg(*hour_summary())
+        .select(*user, "first.conversation_id", "first.started_at", pause_before_hour(user).alias("hours_since_last"))
+        .where(F.col("hours_since_last") > 0)
     )
-    previous_at = F.lag("last_at").over(Window.partitionBy(*user).orderBy("hour"))
-    return hours.select(
-        *user,
-        "first.conversation_id",
-        "first.started_at",
-        hours_between(previous_at, "first.started_at").alias("hours_since_last"),
-    ).where(F.col("hours_since_last") > 0)
 
 
 def start_gaps(starts: DataFrame, columns: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
@@ -179,6 +184,18 @@ def time_since_first_start(events: DataFrame) -> DataFrame:
     )
 
 
+TIME_SINCE_FIRST_START_SQL = f"""
+WITH first_starts AS (
+    SELECT distinct_id, min({parse_clock_text_sql("local_time")}) AS first_start_at
+    FROM app_events WHERE event_name = '{FIRST_START}' GROUP BY ALL
+)
+SELECT distinct_id, conversation_id, first_start_at, started_at,
+       {elapsed_sql("first_start_at", "started_at", HOUR_S)} AS hours_since_start
+FROM ({TIMED_STARTS_SQL}) LEFT JOIN first_starts USING (distinct_id)
+WHERE distinct_id IS NOT NULL
+"""
+
+
 def shift_timestamps(spark: SparkSession, data_dir: str, days: int = 134) -> DataFrame:
     """Conversations re-dated by a number of days, for example to replay old data as if it were recent."""
     starts = time_since_first_start(read_app_events(spark, data_dir))
@@ -186,13 +203,6 @@ def shift_timestamps(spark: SparkSession, data_dir: str, days: int = 134) -> Dat
 
 
 SHIFT_TIMESTAMPS_SQL = f"""
-WITH first_starts AS (
-    SELECT distinct_id, min({parse_clock_text_sql("local_time")}) AS first_start_at
-    FROM app_events WHERE event_name = '{FIRST_START}' GROUP BY ALL
-)
-SELECT distinct_id, conversation_id, f.first_start_at + INTERVAL 134 DAY AS first_start_at,
-       s.started_at + INTERVAL 134 DAY AS started_at,
-       {elapsed_sql("f.first_start_at", "s.started_at", HOUR_S)} AS hours_since_start
-FROM ({TIMED_STARTS_SQL}) s LEFT JOIN first_starts f USING (distinct_id)
-WHERE distinct_id IS NOT NULL
+SELECT * REPLACE (first_start_at + INTERVAL 134 DAY AS first_start_at, started_at + INTERVAL 134 DAY AS started_at)
+FROM ({TIME_SINCE_FIRST_START_SQL})
 """

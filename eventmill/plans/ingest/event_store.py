@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from eventmill.events import has
 from eventmill.functions.clock import from_epoch_seconds
-from eventmill.functions.json_values import as_text, text_sql
+from eventmill.functions.json_values import as_text, stored_property, text_sql
 from eventmill.scratch import materialize, new_folder
 from eventmill.sources.landing import first_and_latest_runs, in_runs
 from eventmill.sources.ndjson import (
@@ -14,19 +15,22 @@ from eventmill.sources.ndjson import (
     IDENTITY_PROPERTIES,
     VALID_LINES_SQL,
     identity_columns,
+    only_properties,
+    parse_lines,
     valid_lines,
 )
 from eventmill.sources.tables import read_export_lines, use_all_cores
 from eventmill.sources.versioned import PartitionedTable
 
 
-def to_stored_events(parsed: DataFrame, *extra: Column | str) -> DataFrame:
-    """Fully parsed lines as stored events: their identity, all ``properties`` as JSON, and ``event_day``.
+def parse_for_storage(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` with the identity columns, ``properties`` as one VARIANT, and ``event_day``.
 
     ``event_day`` follows from the identity, so every copy of an event belongs to the same partition.
     """
-    stored = parsed.select(*identity_columns(), F.to_json("properties").alias("properties"), *extra)
-    return stored.withColumn("event_day", from_epoch_seconds("epoch_s").cast("date"))
+    parsed = parse_lines(lines, VariantType())
+    events = parsed.select(*lines.columns, "valid", *identity_columns(stored_property), "properties")
+    return events.withColumn("event_day", from_epoch_seconds("epoch_s").cast("date"))
 
 
 def on_days_of(stored: DataFrame, arriving: DataFrame) -> DataFrame:
@@ -45,22 +49,17 @@ def merge_lines(table: PartitionedTable, lines: DataFrame) -> None:
 
     An event's line with the greatest run and line id wins, so the order and grouping of merges do not matter.
     """
-    arriving = materialize(
-        to_stored_events(
-            valid_lines(lines),
-            F.col("export_day").alias("day"),
-            F.col("run_id").alias("first_run_id"),
-            F.col("run_id").alias("last_run_id"),
-            "line_id",
-        )
-    )
+    key = ["event_day", *IDENTITY]
+    origin = ["export_day AS day", "run_id AS first_run_id", "run_id AS last_run_id", "line_id"]
+    arriving = materialize(parse_for_storage(lines).where("valid").selectExpr(*key, *origin, "properties"))
     versions = table.versions()
     copies = arriving.unionByName(on_days_of(table.read(), arriving)) if versions else arriving
-    merged = copies.groupBy("event_day", *IDENTITY).agg(
+    recency = ["last_run_id", "line_id"]
+    merged = copies.groupBy(*key).agg(
         F.min("first_run_id").alias("first_run_id"),
-        F.max(F.struct("last_run_id", "line_id", "day", "properties")).alias("latest"),
+        F.max_by(F.struct(*recency, "day", "properties"), F.struct(*recency)).alias("latest"),
     )
-    table.commit(merged.select("event_day", *IDENTITY, "first_run_id", "latest.*"), len(versions))
+    table.commit(merged.select(*key, "first_run_id", "latest.*"), max(versions, default=-1) + 1)
 
 
 def upsert_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def upsert_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = open_event_table(spark, new_folder(spark, "events"))
     merge_lines(table, use_all_cores(lines).where(in_first_run))
     merge_lines(table, use_all_cores(lines).where(~in_first_run))
-    city = as_text(F.from_json("properties", "`$city` variant")["$city"])
+    city = as_text(stored_property("$city"))
     return table.read().select(*IDENTITY, "day", city.alias("city"), "first_run_id", "last_run_id")
 
 
@@ -89,7 +88,7 @@ def compare_runs(lines: DataFrame) -> DataFrame:
     Lines are compared by their SHA-256 digest, so their text stays out of the shuffle.
     """
     first, latest = first_and_latest_runs(lines)
-    compared = valid_lines(use_all_cores(lines).where(in_runs(first ^ latest)), IDENTITY_PROPERTIES)
+    compared = valid_lines(use_all_cores(lines).where(in_runs(first ^ latest)), only_properties(*IDENTITY_PROPERTIES))
     in_first = in_runs(first)
     line = F.struct("line_id", F.unhex(F.sha2("line_text", 256)).alias("digest"))
     change = (

@@ -17,10 +17,11 @@ from eventmill.sources.tables import read_export_lines, read_table, replace_tabl
 MIN_RETENTION_DAYS = 5
 
 
-def land_export_lines(spark: SparkSession, data_dir: str) -> Settings:
-    """Land the ``export_lines`` table in a scratch workspace, and return the settings for jobs to run there."""
+def land_export_lines(spark: SparkSession, data_dir: str, day: date | None = None) -> Settings:
+    """Land ``export_lines``, or one ``day`` of it, in a scratch workspace, and return the settings to work there."""
     settings = Settings.under(new_folder(spark, "workspace"))
-    stage_lines(read_export_lines(spark, data_dir), settings.landing)
+    lines = read_export_lines(spark, data_dir)
+    stage_lines(lines.where(F.col("export_day") == day) if day else lines, settings.landing)
     return settings
 
 
@@ -96,16 +97,22 @@ def days_to_keep(setting: int | str | None) -> int:
 
 
 def retain_lines(lines: DataFrame, today: date, setting: int | str, table: str) -> DataFrame:
-    """Replace ``table`` with the unexpired lines, by day. The source of ``lines`` is only read."""
-    for source in lines.inputFiles()[:1]:
-        files.require_apart(lines.sparkSession, source, table)
+    """Replace ``table`` with the unexpired lines, by day. On a source stored by day, expired days are not read."""
     kept = lines.where(F.datediff(F.lit(today), "export_day") <= days_to_keep(setting))
     return replace_table(kept, table, partition_by=["export_day"])
 
 
+def retain_landing(spark: SparkSession, settings: Settings, today: date, table: str) -> DataFrame:
+    """``retain_lines`` for the landing area, which is only read."""
+    files.require_apart(spark, settings.landing, table)
+    return retain_lines(read_all_runs(spark, settings.landing), today, settings.retention_days, table)
+
+
 def retention_report(lines: DataFrame, today: date, settings: Sequence[str]) -> DataFrame:
     """Per retention setting and day: whether the day has expired and how many lines would stay."""
-    periods = [F.struct(F.lit(text).alias("setting"), F.lit(days_to_keep(text)).alias("keep_days")) for text in settings]
+    periods = [
+        F.struct(F.lit(text).alias("setting"), F.lit(days_to_keep(text)).alias("keep_days")) for text in settings
+    ]
     age = F.datediff(F.lit(today), "export_day")
     expired = age > F.col("keep_days")
     return (

@@ -7,7 +7,7 @@ from eventmill.events import SUBSCRIPTION
 from eventmill.functions.json_values import as_double, as_text, property_of, text_sql
 from eventmill.scratch import materialize, new_folder
 from eventmill.sources.landing import latest_lines
-from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL, lines_of_event
+from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL, lines_of_event, only_properties
 from eventmill.sources.subscription_files import read_subscription_files
 from eventmill.sources.tables import read_export_lines, read_table
 
@@ -25,9 +25,9 @@ _DAILY_COLUMNS = {
 
 def daily_subscriptions(lines: DataFrame) -> DataFrame:
     """The subscriptions in each day's latest run, with one all-null placeholder row for a day without any."""
-    keys = [key for key, _ in _DAILY_COLUMNS.values()]
+    properties = only_properties(*(key for key, _ in _DAILY_COLUMNS.values()))
     subscriptions = materialize(
-        lines_of_event(latest_lines(lines), SUBSCRIPTION, keys).select(
+        lines_of_event(latest_lines(lines), SUBSCRIPTION, properties).select(
             F.col("export_day").alias("day"),
             *(read(property_of(key)).alias(column) for column, (key, read) in _DAILY_COLUMNS.items()),
         )

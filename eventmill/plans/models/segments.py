@@ -1,5 +1,7 @@
 """Segments of users who tend to complete the same paths."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from eventmill.sources.tables import read_app_events
 
 PROFILE_PATHS = tuple(path for path in STANDARD_PATHS if path != NO_PATH)
 
+_USERS_PER_TASK = 200_000
+
 
 def path_profiles(events: DataFrame) -> DataFrame:
     """Per user with completions: how many, and the share of them that has each standard path."""
@@ -35,16 +39,16 @@ def cluster_users(events: DataFrame, segments: int = 4, seed: int = 0) -> DataFr
 
 
 def _assign_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    if profiles.isEmpty():
+    tasks = math.ceil(profiles.count() / _USERS_PER_TASK)
+    if not tasks:
         return profiles.withColumn("segment", F.lit(0))
     vector = array_to_vector(F.array(*PROFILE_PATHS))
     # Most users have few completions and so share their profile with many others; each is learned from once.
-    # A fixed layout makes the seeded start, and with it the segments, the same on every run.
-    width = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A layout that depends on the data alone makes the seeded start, and so the segments, the same on any cluster.
     distinct_profiles = (
         profiles.groupBy(*PROFILE_PATHS)
         .count()
-        .repartition(width, *PROFILE_PATHS)
+        .repartition(tasks, *PROFILE_PATHS)
         .sortWithinPartitions(*PROFILE_PATHS)
         .select(vector.alias("features"), "count")
     )

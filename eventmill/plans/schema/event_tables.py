@@ -8,12 +8,22 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from eventmill.events import EVENT_TYPES
-from eventmill.functions.json_values import as_integer, as_members, is_object, json_type, property_of
+from eventmill.functions.json_values import INTEGER_KIND, as_members, is_object, json_type_of_kind, kind_of, property_of
 from eventmill.functions.names import column_name_of, column_name_sql, suffix_of
 from eventmill.parallel import run_together
-from eventmill.plans.schema.properties import LEAVES_SQL, property_leaves
+from eventmill.plans.schema.properties import LEAVES_SQL, property_members
 from eventmill.scratch import new_folder
 from eventmill.sources.landing import latest_lines
 from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL, lines_of_event
@@ -23,6 +33,10 @@ log = logging.getLogger(__name__)
 
 MAX_COLUMNS = 20_000
 
+_COLUMN_TYPES = {
+    data_type.simpleString(): data_type
+    for data_type in (LongType(), DoubleType(), BooleanType(), StringType(), ArrayType(StringType()))
+}
 _REPORT_SCHEMA = "event string, property string, column_name string, data_type string, row_count long, filled long"
 
 
@@ -41,33 +55,42 @@ class EventTables(NamedTuple):
 def discover_columns(lines: DataFrame) -> DataFrame:
     """Per event type and leaf property: its column name, the narrowest type that fits, and how well it is filled.
 
-    ``sources`` lists the key paths that lead to it. The added property ``event`` holds the event's name.
+    ``sources`` lists the key paths that lead to it, and ``is_plain`` tells that it is a top-level key that never
+    holds an object. The added property ``event`` holds the event's name.
     """
-    value, kind = F.col("value"), F.col("json_type")
     is_line = F.col("key").isNull()
-    by_type = (
-        property_leaves(lines)
+    kind = json_type_of_kind(F.col("kind"))
+    by_kind = (
+        property_members(lines)
         .where(F.col("event").isin(*EVENT_TYPES))
-        .withColumns({"json_type": json_type(value), "is_integer": as_integer(value).isNotNull()})
-        .groupBy("event", "parents", "key", "json_type", "is_integer")
+        .groupBy("event", "parents", "key", kind_of(F.col("value")).alias("kind"))
         .count()
-        .withColumn("property", F.when(is_line, "event").otherwise(F.concat_ws(".", "parents", "key")))
+        .withColumns(
+            {
+                "property": F.when(is_line, "event").otherwise(F.concat_ws(".", "parents", "key")),
+                "is_leaf": ~kind.eqNullSafe("object"),
+                "leaf_type": F.when(F.col("kind") == INTEGER_KIND, "integer").when(kind != "object", kind),
+            }
+        )
         .where(is_line | (F.col("property") != "event"))
     )
+    leaf_type = F.col("leaf_type")
     data_type = (
-        F.when(F.bool_and(F.when(kind.isNotNull(), F.col("is_integer"))), "bigint")
-        .when(F.bool_and(kind == "number"), "double")
-        .when(F.bool_and(kind == "boolean"), "boolean")
-        .when(F.bool_and(kind == "array"), "array<string>")
+        F.when(F.bool_and(leaf_type == "integer"), "bigint")
+        .when(F.bool_and(leaf_type.isin("integer", "number")), "double")
+        .when(F.bool_and(leaf_type == "boolean"), "boolean")
+        .when(F.bool_and(leaf_type == "array"), "array<string>")
         .otherwise("string")
     )
-    columns = by_type.groupBy("event", "property").agg(
+    columns = by_kind.groupBy("event", "property").agg(
         data_type.alias("data_type"),
-        F.sum(F.when(is_line | kind.isNotNull(), F.col("count")).otherwise(0)).alias("filled"),
+        F.sum(F.when(is_line | leaf_type.isNotNull(), F.col("count")).otherwise(0)).alias("filled"),
         F.sort_array(F.collect_set(F.array_append("parents", F.col("key")))).alias("sources"),
+        F.bool_and(F.col("is_leaf") & (F.array_size("parents") == 0)).alias("is_plain"),
+        F.bool_or("is_leaf").alias("is_leaf"),
     )
     lines_of_type = F.when(F.col("property") == "event", F.col("filled"))
-    return columns.select(
+    return columns.where("is_leaf").select(
         "event",
         "property",
         column_name_of(F.col("event"), F.col("property")).alias("column_name"),
@@ -75,12 +98,16 @@ def discover_columns(lines: DataFrame) -> DataFrame:
         F.max(lines_of_type).over(Window.partitionBy("event")).alias("row_count"),
         "filled",
         "sources",
+        "is_plain",
         suffix_of(F.col("event")).alias("suffix"),
     )
 
 
 def wide_table(lines: DataFrame, event: str, columns: Sequence[Row]) -> DataFrame:
-    """The lines of one event as a table with the given ``discover_columns`` rows as its columns."""
+    """The lines of one event as a table with the given ``discover_columns`` rows as its columns.
+
+    Plain properties are parsed straight into their type. Only the few that involve objects pass through VARIANT.
+    """
 
     def leaf(path: Sequence[str]) -> Column:
         value = property_of(path[0])
@@ -91,9 +118,18 @@ def wide_table(lines: DataFrame, event: str, columns: Sequence[Row]) -> DataFram
     def typed(column: Row) -> Column:
         if column.property == "event":
             return F.col("event")
+        if column.is_plain:
+            return property_of(column.property)
         return F.coalesce(*(leaf(path).try_cast(column.data_type) for path in column.sources))
 
-    return lines_of_event(lines, event).select(*(typed(column).alias(column.column_name) for column in columns))
+    types = {
+        path[0]: _COLUMN_TYPES[column.data_type] if column.is_plain else VariantType()
+        for column in columns
+        for path in column.sources
+        if column.property != "event"
+    }
+    parsed = lines_of_event(lines, event, StructType([StructField(*field) for field in types.items()]))
+    return parsed.select(*(typed(column).alias(column.column_name) for column in columns))
 
 
 def split_events(lines: DataFrame, folder: str) -> EventTables:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmill.events import has
-from eventmill.functions.json_values import as_members, is_object, json_type
+from eventmill.functions.json_values import as_members, is_filled, is_object, json_type
 from eventmill.functions.names import column_name_of, column_name_sql, suffix_of, suffix_sql
 from eventmill.scratch import materialize
 from eventmill.sources.landing import latest_lines
@@ -14,8 +14,8 @@ from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL, VALID_LINES_SQL, va
 from eventmill.sources.tables import read_export_lines, use_all_cores
 
 
-def property_leaves(lines: DataFrame) -> DataFrame:
-    """One row per valid line and property, with nested objects opened down to their leaves at any depth.
+def property_members(lines: DataFrame) -> DataFrame:
+    """One row per valid line and property, and one per member of a nested object at any depth.
 
     The columns are ``line_id``, ``event``, ``parents`` (the keys of the enclosing objects), ``key`` and ``value``.
     Each line also has one row with a null ``key``, so that lines can be counted in the same pass.
@@ -41,27 +41,26 @@ def property_leaves(lines: DataFrame) -> DataFrame:
         )
 
     # A nested object needs a third opening brace, so only such lines are parsed a second time.
-    may_nest = F.col("line_text").rlike(r"\A(?:[^{]*+\{){3}")
+    may_nest = F.octet_length(F.substring_index("line_text", "{", 3)) < F.octet_length("line_text")
     levels = [top_level(lines), opened(top_level(lines.where(may_nest)))]
     while not levels[-1].where(is_object(F.col("value"))).isEmpty():
         levels.append(opened(levels[-1]))
-    return reduce(DataFrame.union, levels).where(~is_object(F.col("value")))
+    return reduce(DataFrame.union, levels)
 
 
 def flatten_lines(lines: DataFrame) -> DataFrame:
     """One row per line and non-null leaf, with its dotted ``property`` name, its JSON type and its value as text."""
     value = F.col("value")
-    text = F.when(F.col("json_type") == "array", F.array_join(value.try_cast("array<string>"), "|"))
+    list_text = F.array_join(value.try_cast("array<string>"), "|")
     return (
-        property_leaves(lines)
-        .withColumn("json_type", json_type(value))
-        .where(has("json_type"))
+        property_members(lines)
+        .where(is_filled(value) & ~is_object(value))
         .select(
             "line_id",
             "event",
             F.concat_ws(".", "parents", "key").alias("property"),
-            "json_type",
-            text.otherwise(value.try_cast("string")).alias("value_text"),
+            json_type(value).alias("json_type"),
+            F.coalesce(list_text, value.try_cast("string")).alias("value_text"),
         )
     )
 

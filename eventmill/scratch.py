@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmill.sources import files
+from eventmill.sources.tables import replace_table
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +33,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does, and later steps still get column pruning, filter pushdown and
     true sizes.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return replace_table(rows, f"{new_folder(rows.sparkSession, 'step')}/rows")

@@ -46,17 +46,20 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Posts the request as a form with basic authentication and streams the answer. Spark retries a failure."""
+    """Posts the request as a form with basic authentication and streams the answer. Spark retries a failure.
+
+    The endpoint cannot page a day. With ``per_event`` each event name is fetched by a task of its own.
+    """
 
     url: str
+    per_event: bool = False
     timeout_s: float = 600
 
     def parts(self, request: ExportRequest) -> Sequence[object]:
-        # The endpoint cannot page a day. Its only finer cut is by event name.
-        return request.events
+        return [(name,) for name in request.events] if self.per_event else [request.events]
 
     def fetch(self, request: ExportRequest, part: object) -> Iterator[bytes]:
-        form = {"from_date": request.day, "to_date": request.day, "event": json.dumps([part])}
+        form = {"from_date": request.day, "to_date": request.day, "event": json.dumps(part)}
         user, _, password = request.credential.partition(":")
         message = urllib.request.Request(self.url, urllib.parse.urlencode(form).encode())
         token = base64.b64encode(f"{user}:{password}".encode()).decode()

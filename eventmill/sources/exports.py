@@ -65,6 +65,7 @@ def export_schema(header: Sequence[str]) -> StructType:
 
 def write_export(rows: DataFrame, folder: str) -> None:
     """Replace the export in ``folder``. Without rows it holds just the header."""
+    files.require_replaceable(rows.sparkSession, folder)
     rows.write.options(**_WRITE_FORMAT).mode("overwrite").csv(folder)
 
 
@@ -75,16 +76,10 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_daily_exports(rows: DataFrame, folder: str, empty_days: Iterable[date] = ()) -> None:
     """Replace the export of every ``day`` in ``rows`` and empty those of ``empty_days``. Other days stay."""
-    (
-        rows.write.partitionBy("day")
-        .options(**_WRITE_FORMAT, partitionOverwriteMode="dynamic")
-        .mode("overwrite")
-        .csv(folder)
-    )
+    writer = rows.write.options(**_WRITE_FORMAT, partitionOverwriteMode="dynamic").mode("overwrite").partitionBy("day")
     header_only = rows.drop("day").where(F.lit(False))
-    run_together(
-        rows.sparkSession, [partial(write_export, header_only, f"{folder}/day={day}") for day in empty_days]
-    )
+    emptying = [partial(write_export, header_only, f"{folder}/day={day}") for day in empty_days]
+    run_together(rows.sparkSession, [partial(writer.csv, folder), *emptying])
 
 
 def daily_headers(spark: SparkSession, folder: str, days: Collection[date] | None = None) -> dict[date, Header]:
@@ -134,8 +129,8 @@ def read_daily_exports(spark: SparkSession, folder: str, paths: Iterable[str] |
 
 
 def _read_header(spark: SparkSession, folder: str) -> Header:
-    parts = files.glob(spark, f"{folder}/*.csv")
-    if not parts:
+    first_file = next(files.glob(spark, f"{folder}/*.csv"), None)
+    if first_file is None:
         raise FileNotFoundError(f"No export in {folder}")
-    with files.open_lines(spark, parts[0]) as lines:
+    with files.open_lines(spark, first_file) as lines:
         return tuple(next(csv.reader(lines)))

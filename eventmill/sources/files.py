@@ -1,13 +1,21 @@
 """Folder listings and small marker files, on any file system that Spark can read."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for an address."""
+    location = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,10 +32,22 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"{target} overlaps {source}")
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The addresses that match ``pattern``, sorted."""
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The addresses that match ``pattern``, sorted, and fetched from the JVM only as far as they are read."""
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    return (status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def require_replaceable(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Refuse to overwrite anything but earlier output of the same layout, so a mistyped address costs no data."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return
+    # Everything that is neither hidden nor named ``part-...``.
+    others = glob(spark, folder + "/{[^p_.]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*}")
+    partitions = tuple(f"{column}=" for column in partition_by[:1])
+    if system.isFile(location) or not all(path.rsplit("/", 1)[1].startswith(partitions) for path in others):
+        raise FileExistsError(f"{folder} holds something other than earlier output, and is left alone.")
 
 
 def partition_value(path: str, column: str) -> str:
@@ -70,8 +90,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
     """The lines of a UTF-8 file, fetched on demand. Meant for headers and markers, not for data."""
     system, location = _locate(spark, path)
-    java_io = spark._jvm.java.io
-    reader = java_io.BufferedReader(java_io.InputStreamReader(system.open(location), "UTF-8"))
+    text = _java_class(spark._jvm, "java.io.InputStreamReader")(system.open(location), "UTF-8")
+    reader = _java_class(spark._jvm, "java.io.BufferedReader")(text)
     try:
         yield (f"{line}\n" for line in iter(reader.readLine, None))
     finally:

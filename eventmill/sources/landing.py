@@ -72,9 +72,12 @@ def read_all_runs(spark: SparkSession, landing: str) -> DataFrame:
     return read_runs(spark, landing, landed_runs(spark, landing))
 
 
-def read_latest_runs(spark: SparkSession, landing: str) -> DataFrame:
-    """The lines of each day's latest run."""
-    return read_runs(spark, landing, latest_runs(spark, landing).values())
+def read_latest_runs(
+    spark: SparkSession, landing: str, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
+    """The lines of each day's latest run, for all days or a range of them."""
+    runs = [run for day, run in latest_runs(spark, landing).items() if first_day <= day <= last_day]
+    return read_runs(spark, landing, runs)
 
 
 def stream_lines(spark: SparkSession, landing: str) -> DataFrame:

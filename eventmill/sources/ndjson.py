@@ -1,45 +1,55 @@
 """Parsing the provider's JSON lines, each of the form ``{"event": name, "properties": {...}}``."""
 
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType, VariantType
-
-from eventmill.functions.json_values import as_integer, as_string, as_text, integer_sql, property_of, text_sql
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
+
+from eventmill.functions.json_values import (
+    as_integer,
+    as_string,
+    as_text,
+    integer_sql,
+    is_object,
+    property_of,
+    text_sql,
+)
 
 # What tells one event from another. The insert id alone does not: devices reuse it now and then.
 IDENTITY = ("event", "epoch_s", "distinct_id", "insert_id")
 IDENTITY_PROPERTIES = ("time", "distinct_id", "$insert_id")
 
+ALL_PROPERTIES = MapType(StringType(), VariantType())
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_lines(lines: DataFrame, keys: Iterable[str] | None = None) -> DataFrame:
-    """Add ``valid``, ``event`` and ``properties`` to each ``line_text``. Blank lines are skipped.
+def only_properties(*keys: str) -> StructType:
+    """A ``properties`` type with just these keys. The parser skips all others, which nearly halves its cost."""
+    return StructType([StructField(key, VariantType()) for key in dict.fromkeys(keys)])
+
+
+def parse_lines(lines: DataFrame, properties: DataType = ALL_PROPERTIES) -> DataFrame:
+    """Add ``valid``, ``event`` and ``properties`` of the given type to each ``line_text``. Blank lines are skipped.
 
     A line is valid if it is one JSON object with a string ``event`` and an object ``properties``; both are null
-    on any other line. Read a property with ``property_of``. Naming the ``keys`` of interest lets the parser skip
-    all others, which nearly halves its cost. Without them, ``properties`` is a map of every key.
+    on any other line.
     """
-    if keys is None:
-        properties = MapType(StringType(), VariantType())
-    else:
-        properties = StructType([StructField(key, VariantType()) for key in dict.fromkeys(keys)])
-    record = StructType().add("event", VariantType()).add("properties", properties)
-    schema = StructType().add("record", record).add("end", IntegerType())
-
-    # The parser stops after one JSON value and ignores the rest. A checksum placed behind the line is reached
-    # only if the line was exactly one whole value.
+    schema = ArrayType(StructType().add("event", VariantType()).add("properties", properties))
+    # The parser stops after one JSON value and ignores the rest. So the line is read as the first element of a list
+    # whose second element holds a checksum, which is found there only if the line was exactly one whole value.
     text = F.col("line_text")
     checksum = F.octet_length(text)
-    wrapped = F.concat(F.lit('{"record":'), text, F.lit(',"end":'), checksum.cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"event":'), checksum.cast("string"), F.lit("}]"))
     # Filters cannot be pushed through ``explode``, so none of them parses the line a second time.
     parsed = lines.where(text.rlike(r"[^ \t]")).withColumn(
         "_json", F.explode(F.array(F.from_json(wrapped, schema, _STANDARD_JSON)))
     )
-    event, members = as_string(F.col("_json.record.event")), F.col("_json.record.properties")
-    valid = F.col("_json.end").eqNullSafe(checksum) & event.isNotNull() & members.isNotNull()
+    record, trailer = F.get("_json", 0), F.get("_json", 1)
+    event, members = as_string(record["event"]), record["properties"]
+    has_members = is_object(members) if isinstance(properties, VariantType) else members.isNotNull()
+    valid = trailer["event"].try_cast("int").eqNullSafe(checksum) & event.isNotNull() & has_members
     return parsed.select(
         *lines.columns,
         valid.alias("valid"),
@@ -48,24 +58,25 @@ def parse_lines(lines: DataFrame, keys: Iterable[str] | None = None) -> DataFram
     )
 
 
-def valid_lines(lines: DataFrame, keys: Iterable[str] | None = None) -> DataFrame:
+def valid_lines(lines: DataFrame, properties: DataType = ALL_PROPERTIES) -> DataFrame:
     """``parse_lines`` without the invalid lines."""
-    return parse_lines(lines, keys).where("valid").drop("valid")
+    return parse_lines(lines, properties).where("valid").drop("valid")
 
 
-def lines_of_event(lines: DataFrame, name: str, keys: Iterable[str] | None = None) -> DataFrame:
+def lines_of_event(lines: DataFrame, name: str, properties: DataType = ALL_PROPERTIES) -> DataFrame:
     """The ``valid_lines`` of one event. Lines that neither spell out its name nor use escapes are not parsed."""
     text = F.col("line_text")
-    return valid_lines(lines.where(text.contains(name) | text.contains("\\")), keys).where(F.col("event") == name)
+    candidates = lines.where(text.contains(name) | text.contains("\\"))
+    return valid_lines(candidates, properties).where(F.col("event") == name)
 
 
-def identity_columns() -> list[Column]:
+def identity_columns(read: Callable[[str], Column] = property_of) -> list[Column]:
     """The ``IDENTITY`` columns of a line parsed with at least ``IDENTITY_PROPERTIES``."""
     return [
         F.col("event"),
-        as_integer(property_of("time")).alias("epoch_s"),
-        as_text(property_of("distinct_id")).alias("distinct_id"),
-        as_text(property_of("$insert_id")).alias("insert_id"),
+        as_integer(read("time")).alias("epoch_s"),
+        as_text(read("distinct_id")).alias("distinct_id"),
+        as_text(read("$insert_id")).alias("insert_id"),
     ]
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventmill.sources.tables import write_table
+
 # The files' 40 columns in order, with their declared types.
 SUBSCRIPTION_SCHEMA = """
     app_build_numbersubcon string, app_releasesubcon string, app_versionsubcon string,
@@ -50,11 +52,11 @@ def parse_subscription_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_subscription_files(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
-    """The typed records of all files under ``folder``. Rejected lines replace the contents of ``quarantine``."""
+    """The typed records of all files under ``folder``. Rejected lines replace the table ``quarantine``."""
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line_text")
     )
     parsed = parse_subscription_lines(lines)
     rejected = F.col("rejected_for").isNotNull()
-    parsed.where(rejected).select("file", "line_text", "rejected_for").write.mode("overwrite").json(quarantine)
+    write_table(parsed.where(rejected).select("file", "line_text", "rejected_for"), quarantine)
     return parsed.where(~rejected).drop("file", "line_text", "rejected_for")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventmill.sources import files
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
@@ -23,10 +25,17 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_lines")
 
 
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Make ``rows`` the whole of the Parquet table in ``folder``."""
+    files.require_replaceable(rows.sparkSession, folder, partition_by)
+    # Splitting a VARIANT into typed columns would more than double the cost of a write.
+    options = {"partitionOverwriteMode": "static", "spark.sql.variant.inferShreddingSchema": "false"}
+    rows.write.options(**options).mode("overwrite").partitionBy(*partition_by).parquet(folder)
+
+
 def replace_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the whole of the Parquet table in ``folder`` and return a scan of it."""
-    writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite")
-    writer.partitionBy(*partition_by).parquet(folder)
+    """``write_table``, returning a scan of the new table."""
+    write_table(rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,9 +6,9 @@ from eventmill.functions.encoders import PATH_PREFIX
 
 
 def write_template(template_lines: DataFrame, folder: str) -> None:
-    """Store the template's few lines as one file, in ``line_id`` order."""
+    """Store the template's few lines as one file in a new folder, in ``line_id`` order."""
     in_order = template_lines.coalesce(1).sortWithinPartitions("line_id")
-    in_order.select("line_text").write.mode("overwrite").text(folder)
+    in_order.select("line_text").write.text(folder)
 
 
 def read_standard_paths(spark: SparkSession, template: str) -> list[str]:

@@ -2,7 +2,7 @@
 
 An update is written to a new ``version=<n>`` folder and counts only once its marker file exists. So an interrupted
 update is invisible and can be repeated, and repeating a finished one changes nothing. A table has one writer at a
-time. Old versions are never removed here; expire them with the storage's own lifecycle rules.
+time. Superseded versions stay on disk, since nothing is ever removed here.
 """
 
 import json
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmill.sources import files
+from eventmill.sources.tables import write_table
 
 _MARKER = "_committed"
 
@@ -33,8 +34,7 @@ class AppendTable:
     def commit(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as ``version``, unless that is committed already."""
         if version not in self.versions():
-            writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite")
-            writer.partitionBy(*self.partition_by).parquet(self._folder(version))
+            write_table(rows, self._folder(version), self.partition_by)
             files.publish_text(self.spark, f"{self._folder(version)}/{_MARKER}", rows.schema.json())
 
     def read(self) -> DataFrame:

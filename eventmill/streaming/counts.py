@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmill.events import CONVERSATION_KEY, FIRST_START, START, USER_KEY, has, is_type, of_type
 from eventmill.functions.clock import HOUR_S, add_seconds, elapsed_sql, from_epoch_seconds, hours_between, time_slot
+from eventmill.operators.copies import thin_copies
 from eventmill.sources.tables import read_app_events
 from eventmill.streaming.replay import replay_events
 from eventmill.streaming.runner import LiveTable
@@ -48,7 +49,7 @@ class UserTargets(LiveTable):
         relevant = events.where(is_type(FIRST_START, START) & has("distinct_id"))
         # Conversation ids are remembered one per state row, not as a set per user that could outgrow a task.
         starts = relevant.where(is_type(START) & has("conversation_id"))
-        new_conversations = starts.select(*CONVERSATION_KEY).dropDuplicates()
+        new_conversations = thin_copies(starts.select(*CONVERSATION_KEY)).dropDuplicates()
         return (
             relevant.select("distinct_id", "event_name", "event_time")
             .unionByName(new_conversations, allowMissingColumns=True)

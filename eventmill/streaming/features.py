@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.events import USER_KEY
-from eventmill.operators.joins import salted_join
+from eventmill.operators.joins import rows_with_keys
+from eventmill.plans.features.conversations import FEATURE_INPUTS
 from eventmill.plans.features.deduplicated import FEATURE_KEY, candidate_rows, event_facts, reduce_facts
 from eventmill.scratch import materialize
 from eventmill.sources.tables import read_app_events
@@ -21,19 +22,7 @@ class HistoryFeatures(LiveTable):
     """
 
     keys = FEATURE_KEY
-    columns = (
-        "distinct_id",
-        "conversation_id",
-        "event_name",
-        "event_time",
-        "local_time",
-        "app_version",
-        "conversation_index",
-        "conversation_started_at",
-        "ab_value",
-        "frequency",
-        "paths_completed",
-    )
+    columns = ("event_name", "event_time", *FEATURE_INPUTS)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -44,8 +33,7 @@ class HistoryFeatures(LiveTable):
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         self.facts.commit(reduce_facts(batch), batch_id)
-        touched = self.facts.read_version(batch_id).select(*USER_KEY).distinct()
-        histories = salted_join(self.facts.read(), touched, USER_KEY, "left_semi")
+        histories = rows_with_keys(self.facts.read(), self.facts.read_version(batch_id).select(*USER_KEY))
         # A candidate never ceases to be one, so a row that a late event disqualifies is always here to be deleted.
         rows = candidate_rows(materialize(reduce_facts(histories)))
         return rows.withColumn("deleted", ~F.col("exported")).drop("exported")

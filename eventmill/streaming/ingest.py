@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.operators.joins import join_on
-from eventmill.plans.ingest.event_store import on_days_of, to_stored_events
+from eventmill.plans.ingest.event_store import on_days_of, parse_for_storage
 from eventmill.scratch import materialize, new_folder
 from eventmill.sources.landing import stream_lines
-from eventmill.sources.ndjson import IDENTITY, IDENTITY_COLUMNS_SQL, VALID_LINES_SQL, parse_lines
+from eventmill.sources.ndjson import IDENTITY, IDENTITY_COLUMNS_SQL, VALID_LINES_SQL
 from eventmill.sources.tables import read_export_lines
 from eventmill.sources.versioned import AppendTable
 from eventmill.streaming.replay import replay_runs
@@ -35,14 +35,14 @@ class EventIngest:
         return self.events.read()
 
     def _ingest(self, lines: DataFrame, batch_id: int) -> None:
-        rejected_text = F.when(~F.col("valid"), F.col("line_text")).alias("line_text")
-        parsed = materialize(to_stored_events(parse_lines(lines), "export_day", "run_id", "valid", rejected_text))
+        rejected_text = F.when(~F.col("valid"), F.col("line_text"))
+        parsed = materialize(parse_for_storage(lines).withColumn("line_text", rejected_text))
         self.quarantine.commit(parsed.where(~F.col("valid")).select("export_day", "run_id", "line_text"), batch_id)
 
         arriving = parsed.where("valid")
         new = (
             arriving.groupBy("event_day", *IDENTITY)
-            .agg(F.min(F.struct("run_id", "export_day", "properties")).alias("first"))
+            .agg(F.min_by(F.struct("export_day", "run_id", "properties"), "run_id").alias("first"))
             .select("event_day", *IDENTITY, "first.*")
         )
         if self.events.versions():

@@ -24,7 +24,7 @@ def replay_events(events: DataFrame, job: type[LiveTable], arrivals: int = ARRIV
     events = events.select(*job.columns)
     arrival = F.pmod(F.xxhash64(*job.columns), F.lit(arrivals))
     events.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(waiting)
-    folders = files.glob(spark, f"{waiting}/arrival=*")
+    folders = list(files.glob(spark, f"{waiting}/arrival=*"))
     if not folders:
         # A file without rows still makes a batch, which gives the table its columns.
         folders = [f"{workspace}/empty"]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmill.events import START, has, is_type
 from eventmill.functions.clock import add_seconds, time_slot
+from eventmill.operators.joins import rows_with_keys
 from eventmill.sources.tables import read_app_events
 from eventmill.streaming.replay import replay_events
 from eventmill.streaming.runner import LiveTable
@@ -69,7 +70,7 @@ class UserSessions(LiveTable):
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         pieces = session_pieces(batch).withColumn("stored", F.lit(False))
         if self.table.versions():
-            touched = self.table.read().join(batch.select("distinct_id").distinct(), "distinct_id", "left_semi")
+            touched = rows_with_keys(self.table.read(), batch.select("distinct_id"))
             pieces = pieces.unionByName(touched.withColumn("stored", F.lit(True)))
         return session_changes(pieces)
 
