@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from eventmill.catalog import find_queries
+from eventmill.errors import JobError
 from eventmill.plans.audits.extracts import extract_status, require_good_extracts
 from eventmill.plans.exports.delivery import deliver
 from eventmill.plans.exports.jobs import NoLines, rerun_days, run_backfill, run_daily, run_history
@@ -28,6 +29,8 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download one day if an export_url is set, export it and deliver it."""
     today = date.today()
     if args.settings.export_url:
+        if CREDENTIAL_VARIABLE not in os.environ:
+            raise JobError(f"Set {CREDENTIAL_VARIABLE} to download from {args.settings.export_url}.")
         run = Run(resolve_call(args.target, args.day, today), int(f"{datetime.now(UTC):%Y%m%d%H%M%S}"))
         transport = HttpTransport(args.settings.export_url, per_event=True)
         download_run(spark, transport, os.environ[CREDENTIAL_VARIABLE], run, args.settings.landing)
@@ -104,16 +107,25 @@ def _parser() -> argparse.ArgumentParser:
         for name, option in options.items():
             command.add_argument(name, **option)
         if run is not query:
-            command.add_argument("--settings", type=Settings.load, default="eventmill.toml", help="a TOML file")
+            command.add_argument("--settings", type=_settings_file, default="eventmill.toml", help="a TOML file")
     return parser
 
 
+def _settings_file(path: str) -> Settings:
+    try:
+        return Settings.load(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot use {path}: {error}") from error
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.run is None:
-        for name, function in sorted(find_queries().items()):
-            print(f"{name:32}{function.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:32}{run.__doc__.splitlines()[0]}" for name, run in sorted(find_queries().items())))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("eventmill").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except JobError as error:
+        raise SystemExit(f"eventmill: {error}") from error

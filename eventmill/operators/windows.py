@@ -1,6 +1,6 @@
 """Ordered windows that never put a whole key into one task.
 
-Each key's rows are cut into slices along the order, such as the hours of a user's history. Windows run inside
+Each key's rows are cut into slices along the order, such as stretches of a user's history. Windows run inside
 the slices, and only one summary row per slice meets the key's other slices.
 """
 
@@ -9,6 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmill.functions.clock import time_slot
+
+_SLICE_S = 300
+
+
+def time_slice(time: str) -> Column:
+    """Slices of five minutes. They cut a year of one key into about 100,000 pieces, few enough to summarize."""
+    return time_slot(time, _SLICE_S)
+
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column, column: str

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmill.errors import JobError
 from eventmill.events import COMPLETION, EXPERIMENT, FIRST_START, START, SUBSCRIPTION
 from eventmill.functions.json_values import is_filled, property_of
 from eventmill.plans.ingest.run_days import days_from
@@ -23,7 +24,7 @@ REQUIRED_PROPERTIES = {
 _REQUIRED_PAIRS = [(event, key) for event, keys in REQUIRED_PROPERTIES.items() for key in keys]
 
 
-class IncompleteExtracts(RuntimeError):
+class IncompleteExtracts(JobError):
     """Some of the days to export have no lines, or broken ones."""
 
 

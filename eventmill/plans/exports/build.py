@@ -24,7 +24,7 @@ from eventmill.sources.exports import (
     write_daily_exports,
     write_export,
 )
-from eventmill.sources.landing import Run, quarantine_invalid, read_runs
+from eventmill.sources.landing import Run, quarantine_invalid, read_runs, require_valid
 from eventmill.sources.template import read_standard_paths
 
 log = logging.getLogger(__name__)
@@ -73,13 +73,13 @@ def export_as_one_batch(spark: SparkSession, settings: Settings, runs: Collectio
 def _build_features(spark: SparkSession, settings: Settings, runs: Collection[Run], scope: list[str]) -> DataFrame:
     # The merge reads the events many times, so the JSON is parsed once, into a narrow table.
     events = materialize(parse_feature_events(read_runs(spark, settings.landing, runs)))
-    _, features = run_together(
-        spark,
-        [
-            lambda: quarantine_invalid(events, settings.quarantine, settings.strict),
-            lambda: materialize(conversation_features(events.withColumnRenamed("export_day", "day"), scope)),
-        ],
-    )
+    if settings.strict:
+        require_valid(events)
+
+    def merge() -> DataFrame:
+        return materialize(conversation_features(events.withColumnRenamed("export_day", "day"), scope))
+
+    features, _ = run_together(spark, [merge, partial(quarantine_invalid, events, settings.quarantine)])
     return features
 
 

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmill.errors import JobError
 from eventmill.functions.encoders import STANDARD_PATHS
 from eventmill.plans.exports.build import Export, export_as_one_batch, export_days, export_event_history
 from eventmill.plans.exports.delivery import deliver
@@ -24,7 +25,7 @@ from eventmill.sources.tables import read_app_events
 log = logging.getLogger(__name__)
 
 
-class NoLines(RuntimeError):
+class NoLines(JobError):
     """Nothing has landed for the day, or days, that a job needs."""
 
 

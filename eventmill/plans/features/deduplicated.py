@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventmill.errors import JobError
 from eventmill.events import (
     COMPLETION,
     CONVERSATION_KEY,
@@ -29,7 +30,7 @@ from eventmill.sources.tables import read_app_events, replace_table
 FEATURE_KEY = ("distinct_id", "conversationid")
 
 
-class DuplicateFeatureRows(ValueError):
+class DuplicateFeatureRows(JobError):
     """A user and conversation occur twice in a table that must hold them once."""
 
 

@@ -15,8 +15,8 @@ from eventmill.events import (
     has,
     is_type,
 )
-from eventmill.functions.clock import DAY_S, add_seconds, time_slot
-from eventmill.operators.windows import with_running
+from eventmill.functions.clock import DAY_S, add_seconds
+from eventmill.operators.windows import time_slice, with_running
 from eventmill.sources.tables import read_app_events
 
 # An event takes effect one tick of the clock after it happened, so it never counts for its own instant.
@@ -62,7 +62,7 @@ def features_before_conversations(events: DataFrame) -> DataFrame:
     changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (conversations, completions, plans))
     counts = (*_CONVERSATION_COUNTS, "prior_completed")
     return (
-        with_running(changes, USER_KEY, "at", time_slot("at"), sums=counts, maxima=["plan"])
+        with_running(changes, USER_KEY, "at", time_slice("at"), sums=counts, maxima=["plan"])
         .where(has("conversation_id"))
         .select(
             *CONVERSATION_KEY,

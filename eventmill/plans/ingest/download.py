@@ -1,5 +1,6 @@
 """Fetching events from the provider, as a table or into the landing area."""
 
+import urllib.parse
 from collections.abc import Iterable
 from datetime import date
 
@@ -36,7 +37,7 @@ def download_run(spark: SparkSession, transport: Transport, credential: str, run
 
 def replay_transport(spark: SparkSession, landing: str) -> FileTransport:
     """A stand-in for the endpoint that answers with each day's latest landed run."""
-    address = files.qualified(spark, landing)
+    address = urllib.parse.quote(files.qualified(spark, landing), safe=":/")
     return FileTransport({day: run.folder(address) for day, run in latest_runs(spark, landing).items()})
 
 

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmill.errors import JobError
 from eventmill.sources.tables import read_export_lines, read_table
 
 TARGETS = ("local", "gcp", "aws")
@@ -13,7 +14,7 @@ TARGETS = ("local", "gcp", "aws")
 _DAY_ARGUMENT = "([0-9]{1,2})-([0-9]{1,2})-((?!0000)[0-9]{4})"
 
 
-class BadCall(ValueError):
+class BadCall(JobError):
     """A job was called with an unknown target or with a day that is not a date."""
 
 

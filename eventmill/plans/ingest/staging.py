@@ -10,7 +10,7 @@ from eventmill.functions.clock import from_epoch_seconds
 from eventmill.scratch import materialize, new_folder
 from eventmill.settings import Settings
 from eventmill.sources import files
-from eventmill.sources.landing import quarantine_invalid, read_all_runs, stage_lines
+from eventmill.sources.landing import quarantine_invalid, read_all_runs, require_valid, stage_lines
 from eventmill.sources.ndjson import IDENTITY_COLUMNS_SQL, PARSED_LINES_SQL, identity_columns, parse_lines
 from eventmill.sources.tables import read_export_lines, read_table, replace_table
 
@@ -63,7 +63,9 @@ def scan_landing(spark: SparkSession, settings: Settings) -> DataFrame:
             F.when(~F.col("valid"), F.col("line_text")).alias("line_text"),
         )
     )
-    quarantine_invalid(scanned, settings.quarantine, settings.strict)
+    if settings.strict:
+        require_valid(scanned)
+    quarantine_invalid(scanned, settings.quarantine)
     return scanned.select(
         "export_day",
         "run_id",

@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmill.errors import JobError
 from eventmill.events import COMPLETION, EXPERIMENT, START, SUBSCRIPTION, USER_KEY, has, is_type, of_type, user_entries
 from eventmill.functions.clock import DAY_S, HOUR_S, add_seconds, seconds_between
 from eventmill.functions.encoders import NO_VOICE, WITH_VOICE, indicator
@@ -70,9 +71,16 @@ def labelled_users(events: DataFrame) -> DataFrame:
     return materialize(users.fillna({"num_convo": 0, "subscribed": False}).withColumn("held_out", is_held_out()))
 
 
+def _training_examples(users: DataFrame, label: Column) -> DataFrame:
+    examples = users.where(~F.col("held_out")).select("features", label.alias("label"))
+    if examples.isEmpty():
+        raise JobError("There is nothing to learn from: no user outside the held-out ones has a first start.")
+    return examples
+
+
 def train_conversation_model(users: DataFrame, path: str) -> None:
     """Fit a ridge regression and save it at a new ``path``. Counts have a long tail, so it learns their logarithm."""
-    examples = users.where(~F.col("held_out")).select("features", F.log1p("num_convo").alias("label"))
+    examples = _training_examples(users, F.log1p("num_convo"))
     LinearRegression(solver="normal", regParam=0.01).fit(examples).save(path)
 
 
@@ -93,7 +101,7 @@ def predict_num_convo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_subscription_model(users: DataFrame, path: str) -> None:
     """Fit a logistic regression and save it at a new ``path``. Classes are not reweighted, so it stays calibrated."""
-    examples = users.where(~F.col("held_out")).select("features", F.col("subscribed").cast("double").alias("label"))
+    examples = _training_examples(users, F.col("subscribed").cast("double"))
     LogisticRegression(family="binomial", regParam=0.01).fit(examples).save(path)
 
 

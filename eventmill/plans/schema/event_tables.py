@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from eventmill.errors import JobError
 from eventmill.events import EVENT_TYPES
 from eventmill.functions.json_values import INTEGER_KIND, as_members, is_object, json_type_of_kind, kind_of, property_of
 from eventmill.functions.names import column_name_of, column_name_sql, suffix_of
@@ -40,7 +41,7 @@ _COLUMN_TYPES = {
 _REPORT_SCHEMA = "event string, property string, column_name string, data_type string, row_count long, filled long"
 
 
-class TooManyColumns(ValueError):
+class TooManyColumns(JobError):
     """The events hold more distinct property keys than tables can have columns."""
 
 

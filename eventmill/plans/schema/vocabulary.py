@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmill.errors import JobError
 from eventmill.events import COMPLETION, is_type, of_type
 from eventmill.functions.encoders import (
     STANDARD_PATHS,
@@ -22,7 +23,7 @@ from eventmill.sources.template import STANDARD_PATHS_SQL, read_standard_paths,
 MAX_PATH_COLUMNS = 2_000
 
 
-class TooManyPaths(ValueError):
+class TooManyPaths(JobError):
     """The events hold more distinct path labels than a table can have indicator columns."""
 
 

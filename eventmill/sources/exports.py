@@ -115,7 +115,7 @@ def read_daily_exports(spark: SparkSession, folder: str, paths: Iterable[str] |
     """
     groups = days_by_header(daily_headers(spark, folder))
     if paths is None:
-        paths = [path for header in groups for path in paths_of(header)]
+        paths = [path for header in groups for path in paths_of(header)] if groups else STANDARD_PATHS
     columns = export_columns(paths)
     if not groups:
         return spark.createDataFrame([], export_schema(columns).add("day", DateType()))

@@ -10,13 +10,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmill.errors import JobError
 from eventmill.sources import files
 from eventmill.sources.tables import small_table, use_all_cores
 
 LINE_SCHEMA = "line_text string, export_day date, run_id bigint"
 
+_LINES_PER_FILE = 250_000
 
-class MalformedExtract(ValueError):
+
+class MalformedExtract(JobError):
     """A strict job met a line that is not an event."""
 
 
@@ -37,7 +40,7 @@ def stage_lines(lines: DataFrame, landing: str) -> None:
     (
         lines.select(one_line, "export_day", "run_id")
         .write.partitionBy("export_day", "run_id")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_LINES_PER_FILE)
         .mode("overwrite")
         .text(landing)
     )
@@ -81,8 +84,8 @@ def read_latest_runs(
 
 
 def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The landed lines as a stream."""
-    return spark.readStream.schema(LINE_SCHEMA).text(landing, lineSep="\n")
+    """The landed lines as a stream. A file counts however old its modification time is."""
+    return spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", "36500d").text(landing, lineSep="\n")
 
 
 def first_and_latest_runs(lines: DataFrame) -> tuple[set[Run], set[Run]]:
@@ -103,10 +106,12 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     return use_all_cores(lines).where(in_runs(first_and_latest_runs(lines)[1]))
 
 
-def quarantine_invalid(parsed: DataFrame, quarantine: str, strict: bool = False) -> None:
-    """Set invalid lines aside by day and run, or fail on the first one if ``strict``."""
-    invalid = parsed.where(~F.col("valid"))
-    if not strict:
-        stage_lines(invalid, quarantine)
-    elif found := invalid.select("export_day", "run_id").first():
+def require_valid(parsed: DataFrame) -> None:
+    """Fail on the first invalid line."""
+    if found := parsed.where(~F.col("valid")).select("export_day", "run_id").first():
         raise MalformedExtract(f"Run {found.run_id} of {found.export_day} has a line that is not an event.")
+
+
+def quarantine_invalid(parsed: DataFrame, quarantine: str) -> None:
+    """Set the invalid lines aside, laid out by day and run like the landing area."""
+    stage_lines(parsed.where(~F.col("valid")), quarantine)

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,9 +48,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores, ahead of costly per-row work.
+    """Spread a scan that would leave half of the cores idle, ahead of costly per-row work.
 
     A large input has enough splits and is returned as it is, so only small data is ever shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores:
+        # A Parquet row group goes to one split whole, so most splits may be empty. This reads only footers.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if splits <= cores / 2 else scan

@@ -5,8 +5,6 @@ from datetime import date, timedelta
 import pytest
 
 from eventmill import cli
-from eventmill.plans.audits.extracts import IncompleteExtracts
-from eventmill.plans.exports.jobs import NoLines
 from eventmill.sources.export_api import FileTransport
 from eventmill.sources.exports import read_daily_exports, read_export
 from eventmill.sources.landing import stage_lines
@@ -37,7 +35,7 @@ def test_daily_downloads_exports_and_delivers_yesterday(spark, run, tmp_path, mo
     run("daily", "aws")
 
     assert rows_of(read_daily_exports(spark, f"{tmp_path}/bucket"), "day", "distinct_id") == [(yesterday, "u")]
-    with pytest.raises(NoLines):
+    with pytest.raises(SystemExit, match="no events for 2020-01-01"):
         run("daily", "local", "01-01-2020")
     run("retain", f"{tmp_path}/kept")
     assert spark.read.parquet(f"{tmp_path}/kept").count() == 2
@@ -54,7 +52,7 @@ def test_landed_days_can_be_exported_and_published(spark, run, tmp_path, command
 def test_check_and_history(spark, run, tmp_path):
     stage_lines(lines_table(spark, VISIT), f"{tmp_path}/landing")
     run("check", "10-03-2024", "10-03-2024")
-    with pytest.raises(IncompleteExtracts, match="2024-03-09"):
+    with pytest.raises(SystemExit, match="2024-03-09 is empty"):
         run("check", "09-03-2024", "10-03-2024")
     run("history")
     assert read_export(spark, f"{tmp_path}/history").count() == 1

@@ -160,7 +160,8 @@ def test_declared_events_have_the_historys_types_and_the_lines_values(spark, sam
         return value if type(value) is kind else None
 
     expected = []
-    for name, text in run_sql(sample_dir, f"SELECT event, properties FROM ({ndjson.LATEST_VALID_LINES_SQL})").fetchall():
+    lines = run_sql(sample_dir, f"SELECT event, properties FROM ({ndjson.LATEST_VALID_LINES_SQL})")
+    for name, text in lines.fetchall():
         found = json.loads(text)
         delay_ms = found["mp_processing_time_ms"] - 1000 * found["time"]
         values = of(int, found.get("Duration (s)")), of(bool, found.get("$wifi")), len(found.get("Units Shown") or [])
