@@ -83,7 +83,8 @@ def as_boolean(value: Column) -> Column:
 
 def as_text_list(value: Column) -> Column:
     """A JSON list, each element read with ``as_text``."""
-    return F.transform(value.try_cast("array<variant>"), as_text)
+    only_strings = F.when(F.schema_of_variant(value) == "ARRAY<STRING>", value.try_cast("array<string>"))
+    return only_strings.otherwise(F.transform(value.try_cast("array<variant>"), as_text))
 
 
 def as_members(value: Column) -> Column:

@@ -7,11 +7,12 @@ one task, and the rows are only written out again at the very end.
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.operators.joins import join_on
 
+FEW_COPIES = 100
 COPIES_PER_CHUNK = 100_000
 
 
@@ -35,12 +36,19 @@ def expand_copies(counted: DataFrame) -> DataFrame:
     )
     # Adaptive execution would merge partitions by their size before expansion, unless their number is given.
     width = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = F.least(F.col("copies") - F.col("_done"), F.lit(COPIES_PER_CHUNK)).cast("int")
-    return (
-        chunks.repartition(width)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
-        .drop("copies", "_done", "_copy")
-    )
+    size = F.least(F.col("copies") - F.col("_done"), F.lit(COPIES_PER_CHUNK))
+    return _repeat(chunks.repartition(width), size).drop("copies", "_done")
+
+
+def expand_stored_copies(counted: DataFrame) -> DataFrame:
+    """``expand_copies`` for a stored table, whose statistics cheaply tell whether the shuffle is needed at all."""
+    if counted.where(F.col("copies") > FEW_COPIES).isEmpty():
+        return _repeat(counted, F.col("copies")).drop("copies")
+    return expand_copies(counted)
+
+
+def _repeat(rows: DataFrame, times: Column) -> DataFrame:
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).drop("_copy")
 
 
 def thin_copies(rows: DataFrame) -> DataFrame:

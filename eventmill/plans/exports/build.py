@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.functions.encoders import STANDARD_PATHS
-from eventmill.operators.copies import expand_copies
+from eventmill.operators.copies import expand_stored_copies
 from eventmill.parallel import run_together
 from eventmill.plans.features.conversations import conversation_features, export_layout, parse_feature_events
 from eventmill.plans.schema.vocabulary import MAX_PATH_COLUMNS, check_vocabulary_size, load_vocabulary
@@ -32,14 +32,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Export:
-    """What a job exported: its counted feature rows, and the days that it was asked for but had no lines."""
+    """What a job exported: its feature rows, and the days that it was asked for but had no lines."""
 
     features: DataFrame
     missing_days: Sequence[date] = ()
 
     def rows(self, paths: Collection[str] = STANDARD_PATHS) -> DataFrame:
         """The exported rows with the given indicators."""
-        return export_layout(expand_copies(self.features), paths)
+        return export_layout(self.features, paths)
 
 
 def export_days(spark: SparkSession, settings: Settings, runs: Collection[Run], own_paths: bool = False) -> Export:
@@ -47,40 +47,41 @@ def export_days(spark: SparkSession, settings: Settings, runs: Collection[Run],
 
     The days share one set of indicator columns, unless ``own_paths`` gives each just the ones that it needs.
     """
-    features = _build_features(spark, settings, runs, scope=["day"])
+    features = _features_of_runs(spark, settings, runs, scope=["day"])
     _write_days(features, settings, [run.export_day for run in runs], own_paths)
     return Export(features)
 
 
 def export_event_history(events: DataFrame, settings: Settings) -> Export:
     """Replace the daily export of every day in an already parsed table of events."""
-    events = events.withColumnRenamed("export_day", "day")
-    features = materialize(conversation_features(events, scope=["day"]))
-    _write_days(features, settings, [row.day for row in events.select("day").distinct().collect()])
+    features = _stored_features(events, scope=["day"])
+    _write_days(features, settings, [row.export_day for row in events.select("export_day").distinct().collect()])
     return Export(features)
 
 
 def export_as_one_batch(spark: SparkSession, settings: Settings, runs: Collection[Run]) -> Export:
     """Replace the history export with the features of all the runs together."""
-    features = _build_features(spark, settings, runs, scope=[])
+    features = _features_of_runs(spark, settings, runs, scope=[])
     used = _used_paths(features, F.lit("all"), 1).get("all", ())
     paths = paths_of(_header_rule(spark, settings)(used))
-    write_export(export_layout(expand_copies(features).hint("rebalance"), paths), settings.history)
+    write_export(export_layout(features.hint("rebalance"), paths), settings.history)
     log.info("Exported the history of %d days to %s", len(runs), settings.history)
     return Export(features)
 
 
-def _build_features(spark: SparkSession, settings: Settings, runs: Collection[Run], scope: list[str]) -> DataFrame:
+def _features_of_runs(spark: SparkSession, settings: Settings, runs: Collection[Run], scope: list[str]) -> DataFrame:
     # The merge reads the events many times, so the JSON is parsed once, into a narrow table.
     events = materialize(parse_feature_events(read_runs(spark, settings.landing, runs)))
     if settings.strict:
         require_valid(events)
+    quarantine = partial(quarantine_invalid, events, settings.quarantine)
+    features, _ = run_together(spark, [partial(_stored_features, events, scope), quarantine])
+    return features
 
-    def merge() -> DataFrame:
-        return materialize(conversation_features(events.withColumnRenamed("export_day", "day"), scope))
 
-    features, _ = run_together(spark, [merge, partial(quarantine_invalid, events, settings.quarantine)])
-    return features
+def _stored_features(events: DataFrame, scope: list[str]) -> DataFrame:
+    features = conversation_features(events.withColumnRenamed("export_day", "day"), scope)
+    return expand_stored_copies(materialize(features))
 
 
 def _write_days(features: DataFrame, settings: Settings, days: Sequence[date], own_paths: bool = False) -> None:
@@ -91,7 +92,7 @@ def _write_days(features: DataFrame, settings: Settings, days: Sequence[date], o
     headers = {day: header_for(used.get(day, ()) if own_paths else everywhere) for day in days}
 
     def write(header: Header, alike: list[date]) -> None:
-        rows = expand_copies(features.where(F.col("day").isin(alike))).hint("rebalance", "day")
+        rows = features.where(F.col("day").isin(alike)).hint("rebalance", "day")
         write_daily_exports(export_layout(rows, paths_of(header)), settings.exports, set(alike) - set(used))
 
     run_together(spark, [partial(write, *group) for group in days_by_header(headers).items()])

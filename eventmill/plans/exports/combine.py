@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmill.functions.encoders import STANDARD_PATHS
 from eventmill.functions.names import quoted
 from eventmill.plans.exports.build import export_days
+from eventmill.plans.features.conversations import conversation_features_sql, feature_events_sql
 from eventmill.plans.ingest.staging import land_export_lines
 from eventmill.scratch import new_folder
 from eventmill.sources import files
 from eventmill.sources.exports import daily_headers, paths_of, read_daily_exports
 from eventmill.sources.landing import latest_runs
+from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL
 from eventmill.sources.tables import replace_table
 
 
@@ -40,3 +43,14 @@ def combine_daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     export_days(spark, settings, latest_runs(spark, settings.landing).values(), own_paths=True)
     combined = combine_exports(spark, settings.exports, f"{new_folder(spark, 'combined')}/table")
     return indicator_report(combined, settings.exports)
+
+
+COMBINE_DAILY_EXPORTS_SQL = f"""
+WITH exported AS ({conversation_features_sql(feature_events_sql(LATEST_VALID_LINES_SQL), ["day"], with_paths=True)})
+SELECT day, path, path IN {STANDARD_PATHS} OR bool_or(list_contains(paths, path)) AS in_export,
+       count(*) AS row_count, count(*) FILTER (list_contains(paths, path)) AS ones
+FROM (SELECT day, paths,
+             unnest((SELECT list_distinct(flatten(list(paths)) || {list(STANDARD_PATHS)}) FROM exported)) AS path
+      FROM exported)
+GROUP BY day, path
+"""

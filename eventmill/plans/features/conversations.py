@@ -152,14 +152,14 @@ def export_layout(features: DataFrame, paths: Iterable[str] = STANDARD_PATHS) ->
     return features.select(*LEADING_COLUMNS, *path_indicators("paths", sorted(set(paths))), *TRAILING_COLUMNS, *day)
 
 
-def export_layout_sql(rows: str, scope: Sequence[str] = ()) -> str:
+def export_layout_sql(rows: str, trailing: Sequence[str] = ()) -> str:
     """The filters, ``encode_values`` and ``export_layout`` over the relation ``rows``, as DuckDB SQL."""
     return f"""
     SELECT distinct_id, conversationid, app_versionconsta, conversationindexconsta,
            started_at AS conversationstartedatconsta, {encode_arm_sql("valueabonbvoi")} AS valueabonbvoi,
            first_start_at AS datelocaltimecomfirsta, frequencysubcon, {path_indicators_sql("paths")},
            {elapsed_sql("first_start_at", "started_at", HOUR_S)} AS hours_since_start,
-           {", ".join(["num_convo", "hours_since_last", *scope])}
+           {", ".join(["num_convo", "hours_since_last", *trailing])}
     FROM (SELECT *, {parse_clock_text_sql("conversationstartedatconsta")} AS started_at,
                  {parse_clock_text_sql("datelocaltimecomfirsta")} AS first_start_at,
                  coalesce({path_set_sql("pathscompletedconcom")}, ['path_n']) AS paths
@@ -167,7 +167,7 @@ def export_layout_sql(rows: str, scope: Sequence[str] = ()) -> str:
     """
 
 
-def conversation_features_sql(events: str, scope: Sequence[str] = ()) -> str:
+def conversation_features_sql(events: str, scope: Sequence[str] = (), with_paths: bool = False) -> str:
     """The export rows for the events that the statement ``events`` selects, as DuckDB SQL."""
     user = [*scope, "distinct_id"]
     return f"""
@@ -187,5 +187,5 @@ def conversation_features_sql(events: str, scope: Sequence[str] = ()) -> str:
         JOIN gaps g ON {" AND ".join(f"m.{key} IS NOT DISTINCT FROM g.{key}" for key in user)}
                    AND m.conversationid IS NOT DISTINCT FROM g.conversation_id
     )
-    {export_layout_sql("merged", scope)}
+    {export_layout_sql("merged", [*scope, "paths"] if with_paths else scope)}
     """

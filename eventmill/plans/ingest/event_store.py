@@ -35,8 +35,8 @@ def parse_for_storage(lines: DataFrame) -> DataFrame:
 
 def on_days_of(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """The stored events that could be copies of arriving ones. Other days' partitions are not read."""
-    days = [row.event_day for row in arriving.select("event_day").distinct().collect()]
-    return stored.where(F.col("event_day").isin(days) | (F.col("event_day").isNull() & F.lit(None in days)))
+    day = F.coalesce(F.col("event_day").cast("string"), F.lit("unknown"))
+    return stored.where(day.isin([row[0] for row in arriving.select(day).distinct().collect()]))
 
 
 def open_event_table(spark: SparkSession, path: str) -> PartitionedTable:

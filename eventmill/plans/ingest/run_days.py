@@ -14,7 +14,7 @@ TARGETS = ("local", "gcp", "aws")
 _DAY_ARGUMENT = "([0-9]{1,2})-([0-9]{1,2})-((?!0000)[0-9]{4})"
 
 
-class BadCall(JobError):
+class BadCall(JobError, ValueError):
     """A job was called with an unknown target or with a day that is not a date."""
 
 

@@ -1,13 +1,17 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmill.sources import files
 from eventmill.sources.tables import replace_table
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -21,12 +25,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a fresh folder inside the shared one. It lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/eventmill-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
+    """Make a fresh folder inside the shared one. It lasts until its ``scratch_scope`` or the application ends."""
+    folder, remove = files.make_temporary_folder(spark, shared_folder(spark), f"eventmill-{purpose}")
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Tables that read them are unusable after."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet and return a scan of it.
 

@@ -1,6 +1,7 @@
 """Folder listings and small marker files, on any file system that Spark can read."""
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -55,14 +56,19 @@ def partition_value(path: str, column: str) -> str:
     return path.rsplit(f"/{column}=", 1)[1].split("/")[0]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet, to be removed when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, Callable[[], None]]:
+    """Create a new folder that goes when the application ends. Returns it with a function to remove it sooner."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return folder, remove
+
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""

@@ -34,7 +34,8 @@ def parse_lines(lines: DataFrame, properties: DataType = ALL_PROPERTIES) -> Data
     """Add ``valid``, ``event`` and ``properties`` of the given type to each ``line_text``. Blank lines are skipped.
 
     A line is valid if it is one JSON object with a string ``event`` and an object ``properties``; both are null
-    on any other line.
+    on any other line. Spark's JSON file reader is not used, since it ignores text behind the object, turns a list
+    into several rows and does not keep the text of a well-formed line that is no event.
     """
     schema = ArrayType(StructType().add("event", VariantType()).add("properties", properties))
     # The parser stops after one JSON value and ignores the rest. So the line is read as the first element of a list
@@ -42,22 +43,24 @@ def parse_lines(lines: DataFrame, properties: DataType = ALL_PROPERTIES) -> Data
     text = F.col("line_text")
     checksum = F.octet_length(text)
     wrapped = F.concat(F.lit("["), text, F.lit(',{"event":'), checksum.cast("string"), F.lit("}]"))
-    # Filters cannot be pushed through ``explode``, so none of them parses the line a second time.
-    parsed = lines.where(text.rlike(r"[^ \t]")).withColumn(
-        "_json", F.explode(F.array(F.from_json(wrapped, schema, _STANDARD_JSON)))
-    )
     record, trailer = F.get("_json", 0), F.get("_json", 1)
-    event, members = as_string(record["event"]), record["properties"]
+    members = record["properties"]
     has_members = is_object(members) if isinstance(properties, VariantType) else members.isNotNull()
-    valid = trailer["event"].try_cast("int").eqNullSafe(checksum) & event.isNotNull() & has_members
-    return parsed.select(
-        *lines.columns,
-        valid.alias("valid"),
-        F.when(valid, event).alias("event"),
-        F.when(valid, members).alias("properties"),
+    event = F.when((trailer["event"].try_cast("int") == checksum) & has_members, as_string(record["event"]))
+    valid = F.col("event").isNotNull()
+    return (
+        lines.where(F.ltrim(text, F.lit(" \t")) != "")
+        .withColumn("_json", _computed_once(F.from_json(wrapped, schema, _STANDARD_JSON)))
+        .withColumn("event", _computed_once(event))
+        .select(*lines.columns, valid.alias("valid"), "event", F.when(valid, members).alias("properties"))
     )
 
 
+def _computed_once(value: Column) -> Column:
+    """``value`` behind an ``explode``, which stops Spark from copying it into every filter that it pushes down."""
+    return F.explode(F.array(value))
+
+
 def valid_lines(lines: DataFrame, properties: DataType = ALL_PROPERTIES) -> DataFrame:
     """``parse_lines`` without the invalid lines."""
     return parse_lines(lines, properties).where("valid").drop("valid")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmill.scratch import scratch_scope
 from eventmill.sources.versioned import KeyedTable
 
 
@@ -13,10 +14,16 @@ def catch_up(
 ) -> None:
     """Hand everything that has arrived since the saved ``progress`` to ``handle_batch``, then stop.
 
-    After a failure the same batch comes again under the same id, so the handler must be safe to repeat.
+    After a failure the same batch comes again under the same id, so the handler must be safe to repeat. A batch's
+    intermediate results are removed when it ends.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle_batch(batch, batch_id)
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
-    writer.foreachBatch(handle_batch).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(run_batch).trigger(availableNow=True).start().awaitTermination()
 
 
 class LiveTable(ABC):

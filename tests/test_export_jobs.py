@@ -1,7 +1,6 @@
 """What the export jobs leave on disk. All events, and the broken lines among them, are made up."""
 
 import csv
-from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,32 +9,16 @@ import pytest
 
 from eventmill.functions.encoders import STANDARD_PATHS
 from eventmill.plans.exports import build
-from eventmill.plans.exports.combine import combine_daily_exports, combine_exports, indicator_report
+from eventmill.plans.exports.combine import combine_exports, indicator_report
 from eventmill.plans.exports.delivery import deliver
-from eventmill.plans.exports.jobs import (
-    BACKFILL_FEATURES_SQL,
-    NoLines,
-    rerun_days,
-    run_backfill,
-    run_daily,
-    run_history,
-)
+from eventmill.plans.exports.jobs import NoLines, rerun_days, run_backfill, run_daily, run_history
 from eventmill.plans.exports.publish import DELIVERED_COUNTS_SQL, publish_export, publish_exports
 from eventmill.plans.ingest.run_days import BadCall
 from eventmill.plans.schema import vocabulary
 from eventmill.sources.exports import export_columns, paths_of, read_daily_exports, read_export
 from eventmill.sources.landing import MalformedExtract, read_all_runs, stage_lines
 from eventmill.sources.tables import small_table, write_table
-from tests.support import (
-    assert_matches_sql,
-    completion,
-    experiment,
-    first_start,
-    lines_table,
-    rows_of,
-    run_sql,
-    start,
-)
+from tests.support import assert_matches_sql, completion, experiment, first_start, lines_table, rows_of, start
 
 FRIDAY, SATURDAY, SUNDAY, MONDAY = (date(2024, 3, day) for day in (8, 9, 10, 11))
 
@@ -168,18 +151,6 @@ def test_exports_with_different_columns_combine_by_name(spark, settings, tmp_pat
     ]
 
 
-def test_the_combined_table_holds_every_exported_indicator(spark, data_dir):
-    report = rows_of(combine_daily_exports(spark, data_dir))
-    exported = run_sql(data_dir, BACKFILL_FEATURES_SQL).df()
-    sizes = Counter(exported["day"].dt.date)
-    assert len(report) == len(sizes) * len({row[1] for row in report})
-    for day, path, in_export, row_count, ones in report:
-        assert row_count == sizes[day]
-        assert in_export == (path in STANDARD_PATHS or ones > 0)
-        if path in STANDARD_PATHS:
-            assert ones == exported.loc[exported["day"].dt.date == day, path].sum()
-
-
 def test_published_copies_match_the_exports(spark, data_dir):
     report = publish_export(spark, data_dir)
     assert_matches_sql(report.drop("location"), data_dir, DELIVERED_COUNTS_SQL)

@@ -55,6 +55,13 @@ def test_counted_joins_expand_to_the_plain_join(spark, skewed, monkeypatch):
     assert rows_of(copies.expand_copies(counted)) == rows_of(joins.join_on(left, right, ["key"], "left"))
 
 
+@pytest.mark.parametrize("most", [3, 300])
+def test_stored_copies_are_shuffled_only_if_there_are_many(spark, most):
+    expanded = copies.expand_stored_copies(small_table(spark, [("a", 1), ("b", most)], "key string, copies long"))
+    assert rows_of(expanded) == [("a",)] + [("b",)] * most
+    assert ("Exchange" in final_plan(expanded)) == (most > copies.FEW_COPIES)
+
+
 def test_thinning_keeps_every_distinct_row(skewed):
     rows = skewed.select("key", "amount")
     thinned = rows_of(copies.thin_copies(rows))

@@ -15,7 +15,7 @@ from eventmill.plans.analytics import (
     versions,
 )
 from eventmill.plans.audits import extracts, feature_health, keys, merge_losses, volumes
-from eventmill.plans.exports import jobs
+from eventmill.plans.exports import combine, jobs
 from eventmill.plans.features import deduplicated, merge, point_in_time, timing, users
 from eventmill.plans.ingest import download, event_store, history, run_days, staging, subscriptions
 from eventmill.plans.schema import event_tables, properties, vocabulary
@@ -28,6 +28,7 @@ CASES = [
     (jobs.rerun_day_export, jobs.RERUN_DAY_EXPORT_SQL),
     (jobs.backfill_features, jobs.BACKFILL_FEATURES_SQL),
     (jobs.history_features, jobs.HISTORY_FEATURES_SQL),
+    (combine.combine_daily_exports, combine.COMBINE_DAILY_EXPORTS_SQL),
     (jobs.write_daily_csv, jobs.WRITE_DAILY_CSV_SQL),
     (download.export_api_source, download.EXPORT_API_SOURCE_SQL),
     (staging.stage_raw_events, staging.STAGE_RAW_EVENTS_SQL),

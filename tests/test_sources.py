@@ -18,6 +18,7 @@ from pyspark.sql.types import VariantType
 from eventmill import scratch
 from eventmill.events import COMPLETION, START
 from eventmill.functions.json_values import as_text, property_of, stored_property
+from eventmill.parallel import run_together
 from eventmill.plans.audits.extracts import IncompleteExtracts, extract_status, require_good_extracts
 from eventmill.plans.features.deduplicated import DuplicateFeatureRows, write_feature_table
 from eventmill.plans.ingest import declared, event_store, history, staging
@@ -275,6 +276,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
+    before = scratch.new_folder(spark, "before")
+    with scratch.scratch_scope():
+        inside = [scratch.new_folder(spark, "inside"), *run_together(spark, [lambda: scratch.new_folder(spark, "job")])]
+    after = scratch.new_folder(spark, "after")
+    assert [Path(folder).exists() for folder in (before, *inside, after)] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

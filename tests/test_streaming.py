@@ -113,6 +113,8 @@ def test_an_empty_history_gives_an_empty_table(spark):
 
 
 def test_ingest_keeps_each_event_once_across_a_crash(spark, settings, tmp_path, monkeypatch):
+    year_one = -62_135_596_800
+
     def sent(user, time=None):
         return line(START, {"distinct_id": user, "time": time})
 
@@ -124,10 +126,11 @@ def test_ingest_keeps_each_event_once_across_a_crash(spark, settings, tmp_path,
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_at_commit(patch, "events", committed=True)
-        ingest([sent("a", 5), sent("a", 5), sent(None), "not json"], run=1)
-    job = ingest([sent("a", 5), sent("a", 6), sent(None)], run=2)
+        ingest([sent("a", 5), sent("a", 5), sent("b", year_one), sent(None), "not json"], run=1)
+    job = ingest([sent("a", 5), sent("a", 6), sent("b", year_one), sent(None)], run=2)
 
-    assert rows_of(job.read(), "distinct_id", "epoch_s", "run_id") == [("a", 5, 1), ("a", 6, 2), (None, None, 1)]
+    stored = rows_of(job.read(), "distinct_id", "epoch_s", "run_id")
+    assert stored == [("a", 5, 1), ("a", 6, 2), ("b", year_one, 1), (None, None, 1)]
     assert rows_of(job.quarantine.read()) == [(DAY, 1, "not json")]
 
 
