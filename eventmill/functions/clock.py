@@ -37,9 +37,9 @@ def hours_between(begin: Column | str, end: Column | str) -> Column:
     return F.floor(seconds_between(begin, end) / HOUR_S)
 
 
-def add_seconds(time: Column | str, seconds: float) -> Column:
-    """``time`` moved by a fixed number of seconds, exact to the microsecond."""
-    return _column(time) + F.expr(f"INTERVAL '{seconds:.6f}' SECOND")
+def add_seconds(time: Column | str, seconds: int) -> Column:
+    """``time`` moved by a fixed number of seconds."""
+    return _column(time) + F.expr(f"INTERVAL '{seconds:d}' SECOND")
 
 
 def time_slot(time: Column | str, width_s: int = HOUR_S) -> Column:

@@ -1,73 +1,94 @@
 """Ordered windows that never put a whole key into one task.
 
-Each key's rows are cut into slices along the order, such as stretches of a user's history. Windows run inside
-the slices, and only one summary row per slice meets the key's other slices.
+A range sort cuts the table into pieces of equal size, straight through a large key and even through tied rows.
+Windows run inside the pieces, and a key that continues from earlier ones inherits a single summary row from them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventmill.functions.clock import time_slot
+from eventmill.scratch import materialize
 
-_SLICE_S = 300
+Order = Sequence[Column | str]
+Folds = Mapping[str, Callable[[str], Column]]
 
 
-def time_slice(time: str) -> Column:
-    """Slices of five minutes. They cut a year of one key into about 100,000 pieces, few enough to summarize."""
-    return time_slot(time, _SLICE_S)
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, column: str) -> DataFrame:
+    """Add ``previous_<column>``: ``lag(column)`` over ``keys`` in ``order``."""
+    closing = F.max_by(column, "_serial").alias(column)
+    ranged = _with_inherited(_sorted_ranges(rows, keys, order), keys, [closing], {column: F.last})
+    lagged = ranged.withColumn(f"previous_{column}", F.lag(column).over(_inside_range(keys)))
+    return lagged.where(F.col("_serial").isNotNull()).drop("_range", "_serial")
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column, column: str
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Order, sums: Sequence[str] = (), maxima: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``previous_<column>``: ``lag(column)`` over ``keys`` in ``order``.
+    """Replace the columns in ``sums`` and ``maxima`` by their sum or maximum over ``keys``, up to each row."""
+    folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
+    return _running(_sorted_ranges(rows, keys, order), keys, folds).drop("_range", "_serial")
+
 
-    ``slice_of`` must be non-null and must never fall along the order.
+def with_position(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add ``position``, counting from 1 by ``keys`` (nulls last) and then ``order``, over the whole table.
+
+    If there are keys, ``key_position`` counts likewise within each of them.
     """
-    previous = f"previous_{column}"
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    whole_slice = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sliced = rows.withColumn("_slice", slice_of).withColumns(
-        {
-            previous: F.lag(column).over(inside),
-            "_opens": F.row_number().over(inside) == 1,
-            "_closing": F.last(column).over(whole_slice),
-        }
-    )
-    # The opening rows of a key's slices share a partition. All other rows stay with their own slice.
-    across = Window.partitionBy(*keys, F.when(~F.col("_opens"), F.col("_slice"))).orderBy("_slice")
-    mended = F.when(F.col("_opens"), F.lag("_closing").over(across)).otherwise(F.col(previous))
-    return sliced.select(*rows.columns, mended.alias(previous))
+    ranged = _sorted_ranges(rows, keys, order)
+    # One row per shuffle partition, whatever the size of the table.
+    ranges = ranged.groupBy("_range").agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
+    shifts = ranges.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_last")).alias("_shift"))
+    if keys:
+        ranged = _running(ranged.withColumn("key_position", F.lit(1)), keys, {"key_position": F.sum})
+    numbered = ranged.join(F.broadcast(shifts), "_range").withColumn("position", F.col("_serial") + F.col("_shift"))
+    return numbered.drop("_range", "_serial", "_shift")
 
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    slice_of: Column,
-    sums: Sequence[str] = (),
-    maxima: Sequence[str] = (),
-) -> DataFrame:
-    """Replace the columns in ``sums`` and ``maxima`` by their running sum or maximum over ``keys`` in ``order``.
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
+    """Each group's first ``count`` rows in ``order``, numbered by ``place``.
 
-    Rows that tie in ``order`` include each other. ``order`` and ``slice_of`` must be non-null, and ``slice_of``
-    must be a function of ``order`` that never falls.
+    This needs no ranges: for a count up to 1000, Spark applies the cut in every input partition before the shuffle.
     """
-    folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    sliced = rows.withColumn("_slice", slice_of)
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
-        .withColumns({name: fold(name).over(earlier_slices) for name, fold in folds.items()})
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _sorted_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The sorted rows with the number of their ``_range`` and a ``_serial`` that rises by one inside it.
+
+    They are stored, because range bounds are sampled and would differ between two evaluations.
+    """
+    numbers = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    # Sorting on the input partition last lets a run of equal rows span several ranges.
+    by_origin = rows.withColumn("_origin", F.spark_partition_id())
+    in_order = by_origin.orderBy(*map(F.asc_nulls_last, keys), *order, "_origin")
+    return materialize(in_order.withColumns(numbers).drop("_origin"))
+
+
+def _inside_range(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, "_range").orderBy(F.asc_nulls_first("_serial"))
+
+
+def _with_inherited(ranged: DataFrame, keys: Sequence[str], summaries: Sequence[Column], folds: Folds) -> DataFrame:
+    """Open each continued key with a row that folds the summaries of its earlier ranges. It has no ``_serial``."""
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = (
+        ranged.groupBy(*keys, "_range")
+        .agg(*summaries)
+        .withColumns({name: fold(name).over(earlier) for name, fold in folds.items()})
+        .withColumn("_continues", F.count("*").over(earlier) > 0)
     )
-    # What a slice inherits joins it as an extra row, which has no order value and so sorts first.
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first(order))
+    opened = ranged.unionByName(inherited.where("_continues").drop("_continues"), allowMissingColumns=True)
+    # Hashing could put several ranges of a large key into the same task.
+    return opened.repartitionById(int(ranged.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+
+
+def _running(ranged: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:
+    so_far = _inside_range(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sliced.unionByName(carried_in, allowMissingColumns=True)
+        _with_inherited(ranged, keys, [fold(name).alias(name) for name, fold in folds.items()], folds)
         .withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
-        .where(F.col(order).isNotNull())
-        .drop("_slice")
+        .where(F.col("_serial").isNotNull())
     )

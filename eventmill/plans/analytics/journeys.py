@@ -19,8 +19,7 @@ from eventmill.events import (
 )
 from eventmill.functions.clock import DAY_S, HOUR_S, add_seconds, elapsed_sql, hours_between, monday_of, seconds_between
 from eventmill.operators.joins import salted_join
-from eventmill.operators.ranking import top_per_group
-from eventmill.operators.windows import time_slice, with_previous
+from eventmill.operators.windows import top_per_group, with_previous
 from eventmill.sources.tables import read_app_events
 
 # The stages that follow a first start, in order, each with the event that reaches it.
@@ -127,7 +126,7 @@ def weekly_gap_quantiles(events: DataFrame, percentiles: Sequence[int] = (25, 50
     gap = seconds_between("previous_began_at", "began_at")
     estimates = F.percentile_approx(gap, [percentile / 100 for percentile in percentiles], accuracy=1000)
     return (
-        with_previous(beginnings, USER_KEY, ["began_at"], time_slice("began_at"), "began_at")
+        with_previous(beginnings, USER_KEY, ["began_at"], "began_at")
         .where(has("previous_began_at"))
         .groupBy(monday_of("began_at").alias("week"))
         .agg(F.count("*").alias("gaps"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("estimates"))

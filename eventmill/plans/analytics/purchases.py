@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmill.events import COMPLETION, CONVERSATION_KEY, SUBSCRIPTION, USER_KEY, has, is_type
 from eventmill.functions.clock import DAY_S, add_seconds, elapsed_sql, seconds_between
-from eventmill.operators.windows import time_slice, with_running
+from eventmill.operators.windows import with_running
 from eventmill.sources.tables import read_app_events
 
 _PLAIN_PRICE = r"[0-9]{1,9}(\.[0-9]{1,2})?"
@@ -76,7 +76,7 @@ def attribute_subscriptions(events: DataFrame) -> DataFrame:
     timeline = subscriptions.unionByName(completions, allowMissingColumns=True)
     is_recent = F.col("event_time") <= add_seconds("source.event_time", _ATTRIBUTION_SPAN_S)
     return (
-        with_running(timeline, USER_KEY, "event_time", time_slice("event_time"), maxima=["source"])
+        with_running(timeline, USER_KEY, ["event_time", F.asc_nulls_first("is_subscription")], maxima=["source"])
         .where("is_subscription")
         .withColumn("source", F.when(is_recent, F.col("source")))
         .select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventmill.events import COMPLETION, CONVERSATION_KEY, SUBSCRIPTION, has, is_type
 from eventmill.operators.joins import salted_join
 from eventmill.operators.propagation import propagate
-from eventmill.operators.ranking import top_per_group
+from eventmill.operators.windows import top_per_group
 from eventmill.scratch import materialize
 from eventmill.sources.tables import read_app_events, use_all_cores
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmill.events import CONVERSATION_KEY, START, USER_KEY, has, is_type
-from eventmill.operators.windows import time_slice, with_previous
+from eventmill.operators.windows import with_previous
 from eventmill.sources.tables import read_app_events
 
 _COUNTERS_PER_COLUMN = 16_384
@@ -19,7 +19,7 @@ def index_irregularities(events: DataFrame) -> DataFrame:
         .groupBy(*CONVERSATION_KEY)
         .agg(F.min("conversation_index").alias("index"), F.min("event_time").alias("began_at"))
     )
-    in_order = with_previous(conversations, USER_KEY, ["began_at", "index"], time_slice("began_at"), "index")
+    in_order = with_previous(conversations, USER_KEY, ["began_at", "index"], "index")
     indexes = in_order.groupBy("distinct_id", "index").agg(
         F.count("*").alias("conversations"), F.count_if(F.col("index") < F.col("previous_index")).alias("resets")
     )

@@ -16,12 +16,9 @@ from eventmill.events import (
     is_type,
 )
 from eventmill.functions.clock import DAY_S, add_seconds
-from eventmill.operators.windows import time_slice, with_running
+from eventmill.operators.windows import with_running
 from eventmill.sources.tables import read_app_events
 
-# An event takes effect one tick of the clock after it happened, so it never counts for its own instant.
-_TICK_S = 0.000001
-
 _CONVERSATION_COUNTS = ("prior_convos", "prior_24h", "prior_7d")
 
 
@@ -33,7 +30,7 @@ def features_before_conversations(events: DataFrame) -> DataFrame:
     totals at its own beginning.
     """
 
-    def change(after_s: float, conversation_id: Column, *steps: int) -> Column:
+    def change(after_s: int, conversation_id: Column, *steps: int) -> Column:
         counters = (F.lit(step).alias(name) for name, step in zip(_CONVERSATION_COUNTS, steps, strict=True))
         return F.struct(
             add_seconds("began_at", after_s).alias("at"), conversation_id.alias("conversation_id"), *counters
@@ -41,28 +38,30 @@ def features_before_conversations(events: DataFrame) -> DataFrame:
 
     nobody = F.lit(None).cast("string")
     reads_totals = change(0, F.col("conversation_id"), 0, 0, 0)
-    becomes_prior = change(_TICK_S, nobody, 1, 1, 1)
-    leaves_day = change(DAY_S + _TICK_S, nobody, 0, -1, 0)
-    leaves_week = change(7 * DAY_S + _TICK_S, nobody, 0, 0, -1)
+    becomes_prior = change(0, nobody, 1, 1, 1)
+    leaves_day = change(DAY_S, nobody, 0, -1, 0)
+    leaves_week = change(7 * DAY_S, nobody, 0, 0, -1)
     conversations = conversation_beginnings(events).select(
         "distinct_id", F.inline(F.array(reads_totals, becomes_prior, leaves_day, leaves_week))
     )
     completions = (
         events.where(is_type(COMPLETION) & has(*CONVERSATION_KEY))
         .groupBy(*CONVERSATION_KEY)
-        .agg(add_seconds(F.min("event_time"), _TICK_S).alias("at"))
+        .agg(F.min("event_time").alias("at"))
         .select("distinct_id", "at", F.lit(1).alias("prior_completed"))
     )
     plans = (
         events.where(is_type(SUBSCRIPTION) & has("distinct_id", "frequency"))
-        .groupBy("distinct_id", add_seconds("event_time", _TICK_S).alias("at"))
+        .groupBy("distinct_id", F.col("event_time").alias("at"))
         .agg(F.min("frequency").alias("frequency"))
         .select("distinct_id", "at", F.struct("at", "frequency").alias("plan"))
     )
     changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (conversations, completions, plans))
     counts = (*_CONVERSATION_COUNTS, "prior_completed")
+    # Within an instant, conversations read the totals before any change applies.
+    order = ["at", F.asc_nulls_last("conversation_id")]
     return (
-        with_running(changes, USER_KEY, "at", time_slice("at"), sums=counts, maxima=["plan"])
+        with_running(changes, USER_KEY, order, sums=counts, maxima=["plan"])
         .where(has("conversation_id"))
         .select(
             *CONVERSATION_KEY,

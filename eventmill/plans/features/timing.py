@@ -19,8 +19,7 @@ from eventmill.functions.clock import (
 from eventmill.functions.ordering import sort_key
 from eventmill.operators.copies import expand_copies
 from eventmill.operators.joins import salted_join
-from eventmill.operators.ranking import with_position
-from eventmill.operators.windows import with_running
+from eventmill.operators.windows import with_position
 from eventmill.sources.tables import read_app_events
 
 
@@ -105,15 +104,9 @@ HOURS_SINCE_LAST_SQL = f"SELECT *, {gap_sql()} AS hours_since_last FROM ({TIMED_
 
 def number_timeline(starts: DataFrame) -> DataFrame:
     """Number ``timed_starts`` by user and time: ``position`` overall and ``user_position`` within the user."""
-    order = ("distinct_id", "started_at", "conversation_id")
-    numbered = with_position(starts, [F.asc_nulls_last(column) for column in order])
-    return with_running(
-        numbered.withColumn("user_position", F.lit(1)),
-        USER_KEY,
-        order="position",
-        slice_of=F.shiftright("position", 16),
-        sums=["user_position"],
-    ).select("position", "user_position", *order)
+    order = ("started_at", "conversation_id")
+    numbered = with_position(starts, USER_KEY, [F.asc_nulls_last(column) for column in order])
+    return numbered.select("position", F.col("key_position").alias("user_position"), "distinct_id", *order)
 
 
 def sort_user_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from eventmill.functions.encoders import (
     path_set,
     path_set_sql,
 )
-from eventmill.operators.ranking import with_position
+from eventmill.operators.windows import with_position
 from eventmill.scratch import new_folder
 from eventmill.sources.tables import read_app_events, read_table, replace_table, small_table
 from eventmill.sources.template import STANDARD_PATHS_SQL, read_standard_paths, write_template
@@ -71,7 +71,7 @@ def build_vocabulary(events: DataFrame, standard: Sequence[str]) -> DataFrame:
             F.min("export_day").alias("first_day"),
         )
     )
-    return with_position(paths, ["path"]).select(
+    return with_position(paths, keys=[], order=["path"]).select(
         "path", F.col("position").cast("int"), "is_standard", "completions", "first_day"
     )
 

@@ -12,8 +12,7 @@ from eventmill.operators import copies, joins
 from eventmill.operators.components import connected_components
 from eventmill.operators.propagation import propagate
 from eventmill.operators.quantiles import cumulative_histogram, quantile
-from eventmill.operators.ranking import top_per_group, with_position
-from eventmill.operators.windows import with_previous, with_running
+from eventmill.operators.windows import top_per_group, with_position, with_previous, with_running
 from eventmill.sources.tables import small_table
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -68,25 +67,28 @@ def test_thinning_keeps_every_distinct_row(skewed):
     assert set(thinned) == set(rows_of(rows)) and len(thinned) < rows.count() / 3
 
 
-@pytest.mark.parametrize("width", [1, 16, 1000])
-def test_sliced_lag_equals_lag(skewed, width):
-    sliced = with_previous(skewed, ["key"], ["time", "id"], F.floor(F.col("time") / width), "amount")
+@pytest.fixture(params=[1, 7, 40])
+def ranges(request, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": request.param})
+
+
+def test_lag_over_ranges_equals_lag(skewed, ranges):
     plain = skewed.withColumn("lag", F.lag("amount").over(Window.partitionBy("key").orderBy("time", "id")))
-    assert rows_of(sliced) == rows_of(plain)
+    assert rows_of(with_previous(skewed, ["key"], ["time", "id"], "amount")) == rows_of(plain)
 
 
-@pytest.mark.parametrize("width", [1, 16, 1000])
-def test_sliced_running_totals_equal_a_window(skewed, width):
-    sliced = with_running(skewed, ["key"], "time", F.floor(F.col("time") / width), sums=["amount"], maxima=["id"])
-    so_far = Window.partitionBy("key").orderBy("time")
+def test_running_totals_over_ranges_equal_a_window(skewed, ranges):
+    so_far = Window.partitionBy("key").orderBy("time", "id")
     plain = skewed.withColumns({"amount": F.sum("amount").over(so_far), "id": F.max("id").over(so_far)})
-    assert rows_of(sliced) == rows_of(plain)
+    assert rows_of(with_running(skewed, ["key"], ["time", "id"], sums=["amount"], maxima=["id"])) == rows_of(plain)
 
 
-def test_positions_run_across_ranges_and_ties(skewed, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 9})
-    numbered = with_position(skewed.select("key"), [F.asc_nulls_last("key")])
-    assert rows_of(numbered, "position", "key") == [(n, *row) for n, row in enumerate(rows_of(skewed, "key"), 1)]
+def test_positions_run_across_ranges_and_ties(skewed, ranges):
+    rows = rows_of(skewed, "key", "amount")
+    keys = [key for key, _ in rows]
+    expected = [(n + 1, n + 1 - keys.index(row[0]), *row) for n, row in enumerate(rows)]
+    numbered = with_position(skewed.select("key", "amount"), ["key"], [F.asc_nulls_last("amount")])
+    assert rows_of(numbered, "position", "key_position", "key", "amount") == expected
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):

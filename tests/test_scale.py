@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmill.events import COMPLETION, FIRST_START, START
 from eventmill.operators.copies import expand_copies
+from eventmill.operators.windows import with_previous, with_running
 from eventmill.plans.audits.extracts import require_columns
 from eventmill.plans.features import conversations, deduplicated, merge, point_in_time, timing, users
 from eventmill.plans.ingest.history import select_day_events
@@ -26,9 +27,9 @@ def like_a_cluster(configure):
     )
 
 
-def busy_history(spark, conversation="string(id)"):
+def busy_history(spark, conversation="string(id)", minute="int(id)"):
     """Made-up events, of which one user has half."""
-    time = "TIMESTAMP_NTZ '2024-01-01 00:00:00' + make_dt_interval(0, 0, int(id))"
+    time = f"TIMESTAMP_NTZ '2024-01-01 00:00:00' + make_dt_interval(0, 0, {minute})"
     return spark.range(120_000).selectExpr(
         "if(id % 2 = 0, 'shared', string(id % 2000)) AS distinct_id",
         f"{conversation} AS conversation_id",
@@ -62,7 +63,14 @@ def test_a_shared_account_is_spread_over_tasks(spark, like_a_cluster, build):
     assert largest_share(build(busy_history(spark))) < 0.2
 
 
-def test_adaptive_execution_can_split_a_hot_conversation(spark, like_a_cluster, configure):
+def test_a_burst_in_one_instant_is_spread_over_tasks(spark, like_a_cluster):
+    events = busy_history(spark, minute="0")
+    keys, order = ["distinct_id"], ["event_time", "conversation_id"]
+    assert largest_share(with_running(events, keys, order, sums=["conversation_index"])) < 0.1
+    assert largest_share(with_previous(events, keys, order, "conversation_index")) < 0.1
+
+
+def test_adaptive_execution_can_split_a_hot_conversation_or_a_stuck_clock(spark, like_a_cluster, configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -71,6 +79,7 @@ def test_adaptive_execution_can_split_a_hot_conversation(spark, like_a_cluster,
     )
     events = busy_history(spark, conversation="if(id % 2 = 0, NULL, string(id))")
     assert "skew=true" in final_plan(merge.merge_events(events, [COMPLETION]))
+    assert "skew=true" in final_plan(deduplicated.build_feature_table(busy_history(spark, minute="0")))
 
 
 def test_a_flood_of_copies_is_expanded_by_many_tasks(spark, like_a_cluster):
