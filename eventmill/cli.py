@@ -119,6 +119,7 @@ def _settings_file(path: str) -> Settings:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
     args = _parser().parse_args(argv)
     if args.run is None:
         print("\n".join(f"{name:32}{run.__doc__.splitlines()[0]}" for name, run in sorted(find_queries().items())))

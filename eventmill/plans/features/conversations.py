@@ -21,7 +21,7 @@ from eventmill.functions.encoders import (
     path_set,
     path_set_sql,
 )
-from eventmill.functions.json_values import integer_sql, text_sql
+from eventmill.functions.json_values import as_text, integer_sql, text_sql
 from eventmill.operators.copies import count_copies
 from eventmill.operators.joins import join_on
 from eventmill.plans.features.merge import (
@@ -71,7 +71,8 @@ def parse_feature_events(lines: DataFrame) -> DataFrame:
 
 def feature_events_sql(valid_lines: str) -> str:
     """``parse_feature_events`` for the lines that the statement ``valid_lines`` selects, as DuckDB SQL."""
-    texts = [f"{text_sql(DECLARED_PROPERTIES[name].key)} AS {name}" for name in FEATURE_INPUTS[:-2]]
+    inputs = {name: DECLARED_PROPERTIES[name] for name in FEATURE_INPUTS}
+    texts = [f"{text_sql(key)} AS {name}" for name, (key, read) in inputs.items() if read is as_text]
     return f"""
     SELECT export_day, event AS event_name, {", ".join(texts)},
            {integer_sql("Conversation Index")} AS conversation_index,

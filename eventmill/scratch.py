@@ -8,7 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmill.sources import files
-from eventmill.sources.tables import replace_table
+from eventmill.sources.tables import write_table
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -46,4 +46,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does, and later steps still get column pruning, filter pushdown and
     true sizes.
     """
-    return replace_table(rows, f"{new_folder(rows.sparkSession, 'step')}/rows")
+    return write_table(rows, f"{new_folder(rows.sparkSession, 'step')}/rows")

@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
@@ -65,8 +65,8 @@ def export_schema(header: Sequence[str]) -> StructType:
 
 def write_export(rows: DataFrame, folder: str) -> None:
     """Replace the export in ``folder``. Without rows it holds just the header."""
-    files.require_replaceable(rows.sparkSession, folder)
-    rows.write.options(**_WRITE_FORMAT).mode("overwrite").csv(folder)
+    with files.own_output(rows.sparkSession, folder):
+        _writer(rows).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,9 +76,9 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_daily_exports(rows: DataFrame, folder: str, empty_days: Iterable[date] = ()) -> None:
     """Replace the export of every ``day`` in ``rows`` and empty those of ``empty_days``. Other days stay."""
-    writer = rows.write.options(**_WRITE_FORMAT, partitionOverwriteMode="dynamic").mode("overwrite").partitionBy("day")
+    writer = _writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy("day")
     header_only = rows.drop("day").where(F.lit(False))
-    emptying = [partial(write_export, header_only, f"{folder}/day={day}") for day in empty_days]
+    emptying = [partial(_writer(header_only).csv, f"{folder}/day={day}") for day in empty_days]
     run_together(rows.sparkSession, [partial(writer.csv, folder), *emptying])
 
 
@@ -128,6 +128,10 @@ def read_daily_exports(spark: SparkSession, folder: str, paths: Iterable[str] |
     return reduce(DataFrame.union, aligned)
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**_WRITE_FORMAT).mode("overwrite")
+
+
 def _read_header(spark: SparkSession, folder: str) -> Header:
     first_file = next(files.glob(spark, f"{folder}/*.csv"), None)
     if first_file is None:

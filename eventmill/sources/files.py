@@ -1,13 +1,15 @@
 """Folder listings and small marker files, on any file system that Spark can read."""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
+from eventmill.errors import JobError
+
 
 @cache
 def _java_class(jvm: JVMView, name: str) -> JavaClass:
@@ -30,7 +32,7 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies in the source, since writing it could replace the source."""
     first, second = (f"{qualified(spark, path).rstrip('/')}/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
-        raise ValueError(f"{target} overlaps {source}")
+        raise JobError(f"{target} overlaps {source}.")
 
 
 def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
@@ -39,16 +41,18 @@ def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def require_replaceable(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Refuse to overwrite anything but earlier output of the same layout, so a mistyped address costs no data."""
+@contextmanager
+def own_output(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Guard a write that replaces ``folder``, so that a mistyped address costs no data.
+
+    The folder must be absent, empty, or marked by an earlier write like this one.
+    """
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return
-    # Everything that is neither hidden nor named ``part-...``.
-    others = glob(spark, folder + "/{[^p_.]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*}")
-    partitions = tuple(f"{column}=" for column in partition_by[:1])
-    if system.isFile(location) or not all(path.rsplit("/", 1)[1].startswith(partitions) for path in others):
-        raise FileExistsError(f"{folder} holds something other than earlier output, and is left alone.")
+    mark = _locate(spark, f"{folder}/_eventmill")[1]
+    if system.isFile(location) or (any(glob(spark, f"{folder}/[^_.]*")) and not system.exists(mark)):
+        raise JobError(f"{folder} holds something other than earlier output, and is left alone.")
+    yield
+    system.create(mark).close()
 
 
 def partition_value(path: str, column: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventmill.sources.tables import write_table
+from eventmill.sources.tables import replace_table
 
 # The files' 40 columns in order, with their declared types.
 SUBSCRIPTION_SCHEMA = """
@@ -58,5 +58,5 @@ def read_subscription_files(spark: SparkSession, folder: str, quarantine: str) -
     )
     parsed = parse_subscription_lines(lines)
     rejected = F.col("rejected_for").isNotNull()
-    write_table(parsed.where(rejected).select("file", "line_text", "rejected_for"), quarantine)
+    replace_table(parsed.where(rejected).select("file", "line_text", "rejected_for"), quarantine)
     return parsed.where(~rejected).drop("file", "line_text", "rejected_for")

@@ -26,18 +26,18 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_lines")
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Make ``rows`` the whole of the Parquet table in ``folder``."""
-    files.require_replaceable(rows.sparkSession, folder, partition_by)
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the whole of the Parquet table in a ``folder`` that this package named, and return a scan."""
     # Splitting a VARIANT into typed columns would more than double the cost of a write.
     options = {"partitionOverwriteMode": "static", "spark.sql.variant.inferShreddingSchema": "false"}
     rows.write.options(**options).mode("overwrite").partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def replace_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """``write_table``, returning a scan of the new table."""
-    write_table(rows, folder, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """``write_table`` for a folder that a caller named. It must be new or hold a table written this way."""
+    with files.own_output(rows.sparkSession, folder):
+        return write_table(rows, folder, partition_by)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from eventmill import scratch
+from eventmill.errors import JobError
 from eventmill.events import COMPLETION, START
 from eventmill.functions.json_values import as_text, property_of, stored_property
 from eventmill.parallel import run_together
@@ -29,7 +30,7 @@ from eventmill.plans.schema.properties import flatten_lines
 from eventmill.sources import files, landing, ndjson
 from eventmill.sources.export_api import ExportRequest, HttpTransport
 from eventmill.sources.subscription_files import read_subscription_files
-from eventmill.sources.tables import read_app_events, small_table, write_table
+from eventmill.sources.tables import read_app_events, small_table, replace_table
 from eventmill.sources.versioned import KeyedTable
 from tests.odd_tables import BROKEN_LINES, odd_subscription_lines
 from tests.support import (
@@ -80,7 +81,7 @@ def test_retention_copies_the_unexpired_days_and_leaves_the_source(spark, settin
     for today, kept in ((10, [5, 6, 12]), (11, [6, 12]), (11, [6, 12])):
         table = staging.retain_landing(spark, settings, date(2024, 3, today), str(tmp_path / "kept"))
         assert [day.day for (day,) in rows_of(table, "export_day")] == kept
-    with pytest.raises(ValueError, match="overlaps"):
+    with pytest.raises(JobError, match="overlaps"):
         staging.retain_landing(spark, settings, DAY, settings.landing)
     assert len(landing.landed_runs(spark, settings.landing)) == 4
 
@@ -262,12 +263,12 @@ def test_repeated_feature_rows_leave_the_earlier_table_alone(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 1
 
 
-@pytest.mark.parametrize("name", ["notes.txt", "payroll", "partners", "other=1"])
+@pytest.mark.parametrize("name", ["notes.txt", "part-00000.parquet", "day=2024-03-10"])
 def test_a_folder_with_other_data_is_never_overwritten(spark, tmp_path, name):
     (tmp_path / name).write_text("keep me")
     for target in (tmp_path, tmp_path / name):
-        with pytest.raises(FileExistsError):
-            write_table(spark.range(1), str(target))
+        with pytest.raises(JobError, match="left alone"):
+            replace_table(spark.range(1), str(target))
     assert (tmp_path / name).read_text() == "keep me"
 
 

@@ -10,6 +10,7 @@ from eventmill.events import COMPLETION, FIRST_START, START, SUBSCRIPTION
 from eventmill.sources import files
 from eventmill.sources.exports import read_daily_exports
 from eventmill.sources.landing import Run, stage_lines, stream_lines
+from eventmill.sources.versioned import KeyedTable
 from eventmill.streaming.counts import HourlyCounts, UserTargets
 from eventmill.streaming.exports import refresh_exports
 from eventmill.streaming.features import HistoryFeatures
@@ -62,6 +63,7 @@ def crash_at_commit(patch, table, committed):
 def test_a_crash_around_a_commit_neither_loses_nor_doubles_rows(spark, feed, monkeypatch, job):
     arrivals = [[ENTRY, started("a", 0)], [started("b", 60), event(COMPLETION, "u1", "a", after(90))]]
     last = started("c", 120)
+    monkeypatch.setattr(KeyedTable, "snapshot_every", 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_at_commit(patch, "table", committed=True)
         feed(job, *arrivals[0])
