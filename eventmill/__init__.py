@@ -1 +1,8 @@
 """Spark jobs that turn product-analytics event logs into feature tables, audits and models."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with their code, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

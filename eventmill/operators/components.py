@@ -1,7 +1,6 @@
 """Connected components by repeated contraction, for graphs with long chains and with hubs."""
 
 import math
-from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,23 +10,25 @@ from pyspark.sql import functions as F
 from eventmill.operators.joins import salted_join
 from eventmill.scratch import materialize
 
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Every ``node`` of the text columns ``a`` and ``b`` with its ``component``, which is named after a member.
+    """Every ``node`` of the non-null columns ``a`` and ``b`` with its ``component``, which is named after a member.
 
     In each pass the distinct links are dealt out to tasks by their hash, so a hub's links are shared by all tasks.
     A task merges the nodes that its own links connect. A node that different tasks gave different roots links
     those roots, and these links are the smaller graph of the next pass. Roots are chosen in a new random order each
     time, which shortens even a plain chain by a third, so the passes grow with the logarithm of the graph's size.
     """
+    kind = links.schema["a"].dataType.simpleString()
     steps = []
     while True:
         links = materialize(links.select("a", "b").distinct())
         tasks = max(1, math.ceil(links.count() / links_per_task))
-        dealt = links.repartition(tasks, "a", "b")
-        roots = dealt.mapInPandas(_local_roots(seed=len(steps)), "node string, root string, rank long")
+        ranked = links.withColumns({f"rank_{end}": F.xxhash64(F.lit(len(steps)), end) for end in ("a", "b")})
+        dealt = ranked.withColumn("task", F.pmod(F.xxhash64("a", "b"), F.lit(tasks))).groupBy("task")
+        roots = dealt.applyInPandas(_local_roots, f"node {kind}, root {kind}, rank long")
         if tasks == 1:
             break
         # A node has at most one row per task, which bounds the window.
@@ -43,23 +44,22 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return components
 
 
-def _local_roots(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A task that gives each node of its links the lowest-ranked node connected to it by those links."""
+def merge_roots(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: given each node's ``root``, the least node that it reaches once ``pairs`` are linked."""
+    root, pairs = root.copy(), root[pairs]
+    while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
+        np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        pairs = root[pairs]
+    return root
 
-    def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [batch.to_numpy().ravel() for batch in batches]
-        if not ends:
-            return
-        codes, nodes = pd.factorize(np.concatenate(ends))
-        ranks = pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False).view(np.int64)
-        order = np.argsort(ranks)
-        pairs = np.argsort(order)[codes].reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
-            np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            pairs = root[pairs]
-        yield pd.DataFrame({"node": nodes[order], "root": nodes[order][root], "rank": ranks[order][root]})
 
-    return find_roots
+def _local_roots(links: pd.DataFrame) -> pd.DataFrame:
+    """Give each node of one task's links the lowest-ranked node connected to it by those links."""
+    codes, nodes = pd.factorize(links[["a", "b"]].to_numpy().ravel())
+    ranks = np.empty(len(nodes), np.int64)
+    ranks[codes] = links[["rank_a", "rank_b"]].to_numpy().ravel()
+    order = np.argsort(ranks)
+    root = merge_roots(np.arange(len(nodes)), np.argsort(order)[codes].reshape(-1, 2))
+    return pd.DataFrame({"node": nodes[order], "root": nodes[order][root], "rank": ranks[order][root]})

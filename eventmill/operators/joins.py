@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 2_000
@@ -19,18 +19,22 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most frequent keys of ``rows``, each with the number of ``_salts`` to spread it over.
+    """The most frequent keys of ``rows``, each with the number of ``_salts`` to spread it over."""
+    return heaviest_keys(rows.groupBy(*keys).count(), keys, F.col("count"))
+
+
+def heaviest_keys(totals: DataFrame, keys: Sequence[str], row_count: Column) -> DataFrame:
+    """``hot_keys`` from a table that already has one row per key and knows each key's ``row_count``.
 
     The result has at most ``MAX_SALTED_KEYS`` rows, so it is safe to broadcast. A key that misses the list holds
     less than one in ``MAX_SALTED_KEYS`` rows and needs no salt.
     """
     return (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *keys)
+        totals.select(*keys, row_count.alias("_rows"))
+        .where(F.col("_rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_SALTED_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
+        .select(*keys, F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
     )
 
 
