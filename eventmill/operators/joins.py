@@ -62,13 +62,13 @@ def salted_join(
     return join_on(rows, lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """The ``rows`` that match a row of ``wanted`` in all of its columns.
 
-    The wanted keys are counted first. Up to ``MAX_BROADCAST_KEYS`` are broadcast, so that a large table is
+    The wanted keys are counted first. Up to ``max_broadcast`` are broadcast, so that a large table is
     filtered without being shuffled; more than that take a salted join.
     """
     wanted = wanted.distinct()
-    if wanted.count() <= MAX_BROADCAST_KEYS:
+    if wanted.count() <= max_broadcast:
         return join_on(rows, F.broadcast(wanted), wanted.columns, "left_semi")
     return salted_join(rows, wanted, wanted.columns, "left_semi")

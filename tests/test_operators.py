@@ -40,10 +40,10 @@ def test_a_salted_join_cannot_be_a_full_join(skewed):
 
 
 @pytest.mark.parametrize("broadcast_limit", [2, 100])
-def test_selecting_by_keys_with_and_without_a_broadcast(spark, skewed, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+def test_selecting_by_keys_with_and_without_a_broadcast(spark, skewed, broadcast_limit):
     wanted = small_table(spark, [["hot"], ["hot"], [None], ["z"]], "key string")
-    assert rows_of(joins.rows_with_keys(skewed, wanted)) == rows_of(skewed.where("key = 'hot' OR key IS NULL"))
+    selected = joins.rows_with_keys(skewed, wanted, broadcast_limit)
+    assert rows_of(selected) == rows_of(skewed.where("key = 'hot' OR key IS NULL"))
 
 
 def test_counted_joins_expand_to_the_plain_join(spark, skewed, monkeypatch):
