@@ -47,6 +47,16 @@ def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+def runs_of(marked: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segment of every run of marked elements, and where inside it the run starts and stops."""
+    offsets = offsets_of(lengths)
+    continues = marked & np.roll(marked, 1)
+    continues[offsets[:-1][lengths > 0]] = False
+    starts, ends = np.flatnonzero(marked & ~continues), np.flatnonzero(marked & ~np.roll(continues, -1))
+    owners = owners_of(np.diff(np.searchsorted(starts, offsets)))
+    return owners, starts - offsets[owners], ends + 1 - offsets[owners]
+
+
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that each weigh at most ``limit``, or hold a single heavier element."""
     totals, start = offsets_of(weights), 0
@@ -100,6 +110,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def spelling_hashes(points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One hash per segment of code points."""
+    return segment_sums(scramble(scramble(((places_of(lengths) + 1 << 21) + points).view(np.uint64))), lengths)
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for every ``size`` consecutive hashes."""
     return _slide(hashes, size, lambda left, right: scramble(scramble(left) + right))

@@ -1,6 +1,7 @@
 """What the corpus operators share: document keys, the held-out fold, and bounded Python work inside tasks."""
 
 import pickle
+import string
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -33,6 +34,12 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with only A to Z lower-cased. On pure ASCII that is ``lower``, which is much faster."""
+    others = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(others)
+
+
 def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` behind the two ``KEY`` columns, which are never null and tell apart all but repeated rows."""
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
@@ -107,9 +114,11 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each distinct ``node`` a ``component_id``: the least ``first_id`` it reaches by links ``a`` to ``b``."""
+    """Give each distinct ``node`` its ``component`` under links ``a`` to ``b``, and that one's least ``first_id``."""
     members = materialize(nodes.select("node", "first_id").join(connected_components(links), "node"))
     totals = members.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("size"))
     hot = heaviest_keys(totals, ["component"], F.col("size"))
-    named = salted_join(members, totals, ["component"], hot=hot).select("node", "component_id")
-    return nodes.join(named, "node", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
+    named = salted_join(members, totals, ["component"], hot=hot).select("node", "component", "component_id")
+    return nodes.join(named, "node", "left").withColumns(
+        {"component": F.coalesce("component", "node"), "component_id": F.coalesce("component_id", "first_id")}
+    )

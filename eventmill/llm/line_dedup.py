@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.llm.documents import KEY, kept_columns, keyed, read_documents, text_or_empty
+from eventmill.llm.documents import KEY, ascii_lower, kept_columns, keyed, read_documents, text_or_empty
 from eventmill.llm.line_runs import LineRuns
 from eventmill.operators.joins import rows_with_keys
 from eventmill.scratch import materialize, new_folder
@@ -76,12 +76,7 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """Each long enough line as its document's key, its ``place`` from 0 and the 128-bit hash of its key."""
     lines = keyed(docs, text_or_empty().alias("text")).select(*KEY, F.posexplode(_lines()).alias("place", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(string.whitespace))).where(F.length("line") >= min_chars)
-    # ``lower`` is much faster than ``translate``, and equal to it on ASCII.
-    is_ascii = F.octet_length("line") == F.length("line")
-    key = F.when(is_ascii, F.lower("line")).otherwise(
-        F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
-    )
-    return lines.select(*KEY, "place", F.unhex(F.md5(key)).alias("line_hash"))
+    return lines.select(*KEY, "place", F.unhex(F.md5(ascii_lower(F.col("line")))).alias("line_hash"))
 
 
 def _lines() -> Column:

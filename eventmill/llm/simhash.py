@@ -11,7 +11,7 @@ from itertools import islice, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmill.llm import arrays
@@ -28,15 +28,17 @@ _PAIRS_AT_ONCE = 500_000
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of 4-word shingles, and the least ``doc_id`` it reaches in steps of 4 bits."""
-    return simhash_groups(read_documents(spark, data_dir), shingle_words=4, max_distance=4).drop(*KEY)
+    groups = simhash_groups(read_documents(spark, data_dir), shingle_words=4, max_distance=4)
+    return groups.select("doc_id", "fingerprint", "component_id", "kept")
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Per row: ``doc_id``, ``fingerprint`` in hex, ``component_id``, ``kept``, and the ``KEY`` columns.
+    """Per row: ``doc_id``, ``fingerprint`` in hex, ``component_id``, ``kept``, ``component`` and the ``KEY``.
 
     Fingerprints link when they differ in at most ``max_distance`` bits. ``component_id`` is the least id that
-    links reach, null if all are null, and ``kept`` marks the rows that have it. A text without words, null
-    included, has fingerprint zero and links like any other.
+    links reach, null if all are null, and ``kept`` marks the rows that have it. ``component`` names the group by
+    one of its fingerprints, so it does not rely on ids. A text without words, null included, has fingerprint zero
+    and links like any other.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
@@ -53,10 +55,23 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
         F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"),
         id_of("component_id").alias("component_id"),
         (F.col("doc_order") == F.col("component_id")).alias("kept"),
+        "component",
         *KEY,
     )
 
 
+def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """Keep exactly one row of each group of ``simhash_groups``, with all its columns: the one with the least id.
+
+    Rows that tie, such as repeated ones, are told apart by a hash of their text and then by their other values.
+    """
+    groups = simhash_groups(docs, shingle_words, max_distance).where("kept")
+    winners = groups.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
+    rows = keyed(docs, F.struct("*").alias("row")).join(winners, KEY, "left_semi")
+    rank = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("row").dropFields("text").cast("string")))
+    return rows.withColumn("rank", rank).where(F.col("rank") == 1).select("row.*")
+
+
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
     """The bits set in over half of the XXH64 hashes of a text's word shingles, as a signed 64-bit number.
 

@@ -208,7 +208,7 @@ def _search_shard(shard: pa.Table, min_words: int) -> pa.Table:
     stream = symbols[np.repeat(arrays.offsets_of(lengths)[streamed], sizes) + arrays.places_of(sizes)]
     statistics = index.matching_statistics(stream, sizes, np.concatenate([first[originals], first[copies] + 1]))
     long = np.flatnonzero(statistics >= min_words)
-    search, start, stop = _runs(_cover(long, long + statistics[long], len(stream)), sizes)
+    search, start, stop = arrays.runs_of(_cover(long, long + statistics[long], len(stream)), sizes)
     found = shard.select(["anchor", "content", "first_doc"]).take(streamed[search])
     return pa.table(
         [*found.columns, search >= len(originals), start, stop], [*found.column_names, "for_copies", "start", "stop"]
@@ -221,7 +221,7 @@ def _without_spans(texts: pa.Array, spans: pa.ListArray) -> list:
     removed = _cover(*(spans.flatten().field(end).to_numpy() + shift for end in ("start", "stop")), len(words))
     n_removed = arrays.segment_sums(removed.astype(np.int64), counts)
     kept = pc.binary_join(arrays.as_lists(words.filter(~removed), counts - n_removed), " ")
-    row, start, stop = _runs(removed, counts)
+    row, start, stop = arrays.runs_of(removed, counts)
     merged = pa.StructArray.from_arrays([start, stop], ["start", "stop"])
     return [counts, n_removed, kept, arrays.as_lists(merged, np.bincount(row, minlength=len(texts)))]
 
@@ -229,11 +229,3 @@ def _without_spans(texts: pa.Array, spans: pa.ListArray) -> list:
 def _cover(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in some half-open interval."""
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:size] > 0
-
-
-def _runs(covered: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The segment, start and stop of every run of covered positions. No run crosses into the next segment."""
-    owner, place = arrays.owners_of(lengths), arrays.places_of(lengths)
-    continues = covered & np.roll(covered, 1) & (place > 0)
-    opens, closes = covered & ~continues, covered & ~np.roll(continues, -1)
-    return owner[opens], place[opens], place[closes] + 1
