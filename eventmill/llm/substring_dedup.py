@@ -8,6 +8,7 @@ what is removed is decided by the matching statistics of the words themselves.
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,9 +37,10 @@ from eventmill.scratch import materialize
 WORDS_PER_SHARD = 300_000
 _ANCHOR_WORDS = 12
 _WINDOWS_PER_PASSAGE = 64
-_PASSAGES_PER_ANCHOR = 400
-_CROWDING_SAMPLE = 0.05
-_MAX_CROWDED_ANCHORS = 1_000_000
+_COMMON_RUN_USES = 400
+_PASSAGES_PER_ANCHOR = 4_000
+_BALANCING_SAMPLE = 0.02
+_MAX_LISTED_HASHES = 1_000_000
 _RESULT = "n_words long, n_removed long, kept_text string, removed_spans array<struct<start: long, stop: long>>"
 
 SUBSTRING_DEDUP_SQL = r"""
@@ -62,6 +64,25 @@ GROUP BY doc_id
 """
 
 
+class _Anchoring(NamedTuple):
+    """How windows get their anchors. The two lists only balance the shards: any lists give the same result."""
+
+    window: int
+    common_runs: pd.Index
+    crowded_anchors: pd.Index
+
+    def runs(self, words: np.ndarray) -> np.ndarray:
+        """The 63-bit hash of the short run that starts at each word."""
+        return arrays.gram_hashes(words, min(_ANCHOR_WORDS, self.window)) >> np.uint64(1)
+
+    def anchors(self, words: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Common runs, such as boilerplate, rank last. An anchor still crowded gives way to its window's hash."""
+        runs = self.runs(words)
+        runs[self.common_runs.get_indexer(runs) >= 0] |= np.uint64(1 << 63)
+        anchors = arrays.sliding_min(runs, max(1, self.window - _ANCHOR_WORDS + 1))
+        return np.where(self.crowded_anchors.get_indexer(anchors) >= 0, windows, anchors)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in a 50-word window of an earlier document, and a digest of the rest."""
     cleaned = remove_repeated_spans(read_documents(spark, data_dir), min_words=50)
@@ -88,7 +109,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50, words_per_shard:
 
 def _repeated_spans(texts: DataFrame, min_words: int, words_per_shard: int) -> DataFrame:
     """Word spans ``start`` to ``stop`` of each document that an earlier one holds. They may overlap."""
-    passages = materialize(_passages(texts, min_words, _crowded_anchors(texts, min_words)))
+    passages = materialize(_passages(texts, _balanced_anchoring(texts, min_words)))
     anchors = materialize(
         passages.groupBy("anchor")
         .agg(F.min("doc_order").alias("anchor_doc"), F.max("doc_order").alias("last"), F.count("*").alias("uses"))
@@ -125,26 +146,29 @@ def _repeated_spans(texts: DataFrame, min_words: int, words_per_shard: int) -> D
     )
 
 
-def _crowded_anchors(texts: DataFrame, min_words: int) -> np.ndarray:
-    """Anchors that stand in so many different passages that they would overload a shard, such as boilerplate.
+def _balanced_anchoring(texts: DataFrame, window: int) -> _Anchoring:
+    """Estimate from a sample, as a range partitioning does, which anchors would overload a shard."""
+    sample, nothing = texts.sample(_BALANCING_SAMPLE, seed=0), pd.Index([], np.uint64)
+    plain = _Anchoring(window, nothing, nothing)
 
-    They are estimated from a sample, like the bounds of a range partitioning. The list only balances the shards:
-    any list gives the same result.
-    """
-    sampled = _passages(texts.sample(_CROWDING_SAMPLE, seed=0), min_words, np.empty(0, np.int64))
-    variety = sampled.groupBy("anchor").agg(F.count_distinct("content").alias("passages"))
-    crowded = variety.where(F.col("passages") >= _PASSAGES_PER_ANCHOR * _CROWDING_SAMPLE)
-    worst = crowded.orderBy(F.desc("passages"), "anchor").limit(_MAX_CROWDED_ANCHORS)
-    return worst.toArrow()["anchor"].to_numpy()
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            words = _word_hashes(arrays.split_words(part["text"])[0])
+            yield pa.RecordBatch.from_pydict({"anchor": plain.runs(words).view(np.int64)})
 
+    def most_frequent(rows: DataFrame, at_least: int) -> pd.Index:
+        counts = rows.groupBy("anchor").count().where(F.col("count") >= at_least * _BALANCING_SAMPLE)
+        listed = counts.orderBy(F.desc("count"), "anchor").limit(_MAX_LISTED_HASHES).toArrow()
+        return pd.Index(listed["anchor"].to_numpy().view(np.uint64))
 
-def _passages(texts: DataFrame, min_words: int, crowded_anchors: np.ndarray) -> DataFrame:
-    """Where each passage lies, with its anchor and a hash of its ``content``.
+    common_runs = most_frequent(sample.select("text").mapInArrow(runs, "anchor long"), _COMMON_RUN_USES)
+    passages = _passages(sample, plain._replace(common_runs=common_runs)).select("anchor", "content").distinct()
+    return _Anchoring(window, common_runs, most_frequent(passages, _PASSAGES_PER_ANCHOR))
 
-    A window with a crowded anchor is anchored by the hash of all its words instead, which scatters such windows.
-    """
-    crowded = share(texts.sparkSession, pd.Index(crowded_anchors.view(np.uint64)))
-    anchor_words = min(_ANCHOR_WORDS, min_words)
+
+def _passages(texts: DataFrame, anchoring: _Anchoring) -> DataFrame:
+    """Where each passage lies, with its anchor and a hash of its ``content``."""
+    shared, min_words = share(texts.sparkSession, anchoring), anchoring.window
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -153,14 +177,13 @@ def _passages(texts: DataFrame, min_words: int, crowded_anchors: np.ndarray) ->
             windows = np.maximum(counts - min_words + 1, 0)
             row, offset = arrays.owners_of(windows), arrays.places_of(windows)
             at = arrays.offsets_of(counts)[row] + offset
-            whole = arrays.gram_hashes(hashes, min_words)[at]
-            anchors = arrays.sliding_min(arrays.gram_hashes(hashes, anchor_words), min_words - anchor_words + 1)[at]
-            anchors = np.where(crowded.value.get_indexer(anchors) >= 0, whole, anchors)
+            whole = arrays.gram_hashes(hashes, min_words)
+            anchors = shared.value.anchors(hashes, whole)[at]
             runs = np.flatnonzero((offset == 0) | (anchors != np.roll(anchors, 1)))
             place = arrays.places_of(np.diff(runs, append=len(at))) % _WINDOWS_PER_PASSAGE
             heads = np.flatnonzero(place == 0)
             lengths = np.diff(heads, append=len(at))
-            content = arrays.segment_sums(arrays.scramble(whole + place.astype(np.uint64)), lengths)
+            content = arrays.segment_sums(arrays.scramble(whole[at] + place.astype(np.uint64)), lengths)
             yield pa.RecordBatch.from_pydict(
                 {name: part[name].take(row[heads]) for name in KEY}
                 | {"anchor": anchors[heads].view(np.int64), "content": content.view(np.int64)}
