@@ -1,7 +1,10 @@
 """Typed reads of JSON values held as VARIANT.
 
 Spark's own casts are generous: ``"3"`` becomes 3 and an object becomes its text. Here a value of the wrong
-type is null. The one exception is a number in place of text, which gives its digits.
+type is null. The one exception is a number in place of text, which gives its spelling.
+
+VARIANT would turn ``3.10`` into ``3.1`` and round very long integers. So ``spell_numbers`` has such numbers parsed
+as marked text, which the functions here read as numbers again.
 """
 
 from pyspark.sql import Column
@@ -20,9 +23,36 @@ _JSON_TYPES = {
 INTEGER_KIND = "BIG"
 _NUMBERS = ("BIG", "DEC", "DOU")
 
+# It begins with a code point that Unicode reserves for a program's internal use.
+_NUMBER_MARK = "\ufdd0#"
+_MAY_NEED_SPELLING = r"[:,\[]\s*+-?(?:\d{20}|\d++[.eE])"
+_UP_TO_NUMBER = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,19}+(?![\d.eE]))*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,\]}])"
+
+
+def spell_numbers(json_text: Column) -> Column:
+    """JSON text in which fractions and integers of twenty digits or more are marked strings. Validity is kept."""
+    spelled = F.regexp_replace(json_text, rf"\G({_UP_TO_NUMBER})({_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+    return F.when(json_text.rlike(_MAY_NEED_SPELLING), spelled).otherwise(json_text)
+
+
+def with_plain_numbers(value: Column, json_text: Column) -> Column:
+    """A value parsed from ``spell_numbers(json_text)`` with real numbers again, for storage."""
+    restored = F.try_parse_json(F.regexp_replace(F.to_json(value), f'"{_NUMBER_MARK}([-+.eE\\d]+)"', "$1"))
+    return F.when(json_text.rlike(_MAY_NEED_SPELLING), restored).otherwise(value)
+
+
+def unmarked(text: Column) -> Column:
+    """Text cast from a value, with spelled numbers as they were written."""
+    return F.replace(text, F.lit(_NUMBER_MARK))
+
 
 def kind_of(value: Column) -> Column:
     """The first three letters of the value's Spark type, which tell all JSON types apart."""
+    return F.when(value.try_cast("string").startswith(_NUMBER_MARK), "DEC").otherwise(_stored_kind(value))
+
+
+def _stored_kind(value: Column) -> Column:
     return F.schema_of_variant(value).substr(1, 3)
 
 
@@ -62,18 +92,18 @@ def as_string(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """A JSON string, or the digits of a number."""
-    return F.when(kind_of(value).isin("STR", *_NUMBERS), value.try_cast("string"))
+    """A JSON string, or the spelling of a number."""
+    return F.when(_stored_kind(value).isin("STR", *_NUMBERS), unmarked(value.try_cast("string")))
 
 
 def as_integer(value: Column) -> Column:
     """A JSON integer that fits 64 bits."""
-    return F.when(kind_of(value) == INTEGER_KIND, value.try_cast("bigint"))
+    return F.when(_stored_kind(value) == INTEGER_KIND, value.try_cast("bigint"))
 
 
 def as_double(value: Column) -> Column:
     """Any JSON number."""
-    return F.when(kind_of(value).isin(*_NUMBERS), value.try_cast("double"))
+    return F.when(kind_of(value).isin(*_NUMBERS), as_text(value).try_cast("double"))
 
 
 def as_boolean(value: Column) -> Column:
@@ -83,8 +113,9 @@ def as_boolean(value: Column) -> Column:
 
 def as_text_list(value: Column) -> Column:
     """A JSON list, each element read with ``as_text``."""
-    only_strings = F.when(F.schema_of_variant(value) == "ARRAY<STRING>", value.try_cast("array<string>"))
-    return only_strings.otherwise(F.transform(value.try_cast("array<variant>"), as_text))
+    strings = F.transform(value.try_cast("array<string>"), unmarked)
+    mixed = F.transform(value.try_cast("array<variant>"), as_text)
+    return F.when(F.schema_of_variant(value) == "ARRAY<STRING>", strings).otherwise(mixed)
 
 
 def as_members(value: Column) -> Column:

@@ -8,7 +8,7 @@ _DELETED_FROM_SUFFIX = "_/-*"
 _DELETED_FROM_KEY = "$ -*:"
 
 # The join keys are shared by all event types, so they take no suffix.
-_SHARED_COLUMNS = ("distinct_id", "conversationid")
+SHARED_COLUMNS = ("distinct_id", "conversationid")
 
 
 def suffix_of(event: Column) -> Column:
@@ -25,7 +25,18 @@ def normalize_key(key: Column) -> Column:
 def column_name_of(event: Column, key: Column) -> Column:
     """The column for one property of one event. The suffix keeps like-named properties apart in a merge."""
     name = normalize_key(key)
-    return F.when(name.isin(*_SHARED_COLUMNS), name).otherwise(F.concat(name, suffix_of(event)))
+    return F.when(name.isin(*SHARED_COLUMNS), name).otherwise(F.concat(name, suffix_of(event)))
+
+
+def event_suffix(event: str) -> str:
+    """``suffix_of`` for a name that is known beforehand."""
+    return "".join(word[:3] for word in event.lower().split()).translate(str.maketrans("", "", _DELETED_FROM_SUFFIX))
+
+
+def export_name(event: str, key: str) -> str:
+    """``column_name_of`` for an event and a key that are known beforehand."""
+    name = key.lower().translate(str.maketrans("", "", _DELETED_FROM_KEY))
+    return name if name in SHARED_COLUMNS else name + event_suffix(event)
 
 
 def quoted(name: str) -> Column:
@@ -42,4 +53,4 @@ def suffix_sql(event: str) -> str:
 def column_name_sql(event: str, key: str) -> str:
     """``column_name_of`` as a DuckDB expression."""
     name = f"translate(lower({key}), '{_DELETED_FROM_KEY}', '')"
-    return f"{name} || CASE WHEN {name} IN {_SHARED_COLUMNS} THEN '' ELSE {suffix_sql(event)} END"
+    return f"{name} || CASE WHEN {name} IN {SHARED_COLUMNS} THEN '' ELSE {suffix_sql(event)} END"

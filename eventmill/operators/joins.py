@@ -68,7 +68,17 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_
     The wanted keys are counted first. Up to ``max_broadcast`` are broadcast, so that a large table is
     filtered without being shuffled; more than that take a salted join.
     """
-    wanted = wanted.distinct()
-    if wanted.count() <= max_broadcast:
-        return join_on(rows, F.broadcast(wanted), wanted.columns, "left_semi")
-    return salted_join(rows, wanted, wanted.columns, "left_semi")
+    return _join_by_size(rows, wanted.distinct(), wanted.columns, "left_semi", max_broadcast)
+
+
+def marked_by_keys(rows: DataFrame, wanted: DataFrame, mark: str) -> DataFrame:
+    """All ``rows``, with the column ``mark`` true for those that ``rows_with_keys`` would select."""
+    marks = wanted.distinct().withColumn(mark, F.lit(True))
+    marked = _join_by_size(rows, marks, wanted.columns, "left", MAX_BROADCAST_KEYS)
+    return marked.withColumn(mark, F.col(mark).isNotNull())
+
+
+def _join_by_size(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, max_broadcast: int) -> DataFrame:
+    if lookup.count() <= max_broadcast:
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how)

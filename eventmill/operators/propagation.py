@@ -1,109 +1,69 @@
 """Pushing values along weighted edges, the computation behind PageRank and absorption probabilities."""
 
-import math
-from collections import defaultdict
-from collections.abc import Callable
-from functools import reduce
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmill.operators.joins import heaviest_keys, salted_join
 from eventmill.scratch import materialize
 
-EDGES_PER_BLOCK = 1_000_000
-
-_MAX_LOCAL_STEPS = 200
-_SETTLED = -1
+EDGES_PER_SALT = 100_000
+STEPS_PER_CHECKPOINT = 10
 
 
 def propagate(
     edges: DataFrame,
     seeds: DataFrame,
     max_steps: int | None = None,
-    tolerance: float = 1e-10,
-    edges_per_block: int = EDGES_PER_BLOCK,
+    tolerance: float = 1e-9,
+    edges_per_salt: int = EDGES_PER_SALT,
 ) -> DataFrame:
     """Each ``node`` with its ``value``: its own seed plus all that flows to it from the seeds.
 
     ``edges`` has ``source``, ``target`` and the ``weight`` by which a flow along it is multiplied. ``seeds`` has
-    ``node`` and ``seed``. Neither may be negative. A flow takes at most ``max_steps`` edges. Without that limit the
-    weights out of a node must sum to less than 1, and flows go on until under ``tolerance`` of the seeds is moving.
+    every ``node`` once, with its ``seed``. Neither may be negative. A flow takes at most ``max_steps`` edges.
+    Without that limit the weights out of a node must sum to less than 1, and steps go on until the values grow by
+    less than ``tolerance`` of their sum between two checkpoints.
 
-    Nodes are hashed into blocks, each holding the edges out of its nodes. In one pass a task follows the flows for
-    as long as they stay inside its block, and Spark shuffles those that leave to their next block.
+    A step is one join and one aggregation. The edges are partitioned once, those of a hub over several salts, so
+    only values are shuffled. Every few steps the values are stored in the shared folder.
     """
-    edges = materialize(edges)
-    blocks = max(1, math.ceil(edges.count() / edges_per_block))
-    blocked, send = _partition(edges, blocks, edges_per_block)
-    flows = [materialize(seeds.select("node", F.lit(0).alias("step"), F.col("seed").alias("flow")))]
-    is_moving = F.col("step").between(0, 0 if max_steps is None else max_steps - 1)
-
-    def amount_moving() -> float:
-        return flows[-1].where(is_moving).select(F.sum("flow")).first()[0] or 0.0
-
-    moving = amount_moving()
-    negligible = tolerance * moving if max_steps is None else 0.0
-    blocked.persist()
+    degrees = edges.groupBy(F.col("source").alias("node")).count()
+    salts = F.coalesce(F.ceil(F.col("count") / edges_per_salt), F.lit(1))
+    nodes = materialize(seeds.join(degrees, "node", "left").withColumn("salts", salts))
+    links = _salted_links(edges, nodes).persist()
+    values, steps_left, total = nodes.selectExpr("node", "seed AS value", "salts"), max_steps, 0.0
     try:
-        while moving > negligible:
-            inflow = send(flows[-1].where(is_moving).groupBy("node", "step").agg(F.sum("flow").alias("flow")))
-            together = blocked.groupBy("block").cogroup(inflow.groupBy("block"))
-            flows.append(materialize(together.applyInPandas(_push(max_steps), "node string, step int, flow double")))
-            moving = amount_moving()
+        while steps_left != 0:
+            steps = min(STEPS_PER_CHECKPOINT, steps_left or STEPS_PER_CHECKPOINT)
+            for _ in range(steps):
+                values = _step(links, values)
+            values = materialize(values)
+            if steps_left:
+                steps_left -= steps
+            else:
+                before, total = total, values.agg(F.sum("value")).first()[0] or 0.0
+                if total - before <= tolerance * total:
+                    break
     finally:
-        blocked.unpersist()
-    return reduce(DataFrame.union, flows).groupBy("node").agg(F.sum("flow").alias("value"))
-
-
-def _partition(edges: DataFrame, blocks: int, block_size: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """The edges by ``block``, and a function that sends flows to the blocks holding the edges out of their ``node``.
-
-    The edges of a hub, a node that would overfill a block, are shared among all blocks. There are fewer hubs than
-    blocks, which bounds their broadcast.
-    """
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.hash(node), F.lit(blocks))
-
-    def mark_hubs(rows: DataFrame, node: str) -> DataFrame:
-        marks = hubs.select(F.col("source").alias(node), F.lit(True).alias(f"{node}_is_hub"))
-        return rows.join(F.broadcast(marks), node, "left").fillna({f"{node}_is_hub": False})
-
-    def send(flows: DataFrame) -> DataFrame:
-        all_blocks, own_block = F.sequence(F.lit(0), F.lit(blocks - 1)), F.array(block_of("node"))
-        block = F.explode(F.when(F.col("node_is_hub"), all_blocks).otherwise(own_block))
-        return mark_hubs(flows, "node").select(block.alias("block"), *flows.columns).repartition(blocks, "block")
-
-    hubs = materialize(edges.groupBy("source").count().where(F.col("count") > block_size))
-    blocked = (
-        mark_hubs(mark_hubs(edges, "source"), "target")
-        .withColumn("block", F.when(F.col("source_is_hub"), block_of("target")).otherwise(block_of("source")))
-        .withColumn("stays", ~F.col("target_is_hub") & (block_of("target") == F.col("block")))
+        links.unpersist()
+    return values.select("node", "value")
+
+
+def _salted_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges by source ``node`` and salt, and a weightless loop per node that carries its seed and salts along."""
+    hot = heaviest_keys(nodes, ["node"], F.col("count"))
+    salted = salted_join(edges.withColumnRenamed("source", "node"), nodes.select("node", "salts"), ["node"], hot=hot)
+    flows = salted.selectExpr("node", "pmod(xxhash64(target), salts) AS salt", "target", "weight", "0D AS seed")
+    loops = nodes.selectExpr("node", "0L AS salt", "node AS target", "0D AS weight", "seed", "salts AS target_salts")
+    width = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = materialize(loops.unionByName(flows, allowMissingColumns=True))
+    return links.repartition(width, "node", "salt").sortWithinPartitions("node", "salt")
+
+
+def _step(links: DataFrame, values: DataFrame) -> DataFrame:
+    sent = values.selectExpr("node", "explode(sequence(0L, salts - 1)) AS salt", "value")
+    return (
+        links.join(sent.hint("merge"), ["node", "salt"])
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum(F.expr("seed + weight * value")).alias("value"), F.max("target_salts").alias("salts"))
     )
-    return blocked.select("block", "source", "target", "weight", "stays").repartition(blocks, "block"), send
-
-
-def _push(max_steps: int | None) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """One block's task. It reports each flow that reached a node, as settled or with the steps taken so far."""
-    steps = _MAX_LOCAL_STEPS if max_steps is None else max_steps
-
-    def push(edges: pd.DataFrame, inflow: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"], inflow["node"]]))
-        source, target, entry = np.split(codes, [len(edges), 2 * len(edges)])
-        weight, size = edges["weight"].to_numpy(), len(nodes)
-        stays = np.bincount(target, edges["stays"], size) > 0
-        moving = np.zeros(size)
-        reported = defaultdict(lambda: np.zeros(size))
-        for step in range(1, steps + 1):
-            moving = moving + np.bincount(entry, inflow["flow"] * (inflow["step"] == step - 1), size)
-            reached = np.bincount(target, weight * moving[source], size)
-            moving = reached * (stays & (step < steps))
-            reported[_SETTLED] += moving
-            reported[0 if max_steps is None else step] += reached - moving
-        return pd.concat(
-            pd.DataFrame({"node": nodes, "step": step, "flow": flow})[flow > 0] for step, flow in reported.items()
-        )
-
-    return push

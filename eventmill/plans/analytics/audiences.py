@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventmill.events import COMPLETION, has, is_type
 from eventmill.functions.clock import monday_of
 from eventmill.functions.encoders import path_name
-from eventmill.plans.schema.vocabulary import collect_paths
+from eventmill.operators.windows import with_position
 from eventmill.scratch import materialize, new_folder
 from eventmill.sources.tables import read_app_events, replace_table
 
@@ -49,8 +49,8 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_overlaps(events: DataFrame) -> DataFrame:
     """Per pair of paths, the estimated number of users who completed either and who completed both.
 
-    Each path is reduced to one theta sketch, and only sketches are paired. Their number is checked, and does not
-    grow with the users.
+    Each path is reduced to one theta sketch, and only sketches are paired: the paths are numbered, and each is
+    joined with the numbers before its own.
     """
     audiences = materialize(
         events.where(is_type(COMPLETION) & has("distinct_id"))
@@ -59,14 +59,13 @@ def audience_overlaps(events: DataFrame) -> DataFrame:
         .groupBy(path_name(F.col("label")).alias("path"))
         .agg(F.theta_sketch_agg("user_hash", _SKETCH_BITS).alias("users"))
     )
-    vocabulary = F.lit(collect_paths(audiences)).cast("array<string>")
-    later_paths = F.filter(vocabulary, lambda path: path > F.col("path_a"))
+    numbered = with_position(audiences, keys=[], order=["path"]).select("position", "path", "users")
+    pairs = numbered.where("position > 1").selectExpr("explode(sequence(1L, position - 1)) AS a", "position AS b")
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", _SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     return (
-        audiences.toDF("path_a", "users_a")
-        .withColumn("path_b", F.explode(later_paths))
-        .join(audiences.toDF("path_b", "users_b"), "path_b")
+        pairs.join(numbered.toDF("a", "path_a", "users_a"), "a")
+        .join(numbered.toDF("b", "path_b", "users_b"), "b")
         .select("path_a", "path_b", either.alias("approx_either"), F.least(both, either).alias("approx_both"))
     )
 

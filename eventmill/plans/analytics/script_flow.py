@@ -8,7 +8,7 @@ from eventmill.operators.joins import salted_join
 from eventmill.operators.propagation import propagate
 from eventmill.operators.windows import top_per_group
 from eventmill.scratch import materialize
-from eventmill.sources.tables import read_app_events, use_all_cores
+from eventmill.sources.tables import read_app_events
 
 
 def routes(events: DataFrame, *columns: str) -> DataFrame:
@@ -40,7 +40,7 @@ def _visits(moves: DataFrame) -> DataFrame:
 
 def _with_probability(moves: DataFrame) -> DataFrame:
     """Add each move's share of all ``moves`` from its unit."""
-    joined = salted_join(moves, _visits(moves), ["from_unit"])
+    joined = moves.join(_visits(moves), "from_unit")
     return joined.select(*moves.columns, (F.col("transitions") / F.col("visits")).alias("probability"))
 
 
@@ -51,7 +51,7 @@ def transition_counts(events: DataFrame) -> DataFrame:
 
 def unit_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow of the chat script: which unit follows which, and where conversations end."""
-    return transition_counts(use_all_cores(read_app_events(spark, data_dir)))
+    return transition_counts(read_app_events(spark, data_dir))
 
 
 UNIT_TRANSITIONS_SQL = f"""
@@ -78,7 +78,7 @@ def widest_sequences(events: DataFrame, count: int = 20) -> DataFrame:
 
 def top_unit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty three-unit stretches of the script that reach the most users in each app version."""
-    return widest_sequences(use_all_cores(read_app_events(spark, data_dir)))
+    return widest_sequences(read_app_events(spark, data_dir))
 
 
 TOP_UNIT_SEQUENCES_SQL = f"""
@@ -106,14 +106,14 @@ def unit_page_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
         (damping * F.col("probability")).alias("weight"),
     )
     seeds = moves.select(F.col("from_unit").alias("node"), F.lit(1.0).alias("seed")).distinct()
-    totals = materialize(propagate(edges, seeds))
+    totals = propagate(edges, seeds)
     score = F.col("value") / totals.select(F.sum("value")).scalar()
     return totals.select(F.col("node").alias("unit"), score.alias("score"))
 
 
 def unit_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units of the chat script scored by how central they are to the flow of conversations."""
-    return unit_page_rank(use_all_cores(read_app_events(spark, data_dir)))
+    return unit_page_rank(read_app_events(spark, data_dir))
 
 
 def win_probabilities(events: DataFrame, max_moves: int = 20) -> DataFrame:
@@ -141,4 +141,4 @@ def win_probabilities(events: DataFrame, max_moves: int = 20) -> DataFrame:
 
 def unit_subscription_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each script unit, the chance that a conversation passing it soon ends with a subscription."""
-    return win_probabilities(use_all_cores(read_app_events(spark, data_dir)))
+    return win_probabilities(read_app_events(spark, data_dir))

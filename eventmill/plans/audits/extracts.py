@@ -1,17 +1,19 @@
 """Checks on each day's latest download, to run before it is exported."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.errors import JobError
 from eventmill.events import COMPLETION, EXPERIMENT, FIRST_START, START, SUBSCRIPTION
 from eventmill.functions.json_values import is_filled, property_of
+from eventmill.functions.names import export_name
 from eventmill.plans.ingest.run_days import days_from
-from eventmill.sources.landing import first_and_latest_runs, in_runs
+from eventmill.sources.landing import Run, first_and_latest_runs, in_runs
 from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL, PARSED_LINES_SQL, only_properties, parse_lines, valid_lines
-from eventmill.sources.tables import read_export_lines, small_table, use_all_cores
+from eventmill.sources.tables import read_export_lines, small_table
 
 # The properties that the feature export reads from each event type.
 REQUIRED_PROPERTIES = {
@@ -21,7 +23,8 @@ REQUIRED_PROPERTIES = {
     EXPERIMENT: ("distinct_id", "Conversation ID", "Value"),
     SUBSCRIPTION: ("distinct_id", "Conversation ID", "Frequency"),
 }
-_REQUIRED_PAIRS = [(event, key) for event, keys in REQUIRED_PROPERTIES.items() for key in keys]
+REQUIRED_PAIRS = [(event, key) for event, keys in REQUIRED_PROPERTIES.items() for key in keys]
+_REQUIRED_KEYS = list(dict.fromkeys(key for _, key in REQUIRED_PAIRS))
 
 
 class IncompleteExtracts(JobError):
@@ -34,7 +37,7 @@ def extract_status(lines: DataFrame, first_day: date, last_day: date) -> DataFra
     run_ids = dict(latest)
     calendar = [(day, run_ids.get(day)) for day in days_from(first_day, last_day)]
     counts = (
-        parse_lines(use_all_cores(lines).where(in_runs(latest)), only_properties())
+        parse_lines(lines.where(in_runs(latest)), only_properties())
         .groupBy(F.col("export_day").alias("day"))
         .agg(F.count_if("valid").alias("valid_lines"), F.count_if(~F.col("valid")).alias("invalid_lines"))
     )
@@ -70,20 +73,41 @@ GROUP BY day
 """
 
 
+def required_keys_present() -> Column:
+    """On a parsed line: one bit for each required key that it has, even with a null value."""
+    return sum(F.when(property_of(key).isNotNull(), 1 << bit).otherwise(0) for bit, key in enumerate(_REQUIRED_KEYS))
+
+
+def missing_columns(events: DataFrame, runs: Collection[Run]) -> dict[Run, list[str]]:
+    """Per run, the export columns whose key no event of its type has, judged by the events' ``required_keys``.
+
+    Subscriptions are rare, so a run without any misses none of their columns.
+    """
+    seen = events.groupBy("export_day", "run_id", "event_name").agg(F.bit_or("required_keys")).collect()
+    present = {(Run(day, run_id), event): keys for day, run_id, event, keys in seen}
+
+    def lacks(run: Run, event: str, key: str) -> bool:
+        if (run, event) not in present:
+            return event != SUBSCRIPTION
+        return not present[run, event] >> _REQUIRED_KEYS.index(key) & 1
+
+    return {run: sorted({export_name(*pair) for pair in REQUIRED_PAIRS if lacks(run, *pair)}) for run in runs}
+
+
 def property_coverage(lines: DataFrame) -> DataFrame:
     """Per day, event type and required property: how many events there are, and how many have a value for it."""
     latest = first_and_latest_runs(lines)[1]
-    keys = list(dict.fromkeys(key for _, key in _REQUIRED_PAIRS))
     expected = small_table(
         lines.sparkSession,
-        [(run.export_day, *pair) for run in latest for pair in _REQUIRED_PAIRS],
+        [(run.export_day, *pair) for run in latest for pair in REQUIRED_PAIRS],
         "day date, event string, property string",
     )
     filled = [
-        F.struct(F.lit(key).alias("property"), F.count_if(is_filled(property_of(key))).alias("filled")) for key in keys
+        F.struct(F.lit(key).alias("property"), F.count_if(is_filled(property_of(key))).alias("filled"))
+        for key in _REQUIRED_KEYS
     ]
     counts = (
-        valid_lines(use_all_cores(lines).where(in_runs(latest)), only_properties(*keys))
+        valid_lines(lines.where(in_runs(latest)), only_properties(*_REQUIRED_KEYS))
         .where(F.col("event").isin(*REQUIRED_PROPERTIES))
         .groupBy(F.col("export_day").alias("day"), "event")
         .agg(F.count("*").alias("event_count"), F.array(*filled).alias("properties"))
@@ -105,7 +129,7 @@ REQUIRE_COLUMNS_SQL = f"""
 SELECT export_day AS day, event, property, count(line_id) AS event_count,
        count(*) FILTER (json_type(properties, '/' || property) <> 'NULL') AS filled, filled = 0 AS missing
 FROM (SELECT export_day, pair[1] AS event, pair[2] AS property
-      FROM (SELECT export_day, unnest({[list(pair) for pair in _REQUIRED_PAIRS]}) AS pair
+      FROM (SELECT export_day, unnest({[list(pair) for pair in REQUIRED_PAIRS]}) AS pair
             FROM (SELECT DISTINCT export_day FROM export_lines)))
 LEFT JOIN ({LATEST_VALID_LINES_SQL}) USING (export_day, event)
 GROUP BY export_day, event, property

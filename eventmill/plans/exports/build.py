@@ -1,19 +1,21 @@
 """From landed runs to CSV exports: the steps that the daily, backfill, history and incremental jobs share."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmill.errors import JobError
 from eventmill.functions.encoders import STANDARD_PATHS
 from eventmill.operators.copies import expand_stored_copies
 from eventmill.parallel import run_together
+from eventmill.plans.audits.extracts import missing_columns
 from eventmill.plans.features.conversations import conversation_features, export_layout, parse_feature_events
-from eventmill.plans.schema.vocabulary import MAX_PATH_COLUMNS, check_vocabulary_size, load_vocabulary
+from eventmill.plans.schema.vocabulary import load_vocabulary
 from eventmill.scratch import materialize
 from eventmill.settings import Settings
 from eventmill.sources.exports import (
@@ -24,17 +26,23 @@ from eventmill.sources.exports import (
     write_daily_exports,
     write_export,
 )
-from eventmill.sources.landing import Run, quarantine_invalid, read_runs, require_valid
+from eventmill.sources.landing import Run, in_runs, quarantine_invalid, read_runs, require_valid
 from eventmill.sources.template import read_standard_paths
 
 log = logging.getLogger(__name__)
 
 
+class MissingColumns(JobError):
+    """A download lacks properties that the features need, and the settings forbid exporting it."""
+
+
 @dataclass(frozen=True)
 class Export:
-    """What a job exported: its feature rows, and the days that it was asked for but had no lines."""
+    """What a job exported: its feature rows and their ``runs``, what each run lacked, and the days without lines."""
 
     features: DataFrame
+    runs: Collection[Run] = ()
+    missing_columns: Mapping[Run, Sequence[str]] = field(default_factory=dict)
     missing_days: Sequence[date] = ()
 
     def rows(self, paths: Collection[str] = STANDARD_PATHS) -> DataFrame:
@@ -42,14 +50,18 @@ class Export:
         return export_layout(self.features, paths)
 
 
-def export_days(spark: SparkSession, settings: Settings, runs: Collection[Run], own_paths: bool = False) -> Export:
-    """Replace the daily export of each run's day. All days are computed together, each from its own run alone.
+def export_days(
+    spark: SparkSession, settings: Settings, runs: Collection[Run], own_paths: bool = False, skip_blocked: bool = True
+) -> Export:
+    """Replace the daily export of each run's day. All days are computed together, each from one run alone.
 
-    The days share one set of indicator columns, unless ``own_paths`` gives each just the ones that it needs.
+    That is the day's latest run which ``settings.require_columns`` does not block; without one, its export stays.
+    Unless ``skip_blocked``, a blocked run fails the job before anything is written. The days share one set of
+    indicator columns, unless ``own_paths`` gives each just the ones that it needs.
     """
-    features = _features_of_runs(spark, settings, runs, scope=["day"])
-    _write_days(features, settings, [run.export_day for run in runs], own_paths)
-    return Export(features)
+    export = _features_of_runs(spark, settings, runs, ["day"], skip_blocked)
+    _write_days(export.features, settings, [run.export_day for run in export.runs], own_paths)
+    return export
 
 
 def export_event_history(events: DataFrame, settings: Settings) -> Export:
@@ -61,22 +73,32 @@ def export_event_history(events: DataFrame, settings: Settings) -> Export:
 
 def export_as_one_batch(spark: SparkSession, settings: Settings, runs: Collection[Run]) -> Export:
     """Replace the history export with the features of all the runs together."""
-    features = _features_of_runs(spark, settings, runs, scope=[])
-    used = _used_paths(features, F.lit("all"), 1).get("all", ())
+    export = _features_of_runs(spark, settings, runs, scope=[], skip_blocked=False)
+    used = _used_paths(export.features, F.lit("all")).get("all", ())
     paths = paths_of(_header_rule(spark, settings)(used))
-    write_export(export_layout(features.hint("rebalance"), paths), settings.history)
+    write_export(export_layout(export.features.hint("rebalance"), paths), settings.history)
     log.info("Exported the history of %d days to %s", len(runs), settings.history)
-    return Export(features)
+    return export
 
 
-def _features_of_runs(spark: SparkSession, settings: Settings, runs: Collection[Run], scope: list[str]) -> DataFrame:
-    # The merge reads the events many times, so the JSON is parsed once, into a narrow table.
+def _features_of_runs(
+    spark: SparkSession, settings: Settings, runs: Collection[Run], scope: list[str], skip_blocked: bool
+) -> Export:
+    # The checks, the quarantine and the merge all read the events, so the JSON is parsed once, into a narrow table.
     events = materialize(parse_feature_events(read_runs(spark, settings.landing, runs)))
     if settings.strict:
         require_valid(events)
+    missing = missing_columns(events, runs)
+    problems = [f"Run {run.run_id} of {run.export_day} lacks {', '.join(own)}." for run, own in missing.items() if own]
+    for problem in problems:
+        log.warning(problem)
+    if problems and settings.require_columns and not skip_blocked:
+        raise MissingColumns(" ".join(problems))
+    passed = [run for run in sorted(runs) if not (settings.require_columns and missing[run])]
+    chosen = set({run.export_day: run for run in passed}.values())
     quarantine = partial(quarantine_invalid, events, settings.quarantine)
-    features, _ = run_together(spark, [partial(_stored_features, events, scope), quarantine])
-    return features
+    features, _ = run_together(spark, [partial(_stored_features, events.where(in_runs(chosen)), scope), quarantine])
+    return Export(features, chosen, missing)
 
 
 def _stored_features(events: DataFrame, scope: list[str]) -> DataFrame:
@@ -87,7 +109,7 @@ def _stored_features(events: DataFrame, scope: list[str]) -> DataFrame:
 def _write_days(features: DataFrame, settings: Settings, days: Sequence[date], own_paths: bool = False) -> None:
     spark = features.sparkSession
     header_for = _header_rule(spark, settings)
-    used = _used_paths(features, F.col("day"), len(days))
+    used = _used_paths(features, F.col("day"))
     everywhere = set().union(*used.values())
     headers = {day: header_for(used.get(day, ()) if own_paths else everywhere) for day in days}
 
@@ -108,12 +130,7 @@ def _header_rule(spark: SparkSession, settings: Settings) -> Callable[[Iterable[
     return lambda used: export_columns([*standard, *used])
 
 
-def _used_paths(features: DataFrame, export: Column, exports: int) -> dict[object, set[str]]:
-    """The paths in the rows of each export that has rows. They become columns, so their number is checked."""
-    found = features.select(export, F.explode_outer("paths")).distinct().take(exports * MAX_PATH_COLUMNS + 1)
-    check_vocabulary_size(len({path for _, path in found}))
-    used = {key: set() for key, _ in found}
-    for key, path in found:
-        if path is not None:
-            used[key].add(path)
-    return used
+def _used_paths(features: DataFrame, export: Column) -> dict[object, list[str]]:
+    """The paths in the rows of each export that has rows. They are the names in its header."""
+    paths = features.select(export.alias("export"), F.explode_outer("paths").alias("path"))
+    return dict(paths.groupBy("export").agg(F.collect_set("path")).collect())

@@ -7,13 +7,13 @@ from eventmill.functions.encoders import STANDARD_PATHS
 from eventmill.functions.names import quoted
 from eventmill.plans.exports.build import export_days
 from eventmill.plans.features.conversations import conversation_features_sql, feature_events_sql
-from eventmill.plans.ingest.staging import land_export_lines
+from eventmill.plans.ingest.staging import land_latest_lines
 from eventmill.scratch import new_folder
 from eventmill.sources import files
 from eventmill.sources.exports import daily_headers, paths_of, read_daily_exports
 from eventmill.sources.landing import latest_runs
 from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL
-from eventmill.sources.tables import replace_table
+from eventmill.sources.tables import replace_table, small_table
 
 
 def combine_exports(spark: SparkSession, exports: str, table: str) -> DataFrame:
@@ -25,21 +25,22 @@ def combine_exports(spark: SparkSession, exports: str, table: str) -> DataFrame:
 def indicator_report(combined: DataFrame, exports: str) -> DataFrame:
     """Per day and indicator of a combined table: how often it is 1, and whether the day's own file has it."""
     headers = daily_headers(combined.sparkSession, exports)
-    indicators = [
-        F.struct(
-            F.lit(path).alias("path"),
-            (~F.col("day").isin([day for day, header in headers.items() if path not in header])).alias("in_export"),
-            F.count("*").alias("row_count"),
-            F.sum(quoted(path)).alias("ones"),
-        )
-        for path in paths_of(combined.columns)
-    ]
-    return combined.groupBy("day").agg(F.array(*indicators).alias("paths")).select("day", F.inline("paths"))
+    pairs = [(day, path, True) for day, header in headers.items() for path in paths_of(header)]
+    written = small_table(combined.sparkSession, pairs, "day date, path string, written boolean")
+    paths = paths_of(combined.columns)
+    return (
+        combined.select("day", F.posexplode(F.array(*map(quoted, paths))))
+        .groupBy("day", "pos")
+        .agg(F.count("*").alias("row_count"), F.sum("col").alias("ones"))
+        .withColumn("path", F.lit(paths)[F.col("pos")])
+        .join(written, ["day", "path"], "left")
+        .select("day", "path", F.col("written").isNotNull().alias("in_export"), "row_count", "ones")
+    )
 
 
 def combine_daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators of the combined table, after each day was exported with its own path columns."""
-    settings = land_export_lines(spark, data_dir)
+    settings = land_latest_lines(spark, data_dir)
     export_days(spark, settings, latest_runs(spark, settings.landing).values(), own_paths=True)
     combined = combine_exports(spark, settings.exports, f"{new_folder(spark, 'combined')}/table")
     return indicator_report(combined, settings.exports)

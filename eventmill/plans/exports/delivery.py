@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from eventmill.settings import Settings
 from eventmill.sources import files
-from eventmill.sources.exports import daily_headers, days_by_header, read_days, write_daily_exports
+from eventmill.sources.exports import daily_headers, days_by_header, is_header_only, read_days, write_daily_exports
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,5 @@ def deliver(spark: SparkSession, settings: Settings, target: str, days: Collecti
 def _copy_exports(spark: SparkSession, source: str, destination: str, days: Collection[date] | None) -> None:
     files.require_apart(spark, source, destination)
     for header, alike in days_by_header(daily_headers(spark, source, days)).items():
-        rows = read_days(spark, source, header, alike)
-        filled = {row.day for row in rows.select("day").distinct().collect()}
-        write_daily_exports(rows, destination, empty_days=set(alike) - filled)
+        empty = [day for day in alike if is_header_only(spark, f"{source}/day={day}")]
+        write_daily_exports(read_days(spark, source, header, alike), destination, empty)

@@ -13,7 +13,7 @@ from eventmill.plans.exports.build import Export, export_as_one_batch, export_da
 from eventmill.plans.exports.delivery import deliver
 from eventmill.plans.features.conversations import conversation_features_sql, feature_events_sql
 from eventmill.plans.ingest.run_days import days_from, parse_day_argument, resolve_call
-from eventmill.plans.ingest.staging import land_export_lines
+from eventmill.plans.ingest.staging import land_export_lines, land_latest_lines
 from eventmill.plans.schema.vocabulary import restore_template
 from eventmill.scratch import new_folder
 from eventmill.settings import Settings
@@ -34,13 +34,14 @@ def run_daily(
 ) -> Export:
     """Export one day from its latest run and deliver it to ``target``, one of ``local``, ``gcp`` and ``aws``.
 
-    ``day`` is ``DD-MM-YYYY`` and defaults to the day before ``today``. Nothing is written if it has no lines.
+    ``day`` is ``DD-MM-YYYY`` and defaults to the day before ``today``. Nothing is written if it has no lines,
+    or if ``settings.require_columns`` is on and the run lacks a required property.
     """
     run_day = resolve_call(target, day, today or date.today())
     run = latest_runs(spark, settings.landing).get(run_day)
     if run is None:
         raise NoLines(f"No lines have landed for {run_day}.")
-    export = export_days(spark, settings, [run])
+    export = export_days(spark, settings, [run], skip_blocked=False)
     deliver(spark, settings, target, [run_day])
     return export
 
@@ -74,7 +75,7 @@ def _export_latest(spark: SparkSession, settings: Settings, days: list[date], ow
     if missing:
         log.warning("No lines have landed for %s", ", ".join(map(str, missing)))
     runs = {landed[day] for day in days if day in landed}
-    return replace(export_days(spark, settings, runs, own_paths), missing_days=missing)
+    return replace(export_days(spark, settings, runs, own_paths, skip_blocked=len(runs) > 1), missing_days=missing)
 
 
 def _export_sql(valid_lines: str, scope: Sequence[str] = ()) -> str:
@@ -83,7 +84,7 @@ def _export_sql(valid_lines: str, scope: Sequence[str] = ()) -> str:
 
 def daily_features(spark: SparkSession, data_dir: str, today: date = date(2024, 3, 11)) -> DataFrame:
     """The daily job: yesterday's raw lines turned into the feature export, with the standard indicators."""
-    landed = land_export_lines(spark, data_dir, resolve_call("local", None, today))
+    landed = land_latest_lines(spark, data_dir, resolve_call("local", None, today))
     settings = replace(landed, template=restore_template(spark, data_dir))
     return run_daily(spark, settings, "local", today=today).rows().drop("day")
 
@@ -93,7 +94,7 @@ DAILY_FEATURES_SQL = _export_sql(f"{LATEST_VALID_LINES_SQL} AND export_day = DAT
 
 def backfill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's feature export, recomputed in one job with each day independent of the others."""
-    return run_backfill(spark, land_export_lines(spark, data_dir)).rows()
+    return run_backfill(spark, land_latest_lines(spark, data_dir)).rows()
 
 
 BACKFILL_FEATURES_SQL = _export_sql(LATEST_VALID_LINES_SQL, ["day"])
@@ -101,7 +102,7 @@ BACKFILL_FEATURES_SQL = _export_sql(LATEST_VALID_LINES_SQL, ["day"])
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature export over all days as one batch."""
-    return run_history(spark, land_export_lines(spark, data_dir)).rows()
+    return run_history(spark, land_latest_lines(spark, data_dir)).rows()
 
 
 HISTORY_FEATURES_SQL = _export_sql(LATEST_VALID_LINES_SQL)
@@ -111,10 +112,11 @@ def rerun_day_export(
     spark: SparkSession, data_dir: str, days: Iterable[str] = ("28-02-2024", "05-03-2024")
 ) -> DataFrame:
     """The stored exports after every day was exported from its first download and some days were rerun."""
+    rerun = [parse_day_argument(day) for day in days]
     settings = land_export_lines(spark, data_dir)
     first_runs = {run.export_day: run for run in reversed(landed_runs(spark, settings.landing))}
     export_days(spark, settings, first_runs.values())
-    rerun_days(spark, settings, days)
+    _export_latest(spark, settings, rerun, own_paths=True)
     return read_daily_exports(spark, settings.exports, STANDARD_PATHS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventmill.parallel import run_together
 from eventmill.plans.exports.delivery import DELIVERY_IS_REQUIRED, deliver
 from eventmill.plans.exports.jobs import BACKFILL_FEATURES_SQL, run_backfill
-from eventmill.plans.ingest.staging import land_export_lines
+from eventmill.plans.ingest.staging import land_latest_lines
 from eventmill.scratch import new_folder
 from eventmill.settings import Settings
 from eventmill.sources.exports import read_daily_exports
@@ -42,7 +42,7 @@ def publish_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What arrives when every day is exported and delivered. Two scratch folders serve as the buckets."""
     buckets = new_folder(spark, "buckets")
     destinations = {target: f"{buckets}/{target}" for target in DELIVERY_IS_REQUIRED}
-    settings = replace(land_export_lines(spark, data_dir), destinations=destinations)
+    settings = replace(land_latest_lines(spark, data_dir), destinations=destinations)
     run_backfill(spark, settings)
     return publish_exports(spark, settings)
 

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.events import EVENT_TYPES, FIRST_START, START, has
+from eventmill.events import EVENT_TYPES, START, has
 from eventmill.functions.clock import HOUR_S, elapsed_sql, hours_between, parse_clock_text, parse_clock_text_sql
 from eventmill.functions.encoders import (
     STANDARD_PATHS,
@@ -22,17 +22,9 @@ from eventmill.functions.encoders import (
     path_set_sql,
 )
 from eventmill.functions.json_values import as_text, integer_sql, text_sql
-from eventmill.operators.copies import count_copies
-from eventmill.operators.joins import join_on
-from eventmill.plans.features.merge import (
-    attach_outcomes,
-    attach_to_conversations,
-    attach_users,
-    event_table,
-    merged_events_sql,
-)
-from eventmill.plans.features.timing import gap_sql, start_gaps, timed_starts
-from eventmill.plans.features.users import conversation_counts
+from eventmill.plans.audits.extracts import required_keys_present
+from eventmill.plans.features.merge import as_counted, count_events, merge_sides, merged_events_sql
+from eventmill.plans.features.timing import gap_sql, start_gaps
 from eventmill.plans.ingest.declared import DECLARED_PROPERTIES, declared_columns, properties_behind
 from eventmill.sources.exports import LEADING_COLUMNS, TRAILING_COLUMNS
 from eventmill.sources.ndjson import parse_lines
@@ -66,6 +58,7 @@ def parse_feature_events(lines: DataFrame) -> DataFrame:
         F.when(~F.col("valid"), F.col("line_text")).alias("line_text"),
         F.col("event").alias("event_name"),
         *declared_columns(FEATURE_INPUTS),
+        required_keys_present().alias("required_keys"),
     )
 
 
@@ -116,17 +109,21 @@ def encode_values(merged: DataFrame) -> DataFrame:
     ).withColumn("hours_since_start", hours_between("datelocaltimecomfirsta", "conversationstartedatconsta"))
 
 
-def attach_gaps(conversations: DataFrame, events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``hours_since_last``. A conversation that was started twice has two gaps, and each start gets both."""
-    gaps = start_gaps(timed_starts(events, scope), [*scope, "distinct_id", "conversation_id"], scope)
-    return attach_to_conversations(conversations, gaps.withColumnRenamed("conversation_id", "conversationid"), scope)
-
-
-def first_starts_with_target(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The counted first starts, each with its user's ``num_convo``; that is null for an unknown user."""
-    first_starts = count_copies(event_table(events, FIRST_START, scope))
-    targets = conversation_counts(events, scope).drop("start_rows")
-    return join_on(first_starts, targets, [*scope, "distinct_id"], "left")
+def conversation_gaps(counted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """From ``count_events``, each conversation's ``gap``. One started twice has two, and each start gets both."""
+    starts = counted.where(has("start")).select(
+        *scope,
+        "distinct_id",
+        F.col("conversationid").alias("conversation_id"),
+        parse_clock_text("start.conversationstartedatconsta").alias("started_at"),
+        "start.copies",
+    )
+    return start_gaps(starts, [*scope, "distinct_id", "conversation_id"], scope, F.col("copies")).select(
+        *scope,
+        "distinct_id",
+        F.col("conversation_id").alias("conversationid"),
+        F.struct("hours_since_last", "copies").alias("gap"),
+    )
 
 
 def conversation_features(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -135,12 +132,13 @@ def conversation_features(events: DataFrame, scope: Sequence[str] = ()) -> DataF
     The target and the gaps come from all starts, so a conversation that is filtered out still counts for its
     user and still precedes the next one.
     """
+    counted = count_events(events, scope)
+    timed = F.when(has("start"), has("start.conversationstartedatconsta")).otherwise(
+        ~has("first_start") | has("first_start.datelocaltimecomfirsta")
+    )
     return (
-        count_copies(event_table(events, START, scope))
-        .transform(attach_outcomes, events, scope)
-        .transform(attach_gaps, events, scope)
-        .transform(attach_users, first_starts_with_target(events, scope), events, scope)
-        .where(is_exported())
+        as_counted(merge_sides(counted, scope, wanted=timed, gaps=conversation_gaps(counted, scope)))
+        .where(is_not_monthly())
         .transform(encode_values)
         .withColumn("paths", or_no_path(path_set("pathscompletedconcom")))
         .drop("pathscompletedconcom")

@@ -123,10 +123,8 @@ def require_unique_conversations(features: DataFrame) -> None:
 
 
 def write_feature_table(features: DataFrame, folder: str) -> DataFrame:
-    """Check the rows, then replace the table in ``folder``. A failed check leaves the earlier table alone."""
-    checked = materialize(features)
-    require_unique_conversations(checked)
-    return replace_table(checked, folder)
+    """Write and check the rows, then let them replace the table in ``folder``. A failure leaves it alone."""
+    return replace_table(features, folder, check=require_unique_conversations)
 
 
 def deduplicated_features(spark: SparkSession, data_dir: str) -> DataFrame:

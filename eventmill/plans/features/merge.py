@@ -6,14 +6,17 @@ every day to itself, while no scope lets events match across the whole input.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from math import prod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from eventmill.events import COMPLETION, EXPERIMENT, FIRST_START, START, SUBSCRIPTION, is_type
-from eventmill.operators.copies import count_copies, expand_copies, join_copies
-from eventmill.operators.joins import hot_keys, salted_join
+from eventmill.events import COMPLETION, EXPERIMENT, FIRST_START, START, SUBSCRIPTION, has, is_type, of_type
+from eventmill.operators.copies import count_copies, expand_copies
+from eventmill.operators.multiway import combinations, join_sides, side_sizes
+from eventmill.scratch import materialize
 from eventmill.sources.tables import read_app_events
 
 # Per event type, the event columns that reach the features and the names they have there.
@@ -46,39 +49,88 @@ RAW_COLUMNS = (
 # The event types that describe a conversation which a start has opened.
 OUTCOME_TYPES = (COMPLETION, EXPERIMENT, SUBSCRIPTION)
 
-
-def event_table(events: DataFrame, name: str, scope: Sequence[str] = ()) -> DataFrame:
-    """The events of one type, cut down to their keys and feature columns."""
-    renamed = [F.col(source).alias(target) for source, target in _MERGED_COLUMNS[name].items()]
-    return events.where(is_type(name)).select(*scope, "distinct_id", *renamed)
+# The struct column that holds each type's values on the way through a merge.
+SIDES = {
+    FIRST_START: "first_start",
+    START: "start",
+    COMPLETION: "completion",
+    EXPERIMENT: "experiment",
+    SUBSCRIPTION: "subscription",
+}
 
 
-def attach_to_conversations(conversations: DataFrame, other: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Left-match a counted table on user and conversation.
+def count_events(events: DataFrame, scope: Sequence[str] = (), types: Sequence[str] = OUTCOME_TYPES) -> DataFrame:
+    """First starts, starts and events of ``types``, counted in one aggregation and stored.
 
-    Counting leaves a busy conversation few rows on the right. Both sides are shuffled just for this join, so
-    adaptive execution can split one that has many distinct starts on the left.
+    Each row has its keys and, in its type's column of ``SIDES``, its feature values and ``copies``.
     """
-    return join_copies(conversations, other, [*scope, "distinct_id", "conversationid"], "left")
+    names = (FIRST_START, START, *types)
 
+    def values(name: str) -> Column:
+        own = {source: target for source, target in _MERGED_COLUMNS[name].items() if target != "conversationid"}
+        return of_type(name, F.struct(*(F.col(source).alias(own[source]) for source in own))).alias(SIDES[name])
 
-def attach_outcomes(
-    conversations: DataFrame, events: DataFrame, scope: Sequence[str] = (), types: Sequence[str] = OUTCOME_TYPES
-) -> DataFrame:
-    """Add each conversation's completions, experiment assignments and subscriptions."""
-    for name in types:
-        outcomes = count_copies(event_table(events, name, scope))
-        conversations = attach_to_conversations(conversations, outcomes, scope)
-    return conversations
+    conversation = F.when(~is_type(FIRST_START), F.col("conversation_id")).alias("conversationid")
+    narrow = events.where(is_type(*names)).select(*scope, "distinct_id", conversation, *map(values, names))
+    with_copies = {SIDES[name]: F.col(SIDES[name]).withField("copies", F.col("copies")) for name in names}
+    return materialize(count_copies(narrow).withColumns(with_copies).drop("copies"))
 
 
-def attach_users(
-    conversations: DataFrame, users: DataFrame, events: DataFrame, scope: Sequence[str] = ()
+def merge_sides(
+    sided: DataFrame,
+    scope: Sequence[str] = (),
+    keep_unstarted: bool = False,
+    wanted: Column | None = None,
+    gaps: DataFrame | None = None,
 ) -> DataFrame:
-    """Pair each conversation with the counted ``users`` rows of its user; without any, it is lost."""
-    user = [*scope, "distinct_id"]
-    busy_users = hot_keys(events.where(is_type(START)), user)
-    return join_copies(conversations, users, user, "inner", partial(salted_join, hot=busy_users))
+    """Every first start with its user's starts, and each start with the rows of every other side of its conversation.
+
+    ``sided`` has the keys and a struct column per side, and should be stored. The result has those columns and
+    ``num_convo``, the user's distinct started conversations. Rows that are not ``wanted`` count for that, but
+    are not merged. With ``keep_unstarted``, a user without starts has one whose values are all null.
+    ``gaps`` adds the side ``gap``, of which the calendar allows a conversation only a few distinct rows.
+    """
+    user, conversation = [*scope, "distinct_id"], [*scope, "distinct_id", "conversationid"]
+    sides = [name for name in sided.columns if name not in (*conversation, "first_start")]
+    started = F.col("start") > 0
+    sizes = side_sizes(sided, conversation, ["first_start", *sides])
+    users = sizes.groupBy(*user).agg(
+        F.sum("first_start").alias("first_start"),
+        F.sum(F.when(started | F.lit(keep_unstarted), combinations(sides))).alias("conversation"),
+        F.lit(1).alias("target"),
+        F.when(has("distinct_id"), F.count_if(started & has("conversationid"))).alias("num_convo"),
+        F.bool_or(started).alias("started"),
+    )
+    users = materialize(users.where(F.col("first_start") > 0))
+
+    rows = sided if wanted is None else sided.where(wanted)
+    parts = rows.where(~has("first_start")).drop("first_start")
+    if keep_unstarted:
+        fields = sided.schema["start"].dataType
+        blank = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+        parts = _stacked(parts, users.where(~F.col("started")).select(*user, blank.alias("start")))
+    if gaps is not None:
+        parts, sides, sizes = _stacked(parts, gaps), [*sides, "gap"], sizes.withColumn("gap", F.lit(1))
+    conversations = join_sides(parts, conversation, sides, ["start"], sizes)
+    parts = _stacked(
+        conversations.select(*user, F.struct("conversationid", *sides).alias("conversation")),
+        rows.where(has("first_start")).select(*user, "first_start"),
+        users.select(*user, F.struct("num_convo").alias("target")),
+    )
+    per_user = ["conversation", "first_start", "target"]
+    return join_sides(parts, user, per_user, per_user, users).select(*user, "first_start", "conversation.*", "target.*")
+
+
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def as_counted(merged: DataFrame) -> DataFrame:
+    """A merge of counted sides with the sides' values as columns, and the product of their ``copies``."""
+    sides = {field.name: field.dataType.names for field in merged.schema if isinstance(field.dataType, StructType)}
+    values = [f"{side}.{name}" for side, names in sides.items() for name in names if name != "copies"]
+    copies = prod(F.coalesce(f"{side}.copies", F.lit(1)) for side in sides)
+    return merged.select(*(name for name in merged.columns if name not in sides), *values, copies.alias("copies"))
 
 
 def merge_events(events: DataFrame, types: Sequence[str] = OUTCOME_TYPES) -> DataFrame:
@@ -86,16 +138,7 @@ def merge_events(events: DataFrame, types: Sequence[str] = OUTCOME_TYPES) -> Dat
 
     A first start whose user never started a conversation stays, with null in place of the start.
     """
-    without_start = (
-        events.where(is_type(FIRST_START, START))
-        .groupBy("distinct_id")
-        .agg(F.bool_or(is_type(START)).alias("started"))
-        .where(~F.col("started"))
-        .select("distinct_id", F.lit(1).alias("copies"))
-    )
-    starts = count_copies(event_table(events, START)).unionByName(without_start, allowMissingColumns=True)
-    first_starts = count_copies(event_table(events, FIRST_START))
-    return attach_users(attach_outcomes(starts, events, types=types), first_starts, events)
+    return as_counted(merge_sides(count_events(events, types=types), keep_unstarted=True)).drop("num_convo")
 
 
 def show_merged(merged: DataFrame) -> DataFrame:

@@ -62,14 +62,14 @@ def starts_after_pause(starts: DataFrame, scope: Sequence[str] = ()) -> DataFram
     )
 
 
-def start_gaps(starts: DataFrame, columns: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """``columns`` and ``hours_since_last`` of every one of the ``timed_starts``, counted.
+def start_gaps(starts: DataFrame, columns: Sequence[str], scope: Sequence[str], copies: Column) -> DataFrame:
+    """``columns`` and ``hours_since_last`` of the ``timed_starts``, each standing for ``copies``, counted.
 
     The gap is null without a time, and 0 for a user's earliest start and for unknown users. Starts at the same
     time follow each other by conversation id, nulls last.
     """
     no_pause = F.when(has("started_at"), F.lit(0).cast("bigint"))
-    all_at_zero = starts.select(*columns, no_pause.alias("hours_since_last"), F.lit(1).alias("copies"))
+    all_at_zero = starts.select(*columns, no_pause.alias("hours_since_last"), copies.alias("copies"))
     # Each pause moves one start, out of however many equal ones, from a gap of 0 to its real gap.
     moves = starts_after_pause(starts, scope).select(
         *columns,
@@ -88,7 +88,7 @@ def start_gaps(starts: DataFrame, columns: Sequence[str], scope: Sequence[str] =
 def hours_since_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation start with the whole hours since the same user's previous start."""
     starts = timed_starts(read_app_events(spark, data_dir))
-    return expand_copies(start_gaps(starts, starts.columns))
+    return expand_copies(start_gaps(starts, starts.columns, scope=(), copies=F.lit(1)))
 
 
 def gap_sql(scope: Sequence[str] = ()) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmill.events import EVENT_TYPES
 from eventmill.functions.json_values import as_integer, as_text, integer_sql, property_of, text_sql
-from eventmill.plans.ingest.staging import land_export_lines
+from eventmill.plans.ingest.staging import land_latest_lines
 from eventmill.sources import files
 from eventmill.sources.export_api import FileTransport, Transport, fetch_lines
 from eventmill.sources.landing import Run, latest_runs, stage_lines
@@ -45,7 +45,7 @@ def export_api_source(
     spark: SparkSession, data_dir: str, from_date: date = date(2024, 2, 26), to_date: date = date(2024, 3, 10)
 ) -> DataFrame:
     """The five event types for a range of days, fetched through the export source from replayed downloads."""
-    transport = replay_transport(spark, land_export_lines(spark, data_dir).landing)
+    transport = replay_transport(spark, land_latest_lines(spark, data_dir).landing)
     return fetch_events(spark, transport, "replay", from_date, to_date).select(
         "day",
         "event",

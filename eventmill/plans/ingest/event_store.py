@@ -6,7 +6,7 @@ from pyspark.sql.types import VariantType
 
 from eventmill.events import has
 from eventmill.functions.clock import from_epoch_seconds
-from eventmill.functions.json_values import as_text, stored_property, text_sql
+from eventmill.functions.json_values import as_text, stored_property, text_sql, with_plain_numbers
 from eventmill.scratch import materialize, new_folder
 from eventmill.sources.landing import first_and_latest_runs, in_runs
 from eventmill.sources.ndjson import (
@@ -19,7 +19,7 @@ from eventmill.sources.ndjson import (
     parse_lines,
     valid_lines,
 )
-from eventmill.sources.tables import read_export_lines, use_all_cores
+from eventmill.sources.tables import read_export_lines
 from eventmill.sources.versioned import PartitionedTable
 
 
@@ -29,7 +29,8 @@ def parse_for_storage(lines: DataFrame) -> DataFrame:
     ``event_day`` follows from the identity, so every copy of an event belongs to the same partition.
     """
     parsed = parse_lines(lines, VariantType())
-    events = parsed.select(*lines.columns, "valid", *identity_columns(stored_property), "properties")
+    properties = with_plain_numbers(F.col("properties"), F.col("line_text")).alias("properties")
+    events = parsed.select(*lines.columns, "valid", *identity_columns(stored_property), properties)
     return events.withColumn("event_day", from_epoch_seconds("epoch_s").cast("date"))
 
 
@@ -67,8 +68,8 @@ def upsert_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_export_lines(spark, data_dir)
     in_first_run = in_runs(first_and_latest_runs(lines)[0])
     table = open_event_table(spark, new_folder(spark, "events"))
-    merge_lines(table, use_all_cores(lines).where(in_first_run))
-    merge_lines(table, use_all_cores(lines).where(~in_first_run))
+    merge_lines(table(lines).where(in_first_run))
+    merge_lines(table(lines).where(~in_first_run))
     city = as_text(stored_property("$city"))
     return table.read().select(*IDENTITY, "day", city.alias("city"), "first_run_id", "last_run_id")
 
@@ -88,7 +89,7 @@ def compare_runs(lines: DataFrame) -> DataFrame:
     Lines are compared by their SHA-256 digest, so their text stays out of the shuffle.
     """
     first, latest = first_and_latest_runs(lines)
-    compared = valid_lines(use_all_cores(lines).where(in_runs(first ^ latest)), only_properties(*IDENTITY_PROPERTIES))
+    compared = valid_lines(lines.where(in_runs(first ^ latest)), only_properties(*IDENTITY_PROPERTIES))
     in_first = in_runs(first)
     line = F.struct("line_id", F.unhex(F.sha2("line_text", 256)).alias("digest"))
     change = (

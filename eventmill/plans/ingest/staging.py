@@ -3,25 +3,34 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmill.functions.clock import from_epoch_seconds
 from eventmill.scratch import materialize, new_folder
 from eventmill.settings import Settings
 from eventmill.sources import files
-from eventmill.sources.landing import quarantine_invalid, read_all_runs, require_valid, stage_lines
+from eventmill.sources.landing import latest_lines, quarantine_invalid, read_all_runs, require_valid, stage_lines
 from eventmill.sources.ndjson import IDENTITY_COLUMNS_SQL, PARSED_LINES_SQL, identity_columns, parse_lines
 from eventmill.sources.tables import read_export_lines, read_table, replace_table
 
 MIN_RETENTION_DAYS = 5
 
 
-def land_export_lines(spark: SparkSession, data_dir: str, day: date | None = None) -> Settings:
-    """Land ``export_lines``, or one ``day`` of it, in a scratch workspace, and return the settings to work there."""
-    settings = Settings.under(new_folder(spark, "workspace"))
+def land_export_lines(spark: SparkSession, data_dir: str) -> Settings:
+    """Land ``export_lines`` in a scratch workspace, and return the settings to work there."""
+    return _workspace_with(read_export_lines(spark, data_dir))
+
+
+def land_latest_lines(spark: SparkSession, data_dir: str, day: date | None = None) -> Settings:
+    """``land_export_lines`` for a job that reads only latest runs, of all days or of one ``day``."""
     lines = read_export_lines(spark, data_dir)
-    stage_lines(lines.where(F.col("export_day") == day) if day else lines, settings.landing)
+    return _workspace_with(latest_lines(lines.where(F.col("export_day") == day) if day else lines))
+
+
+def _workspace_with(lines: DataFrame) -> Settings:
+    settings = Settings.under(new_folder(lines.sparkSession, "workspace"))
+    stage_lines(lines, settings.landing)
     return settings
 
 
@@ -59,7 +68,7 @@ def scan_landing(spark: SparkSession, settings: Settings) -> DataFrame:
             "run_id",
             "valid",
             *identity_columns(),
-            F.array_size(F.array_distinct(F.map_keys("properties"))).alias("property_count"),
+            F.array_size(F.map_keys("properties")).alias("property_count"),
             F.when(~F.col("valid"), F.col("line_text")).alias("line_text"),
         )
     )
@@ -110,17 +119,22 @@ def retain_landing(spark: SparkSession, settings: Settings, today: date, table:
     return retain_lines(read_all_runs(spark, settings.landing), today, settings.retention_days, table)
 
 
-def retention_report(lines: DataFrame, today: date, settings: Sequence[str]) -> DataFrame:
-    """Per retention setting and day: whether the day has expired and how many lines would stay."""
+def retention_periods(settings: Sequence[str]) -> Column:
+    """A row for each ``setting`` with its ``keep_days``."""
     periods = [
         F.struct(F.lit(text).alias("setting"), F.lit(days_to_keep(text)).alias("keep_days")) for text in settings
     ]
+    return F.inline(F.array(*periods))
+
+
+def retention_report(lines: DataFrame, today: date, settings: Sequence[str]) -> DataFrame:
+    """Per retention setting and day: whether the day has expired and how many lines would stay."""
     age = F.datediff(F.lit(today), "export_day")
     expired = age > F.col("keep_days")
     return (
         lines.groupBy("export_day")
         .agg(F.count("*").alias("line_count"))
-        .select("*", F.inline(F.array(*periods)))
+        .select("*", retention_periods(settings))
         .select(
             "setting",
             "export_day",

@@ -1,24 +1,21 @@
 """Suggesting paths: what did users who opened like this one go on to try?"""
 
-from collections.abc import Sequence
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.events import COMPLETION, has, is_type
 from eventmill.functions.encoders import path_name
+from eventmill.operators.joins import heaviest_keys, salted_join
+from eventmill.operators.windows import top_per_group, with_position
 from eventmill.plans.models.holdout import is_held_out
-from eventmill.plans.schema.vocabulary import collect_paths
 from eventmill.scratch import materialize
 from eventmill.sources.tables import read_app_events
 
 # A rate seen among few users is pulled towards the overall one, as if this many average users were added.
 _PRIOR_USERS = 10
 
-# A pretended path that every user opens with, so that totals are counted along with the real paths.
-_EVERYONE = "everyone"
+# The model keeps each opening path's strongest effects. Every other path is still ranked, at its overall rate.
+_EFFECTS_PER_CUE = 200
 
 
 def path_histories(events: DataFrame) -> DataFrame:
@@ -47,57 +44,64 @@ def path_histories(events: DataFrame) -> DataFrame:
     )
 
 
-def adoption_rates(histories: DataFrame, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How often returning users adopt each path that they lack, and how much each opening path shifts that.
+def adoption_rates(profiles: DataFrame) -> DataFrame:
+    """Per ``path`` of the distinct histories, the ``rate`` at which returning users who lack it adopt it."""
+    returning = F.when(F.col("returned"), F.col("users")).otherwise(0)
+    everyone = profiles.agg(F.sum(returning)).scalar()
+    is_opening = F.col("at") < F.size("opening")
+    rate = (F.col("holders") - F.col("openers") + 0.5) / (everyone - F.col("openers") + 1)
+    return (
+        profiles.select("*", F.posexplode("known").alias("at", "path"))
+        .groupBy("path")
+        .agg(F.sum(returning * is_opening.cast("int")).alias("openers"), F.sum(returning).alias("holders"))
+        .select("path", "openers", rate.alias("rate"))
+    )
+
 
-    Spark does the counting. What is collected is at most one row per two paths of the size-checked vocabulary.
-    """
-    cues = F.array_append("opening", _EVERYONE)
-    opened_with = F.when(F.array_contains("adopted", F.col("path")), 0).otherwise(F.col("count"))
-    counts = (
-        histories.where("returned")
-        .groupBy("opening", "adopted")
-        .count()
-        .withColumn("cue", F.explode(cues))
-        .withColumn("path", F.explode(F.concat(cues, "adopted")))
+def cue_effects(profiles: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per opening path (``cue``) and ``path`` seen with it, by how much the cue ``shift``s that path's rate."""
+    opened = (F.col("at") < F.size("opening")).cast("int")
+    together = materialize(
+        profiles.where("returned")
+        .select("*", F.explode("opening").alias("cue"))
+        .select("*", F.posexplode("known").alias("at", "path"))
         .groupBy("cue", "path")
-        .agg(F.sum(opened_with).alias("had"), F.sum("count").alias("have"))
-        .toArrow()
-        .to_pandas()
+        .agg(F.sum(F.col("users") * opened).alias("had"), F.sum("users").alias("have"))
     )
-    names = pd.Index([*vocabulary, _EVERYONE])
-    had, have = np.zeros((2, len(names), len(names)))
-    cells = names.get_indexer(counts["cue"]), names.get_indexer(counts["path"])
-    had[cells], have[cells] = counts["had"], counts["have"]
-    adopters, lacking = (have - had)[:, :-1], had[:, -1:] - had[:, :-1]
-    overall = (adopters[-1] + 0.5) / (lacking[-1] + 1)
-    given_cue = (adopters[:-1] + _PRIOR_USERS * overall) / (lacking[:-1] + _PRIOR_USERS)
-    return overall, given_cue - overall
+    rated = together.join(rates.drop("openers"), "path").join(rates.selectExpr("path AS cue", "openers"), "cue")
+    given_cue = F.expr(f"(have - had + {_PRIOR_USERS} * rate) / (openers - had + {_PRIOR_USERS})")
+    effects = rated.select("cue", "path", "rate", (given_cue - F.col("rate")).alias("shift"))
+    return top_per_group(effects, ["cue"], [F.abs("shift").desc(), "path"], _EFFECTS_PER_CUE).drop("place")
 
 
 def suggest_paths(events: DataFrame, count: int = 3) -> DataFrame:
-    """Per user with completions, the ``count`` paths they lack and are most likely to adopt, by ``place``."""
-    histories = materialize(path_histories(events)).withColumn("known", F.concat("opening", "adopted"))
-    vocabulary = collect_paths(histories.select(F.explode("known").alias("path")))
-    overall, shifts = adoption_rates(histories, vocabulary)
-    names = pd.Index(vocabulary, dtype=object)
-
-    def as_matrix(lists: pd.Series) -> np.ndarray:
-        matrix = np.zeros((len(lists), len(names)), dtype=bool)
-        paths = lists.reset_index(drop=True).explode().dropna()
-        matrix[paths.index, names.get_indexer(paths)] = True
-        return matrix
-
-    @F.pandas_udf("array<string>")
-    def best_paths(opening: pd.Series, known: pd.Series) -> pd.Series:
-        eligible = ~as_matrix(known)
-        # Cutting off the last bits keeps ties, and so their order by name, the same in batches of any size.
-        scores = np.where(eligible, np.round(overall + as_matrix(opening) @ shifts, 12), -np.inf)
-        ranked = names.to_numpy()[np.argsort(-scores, axis=1, kind="stable")[:, :count]]
-        return pd.Series([best[:size] for best, size in zip(ranked, eligible.sum(axis=1), strict=True)], dtype=object)
-
-    suggestions = histories.select("distinct_id", F.posexplode(best_paths("opening", "known")).alias("index", "path"))
-    return suggestions.select("distinct_id", (F.col("index") + 1).alias("place"), "path")
+    """Per user with completions, the ``count`` paths they lack and are most likely to adopt, by ``place``.
+
+    Users with equal histories are scored once. Their candidates are the paths that their cues affect, and enough
+    of the most adopted paths overall to leave ``count`` that they lack.
+    """
+    profile = F.md5(F.to_json(F.struct("opening", "adopted", "returned")))
+    histories = materialize(path_histories(events).withColumn("profile", profile))
+    profiles = histories.groupBy("profile", "opening", "adopted", "returned").agg(F.count("*").alias("users"))
+    profiles = materialize(profiles.withColumn("known", F.concat("opening", "adopted")))
+    rates = materialize(with_position(adoption_rates(profiles), keys=[], order=[F.desc("rate"), "path"]))
+
+    positions = F.explode(F.sequence(F.lit(1).cast("long"), F.size("known") + count))
+    popular = salted_join(profiles.select("profile", positions.alias("position")), rates, ["position"])
+    cues = profiles.select("profile", F.explode("opening").alias("cue"))
+    cued = salted_join(cues, cue_effects(profiles, rates), ["cue"])
+    scores = (
+        popular.selectExpr("profile", "path", "rate", "0D AS shift")
+        .unionByName(cued.select("profile", "path", "rate", "shift"))
+        .groupBy("profile", "path")
+        # Cutting off the last bits keeps ties, and so their order by name, the same in any order of adding.
+        .agg(F.round(F.max("rate") + F.sum("shift"), 12).alias("score"))
+        .join(profiles.select("profile", F.explode("known").alias("path")), ["profile", "path"], "left_anti")
+    )
+    best = top_per_group(scores, ["profile"], [F.desc("score"), "path"], count)
+    hot = heaviest_keys(profiles, ["profile"], F.col("users"))
+    suggestions = salted_join(histories.select("distinct_id", "profile"), best, ["profile"], hot=hot)
+    return suggestions.select("distinct_id", "place", "path")
 
 
 def recommend_paths(spark: SparkSession, data_dir: str) -> DataFrame:

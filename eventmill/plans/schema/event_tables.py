@@ -8,42 +8,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
 
-from eventmill.errors import JobError
-from eventmill.events import EVENT_TYPES
-from eventmill.functions.json_values import INTEGER_KIND, as_members, is_object, json_type_of_kind, kind_of, property_of
-from eventmill.functions.names import column_name_of, column_name_sql, suffix_of
+from eventmill.events import EVENT_TYPES, has
+from eventmill.functions.json_values import as_integer, as_text, json_type, unmarked
+from eventmill.functions.names import column_name_of, column_name_sql, event_suffix
 from eventmill.parallel import run_together
-from eventmill.plans.schema.properties import LEAVES_SQL, property_members
-from eventmill.scratch import new_folder
+from eventmill.plans.schema.properties import LEAVES_SQL, leaves
+from eventmill.scratch import materialize, new_folder
 from eventmill.sources.landing import latest_lines
-from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL, lines_of_event
-from eventmill.sources.tables import read_export_lines, replace_table, small_table
+from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL, computed_once, lines_of_event, valid_lines
+from eventmill.sources.tables import read_export_lines, replace_table
 
 log = logging.getLogger(__name__)
 
-MAX_COLUMNS = 20_000
-
-_COLUMN_TYPES = {
-    data_type.simpleString(): data_type
-    for data_type in (LongType(), DoubleType(), BooleanType(), StringType(), ArrayType(StringType()))
-}
-_REPORT_SCHEMA = "event string, property string, column_name string, data_type string, row_count long, filled long"
-
-
-class TooManyColumns(JobError):
-    """The events hold more distinct property keys than tables can have columns."""
-
 
 class EventTables(NamedTuple):
     """The outcome of a split: a report of all columns, each written table's folder, and why others were refused."""
@@ -56,81 +33,71 @@ class EventTables(NamedTuple):
 def discover_columns(lines: DataFrame) -> DataFrame:
     """Per event type and leaf property: its column name, the narrowest type that fits, and how well it is filled.
 
-    ``sources`` lists the key paths that lead to it, and ``is_plain`` tells that it is a top-level key that never
-    holds an object. The added property ``event`` holds the event's name.
+    The added property ``event`` holds the event's name. Integers of which one exceeds 64 bits are kept as text,
+    since a number column would lose digits.
     """
-    is_line = F.col("key").isNull()
-    kind = json_type_of_kind(F.col("kind"))
-    by_kind = (
-        property_members(lines)
-        .where(F.col("event").isin(*EVENT_TYPES))
-        .groupBy("event", "parents", "key", kind_of(F.col("value")).alias("kind"))
-        .count()
-        .withColumns(
-            {
-                "property": F.when(is_line, "event").otherwise(F.concat_ws(".", "parents", "key")),
-                "is_leaf": ~kind.eqNullSafe("object"),
-                "leaf_type": F.when(F.col("kind") == INTEGER_KIND, "integer").when(kind != "object", kind),
-            }
-        )
-        .where(is_line | (F.col("property") != "event"))
-    )
-    leaf_type = F.col("leaf_type")
+    value, kind = F.col("value"), F.col("kind")
+    tag = F.struct(F.lit("event").alias("key"), F.col("event").cast("variant").alias("value"))
+    tagged = F.array_append(F.filter(leaves(), lambda leaf: leaf["key"] != "event"), tag)
+    number = F.when(as_integer(value).isNotNull(), "integer").when(as_text(value).rlike(r"^-?\d+$"), "long integer")
     data_type = (
-        F.when(F.bool_and(leaf_type == "integer"), "bigint")
-        .when(F.bool_and(leaf_type.isin("integer", "number")), "double")
-        .when(F.bool_and(leaf_type == "boolean"), "boolean")
-        .when(F.bool_and(leaf_type == "array"), "array<string>")
+        F.when(F.bool_and(kind == "integer"), "bigint")
+        .when(F.bool_and(kind.isin("integer", "long integer", "number")) & F.bool_or(kind == "number"), "double")
+        .when(F.bool_and(kind == "boolean"), "boolean")
+        .when(F.bool_and(kind == "array"), "array<string>")
         .otherwise("string")
     )
-    columns = by_kind.groupBy("event", "property").agg(
-        data_type.alias("data_type"),
-        F.sum(F.when(is_line | leaf_type.isNotNull(), F.col("count")).otherwise(0)).alias("filled"),
-        F.sort_array(F.collect_set(F.array_append("parents", F.col("key")))).alias("sources"),
-        F.bool_and(F.col("is_leaf") & (F.array_size("parents") == 0)).alias("is_plain"),
-        F.bool_or("is_leaf").alias("is_leaf"),
-    )
     lines_of_type = F.when(F.col("property") == "event", F.col("filled"))
-    return columns.where("is_leaf").select(
-        "event",
-        "property",
-        column_name_of(F.col("event"), F.col("property")).alias("column_name"),
-        "data_type",
-        F.max(lines_of_type).over(Window.partitionBy("event")).alias("row_count"),
-        "filled",
-        "sources",
-        "is_plain",
-        suffix_of(F.col("event")).alias("suffix"),
+    return (
+        valid_lines(lines)
+        .where(F.col("event").isin(*EVENT_TYPES))
+        .select("event", tagged.alias("leaves"))
+        .select("event", F.inline_outer("leaves").alias("property", "value"))
+        .withColumn("kind", json_type(value))
+        .withColumn("kind", F.coalesce(F.when(kind == "number", number), kind))
+        .groupBy("event", "property")
+        .agg(data_type.alias("data_type"), F.count_if(has("kind")).alias("filled"))
+        .select(
+            "event",
+            "property",
+            column_name_of(F.col("event"), F.col("property")).alias("column_name"),
+            "data_type",
+            F.max(lines_of_type).over(Window.partitionBy("event")).alias("row_count"),
+            "filled",
+        )
     )
 
 
-def wide_table(lines: DataFrame, event: str, columns: Sequence[Row]) -> DataFrame:
-    """The lines of one event as a table with the given ``discover_columns`` rows as its columns.
+def columns_of(found: DataFrame, event: str) -> list[Row]:
+    """The schema of one event's table, fetched from ``discover_columns``."""
+    return sorted(found.where(F.col("event") == event).select("property", "column_name", "data_type").collect())
+
+
+def with_leaves(lines: DataFrame, event: str) -> DataFrame:
+    """The valid lines of one event, each with a map of its ``leaves``."""
+    return lines_of_event(lines, event).withColumn("leaves", computed_once(F.map_from_entries(leaves())))
 
-    Plain properties are parsed straight into their type. Only the few that involve objects pass through VARIANT.
-    """
 
-    def leaf(path: Sequence[str]) -> Column:
-        value = property_of(path[0])
-        for key in path[1:]:
-            value = as_members(value)[key]
-        return F.when(~is_object(value), value)
+def typed_columns(columns: Sequence[Row]) -> dict[str, Column]:
+    """By column name, how each of ``columns_of`` is read from lines ``with_leaves``."""
 
-    def typed(column: Row) -> Column:
-        if column.property == "event":
+    def typed(key: str, data_type: str) -> Column:
+        value = F.col("leaves")[key]
+        if key == "event":
             return F.col("event")
-        if column.is_plain:
-            return property_of(column.property)
-        return F.coalesce(*(leaf(path).try_cast(column.data_type) for path in column.sources))
+        if data_type == "array<string>":
+            return F.transform(value.try_cast(data_type), unmarked)
+        return unmarked(value.try_cast("string")).try_cast(data_type)
 
-    types = {
-        path[0]: _COLUMN_TYPES[column.data_type] if column.is_plain else VariantType()
-        for column in columns
-        for path in column.sources
-        if column.property != "event"
-    }
-    parsed = lines_of_event(lines, event, StructType([StructField(*field) for field in types.items()]))
-    return parsed.select(*(typed(column).alias(column.column_name) for column in columns))
+    return {name: typed(key, data_type) for key, name, data_type in columns}
+
+
+def name_clashes(columns: Sequence[Row]) -> str:
+    """Which keys would share a column name; empty if none would."""
+    keys = defaultdict(list)
+    for column in columns:
+        keys[column.column_name].append(repr(column.property))
+    return "; ".join(f"{' and '.join(same)} would share {name}" for name, same in keys.items() if len(same) > 1)
 
 
 def split_events(lines: DataFrame, folder: str) -> EventTables:
@@ -138,31 +105,20 @@ def split_events(lines: DataFrame, folder: str) -> EventTables:
 
     A table in which two keys would share a column name is refused, since either choice would lose values.
     """
-    spark = lines.sparkSession
-    found = discover_columns(lines).take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise TooManyColumns(f"The events have more than {MAX_COLUMNS} properties; flatten them into rows instead.")
-    tables = defaultdict(list)
-    for column in sorted(found):
-        tables[column.event].append(column)
-
-    refused = {event: clash for event, columns in tables.items() if (clash := _name_clashes(columns))}
-    for event, clash in refused.items():
-        log.error("Not writing the table of %r: %s", event, clash)
-    folders = {event: f"{folder}/{columns[0].suffix}" for event, columns in tables.items() if event not in refused}
+    outcome = EventTables(materialize(discover_columns(lines)), {}, {})
 
     def write(event: str) -> None:
-        replace_table(wide_table(lines, event, tables[event]), folders[event])
-
-    run_together(spark, [partial(write, event) for event in folders])
-    return EventTables(small_table(spark, [column[:6] for column in found], _REPORT_SCHEMA), folders, refused)
-
-
-def _name_clashes(columns: Sequence[Row]) -> str:
-    keys = defaultdict(list)
-    for column in columns:
-        keys[column.column_name].append(repr(column.property))
-    return "; ".join(f"{' and '.join(same)} would share {name}" for name, same in keys.items() if len(same) > 1)
+        columns = columns_of(outcome.columns, event)
+        if clash := name_clashes(columns):
+            log.error("Not writing the table of %r: %s", event, clash)
+            outcome.refused[event] = clash
+        elif columns:
+            outcome.folders[event] = f"{folder}/{event_suffix(event)}"
+            values = [value.alias(name) for name, value in typed_columns(columns).items()]
+            replace_table(with_leaves(lines, event).select(values), outcome.folders[event])
+
+    run_together(lines.sparkSession, [partial(write, event) for event in EVENT_TYPES])
+    return outcome
 
 
 def split_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,67 +1,56 @@
 """Which properties the events carry. Keys are free-form, and every app version may add, rename or retype some."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmill.events import has
-from eventmill.functions.json_values import as_members, is_filled, is_object, json_type
+from eventmill.functions.json_values import as_members, is_filled, is_object, json_type, unmarked
 from eventmill.functions.names import column_name_of, column_name_sql, suffix_of, suffix_sql
-from eventmill.scratch import materialize
 from eventmill.sources.landing import latest_lines
 from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL, VALID_LINES_SQL, valid_lines
-from eventmill.sources.tables import read_export_lines, use_all_cores
+from eventmill.sources.tables import read_export_lines
 
 
-def property_members(lines: DataFrame) -> DataFrame:
-    """One row per valid line and property, and one per member of a nested object at any depth.
+def leaves() -> Column:
+    """On a parsed line: the ``key`` and ``value`` of every property that is no object, nested keys joined by dots.
 
-    The columns are ``line_id``, ``event``, ``parents`` (the keys of the enclosing objects), ``key`` and ``value``.
-    Each line also has one row with a null ``key``, so that lines can be counted in the same pass.
+    If a dotted key and a nested one give the same name, the less nested of their non-null values counts.
     """
 
-    def top_level(some_lines: DataFrame) -> DataFrame:
-        line_marker = F.array(F.lit(None).cast("struct<key: string, value: variant>"))
-        return valid_lines(some_lines).select(
-            "line_id",
-            "event",
-            F.array().cast("array<string>").alias("parents"),
-            F.inline(F.concat(line_marker, F.map_entries("properties"))),
-        )
+    def members_of(parent: Column) -> Column:
+        entries = F.map_entries(as_members(parent["value"]))
+        return F.transform(entries, lambda child: child.withField("key", F.concat_ws(".", parent["key"], child["key"])))
 
-    def opened(level: DataFrame) -> DataFrame:
-        return materialize(
-            level.where(is_object(F.col("value"))).select(
-                "line_id",
-                "event",
-                F.array_append("parents", F.col("key")).alias("parents"),
-                F.explode(as_members(F.col("value"))),
-            )
-        )
+    def open_level(entries: Column, _: Column) -> Column:
+        objects = F.filter(entries, lambda entry: is_object(entry["value"]))
+        others = F.filter(entries, lambda entry: ~is_object(entry["value"]))
+        return F.concat(others, F.flatten(F.transform(objects, members_of)))
+
+    def first_of_each_name(entries: Column) -> Column:
+        def winner(key: Column) -> Column:
+            filled = F.filter(entries, lambda entry: (entry["key"] == key) & is_filled(entry["value"]))
+            return F.struct(key.alias("key"), F.get(filled, 0)["value"].alias("value"))
 
-    # A nested object needs a third opening brace, so only such lines are parsed a second time.
-    may_nest = F.octet_length(F.substring_index("line_text", "{", 3)) < F.octet_length("line_text")
-    levels = [top_level(lines), opened(top_level(lines.where(may_nest)))]
-    while not levels[-1].where(is_object(F.col("value"))).isEmpty():
-        levels.append(opened(levels[-1]))
-    return reduce(DataFrame.union, levels)
+        names = F.array_distinct(entries["key"])
+        return F.when(F.size(names) < F.size(entries), F.transform(names, winner)).otherwise(entries)
+
+    # Each level of nesting needs an opening brace beyond the two that every event has.
+    levels = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit("{"))) - 2
+    top = F.map_entries("properties").cast("array<struct<key: string, value: variant>>")
+    opened = F.aggregate(F.sequence(F.lit(1), levels), top, open_level, first_of_each_name)
+    return F.when(levels > 0, opened).otherwise(top)
 
 
 def flatten_lines(lines: DataFrame) -> DataFrame:
     """One row per line and non-null leaf, with its dotted ``property`` name, its JSON type and its value as text."""
     value = F.col("value")
-    list_text = F.array_join(value.try_cast("array<string>"), "|")
+    text = F.coalesce(F.array_join(value.try_cast("array<string>"), "|"), value.try_cast("string"))
     return (
-        property_members(lines)
-        .where(is_filled(value) & ~is_object(value))
-        .select(
-            "line_id",
-            "event",
-            F.concat_ws(".", "parents", "key").alias("property"),
-            json_type(value).alias("json_type"),
-            F.coalesce(list_text, value.try_cast("string")).alias("value_text"),
-        )
+        valid_lines(lines)
+        .select("line_id", "event", leaves().alias("leaves"))
+        .select("line_id", "event", F.inline_outer("leaves").alias("property", "value"))
+        .where(is_filled(value))
+        .select("line_id", "event", "property", json_type(value).alias("json_type"), unmarked(text).alias("value_text"))
     )
 
 
@@ -98,7 +87,7 @@ def property_names(lines: DataFrame) -> DataFrame:
     event, key = F.col("event"), F.col("property")
     return (
         valid_lines(lines)
-        .select("event", F.explode(F.array_distinct(F.map_keys("properties"))).alias("property"))
+        .select("event", F.explode(F.map_keys("properties")).alias("property"))
         .groupBy("event", "property")
         .count()
         .select(
@@ -114,7 +103,7 @@ def property_names(lines: DataFrame) -> DataFrame:
 
 def normalize_property_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column name of every event and property key ever downloaded, with collisions flagged."""
-    return property_names(use_all_cores(read_export_lines(spark, data_dir)))
+    return property_names(read_export_lines(spark, data_dir))
 
 
 NORMALIZE_PROPERTY_NAMES_SQL = f"""

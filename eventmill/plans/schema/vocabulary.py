@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.errors import JobError
 from eventmill.events import COMPLETION, is_type, of_type
 from eventmill.functions.encoders import (
     STANDARD_PATHS,
@@ -20,24 +19,10 @@ from eventmill.scratch import new_folder
 from eventmill.sources.tables import read_app_events, read_table, replace_table, small_table
 from eventmill.sources.template import STANDARD_PATHS_SQL, read_standard_paths, write_template
 
-MAX_PATH_COLUMNS = 2_000
-
-
-class TooManyPaths(JobError):
-    """The events hold more distinct path labels than a table can have indicator columns."""
-
-
-def check_vocabulary_size(paths: int) -> None:
-    """Fail on a vocabulary that is too large to become columns, which means that labels hold free text."""
-    if paths > MAX_PATH_COLUMNS:
-        raise TooManyPaths(f"There are more than {MAX_PATH_COLUMNS} distinct paths.")
-
 
 def collect_paths(paths: DataFrame) -> list[str]:
-    """The distinct values of the column ``path``, sorted. No more are fetched than the size check allows."""
-    found = paths.select("path").distinct().take(MAX_PATH_COLUMNS + 1)
-    check_vocabulary_size(len(found))
-    return sorted(row.path for row in found)
+    """The distinct values of the column ``path``, sorted, for a table that has a column for each."""
+    return sorted(row.path for row in paths.select("path").distinct().collect())
 
 
 def completed_paths() -> Column:

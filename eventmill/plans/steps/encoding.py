@@ -13,6 +13,7 @@ from eventmill.functions.clock import (
     seconds_between,
 )
 from eventmill.functions.encoders import (
+    STANDARD_PATHS,
     encode_arm,
     encode_arm_sql,
     or_no_path,
@@ -26,7 +27,9 @@ from eventmill.operators.copies import expand_copies
 from eventmill.plans.features.conversations import EXPORTED_SQL, is_exported
 from eventmill.plans.features.merge import merge_events, merged_events_sql
 from eventmill.plans.features.timing import TIME_SINCE_FIRST_START_SQL, time_since_first_start
-from eventmill.plans.schema.vocabulary import COMPLETIONS_SQL, completed_paths
+from eventmill.plans.schema.vocabulary import COMPLETIONS_SQL, collect_paths, completed_paths
+from eventmill.scratch import materialize
+from eventmill.sources.exports import LEADING_COLUMNS
 from eventmill.sources.tables import read_app_events
 
 _EVENT_KEY = ("insert_id", "distinct_id", "conversation_id")
@@ -101,12 +104,12 @@ FROM (SELECT *, coalesce({path_set_sql("paths_completed")}, []) AS paths FROM ap
 
 
 def _exported_paths(events: DataFrame) -> DataFrame:
-    paths = or_no_path(path_set("pathscompletedconcom")).alias("paths")
-    return merge_events(events).where(is_exported()).select("distinct_id", "conversationid", paths, "copies")
+    rows = merge_events(events).where(is_exported())
+    return rows.select(*LEADING_COLUMNS, or_no_path(path_set("pathscompletedconcom")).alias("paths"), "copies")
 
 
 _EXPORTED_PATHS_SQL = f"""
-SELECT distinct_id, conversationid, coalesce({path_set_sql("pathscompletedconcom")}, ['path_n']) AS paths
+SELECT coalesce({path_set_sql("pathscompletedconcom")}, ['path_n']) AS paths
 FROM ({merged_events_sql("app_events")}) WHERE {EXPORTED_SQL}
 """
 
@@ -122,15 +125,16 @@ SELECT path, count(*) AS row_count FROM (SELECT unnest(paths) AS path FROM ({_EX
 """
 
 
-def attach_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of the rows that pass both filters, with the standard indicators in place of their list."""
-    rows = expand_copies(_exported_paths(read_app_events(spark, data_dir)))
-    return rows.select("distinct_id", "conversationid", *path_indicators("paths"))
+def with_indicators(events: DataFrame) -> DataFrame:
+    """The merged rows that pass both filters, with a 0/1 column per standard or observed path in place of the list."""
+    rows = materialize(_exported_paths(events))
+    vocabulary = sorted({*STANDARD_PATHS, *collect_paths(rows.select(F.explode("paths").alias("path")))})
+    return expand_copies(rows).select(*LEADING_COLUMNS, *path_indicators("paths", vocabulary))
 
 
-ATTACH_INDICATORS_SQL = f"""
-SELECT distinct_id, conversationid, {path_indicators_sql("paths")} FROM ({_EXPORTED_PATHS_SQL})
-"""
+def attach_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that pass both filters, with an indicator for every standard or observed path."""
+    return with_indicators(read_app_events(spark, data_dir))
 
 
 def floor_hours(spark: SparkSession, data_dir: str) -> DataFrame:

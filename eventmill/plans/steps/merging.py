@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmill.events import COMPLETION, EXPERIMENT, START, SUBSCRIPTION
-from eventmill.operators.copies import count_copies
-from eventmill.plans.features.conversations import (
-    EXCLUDED_FREQUENCY,
-    attach_gaps,
-    first_starts_with_target,
-    has_both_times,
-    is_exported,
-)
+from eventmill.plans.features.conversations import EXCLUDED_FREQUENCY, conversation_gaps, has_both_times, is_exported
 from eventmill.plans.features.merge import (
-    attach_users,
-    event_table,
+    as_counted,
+    count_events,
     merge_events,
+    merge_sides,
     show_merged,
     shown_merge_sql,
 )
@@ -57,8 +51,7 @@ JOIN_SUBSCRIPTIONS_SQL = shown_merge_sql([SUBSCRIPTION])
 
 def join_user_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The started conversations, with their user's ``num_convo`` repeated on each."""
-    events = read_app_events(spark, data_dir)
-    return show_merged(attach_users(count_copies(event_table(events, START)), first_starts_with_target(events), events))
+    return show_merged(as_counted(merge_sides(count_events(read_app_events(spark, data_dir), types=[]))))
 
 
 JOIN_USER_TARGET_SQL = f"""
@@ -70,8 +63,9 @@ WHERE EXISTS (FROM app_events s WHERE s.event_name = '{START}' AND s.distinct_id
 
 def join_conversation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users' conversations with ``hours_since_last``. One that was started twice has four rows from here on."""
-    events = read_app_events(spark, data_dir)
-    return show_merged(attach_gaps(merge_events(events, types=[]), events))
+    counted = count_events(read_app_events(spark, data_dir), types=[])
+    merged = merge_sides(counted, keep_unstarted=True, gaps=conversation_gaps(counted))
+    return show_merged(as_counted(merged).drop("num_convo"))
 
 
 JOIN_CONVERSATION_GAPS_SQL = f"""

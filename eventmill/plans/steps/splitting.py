@@ -3,33 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventmill.events import EVENT_TYPES, START, is_type
-from eventmill.functions.names import column_name_of, column_name_sql, suffix_of, suffix_sql
+from eventmill.events import COMPLETION, EVENT_TYPES, EXPERIMENT, START, SUBSCRIPTION, is_type
+from eventmill.functions.names import column_name_of, column_name_sql, export_name, suffix_of, suffix_sql
 from eventmill.plans.features.conversations import feature_events_sql, parse_feature_events
 from eventmill.plans.ingest.declared import DECLARED_PROPERTIES
 from eventmill.sources.landing import latest_lines
 from eventmill.sources.ndjson import LATEST_VALID_LINES_SQL
-from eventmill.sources.tables import read_app_events, read_export_lines, small_table
-
-# The history columns that a conversation start fills.
-_START_COLUMNS = (
-    "distinct_id",
-    "conversation_id",
-    "insert_id",
-    "event_time",
-    "local_time",
-    "app_version",
-    "conversation_index",
-    "conversation_started_at",
-)
+from eventmill.sources.tables import read_app_events, read_export_lines
+
+# The history columns that every event fills, and those that each of the five types adds.
+_COMMON_COLUMNS = ("distinct_id", "conversation_id", "insert_id", "event_time", "local_time", "app_version")
+_OWN_COLUMNS = {
+    START: ("conversation_index", "conversation_started_at"),
+    COMPLETION: ("conversation_index", "conversation_started_at", "paths_completed", "last_unit", "duration_s"),
+    EXPERIMENT: ("ab_value",),
+    SUBSCRIPTION: ("frequency", "price", "currency", "subscription_origin"),
+}
 
 
-def filter_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversation starts: events with exactly that name, so other spellings of it are left out."""
-    return read_app_events(spark, data_dir).where(is_type(START)).select(*_START_COLUMNS)
+def filter_event_type(spark: SparkSession, data_dir: str, event: str = START) -> DataFrame:
+    """The events of one type with the columns that it fills. Other spellings of its name are left out."""
+    return read_app_events(spark, data_dir).where(is_type(event)).select(*_COMMON_COLUMNS, *_OWN_COLUMNS.get(event, ()))
 
 
-FILTER_EVENT_TYPE_SQL = f"SELECT {', '.join(_START_COLUMNS)} FROM app_events WHERE event_name = '{START}'"
+FILTER_EVENT_TYPE_SQL = f"""
+SELECT {", ".join(_COMMON_COLUMNS + _OWN_COLUMNS[START])} FROM app_events WHERE event_name = '{START}'
+"""
 
 
 def event_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +65,12 @@ FROM app_events WHERE event_name IN {EVENT_TYPES}
 
 def with_export_names(table: DataFrame, event: str) -> DataFrame:
     """Rename the declared columns of one event's table after their property keys and the event's suffix."""
-    keys = small_table(table.sparkSession, [[DECLARED_PROPERTIES[name].key] for name in table.columns], "key string")
-    return table.toDF(*(row[0] for row in keys.select(column_name_of(F.lit(event), F.col("key"))).collect()))
+    return table.toDF(*(export_name(event, DECLARED_PROPERTIES[name].key) for name in table.columns))
 
 
-def namespace_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversation starts under export names, in which only the two keys are shared with other types."""
-    return with_export_names(filter_event_type(spark, data_dir), START)
+def namespace_columns(spark: SparkSession, data_dir: str, event: str = START) -> DataFrame:
+    """The events of one type under export names, in which only the two keys are shared with other types."""
+    return with_export_names(filter_event_type(spark, data_dir, event), event)
 
 
 NAMESPACE_COLUMNS_SQL = f"""
@@ -88,7 +86,7 @@ def select_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         parse_feature_events(latest_lines(read_export_lines(spark, data_dir)))
         .where("valid")
-        .drop("run_id", "valid", "line_text")
+        .drop("run_id", "valid", "line_text", "required_keys")
         .withColumn("paths_completed", F.array_join("paths_completed", "|"))
     )
 

@@ -21,6 +21,7 @@ class Settings:
     export_url:     the provider's export endpoint; without it the daily job works on what has landed
     retention_days: how long landed days are kept
     strict:         fail on an invalid line instead of setting it aside
+    require_columns: export no run that lacks a property which the features need, instead of only logging it
     """
 
     landing: str
@@ -34,6 +35,7 @@ class Settings:
     export_url: str | None = None
     retention_days: int | str = 5
     strict: bool = False
+    require_columns: bool = False
 
     @classmethod
     def under(cls, root: str, **overrides) -> Self:

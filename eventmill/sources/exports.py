@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
@@ -65,21 +65,24 @@ def export_schema(header: Sequence[str]) -> StructType:
 
 def write_export(rows: DataFrame, folder: str) -> None:
     """Replace the export in ``folder``. Without rows it holds just the header."""
-    with files.own_output(rows.sparkSession, folder):
-        _writer(rows).csv(folder)
+    with files.replacing(rows.sparkSession, folder) as draft:
+        csv_writer(rows).csv(draft)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The export in ``folder``, with its own columns."""
-    return spark.read.schema(export_schema(_read_header(spark, folder))).options(**_READ_FORMAT).csv(folder)
+    return _reader(spark, export_schema(_read_header(spark, folder))).csv(folder)
 
 
 def write_daily_exports(rows: DataFrame, folder: str, empty_days: Iterable[date] = ()) -> None:
     """Replace the export of every ``day`` in ``rows`` and empty those of ``empty_days``. Other days stay."""
-    writer = _writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy("day")
+    files.require_own_output(rows.sparkSession, folder)
+    files.mark_as_output(rows.sparkSession, folder)
+    writer = csv_writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy("day")
     header_only = rows.drop("day").where(F.lit(False))
-    emptying = [partial(_writer(header_only).csv, f"{folder}/day={day}") for day in empty_days]
-    run_together(rows.sparkSession, [partial(writer.csv, folder), *emptying])
+    emptying = [partial(csv_writer(header_only).csv, f"{folder}/day={day}") for day in empty_days]
+    writer.csv(folder)
+    run_together(rows.sparkSession, emptying)
 
 
 def daily_headers(spark: SparkSession, folder: str, days: Collection[date] | None = None) -> dict[date, Header]:
@@ -101,11 +104,8 @@ def days_by_header(headers: Mapping[date, Header]) -> dict[Header, list[date]]:
 
 def read_days(spark: SparkSession, folder: str, header: Header, days: Iterable[date]) -> DataFrame:
     """The exports of days that share ``header``, with a ``day`` column."""
-    return (
-        spark.read.schema(export_schema(header).add("day", DateType()))
-        .options(**_READ_FORMAT, basePath=folder)
-        .csv([f"{folder}/day={day}" for day in days])
-    )
+    reader = _reader(spark, export_schema(header).add("day", DateType())).option("basePath", folder)
+    return reader.csv([f"{folder}/day={day}" for day in days])
 
 
 def read_daily_exports(spark: SparkSession, folder: str, paths: Iterable[str] | None = None) -> DataFrame:
@@ -128,8 +128,20 @@ def read_daily_exports(spark: SparkSession, folder: str, paths: Iterable[str] |
     return reduce(DataFrame.union, aligned)
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**_WRITE_FORMAT).mode("overwrite")
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that overwrites with CSV in the export format."""
+    return rows.write.format("csv").options(**_WRITE_FORMAT).mode("overwrite")
+
+
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return spark.read.schema(schema).options(**_READ_FORMAT, maxColumns=len(schema) + 1)
+
+
+def is_header_only(spark: SparkSession, folder: str) -> bool:
+    """Whether a day's export is empty. A day with rows has no empty file, so the first file tells."""
+    with files.open_lines(spark, next(files.glob(spark, f"{folder}/*.csv"))) as lines:
+        next(csv.reader(lines))
+        return next(lines, None) is None
 
 
 def _read_header(spark: SparkSession, folder: str) -> Header:

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import cache
 
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from eventmill.errors import JobError
 
+_OUTPUT_MARK = "_eventmill"
+
 
 @cache
 def _java_class(jvm: JVMView, name: str) -> JavaClass:
@@ -41,18 +44,61 @@ def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-@contextmanager
-def own_output(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Guard a write that replaces ``folder``, so that a mistyped address costs no data.
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds anything but markers and other files that Spark's readers skip."""
+    return any(glob(spark, f"{folder}/[^_.]*"))
 
-    The folder must be absent, empty, or marked by an earlier write like this one.
+
+def require_own_output(spark: SparkSession, folder: str) -> None:
+    """Guard a write into ``folder``, so that a mistyped address costs no data.
+
+    The folder must be absent, empty, or marked as output of this package.
     """
     system, location = _locate(spark, folder)
-    mark = _locate(spark, f"{folder}/_eventmill")[1]
-    if system.isFile(location) or (any(glob(spark, f"{folder}/[^_.]*")) and not system.exists(mark)):
+    if system.isFile(location) or (has_data(spark, folder) and not exists(spark, f"{folder}/{_OUTPUT_MARK}")):
         raise JobError(f"{folder} holds something other than earlier output, and is left alone.")
-    yield
-    system.create(mark).close()
+
+
+def mark_as_output(spark: SparkSession, folder: str) -> None:
+    """Let later jobs replace what ``folder`` holds."""
+    system, mark = _locate(spark, f"{folder}/{_OUTPUT_MARK}")
+    if not system.exists(mark):
+        system.create(mark).close()
+
+
+def beside(folder: str, name: str) -> str:
+    """An address for working files that belong to ``folder`` but must not be read with it."""
+    parent, slash, last = folder.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{last}.work/{name}"
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a draft address, whose contents take the place of ``folder`` once the block has succeeded.
+
+    Until then the earlier output stays readable. Afterwards it is kept aside as one of the ``editions``.
+    """
+    require_own_output(spark, folder)
+    workspace, remove = make_temporary_folder(spark, beside(folder, ""), "draft")
+    try:
+        yield f"{workspace}/output"
+        mark_as_output(spark, f"{workspace}/output")
+        if exists(spark, folder):
+            move(spark, folder, beside(folder, f"superseded-{datetime.now(UTC):%Y%m%d%H%M%S%f}"))
+        move(spark, f"{workspace}/output", folder)
+    finally:
+        remove()
+
+
+def editions(spark: SparkSession, folder: str) -> list[str]:
+    """``folder`` and the earlier outputs that ``replacing`` has put aside."""
+    return [folder, *glob(spark, beside(folder, "superseded-*"))]
 
 
 def partition_value(path: str, column: str) -> str:

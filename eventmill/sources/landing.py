@@ -7,16 +7,20 @@ from collections.abc import Collection, Iterable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.errors import JobError
 from eventmill.sources import files
-from eventmill.sources.tables import small_table, use_all_cores
+from eventmill.sources.tables import small_table
 
 LINE_SCHEMA = "line_text string, export_day date, run_id bigint"
 
+BYTES_PER_BATCH = 256 << 30
+
 _LINES_PER_FILE = 250_000
+_ENCODED = "\x1eencoded:"
+_ANY_AGE = "36500d"
 
 
 class MalformedExtract(JobError):
@@ -33,17 +37,28 @@ class Run(NamedTuple):
         return f"{landing}/export_day={self.export_day}/run_id={self.run_id}"
 
 
+def line_writer(lines: DataFrame) -> DataFrameWriter:
+    """A writer that overwrites with text files, from which every ``line_text`` is read back unchanged.
+
+    A line feed would split a line and a reader drops a leading byte-order mark, so such lines are stored
+    percent-encoded behind a mark.
+    """
+    text = F.col("line_text")
+    is_fragile = text.contains("\n") | text.startswith("\ufeff") | text.startswith(_ENCODED)
+    stored = F.when(is_fragile, F.concat(F.lit(_ENCODED), F.url_encode(text))).otherwise(text)
+    writer = lines.withColumn("line_text", stored).write.format("text")
+    return writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_LINES_PER_FILE).mode("overwrite")
+
+
+def _as_downloaded(stored: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    decoded = F.when(text.startswith(_ENCODED), F.try_url_decode(F.substr(text, F.lit(len(_ENCODED) + 1))))
+    return stored.withColumn("line_text", F.coalesce(decoded, text))
+
+
 def stage_lines(lines: DataFrame, landing: str) -> None:
     """Store lines by day and run, without a shuffle. A run staged again is replaced; other runs stay."""
-    # A line feed would split a record in two. JSON treats a carriage return alike, and it is as long.
-    one_line = F.replace("line_text", F.lit("\n"), F.lit("\r"))
-    (
-        lines.select(one_line, "export_day", "run_id")
-        .write.partitionBy("export_day", "run_id")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_LINES_PER_FILE)
-        .mode("overwrite")
-        .text(landing)
-    )
+    line_writer(lines.select("line_text", "export_day", "run_id")).partitionBy("export_day", "run_id").save(landing)
 
 
 def landed_runs(spark: SparkSession, landing: str) -> list[Run]:
@@ -67,7 +82,7 @@ def read_runs(spark: SparkSession, landing: str, runs: Iterable[Run]) -> DataFra
     folders = [run.folder(landing) for run in runs]
     if not folders:
         return small_table(spark, [], LINE_SCHEMA)
-    return spark.read.schema(LINE_SCHEMA).option("basePath", landing).text(folders, lineSep="\n")
+    return _as_downloaded(spark.read.schema(LINE_SCHEMA).option("basePath", landing).text(folders, lineSep="\n"))
 
 
 def read_all_runs(spark: SparkSession, landing: str) -> DataFrame:
@@ -83,9 +98,18 @@ def read_latest_runs(
     return read_runs(spark, landing, runs)
 
 
-def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The landed lines as a stream. A file counts however old its modification time is."""
-    return spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", "36500d").text(landing, lineSep="\n")
+def stream_lines(spark: SparkSession, landing: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The landed lines as a stream. A backlog comes in several batches, and a file counts however old it is."""
+    reader = spark.readStream.schema(LINE_SCHEMA).options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=bytes_per_batch)
+    return _as_downloaded(reader.text(landing, lineSep="\n"))
+
+
+def stream_arrivals(spark: SparkSession, landing: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The day and run of each landed file as a stream. No file is opened."""
+    columns = "path string, modificationTime timestamp, length long, content binary, export_day date, run_id long"
+    reader = spark.readStream.format("binaryFile").schema(columns)
+    arrivals = reader.options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=bytes_per_batch).load(landing)
+    return arrivals.select("export_day", "run_id")
 
 
 def first_and_latest_runs(lines: DataFrame) -> tuple[set[Run], set[Run]]:
@@ -103,7 +127,7 @@ def in_runs(runs: Collection[Run]) -> Column:
 
 def latest_lines(lines: DataFrame) -> DataFrame:
     """The lines of each day's latest run, for lines held in a table."""
-    return use_all_cores(lines).where(in_runs(first_and_latest_runs(lines)[1]))
+    return lines.where(in_runs(first_and_latest_runs(lines)[1]))
 
 
 def require_valid(parsed: DataFrame) -> None:

@@ -8,11 +8,13 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from eventmill.functions.json_values import (
     as_integer,
+    as_members,
     as_string,
     as_text,
     integer_sql,
     is_object,
     property_of,
+    spell_numbers,
     text_sql,
 )
 
@@ -30,33 +32,42 @@ def only_properties(*keys: str) -> StructType:
     return StructType([StructField(key, VariantType()) for key in dict.fromkeys(keys)])
 
 
-def parse_lines(lines: DataFrame, properties: DataType = ALL_PROPERTIES) -> DataFrame:
-    """Add ``valid``, ``event`` and ``properties`` of the given type to each ``line_text``. Blank lines are skipped.
+def parse_lines(lines: DataFrame, properties: DataType = ALL_PROPERTIES, keep_blank: bool = False) -> DataFrame:
+    """Add ``valid``, ``event`` and ``properties`` of the given type to each ``line_text``, skipping blank lines.
 
     A line is valid if it is one JSON object with a string ``event`` and an object ``properties``; both are null
-    on any other line. Spark's JSON file reader is not used, since it ignores text behind the object, turns a list
-    into several rows and does not keep the text of a well-formed line that is no event.
+    on any other line. Where an object repeats a key, the last value counts, for which this turns on the session's
+    ``spark.sql.variant.allowDuplicateKeys``. Spark's JSON file reader is not used, since it ignores text behind the
+    object, turns a list into several rows and does not keep the text of a well-formed line that is no event.
     """
-    schema = ArrayType(StructType().add("event", VariantType()).add("properties", properties))
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after one JSON value and ignores the rest. So the line is read as the first element of a list
     # whose second element holds a checksum, which is found there only if the line was exactly one whole value.
     text = F.col("line_text")
     checksum = F.octet_length(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"event":'), checksum.cast("string"), F.lit("}]"))
+    wrapped = F.concat(F.lit("["), spell_numbers(text), F.lit(',{"event":'), checksum.cast("string"), F.lit("}]"))
+    if isinstance(properties, StructType):
+        # Parsing into a struct would keep an earlier ``properties`` if the last is no object, so VARIANT decides.
+        twice = F.octet_length(F.substring_index(text, '"properties"', 2)) < checksum
+        may_repeat = twice | text.contains("\\u006") | text.contains("\\u007")
+        wrapped = F.when(may_repeat, F.to_json(F.try_parse_json(wrapped))).otherwise(wrapped)
+    parsed_as = properties if isinstance(properties, StructType) else VariantType()
+    schema = ArrayType(StructType().add("event", VariantType()).add("properties", parsed_as))
     record, trailer = F.get("_json", 0), F.get("_json", 1)
     members = record["properties"]
-    has_members = is_object(members) if isinstance(properties, VariantType) else members.isNotNull()
+    has_members = members.isNotNull() if isinstance(properties, StructType) else is_object(members)
     event = F.when((trailer["event"].try_cast("int") == checksum) & has_members, as_string(record["event"]))
     valid = F.col("event").isNotNull()
+    typed = as_members(members) if isinstance(properties, MapType) else members
     return (
-        lines.where(F.ltrim(text, F.lit(" \t")) != "")
-        .withColumn("_json", _computed_once(F.from_json(wrapped, schema, _STANDARD_JSON)))
-        .withColumn("event", _computed_once(event))
-        .select(*lines.columns, valid.alias("valid"), "event", F.when(valid, members).alias("properties"))
+        lines.where(F.lit(keep_blank) | (F.ltrim(text, F.lit(" \t")) != ""))
+        .withColumn("_json", computed_once(F.from_json(wrapped, schema, _STANDARD_JSON)))
+        .withColumn("event", computed_once(event))
+        .select(*lines.columns, valid.alias("valid"), "event", F.when(valid, typed).alias("properties"))
     )
 
 
-def _computed_once(value: Column) -> Column:
+def computed_once(value: Column) -> Column:
     """``value`` behind an ``explode``, which stops Spark from copying it into every filter that it pushes down."""
     return F.explode(F.array(value))
 

@@ -1,10 +1,9 @@
 """Plain Parquet tables: the ones that queries read from a data folder, and the ones that jobs write."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,18 +25,30 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_lines")
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that overwrites with Parquet."""
+    # Splitting a VARIANT into typed columns would more than double the cost of a write.
+    return rows.write.format("parquet").option("spark.sql.variant.inferShreddingSchema", "false").mode("overwrite")
+
+
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole of the Parquet table in a ``folder`` that this package named, and return a scan."""
-    # Splitting a VARIANT into typed columns would more than double the cost of a write.
-    options = {"partitionOverwriteMode": "static", "spark.sql.variant.inferShreddingSchema": "false"}
-    rows.write.options(**options).mode("overwrite").partitionBy(*partition_by).parquet(folder)
+    parquet_writer(rows).option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def replace_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """``write_table`` for a folder that a caller named. It must be new or hold a table written this way."""
-    with files.own_output(rows.sparkSession, folder):
-        return write_table(rows, folder, partition_by)
+def replace_table(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), check: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """``write_table`` for a folder that a caller named. It must be new or hold a table written this way.
+
+    The earlier table stays if the write fails, or if ``check`` raises on the written rows.
+    """
+    with files.replacing(rows.sparkSession, folder) as draft:
+        written = write_table(rows, draft, partition_by)
+        if check:
+            check(written)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -45,16 +56,3 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that would leave half of the cores idle, ahead of costly per-row work.
-
-    A large input has enough splits and is returned as it is, so only small data is ever shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    if cores / 2 < splits <= 2 * cores:
-        # A Parquet row group goes to one split whole, so most splits may be empty. This reads only footers.
-        splits = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores) if splits <= cores / 2 else scan

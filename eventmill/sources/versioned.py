@@ -6,12 +6,13 @@ time. Superseded versions stay on disk, since nothing is ever removed here.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventmill.operators.joins import rows_with_keys
 from eventmill.sources import files
 from eventmill.sources.tables import write_table
 
@@ -34,18 +35,19 @@ class AppendTable:
     def commit(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as ``version``, unless that is committed already."""
         if version not in self.versions():
-            write_table(rows, self._folder(version), self.partition_by)
-            files.publish_text(self.spark, f"{self._folder(version)}/{_MARKER}", rows.schema.json())
+            write_table(rows, self.folder(version), self.partition_by)
+            files.publish_text(self.spark, f"{self.folder(version)}/{_MARKER}", rows.schema.json())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan([self._folder(version) for version in self.versions()]).drop("version")
+        return self._scan([self.folder(version) for version in self.versions()]).drop("version")
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version holds."""
-        return self._scan([self._folder(version)]).drop("version")
+        return self._scan([self.folder(version)]).drop("version")
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
+        """Where one version lies."""
         return f"{self.path}/version={version}"
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -53,7 +55,7 @@ class AppendTable:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        newest = self._folder(versions[-1])
+        newest = self.folder(versions[-1])
         with files.open_lines(self.spark, f"{newest}/{_MARKER}") as lines:
             schema = StructType.fromJson(json.loads(next(lines))).add("version", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -71,7 +73,7 @@ class PartitionedTable(AppendTable):
         current = {
             files.partition_value(folder, self.column): folder
             for version in self.versions()
-            for folder in files.glob(self.spark, f"{self._folder(version)}/{self.column}=*")
+            for folder in files.glob(self.spark, f"{self.folder(version)}/{self.column}=*")
         }
         return self._scan(list(current.values())).drop("version")
 
@@ -80,14 +82,15 @@ class KeyedTable(AppendTable):
     """A table in which each version inserts, updates or deletes rows by key.
 
     A merge writes only its changes, and a read takes each key's newest row. Every ``snapshot_every``-th version
-    is written in full, so a read never spans more versions than that.
+    is written in full, so a read never spans more versions than that. Rows lie in ``buckets`` by a hash of the
+    first key, a number that is part of the layout and so cannot change later.
     """
 
     snapshot_every = 16
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = keys
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 1):
+        super().__init__(spark, path, [f"bucket_of_{buckets}"])
+        self.keys, self.buckets = keys, buckets
 
     def merge(self, changes: DataFrame, version: int) -> None:
         """Apply ``changes``, at most one per key. A true ``deleted`` column, if there is one, removes the key."""
@@ -95,15 +98,27 @@ class KeyedTable(AppendTable):
             changes = changes.withColumn("deleted", F.lit(False))
         if version % self.snapshot_every == 0 and self.versions():
             changes = self._newest(self._recent_changes().unionByName(changes.withColumn("version", F.lit(version))))
-        self.commit(changes, version)
+        bucketed = changes.withColumn(*self.partition_by, self._bucket())
+        self.commit(bucketed.hint("rebalance", *self.partition_by), version)
 
     def read(self) -> DataFrame:
         return self._newest(self._recent_changes()).drop("deleted")
 
-    def _recent_changes(self) -> DataFrame:
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match ``wanted`` in its columns, which are leading keys. Other buckets are not read."""
+        buckets = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
+        return self._newest(rows_with_keys(self._recent_changes(buckets), wanted)).drop("deleted")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets))
+
+    def _recent_changes(self, buckets: Collection[int] | None = None) -> DataFrame:
         versions = self.versions()
         snapshot = max((version for version in versions if version % self.snapshot_every == 0), default=0)
-        return self._scan([self._folder(version) for version in versions if version >= snapshot])
+        changes = self._scan([self.folder(version) for version in versions if version >= snapshot])
+        if buckets is not None:
+            changes = changes.where(F.col(*self.partition_by).isin(buckets))
+        return changes.drop(*self.partition_by)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))

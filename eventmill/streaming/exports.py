@@ -7,7 +7,7 @@ from eventmill.plans.exports.build import export_days
 from eventmill.scratch import new_folder
 from eventmill.settings import Settings
 from eventmill.sources.exports import read_daily_exports
-from eventmill.sources.landing import Run, latest_runs, stream_lines
+from eventmill.sources.landing import Run, latest_runs, stream_arrivals
 from eventmill.sources.tables import read_export_lines
 from eventmill.streaming.replay import replay_runs
 from eventmill.streaming.runner import catch_up
@@ -21,12 +21,12 @@ def refresh_exports(spark: SparkSession, settings: Settings) -> None:
     it lands changes nothing.
     """
 
-    def refresh(lines: DataFrame, _batch_id: int) -> None:
-        arrived = {Run(*row) for row in lines.distinct().collect()}
+    def refresh(arrivals: DataFrame, _batch_id: int) -> None:
+        arrived = {Run(*row) for row in arrivals.distinct().collect()}
         if touched := arrived & set(latest_runs(spark, settings.landing).values()):
             export_days(spark, settings, touched)
 
-    catch_up(stream_lines(spark, settings.landing).select("export_day", "run_id"), settings.progress, refresh)
+    catch_up(stream_arrivals(spark, settings.landing), settings.progress, refresh)
 
 
 def incremental_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.events import USER_KEY
-from eventmill.operators.joins import rows_with_keys
+from eventmill.events import CONVERSATION_KEY, USER_KEY
+from eventmill.operators.joins import join_on
 from eventmill.plans.features.conversations import FEATURE_INPUTS
 from eventmill.plans.features.deduplicated import FEATURE_KEY, candidate_rows, event_facts, reduce_facts
 from eventmill.scratch import materialize
 from eventmill.sources.tables import read_app_events
-from eventmill.sources.versioned import AppendTable
+from eventmill.sources.versioned import KeyedTable
 from eventmill.streaming.replay import replay_events
 from eventmill.streaming.runner import LiveTable
 
@@ -23,19 +23,24 @@ class HistoryFeatures(LiveTable):
 
     keys = FEATURE_KEY
     columns = ("event_name", "event_time", *FEATURE_INPUTS)
+    default_buckets = 8
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.facts = AppendTable(spark, f"{folder}/facts")
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        super().__init__(spark, folder, buckets)
+        self.facts = KeyedTable(spark, f"{folder}/facts", CONVERSATION_KEY, self.table.buckets)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return event_facts(events)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        self.facts.commit(reduce_facts(batch), batch_id)
-        histories = rows_with_keys(self.facts.read(), self.facts.read_version(batch_id).select(*USER_KEY))
+        arrived = materialize(reduce_facts(batch))
+        histories = arrived
+        if self.facts.versions():
+            known = self.facts.read_matching(arrived.select(*USER_KEY))
+            histories = materialize(reduce_facts(arrived.unionByName(known)))
+        self.facts.merge(join_on(histories, arrived, CONVERSATION_KEY, "left_semi"), batch_id)
         # A candidate never ceases to be one, so a row that a late event disqualifies is always here to be deleted.
-        rows = candidate_rows(materialize(reduce_facts(histories)))
+        rows = candidate_rows(histories)
         return rows.withColumn("deleted", ~F.col("exported")).drop("exported")
 
 

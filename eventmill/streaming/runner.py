@@ -30,13 +30,15 @@ class LiveTable(ABC):
     """A keyed table under ``folder`` that a stream of events keeps current.
 
     The table and the stream's progress belong together: keep, copy or drop the folder as a whole.
+    A batch reads only the ``buckets`` of the users in it, so choose enough for one to hold about a gigabyte.
     """
 
     columns: tuple[str, ...]
     keys: tuple[str, ...]
+    default_buckets = 1
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/table", self.keys)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        self.table = KeyedTable(spark, f"{folder}/table", self.keys, buckets or self.default_buckets)
         self.progress = f"{folder}/progress"
 
     def update(self, events: DataFrame) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmill.events import START, has, is_type
 from eventmill.functions.clock import add_seconds, time_slot
-from eventmill.operators.joins import rows_with_keys
+from eventmill.scratch import materialize
 from eventmill.sources.tables import read_app_events
 from eventmill.streaming.replay import replay_events
 from eventmill.streaming.runner import LiveTable
@@ -63,14 +63,15 @@ class UserSessions(LiveTable):
 
     keys = ("distinct_id", "session_start")
     columns = ("distinct_id", "event_name", "event_time")
+    default_buckets = 8
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(has("distinct_id"))
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        pieces = session_pieces(batch).withColumn("stored", F.lit(False))
+        pieces = materialize(session_pieces(batch)).withColumn("stored", F.lit(False))
         if self.table.versions():
-            touched = rows_with_keys(self.table.read(), batch.select("distinct_id"))
+            touched = self.table.read_matching(pieces.select("distinct_id"))
             pieces = pieces.unionByName(touched.withColumn("stored", F.lit(True)))
         return session_changes(pieces)
 
