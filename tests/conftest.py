@@ -5,6 +5,7 @@ import pytest
 
 from eventmill.session import build_session
 from eventmill.settings import Settings
+from eventmill.sources import tables
 from tests.odd_tables import write_odd_tables
 
 
@@ -54,6 +55,19 @@ def settings(tmp_path):
     return Settings.under(str(tmp_path))
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plan of every Parquet table written during a test, intermediate ones included."""
+    plans, writer = [], tables.parquet_writer
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    monkeypatch.setattr(tables, "parquet_writer", recording)
+    return plans
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -2,22 +2,24 @@
 
 import csv
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from eventmill.errors import JobError
 from eventmill.functions.encoders import STANDARD_PATHS
 from eventmill.plans.exports import build
 from eventmill.plans.exports.combine import combine_exports, indicator_report
 from eventmill.plans.exports.delivery import deliver
-from eventmill.plans.exports.jobs import NoLines, rerun_days, run_backfill, run_daily, run_history
+from eventmill.plans.exports.expiry import retain_exports
+from eventmill.plans.exports.jobs import NoLines, rerun_day_export, rerun_days, run_backfill, run_daily, run_history
 from eventmill.plans.exports.publish import DELIVERED_COUNTS_SQL, publish_export, publish_exports
 from eventmill.plans.ingest.run_days import BadCall
-from eventmill.plans.schema import vocabulary
-from eventmill.sources.exports import export_columns, paths_of, read_daily_exports, read_export
+from eventmill.sources import files
+from eventmill.sources.exports import export_columns, paths_of, read_daily_exports, read_export, write_export
 from eventmill.sources.landing import MalformedExtract, read_all_runs, stage_lines
-from eventmill.sources.tables import small_table, write_table
+from eventmill.sources.tables import replace_table, small_table, write_table
 from tests.support import assert_matches_sql, completion, experiment, first_start, lines_table, rows_of, start
 
 FRIDAY, SATURDAY, SUNDAY, MONDAY = (date(2024, 3, day) for day in (8, 9, 10, 11))
@@ -125,12 +127,76 @@ def test_a_template_sets_the_standard_paths_and_a_vocabulary_fixes_them(spark, s
     assert paths_of(header(settings.exports)) == ["path_goals", "path_zen"]
 
 
-def test_free_text_labels_fail_instead_of_being_cut_off(spark, settings, monkeypatch):
-    for module in (build, vocabulary):
-        monkeypatch.setattr(module, "MAX_PATH_COLUMNS", 2)
-    land(spark, settings, SUNDAY, visit("u", SUNDAY, "a", "b", "c", "d"))
-    with pytest.raises(vocabulary.TooManyPaths):
+def test_thousands_of_labels_each_get_their_column(spark, settings):
+    labels = [f"label {number}" for number in range(2_500)]
+    land(spark, settings, SUNDAY, visit("u", SUNDAY, *labels))
+    run_backfill(spark, settings)
+    assert len(paths_of(header(settings.exports))) == len(STANDARD_PATHS) + len(labels)
+    assert rows_of(read_daily_exports(spark, settings.exports), "path_label_2499", "path_n") == [(1, 0)]
+
+
+def complete_visit(user, day):
+    return [*visit(user, day, "Goals"), experiment(user, "c", None)]
+
+
+def renamed_visit(user, day):
+    return [text.replace("Conversation Started at", "Began at") for text in complete_visit(user, day)]
+
+
+def test_the_gate_keeps_a_good_export_when_a_property_is_renamed(spark, settings, tmp_path, caplog):
+    gated = replace(settings, require_columns=True, destinations={"aws": str(tmp_path / "bucket")})
+    land(spark, settings, SUNDAY, complete_visit("old", SUNDAY))
+    run_daily(spark, gated, "local", today=MONDAY)
+    land(spark, settings, SUNDAY, renamed_visit("new", SUNDAY), run=2)
+    with pytest.raises(build.MissingColumns, match="Run 2 of 2024-03-10 lacks conversationstartedatconsta"):
+        run_daily(spark, gated, "aws", today=MONDAY)
+    assert not (tmp_path / "bucket").exists()
+
+    land(spark, settings, SATURDAY, complete_visit("other", SATURDAY))
+    run_backfill(spark, gated)
+    assert users(spark, settings.exports) == [(SATURDAY, "other"), (SUNDAY, "old")]
+
+    caplog.clear()
+    run_daily(spark, settings, "local", today=MONDAY)
+    assert "lacks conversationstartedatconsta" in caplog.text
+    assert users(spark, settings.exports) == [(SATURDAY, "other")]
+
+
+def test_daily_exports_refuse_a_foreign_folder(spark, settings):
+    spark.range(3).write.parquet(f"{settings.exports}/day={SUNDAY}")
+    land(spark, settings, SUNDAY, visit("u", SUNDAY))
+    with pytest.raises(JobError, match="left alone"):
         run_backfill(spark, settings)
+    assert spark.read.parquet(settings.exports).count() == 3
+
+
+@pytest.mark.parametrize(
+    ("write", "read"), [(write_export, read_export), (replace_table, lambda spark, folder: spark.read.parquet(folder))]
+)
+def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path, write, read):
+    folder = str(tmp_path / "output")
+    for name in ("first", "second"):
+        write(spark.range(1).selectExpr(f"'{name}' AS distinct_id"), folder)
+    with pytest.raises(Exception, match="made-up failure"):
+        write(spark.range(4).selectExpr("if(id = 3, raise_error('made-up failure'), 'third') AS distinct_id"), folder)
+    assert [rows_of(read(spark, edition)) for edition in files.editions(spark, folder)] == [[("second",)], [("first",)]]
+
+
+def test_an_impossible_day_is_rejected_before_anything_is_read(spark):
+    with pytest.raises(BadCall):
+        rerun_day_export(spark, "no-such-folder", ["28-02-2024", "31-02-2024"])
+
+
+def test_an_export_expires_by_the_time_since_it_was_written(spark, settings, tmp_path):
+    for day in (FRIDAY, SATURDAY, SUNDAY):
+        land(spark, settings, day, visit("u", day, "Art"))
+    run_backfill(spark, settings)
+    now = datetime(2024, 3, 16, 12)
+    times = [(FRIDAY, now - timedelta(days=6, seconds=-1)), (SATURDAY, now - timedelta(days=6)), (SUNDAY, None)]
+    written = small_table(spark, times, "day date, written_at timestamp_ntz")
+    for setting in ("2", "ten"):
+        kept = retain_exports(settings.exports, written, now, setting, str(tmp_path / "kept"))
+        assert rows_of(kept, "day", "path_art") == [(FRIDAY, 1), (SUNDAY, 1)]
 
 
 def test_exports_with_different_columns_combine_by_name(spark, settings, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventmill.operators import copies, joins
+from eventmill.operators import copies, joins, multiway
 from eventmill.operators.components import connected_components
 from eventmill.operators.propagation import propagate
 from eventmill.operators.quantiles import cumulative_histogram, quantile
@@ -46,12 +46,25 @@ def test_selecting_by_keys_with_and_without_a_broadcast(spark, skewed, broadcast
     assert rows_of(selected) == rows_of(skewed.where("key = 'hot' OR key IS NULL"))
 
 
-def test_counted_joins_expand_to_the_plain_join(spark, skewed, monkeypatch):
+def test_counted_rows_expand_to_the_rows_they_were(spark, skewed, monkeypatch):
     monkeypatch.setattr(copies, "COPIES_PER_CHUNK", 7)
-    left = skewed.select("key", "amount")
-    right = small_table(spark, [("hot", 1), ("hot", 1), ("hot", 2), (None, 3)], "key string, tag long")
-    counted = copies.join_copies(copies.count_copies(left), copies.count_copies(right), ["key"], "left")
-    assert rows_of(copies.expand_copies(counted)) == rows_of(joins.join_on(left, right, ["key"], "left"))
+    rows = skewed.select("key", "amount")
+    assert rows_of(copies.expand_copies(copies.count_copies(rows))) == rows_of(rows)
+
+
+@pytest.mark.parametrize("tiled_keys", [0, 2, 100])
+def test_joining_sides_equals_chained_left_joins(spark, monkeypatch, tiled_keys):
+    for name, value in {"ROWS_PER_CHUNK": 3, "COMBINATIONS_PER_TILE": 6, "MAX_TILED_KEYS": tiled_keys}.items():
+        monkeypatch.setattr(multiway, name, value)
+    sizes = {"all": (9, 7, 5), "left": (20, 0, 1), "right": (1, 20, 0), None: (4, 4, 0), "none": (0, 5, 5)}
+    entries = [(key, side, n) for key, own in sizes.items() for side, size in enumerate(own) for n in range(size)]
+    table = small_table(spark, entries, "key string, side int, n int")
+    sides = ["a", "b", "c"]
+    a, b, c = (table.where(f"side = {at}").select("key", F.struct("n").alias(name)) for at, name in enumerate(sides))
+    rows = a.unionByName(b, allowMissingColumns=True).unionByName(c, allowMissingColumns=True)
+    joined = multiway.join_sides(rows, ["key"], sides, ["a"], multiway.side_sizes(rows, ["key"], sides))
+    expected = joins.join_on(joins.join_on(a, b, ["key"], "left"), c, ["key"], "left")
+    assert rows_of(joined, "key", "a.n", "b.n", "c.n") == rows_of(expected, "key", "a.n", "b.n", "c.n")
 
 
 @pytest.mark.parametrize("most", [3, 300])
@@ -122,9 +135,9 @@ def test_components_of_a_chain_a_star_and_pairs(spark, links_per_task):
     assert len({component for _, component in found}) == 23
 
 
-@pytest.mark.parametrize("edges_per_block", [25, 10_000])
+@pytest.mark.parametrize("edges_per_salt", [8, 10_000])
 @pytest.mark.parametrize("max_steps", [0, 4, None])
-def test_propagation_equals_matrix_powers(spark, max_steps, edges_per_block):
+def test_propagation_equals_matrix_powers(spark, max_steps, edges_per_salt):
     size, random_numbers = 30, np.random.default_rng(0)
     weights = random_numbers.random((size, size)) * (random_numbers.random((size, size)) < 0.05)
     weights[0] = 1
@@ -136,7 +149,7 @@ def test_propagation_equals_matrix_powers(spark, max_steps, edges_per_block):
         small_table(spark, [(str(n), seed) for n, seed in enumerate(seeds)], "node string, seed double"),
         max_steps,
         tolerance=1e-6,
-        edges_per_block=edges_per_block,
+        edges_per_salt=edges_per_salt,
     )
     lengths = range(100 if max_steps is None else max_steps + 1)
     expected = sum(seeds @ np.linalg.matrix_power(weights, length) for length in lengths)

@@ -15,11 +15,12 @@ from eventmill.plans.analytics import (
     versions,
 )
 from eventmill.plans.audits import extracts, feature_health, keys, merge_losses, volumes
-from eventmill.plans.exports import combine, jobs
-from eventmill.plans.features import deduplicated, merge, point_in_time, timing, users
+from eventmill.plans.exports import combine, expiry, gate, jobs
+from eventmill.plans.features import attributes, deduplicated, merge, point_in_time, timing, users
 from eventmill.plans.ingest import download, event_store, history, run_days, staging, subscriptions
 from eventmill.plans.schema import event_tables, properties, vocabulary
 from eventmill.plans.steps import encoding, merging, splitting
+from eventmill.sources.tables import parquet_writer
 from eventmill.streaming import counts, exports, features, ingest, outcomes, sessions
 from tests.support import assert_matches_sql
 
@@ -109,23 +110,34 @@ CASES = [
     (encoding.zero_fill_indicators, encoding.ZERO_FILL_INDICATORS_SQL),
     (merging.exclude_monthly, merging.EXCLUDE_MONTHLY_SQL),
     (encoding.path_vocabulary, encoding.PATH_VOCABULARY_SQL),
-    (encoding.attach_indicators, encoding.ATTACH_INDICATORS_SQL),
+    (gate.gate_daily_exports, gate.GATE_DAILY_EXPORTS_SQL),
+    (expiry.expire_exports, expiry.EXPIRE_EXPORTS_SQL),
+    (attributes.user_attribute_history, attributes.USER_ATTRIBUTE_HISTORY_SQL),
     (encoding.floor_hours, encoding.FLOOR_HOURS_SQL),
     (encoding.hours_since_start, encoding.HOURS_SINCE_START_SQL),
 ]
 
 
+def with_sound_plan(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    return rows
+
+
 def check(spark, data_dir, query, statement):
     result = query(spark, data_dir)
     assert_matches_sql(result, data_dir, statement)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    with_sound_plan(result)
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark):
-    """The selected cases, running a few at a time, since a small query leaves most cores idle."""
-    with ThreadPoolExecutor(4) as pool:
+    """The selected cases, running a few at a time, since a small query leaves most cores idle.
+
+    Every table that a query stores on its way has its plan checked too.
+    """
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr("eventmill.sources.tables.parquet_writer", lambda rows: parquet_writer(with_sound_plan(rows)))
         running = {}
         for item in request.session.items:
             if item.module is request.module:

@@ -11,7 +11,8 @@ from eventmill.operators.windows import with_previous, with_running
 from eventmill.plans.audits.extracts import require_columns
 from eventmill.plans.features import conversations, deduplicated, merge, point_in_time, timing, users
 from eventmill.plans.ingest.history import select_day_events
-from eventmill.sources.tables import read_export_lines, small_table
+from eventmill.scratch import materialize
+from eventmill.sources.tables import read_app_events, read_export_lines, small_table
 from tests.support import final_plan
 
 
@@ -70,15 +71,44 @@ def test_a_burst_in_one_instant_is_spread_over_tasks(spark, like_a_cluster):
     assert largest_share(with_previous(events, keys, order, "conversation_index")) < 0.1
 
 
-def test_adaptive_execution_can_split_a_hot_conversation_or_a_stuck_clock(spark, like_a_cluster, configure):
+@pytest.mark.parametrize(
+    ("size", "name", "conversation"),
+    [
+        (6_000, f"if(id <= 6000, '{FIRST_START}', '{START}')", "string(id)"),
+        (3_000, f"if(id = 0, '{FIRST_START}', if(id <= 3000, '{COMPLETION}', '{START}'))", "NULL"),
+    ],
+    ids=["user", "conversation"],
+)
+def test_a_key_that_is_large_on_two_sides_is_merged_by_many_tasks(spark, configure, size, name, conversation):
+    configure({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.forceOptimizeSkewedJoin": False})
+    texts = ("local_time", "conversation_started_at", "app_version", "ab_value", "frequency")
+    events = spark.range(2 * size + 1).selectExpr(
+        "'shared' AS distinct_id",
+        f"string({conversation}) AS conversation_id",
+        f"{name} AS event_name",
+        "id AS conversation_index",
+        "array(string(id)) AS paths_completed",
+        *(f"string(id) AS {column}" for column in texts),
+    )
+    per_task = [size for _, size in merge.merge_events(events).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) >= size**2 and max(per_task) < 0.2 * sum(per_task)
+
+
+def test_the_feature_merge_scans_the_events_once_and_shuffles_little(spark, sample_dir, stored_plans, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    materialize(conversations.conversation_features(read_app_events(spark, sample_dir)))
+    plans = "".join(stored_plans)
+    assert plans.count("app_events.parquet") == 1 and plans.count("Exchange hashpartitioning") <= 9
+    assert "SortMergeJoin" not in plans
+
+
+def test_adaptive_execution_can_split_a_stuck_clock(spark, like_a_cluster, configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         }
     )
-    events = busy_history(spark, conversation="if(id % 2 = 0, NULL, string(id))")
-    assert "skew=true" in final_plan(merge.merge_events(events, [COMPLETION]))
     assert "skew=true" in final_plan(deduplicated.build_feature_table(busy_history(spark, minute="0")))
 
 

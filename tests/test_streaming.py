@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -155,3 +156,34 @@ def test_a_refresh_touches_only_days_whose_latest_run_changed(spark, settings):
     stage_lines(lines_table(spark, visit[1:], DAY, 6), settings.landing)
     assert refresh() == [(other_day, 1)]
     assert sorted(Path(settings.exports, f"day={other_day}").iterdir()) == untouched
+
+
+@pytest.mark.parametrize("job", [UserSessions, HistoryFeatures])
+def test_an_arrival_reads_only_the_bucket_of_its_user(spark, feed, job):
+    history = [row for user in range(40) for row in ({**ENTRY, "distinct_id": f"u{user}"}, started("a", 0, f"u{user}"))]
+    folder = Path(feed(job, *history).progress).parent
+    stored = {file: file.read_bytes() for file in folder.rglob("bucket_of*/*.parquet")}
+    others = [file for file in stored if "u1" not in pq.read_table(file)["distinct_id"].to_pylist()]
+    assert len(others) > len(stored) / 2
+    for file in others:
+        file.write_bytes(b"deliberately unreadable")
+    live = feed(job, started("b", 60))
+    for file in others:
+        file.write_bytes(stored[file])
+    undisturbed = replay_events(events_table(spark, [*history, started("b", 60)]), job, arrivals=1)
+    assert rows_of(live.read()) == rows_of(undisturbed)
+
+
+def test_facts_are_compacted(feed, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "snapshot_every", 1)
+    feed(HistoryFeatures, ENTRY, started("a", 0))
+    facts = feed(HistoryFeatures, started("a", 5), started("b", 60)).facts.read()
+    assert facts.count() == 3 and all("version=1" in file for file in facts.inputFiles())
+
+
+def test_a_backlog_runs_as_several_batches(spark, settings, tmp_path):
+    for run in range(3):
+        stage_lines(lines_table(spark, [line("e", {"time": run})], run=run), settings.landing)
+    ingest = EventIngest(spark, str(tmp_path / "ingest"))
+    ingest.update(stream_lines(spark, settings.landing, bytes_per_batch=1))
+    assert ingest.events.versions() == [0, 1, 2] and rows_of(ingest.read(), "epoch_s") == [(0,), (1,), (2,)]
