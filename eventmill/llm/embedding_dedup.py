@@ -102,21 +102,29 @@ def _identified(embeddings: DataFrame) -> DataFrame:
 
 
 def _united_graph(placed: DataFrame, min_cosine: float) -> DataFrame:
-    """Each point of each shard with the ``edges`` that it got in any of its shards."""
-
-    def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("order").combine_chunks().to_batches()[0]
-        vectors = unit_vectors(shard).astype(np.float32)
-        adjacency = pruned_graph.build_graph(vectors)
-        present = adjacency != pruned_graph.NONE
-        cosines = np.column_stack([(vectors * vectors[slot]).sum(axis=1) for slot in adjacency.T])
-        ends = shard.select(["node", "home"]).take(adjacency[present])
-        edges = ends.append_column("in_range", pa.array(cosines[present] >= min_cosine - _SEARCH_MARGIN))
-        return pa.table({"node": shard["node"], "edges": arrays.as_lists(edges.to_struct_array(), present.sum(axis=1))})
-
-    lists = placed.groupBy("shard").applyInArrow(build, _EDGES)
-    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
-    return materialize(placed.drop("space", "closeness").join(united, "node"))
+    """The shards of all points, in which each point has the ``edges`` that it got in any shard of any sample."""
+    lists = placed.groupBy("shard").applyInArrow(lambda shard: _shard_edges(shard, min_cosine), _EDGES)
+    edges = F.sort_array(F.array_distinct(F.flatten(F.collect_list("edges"))))
+    members = placed.where(F.col("sample") == 0).drop("space", "sample", "closeness")
+    return materialize(members.join(lists.groupBy("node").agg(edges.alias("edges")), "node"))
+
+
+def _shard_edges(shard: pa.Table, min_cosine: float) -> pa.Table:
+    """One shard's pruned graph. An edge in range also leads back, once per home, so searches cross it both ways."""
+    shard = shard.sort_by("order").combine_chunks().to_batches()[0]
+    vectors, homes = unit_vectors(shard).astype(np.float32), shard["home"].to_numpy()
+    adjacency = pruned_graph.build_graph(vectors)
+    cosines = np.column_stack([(vectors * vectors[slot]).sum(axis=1) for slot in adjacency.T])
+    present = np.nonzero(adjacency != pruned_graph.NONE)
+    near = cosines[present] >= min_cosine - _SEARCH_MARGIN
+    forth = pd.DataFrame({"source": present[0], "target": adjacency[present], "in_range": near})
+    back = forth[near].rename(columns={"source": "target", "target": "source"})
+    back = back.assign(home=homes[back.target]).drop_duplicates(["source", "home"])
+    edges = pd.concat([forth, back[forth.columns]]).sort_values("source", kind="stable")
+    ends = shard.select(["node", "home"]).take(edges.target.to_numpy())
+    entries = ends.append_column("in_range", pa.array(edges.in_range)).to_struct_array()
+    degrees = np.bincount(edges.source, minlength=len(shard))
+    return pa.table({"node": shard["node"], "edges": arrays.as_lists(entries, degrees)})
 
 
 def _search(graph: DataFrame, min_cosine: float) -> DataFrame:

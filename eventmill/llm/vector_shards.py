@@ -30,26 +30,33 @@ def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def cluster_shards(points: DataFrame, shard_size: int, overlap: int) -> DataFrame:
-    """Each point once per ``shard`` that holds it, with its closest shard as ``home``.
+    """Each point once per ``shard`` that holds it, with its closest shard of ``sample`` 0 as ``home``.
 
     ``points`` has a unique ``node``, a ``vector``, its hash ``order``, and the ``space`` of comparable vectors,
     which is the first shard. A shard over ``shard_size`` is split by k-means, fitted on about ``KMEANS_SAMPLE`` of
     its points, and every point stays in the ``overlap`` shards whose centres are closest to it.
+
+    Sample 0 is all points. Each further one is an eighth of the one before and gets shards of its own, in which
+    clumps meet that are near each other but too large to share a shard.
     """
-    placed = points.withColumns({"shard": F.col("space"), "closeness": F.lit(1.0), "home": F.col("space")})
+    trailing_zeros = F.bit_count(F.expr("~order & ((order | (1L << 60)) - 1)"))
+    sampled = points.withColumn("sample", F.explode(F.sequence(F.lit(0), F.floor(trailing_zeros / 3))))
+    first_shard = F.when(F.col("sample") == 0, F.col("space")).otherwise(F.xxhash64("space", "sample"))
+    placed = sampled.withColumns({"shard": first_shard, "closeness": F.lit(1.0), "home": F.col("space")})
     schema = placed.drop("home").schema.toNullable()
     while not (crowded := materialize(placed.groupBy("shard").count().where(F.col("count") > shard_size))).isEmpty():
         sized = with_counts(placed.drop("home"), crowded)
         splitting = sized.where(F.col("count").isNotNull())
-        sample = splitting.where(F.pmod(F.xxhash64("order", "shard"), F.col("count")) < KMEANS_SAMPLE)
-        centres = sample.groupBy("shard").applyInArrow(
+        fitted_on = splitting.where(F.pmod(F.xxhash64("order", "shard"), F.col("count")) < KMEANS_SAMPLE)
+        centres = fitted_on.groupBy("shard").applyInArrow(
             lambda rows: _fit_centres(rows, shard_size, overlap), "shard long, child long, vector array<double>"
         )
         moved = apply_in_blocks(splitting, centres, crowded, lambda rows, own: _assign(rows, own, overlap), schema)
-        closest = Window.partitionBy("node").orderBy(F.desc("closeness"), "shard")
+        by_node, closest = Window.partitionBy("node"), [F.desc("closeness"), "shard"]
         placed = materialize(
             moved.unionByName(sized.where(F.col("count").isNull()).drop("count"))
-            .withColumns({"rank": F.row_number().over(closest), "home": F.first("shard").over(closest)})
+            .withColumn("home", F.first("shard").over(by_node.orderBy("sample", *closest)))
+            .withColumn("rank", F.row_number().over(Window.partitionBy("node", "sample").orderBy(*closest)))
             .where(F.col("rank") <= overlap)
             .drop("rank")
         )
