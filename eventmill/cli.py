@@ -10,16 +10,19 @@ from pyspark.sql import SparkSession
 
 from eventmill.catalog import find_queries
 from eventmill.errors import JobError
-from eventmill.plans.audits.extracts import extract_status, require_good_extracts
+from eventmill.plans.audits.extracts import extract_status, missing_columns, report_missing, require_good_extracts
 from eventmill.plans.exports.delivery import deliver
+from eventmill.plans.exports.expiry import retain_exports, write_times
 from eventmill.plans.exports.jobs import NoLines, rerun_days, run_backfill, run_daily, run_history
+from eventmill.plans.features.conversations import parse_feature_events
 from eventmill.plans.ingest.download import download_run
+from eventmill.plans.ingest.erasure import erase_from, workspace_stores
 from eventmill.plans.ingest.run_days import TARGETS, parse_day_argument, resolve_call
 from eventmill.plans.ingest.staging import retain_landing
 from eventmill.session import build_session
 from eventmill.settings import Settings
 from eventmill.sources.export_api import HttpTransport
-from eventmill.sources.landing import Run, landed_runs, read_latest_runs
+from eventmill.sources.landing import Run, landed_runs, latest_runs, read_runs
 from eventmill.streaming.exports import refresh_exports
 
 CREDENTIAL_VARIABLE = "EVENTMILL_EXPORT_CREDENTIAL"
@@ -65,8 +68,11 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fail unless every day of a range has a non-empty, well-formed extract."""
-    lines = read_latest_runs(spark, args.settings.landing, args.first_day, args.last_day)
+    """Fail unless every day of a range has a non-empty, well-formed extract, and name missing properties."""
+    landed = latest_runs(spark, args.settings.landing)
+    runs = [run for day, run in landed.items() if args.first_day <= day <= args.last_day]
+    lines = read_runs(spark, args.settings.landing, runs)
+    report_missing(missing_columns(parse_feature_events(lines), runs), fail=args.settings.require_columns)
     require_good_extracts(extract_status(lines, args.first_day, args.last_day))
 
 
@@ -75,6 +81,17 @@ def retain(spark: SparkSession, args: argparse.Namespace) -> None:
     retain_landing(spark, args.settings, date.today(), args.table)
 
 
+def expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the daily exports that have not expired to a table."""
+    written = write_times(args.settings, spark.read.parquet(args.calls))
+    retain_exports(args.settings.exports, written, datetime.now(), args.settings.retention_days, args.table)
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove a user from the landed lines, the quarantine and all exports."""
+    erase_from(spark, workspace_stores(spark, args.settings), args.user)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over the Parquet tables in a folder, and show its first rows or write all to a new folder."""
     result = find_queries()[args.name](spark, args.data_dir)
@@ -99,6 +116,8 @@ def _parser() -> argparse.ArgumentParser:
         publish: {"target": target},
         check: {"first_day": day, "last_day": day},
         retain: {"table": {}},
+        expire: {"calls": {"help": "a table of run_id and run_at"}, "table": {}},
+        erase: {"user": {}},
         query: {"name": {"choices": sorted(find_queries()), "metavar": "name"}, "data_dir": {}, "--output": {}},
     }
     for run, options in arguments.items():

@@ -1,6 +1,7 @@
 """Checks on each day's latest download, to run before it is exported."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,12 @@ REQUIRED_PROPERTIES = {
 REQUIRED_PAIRS = [(event, key) for event, keys in REQUIRED_PROPERTIES.items() for key in keys]
 _REQUIRED_KEYS = list(dict.fromkeys(key for _, key in REQUIRED_PAIRS))
 
+log = logging.getLogger(__name__)
+
+
+class MissingColumns(JobError):
+    """A download lacks properties that the features need, and the settings forbid exporting it."""
+
 
 class IncompleteExtracts(JobError):
     """Some of the days to export have no lines, or broken ones."""
@@ -94,6 +101,15 @@ def missing_columns(events: DataFrame, runs: Collection[Run]) -> dict[Run, list[
     return {run: sorted({export_name(*pair) for pair in REQUIRED_PAIRS if lacks(run, *pair)}) for run in runs}
 
 
+def report_missing(missing: Mapping[Run, Sequence[str]], fail: bool) -> None:
+    """Log each run's ``missing_columns``, and with ``fail`` raise if there are any."""
+    problems = [f"Run {run.run_id} of {run.export_day} lacks {', '.join(own)}." for run, own in missing.items() if own]
+    for problem in problems:
+        log.warning(problem)
+    if problems and fail:
+        raise MissingColumns(" ".join(problems))
+
+
 def property_coverage(lines: DataFrame) -> DataFrame:
     """Per day, event type and required property: how many events there are, and how many have a value for it."""
     latest = first_and_latest_runs(lines)[1]

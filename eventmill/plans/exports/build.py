@@ -9,11 +9,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.errors import JobError
 from eventmill.functions.encoders import STANDARD_PATHS
 from eventmill.operators.copies import expand_stored_copies
 from eventmill.parallel import run_together
-from eventmill.plans.audits.extracts import missing_columns
+from eventmill.plans.audits.extracts import missing_columns, report_missing
 from eventmill.plans.features.conversations import conversation_features, export_layout, parse_feature_events
 from eventmill.plans.schema.vocabulary import load_vocabulary
 from eventmill.scratch import materialize
@@ -32,10 +31,6 @@ from eventmill.sources.template import read_standard_paths
 log = logging.getLogger(__name__)
 
 
-class MissingColumns(JobError):
-    """A download lacks properties that the features need, and the settings forbid exporting it."""
-
-
 @dataclass(frozen=True)
 class Export:
     """What a job exported: its feature rows and their ``runs``, what each run lacked, and the days without lines."""
@@ -89,11 +84,7 @@ def _features_of_runs(
     if settings.strict:
         require_valid(events)
     missing = missing_columns(events, runs)
-    problems = [f"Run {run.run_id} of {run.export_day} lacks {', '.join(own)}." for run, own in missing.items() if own]
-    for problem in problems:
-        log.warning(problem)
-    if problems and settings.require_columns and not skip_blocked:
-        raise MissingColumns(" ".join(problems))
+    report_missing(missing, fail=settings.require_columns and not skip_blocked)
     passed = [run for run in sorted(runs) if not (settings.require_columns and missing[run])]
     chosen = set({run.export_day: run for run in passed}.values())
     quarantine = partial(quarantine_invalid, events, settings.quarantine)

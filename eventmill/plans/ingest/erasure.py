@@ -100,15 +100,15 @@ def version_stores(table: AppendTable) -> list[Store]:
     return [Store(table.folder(version), read, partition_by=table.partition_by) for version in table.versions()]
 
 
-def erase(spark: SparkSession, stores: Sequence[Store], requests: str | DataFrame) -> None:
+def erase_from(spark: SparkSession, stores: Sequence[Store], requests: str | DataFrame) -> None:
     """Remove the rows of one user id, or of every ``distinct_id`` in a table. Nothing else may write meanwhile."""
     if isinstance(requests, str):
         requests = small_table(spark, [[requests]], "distinct_id string")
     users = materialize(_with_row_user(requests).select("_user").where(F.col("_user").isNotNull()).distinct())
-    run_together(spark, [partial(_erase_from, store, users) for store in stores])
+    run_together(spark, [partial(_erase_store, store, users) for store in stores])
 
 
-def _erase_from(store: Store, users: DataFrame) -> None:
+def _erase_store(store: Store, users: DataFrame) -> None:
     spark, journal = users.sparkSession, files.beside(store.folder, "journal")
     _apply_journal(spark, store, journal)
     values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in store.partition_by]
@@ -182,6 +182,6 @@ def erase_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
     before = measure("rows_before", "users_before", "users_erased")
     tables = [*table_stores(spark, f"{folder}/history", ["export_day"]), *table_stores(spark, f"{folder}/features")]
-    erase(spark, [*workspace_stores(spark, settings), *version_stores(events), *tables], requests)
+    erase_from(spark, [*workspace_stores(spark, settings), *version_stores(events), *tables], requests)
     report = join_on(before, measure("rows_after", "users_left", "users_missed"), ["store", "day"], "left")
     return report.select("store", "day", "rows_before", "rows_after", "users_erased", "users_left").fillna(0)

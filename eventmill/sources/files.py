@@ -85,7 +85,8 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     Until then the earlier output stays readable. Afterwards it is kept aside as one of the ``editions``.
     """
     require_own_output(spark, folder)
-    workspace, remove = make_temporary_folder(spark, beside(folder, ""), "draft")
+    parent, _, name = qualified(spark, folder).rpartition("/")
+    workspace, remove = make_temporary_folder(spark, parent, f"_{name}.draft")
     try:
         yield f"{workspace}/output"
         mark_as_output(spark, f"{workspace}/output")

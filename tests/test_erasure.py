@@ -38,7 +38,8 @@ def test_no_file_keeps_an_erased_user_and_all_other_rows_stay(spark, settings, t
 
     expected = [[row for row in rows if "leaver" not in str(row)] for rows in contents()]
     for _ in range(2):
-        erasure.erase(spark, [*erasure.workspace_stores(spark, settings), *erasure.version_stores(events)], "leaver")
+        stores = [*erasure.workspace_stores(spark, settings), *erasure.version_stores(events)]
+        erasure.erase_from(spark, stores, "leaver")
         assert contents() == expected and all(expected)
     for file in tmp_path.rglob("part-*"):
         stored = str(pq.ParquetFile(file).read().to_pylist()) if file.suffix == ".parquet" else file.read_text()
@@ -56,8 +57,8 @@ def test_an_erasure_that_fails_while_rewriting_is_finished_by_the_next(spark, tm
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
         patch.setattr(erasure, "_overwrite", failing)
-        erasure.erase(spark, erasure.table_stores(spark, folder), "a")
-    erasure.erase(spark, erasure.table_stores(spark, folder), "b")
+        erasure.erase_from(spark, erasure.table_stores(spark, folder), "a")
+    erasure.erase_from(spark, erasure.table_stores(spark, folder), "b")
     assert rows_of(spark.read.parquet(folder)) == [("c",), (None,)]
 
 

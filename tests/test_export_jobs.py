@@ -9,7 +9,7 @@ import pytest
 
 from eventmill.errors import JobError
 from eventmill.functions.encoders import STANDARD_PATHS
-from eventmill.plans.exports import build
+from eventmill.plans.audits.extracts import MissingColumns
 from eventmill.plans.exports.combine import combine_exports, indicator_report
 from eventmill.plans.exports.delivery import deliver
 from eventmill.plans.exports.expiry import retain_exports
@@ -148,7 +148,7 @@ def test_the_gate_keeps_a_good_export_when_a_property_is_renamed(spark, settings
     land(spark, settings, SUNDAY, complete_visit("old", SUNDAY))
     run_daily(spark, gated, "local", today=MONDAY)
     land(spark, settings, SUNDAY, renamed_visit("new", SUNDAY), run=2)
-    with pytest.raises(build.MissingColumns, match="Run 2 of 2024-03-10 lacks conversationstartedatconsta"):
+    with pytest.raises(MissingColumns, match="Run 2 of 2024-03-10 lacks conversationstartedatconsta"):
         run_daily(spark, gated, "aws", today=MONDAY)
     assert not (tmp_path / "bucket").exists()
 
