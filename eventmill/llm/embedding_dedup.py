@@ -133,7 +133,7 @@ def _search(graph: DataFrame, min_cosine: float) -> DataFrame:
     visits, visited, rounds = graph.drop("edges").withColumn("seed", F.col("node")), [], []
     schema = StructType.fromDDL(_FINDINGS)
     while True:
-        counts = visits.groupBy("shard").count()
+        counts = materialize(visits.groupBy("shard").count())
         found = apply_in_blocks(
             with_counts(visits, counts), graph, counts, lambda some, own: _visit(some, own, min_cosine), schema
         )
