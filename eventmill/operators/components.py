@@ -20,12 +20,13 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     A task merges the nodes that its own links connect. A node that different tasks gave different roots links
     those roots, and these links are the smaller graph of the next pass. Roots are chosen in a new random order each
     time, which shortens even a plain chain by a third, so the passes grow with the logarithm of the graph's size.
+    The first pass uses all shuffle partitions, and the last is the one whose links fit a single task.
     """
     kind = links.schema["a"].dataType.simpleString()
-    steps = []
+    steps, width = [], int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         links = materialize(links.select("a", "b").distinct())
-        tasks = max(1, math.ceil(links.count() / links_per_task))
+        tasks = max(1 if steps else width, math.ceil(links.count() / links_per_task))
         ranked = links.withColumns({f"rank_{end}": F.xxhash64(F.lit(len(steps)), end) for end in ("a", "b")})
         dealt = ranked.withColumn("task", F.pmod(F.xxhash64("a", "b"), F.lit(tasks))).groupBy("task")
         roots = dealt.applyInPandas(_local_roots, f"node {kind}, root {kind}, rank long")
