@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.llm.documents import KEY, id_of, keyed, read_documents, text_or_empty
-from eventmill.operators.joins import rows_with_keys, salted_join
+from eventmill.operators.joins import salted_join
 from eventmill.scratch import materialize
 from eventmill.sources.tables import read_table
 
 NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 MIN_ITEM_TOKENS = 5
-MAX_BROADCAST_WINDOWS = 20_000_000
+FILTER_WORDS = 1 << 22
 
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}+|\p{N}++|[\p{Sc}%°]"
 _NUMBER_WORDS = """
@@ -83,7 +83,7 @@ def find_leaks(
     sizes = [row.size for row in items.select("size").distinct().collect()] or [window]
     texts = _with_template(keyed(docs, text_or_empty().alias("text"))).withColumn("size", F.explode(F.lit(sizes)))
     windows = _windows(texts, KEY, window).drop("size", "template")
-    hits = materialize(rows_with_keys(windows, items.select("window_hash"), MAX_BROADCAST_WINDOWS))
+    hits = materialize(_possible_hits(windows, items))
     alignments = _alignments(salted_join(hits, items, ["window_hash"]))
 
     def count_places(places: Column) -> Column:
@@ -179,6 +179,18 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return _windows(items, ["item"], window).withColumnsRenamed(renamed).distinct()
 
 
+def _possible_hits(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """The windows that pass a Bloom filter of the items' windows, so that nearly all others are never shuffled.
+
+    A hash sets four bits in one of ``FILTER_WORDS`` words, which bounds the broadcast for a benchmark of any size.
+    """
+    word = F.col("window_hash").bitwiseAND(FILTER_WORDS - 1).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(window_hash >> {start} & 63))" for start in (40, 46, 52, 58)))
+    bloom = items.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    probed = windows.select("*", word).join(F.broadcast(bloom), "word")
+    return probed.where(bits.bitwiseAND(F.bitwise_not("bits")) == 0).select(*windows.columns)
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per document, item and distance between the two: the item's matched places and how its slots are filled."""
     places = F.sequence("item_at", F.col("item_at") + F.col("size") - 1)
@@ -186,7 +198,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
     bindings = F.filter(tokens, lambda token: _is_slot(token["kind"]))
 
     def union(lists: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(lists)))
+        return F.array_distinct(F.flatten(F.collect_set(lists)))
 
     return hits.groupBy(*KEY, "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         union(places).alias("places"),

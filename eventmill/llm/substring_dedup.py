@@ -102,7 +102,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 50, words_per_shard:
     # Both joins with the texts read the same three columns, so they share one shuffle.
     texts = keyed(docs, text_or_empty().alias("text"))
     spans = _repeated_spans(texts, min_words, words_per_shard)
-    per_document = spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    per_document = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     marked = texts.join(per_document.hint("shuffle_hash"), KEY, "left").withColumn("doc_id", id_of("doc_order"))
     return map_texts(marked, _without_spans, _RESULT, keep=["doc_id"], also=["spans"])
 

@@ -39,9 +39,9 @@ def test_values_become_typed_placeholders(spark):
     assert rows_of(templates(docs_table(spark, [text])), "template") == [(f"{template} at nasa",)]
 
 
-@pytest.mark.parametrize("broadcast_bound", [0, 1_000])
-def test_copies_and_consistent_variants_are_found(spark, monkeypatch, broadcast_bound):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_bound)
+@pytest.mark.parametrize("filter_words", [1, 1 << 22])
+def test_copies_and_consistent_variants_are_found(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(decontamination, "FILTER_WORDS", filter_words)
     texts = [f"{prose(n, 40)} {text} {prose(n + 50, 40)}" for n, (text, _, _) in enumerate(CASES.values(), 10)]
     docs = docs_table(spark, [*texts, (100, ORIGINAL.title()), (101, prose(5, 30))])
     rows = by_id(flag_contaminated(docs, small_table(spark, ITEMS, "item_id long, text string")))
