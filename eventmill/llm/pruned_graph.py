@@ -16,6 +16,8 @@ _PRUNING_SLACK = 1.2
 _BUILD_PASSES = 2
 _MEDOIDS = 4
 _VALUES_PER_BATCH = 20_000
+# Infinitely far, row ``NONE``, and the last bit set.
+_NO_KEY = 0x7F800000_FFFFFFFF
 # Vectors come in hash order, so these steps are random shortcuts. They join tight clumps that pruning left apart.
 _SHORTCUTS = (1, 7, 41, 211)
 
@@ -60,42 +62,50 @@ def as_table(sources: np.ndarray, targets: np.ndarray, count: int, degree: int)
 
 def robust_prune(vectors: np.ndarray, rows: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Take each row's candidates nearest first, skipping any that is much closer to one already taken."""
-    distances = 1 - np.einsum("qcd,qd->qc", vectors[candidates], vectors[rows])
-    distances[(candidates == NONE) | (candidates == rows[:, None])] = np.inf
-    order = np.argsort(distances, axis=1, kind="stable")
-    candidates, distances = np.take_along_axis(candidates, order, 1), np.take_along_axis(distances, order, 1)
-    points = vectors[candidates]
-    shadows = _PRUNING_SLACK**2 * (1 - points @ points.transpose(0, 2, 1)) <= distances[:, None, :]
-    shadows |= candidates[:, :, None] == candidates[:, None, :]
-    taken = np.isfinite(distances)
-    for turn in range(candidates.shape[1]):
-        taken[:, turn + 1 :] &= ~(taken[:, turn, None] & shadows[:, turn, turn + 1 :])
-    first_taken = np.argsort(~taken, axis=1, kind="stable")[:, :DEGREE]
-    return np.take_along_axis(np.where(taken, candidates, NONE), first_taken, 1)
+    keys = np.sort(_keys(vectors, vectors[rows], candidates, (candidates != NONE) & (candidates != rows[:, None])))
+    candidates, distances = _unpacked(keys)
+    points = vectors.take(candidates, axis=0)
+    shadows = points @ points.transpose(0, 2, 1).copy() >= 1 - distances[:, None, :] / _PRUNING_SLACK**2
+    waiting, every = (candidates != NONE) & (np.diff(candidates, prepend=NONE) != 0), np.arange(len(rows))
+    kept = np.full((len(rows), DEGREE), NONE)
+    for slot in range(DEGREE):
+        nearest = waiting.argmax(axis=1)
+        kept[:, slot] = np.where(waiting[every, nearest], candidates[every, nearest], NONE)
+        waiting &= ~shadows[every, nearest]
+        waiting[every, nearest] = False
+    return kept
 
 
 def greedy_search(
     vectors: np.ndarray, adjacency: np.ndarray, queries: np.ndarray, entries: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Beam search from ``entries``: the nearest vectors found for each query, and their cosines."""
-    beam = np.full((len(queries), BEAM_WIDTH), NONE)
-    cosines, unexpanded = np.full(beam.shape, -np.inf, np.float32), np.zeros(beam.shape, bool)
+    beam = np.full((len(queries), BEAM_WIDTH), _NO_KEY)
     seen = np.zeros((len(queries), len(vectors) + 1), bool)
     seen[:, NONE] = True
     active, offered = np.arange(len(queries)), entries
     while len(active):
-        fresh = ~seen[active[:, None], offered]
-        seen[active[:, None], offered] = True
-        scores = np.where(fresh, (vectors[offered] @ queries[active, :, None])[..., 0], -np.inf)
-        pooled = np.hstack([cosines[active], scores])
-        best = np.argsort(-pooled, axis=1)[:, :BEAM_WIDTH] + pooled.shape[1] * np.arange(len(active))[:, None]
-        for state, news in ((beam, offered), (cosines, scores), (unexpanded, fresh)):
-            state[active] = np.hstack([state[active], news]).take(best)
-        active = active[unexpanded[active].any(axis=1)]
-        slot = unexpanded[active].argmax(axis=1)
-        unexpanded[active, slot] = False
-        offered = adjacency[beam[active, slot]]
-    return np.where(np.isfinite(cosines), beam, NONE), cosines
+        cells = active[:, None] * seen.shape[1] + offered
+        news = _keys(vectors, queries[active], offered, ~seen.take(cells))
+        seen.put(cells, True)
+        beam[active] = best = np.sort(np.hstack([beam[active], news]))[:, :BEAM_WIDTH]
+        unexpanded = best & 1 == 0
+        going = unexpanded.any(axis=1)
+        active, slot = active[going], unexpanded.argmax(axis=1)[going]
+        offered = adjacency[_unpacked(beam[active, slot])[0]]
+        beam[active, slot] |= 1
+    found, distances = _unpacked(beam)
+    return found, 1 - distances
+
+
+def _keys(vectors: np.ndarray, queries: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Integers that sort by cosine distance from each query. They hold the distance, the row, and a spare last bit."""
+    distances = np.abs(1 - (vectors.take(rows, axis=0) @ queries[:, :, None])[..., 0]).astype(np.float32)
+    return np.where(wanted, distances.view(np.int32).astype(np.int64) << 32 | rows << 1, _NO_KEY)
+
+
+def _unpacked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys.astype(np.int32) >> 1, (keys >> 32).astype(np.int32).view(np.float32)
 
 
 def undirected(adjacency: np.ndarray) -> np.ndarray:
