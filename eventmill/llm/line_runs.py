@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from eventmill.llm.documents import shuffle_width
 from eventmill.sources import files
-from eventmill.sources.tables import small_table
 
 _COLUMNS = "line_hash binary, n_docs long"
 _RUN_NAME = re.compile(r"level(\d+)-batches(\d+)to(\d+)-buckets(\d+)-\w+/_SUCCESS$")
@@ -84,7 +83,8 @@ class LineRuns:
             self._write(totals, level + 1, first_batch, full[-1].last_batch, buckets)
 
     def _union(self, runs: list[Run]) -> DataFrame:
-        return reduce(DataFrame.unionByName, map(self._read, runs), small_table(self.spark, [], _COLUMNS))
+        nothing = self.spark.sql("SELECT X'' AS line_hash, 0L AS n_docs WHERE false")
+        return reduce(DataFrame.unionByName, map(self._read, runs), nothing)
 
     def _write(self, rows: DataFrame, level: int, first_batch: int, last_batch: int, buckets: int) -> None:
         folder = f"{self.folder}/level{level}-batches{first_batch}to{last_batch}-buckets{buckets}-{uuid.uuid4().hex}"
