@@ -58,9 +58,11 @@ def indicator(condition: Column) -> Column:
     return F.coalesce(condition.cast("int"), F.lit(0))
 
 
-def path_indicators(paths: Column | str, vocabulary: Iterable[str] = STANDARD_PATHS) -> list[Column]:
+def path_indicators(paths: str, vocabulary: Iterable[str] = STANDARD_PATHS) -> list[Column]:
     """One 0/1 column per path of the vocabulary; several can be 1 on the same row."""
-    return [indicator(F.array_contains(paths, path)).alias(path) for path in vocabulary]
+    # One SQL expression per column keeps a wide table quick to build. A hexadecimal literal needs no escaping.
+    contains = f"nvl(int(array_contains({paths}, string(X'%s'))), 0)"
+    return [F.expr(contains % path.encode().hex()).alias(path) for path in vocabulary]
 
 
 def path_mask(labels: Column | str) -> Column:

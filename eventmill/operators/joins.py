@@ -14,7 +14,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null matching null, keeping the left side's key columns."""
     aside = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in aside.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in aside.items()))
     return left.join(right.withColumnsRenamed(aside), matches, how).drop(*aside.values())
 
 

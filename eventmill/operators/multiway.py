@@ -5,7 +5,6 @@ task. A large key is first cut into a grid: each side into chunks, with one tile
 """
 
 from collections.abc import Collection, Sequence
-from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +18,12 @@ MAX_TILED_KEYS = 200_000
 
 def side_sizes(rows: DataFrame, keys: Sequence[str], sides: Sequence[str]) -> DataFrame:
     """Per key, the number of rows of each side, under the side's name."""
-    return rows.groupBy(*keys).agg(*(F.count(side).alias(side) for side in sides))
+    return rows.groupBy(*keys).agg(*(F.expr(f"count({side}) AS {side}") for side in sides))
 
 
 def combinations(sides: Sequence[str]) -> Column:
     """On ``side_sizes``: how many rows a key gives if an empty side counts as one. A double, so it cannot overflow."""
-    return prod((F.greatest(side, F.lit(1)) for side in sides), start=F.lit(1.0))
+    return F.expr(" * ".join(f"greatest({side}, 1D)" for side in sides))
 
 
 def join_sides(
@@ -36,45 +35,45 @@ def join_sides(
     ``side_sizes``. It may be an estimate, provided that it does not overstate a side that is not required.
     At most ``MAX_TILED_KEYS`` of its rows are broadcast, and any other key is smaller than all of those.
     """
-    chunks = {side: F.coalesce(f"_{side}_chunks", F.lit(1)) for side in sides}
-    strides = {side: prod(list(chunks.values())[:number], start=F.lit(1)) for number, side in enumerate(sides)}
+    chunks = [f"nvl(_{side}_chunks, 1)" for side in sides]
+    strides = [" * ".join(["1L", *chunks[:number]]) for number in range(len(sides))]
 
-    def of_own_side(values: dict[str, Column]) -> Column:
-        return F.coalesce(*(F.when(F.col(side).isNotNull(), values[side]) for side in sides))
+    def of_own_side(values: Sequence[str]) -> str:
+        cases = (f"WHEN {side} IS NOT NULL THEN {value}" for side, value in zip(sides, values, strict=True))
+        return f"CASE {' '.join(cases)} END"
 
-    whole = sum((F.when(chunks[side] == 1, 1 << number).otherwise(0) for number, side in enumerate(sides)), F.lit(0))
-    placed = join_on(rows, F.broadcast(_grids(sizes, keys, sides)), keys, "left").select(
+    # An empty chunk means that its side is missing only if the side was not cut.
+    may_lack = {side: f"{own} = 1" for side, own in zip(sides, chunks, strict=True) if side not in required}
+    flags = [f"_{side}_may_lack" for side in sides]
+    placed = join_on(rows, F.broadcast(_grids(sizes, keys, sides)), keys, "left").selectExpr(
         *keys,
         *sides,
-        whole.alias("_whole"),
-        of_own_side(chunks).alias("_chunks"),
-        of_own_side(strides).alias("_stride"),
-        F.explode(F.sequence(F.lit(0), F.floor(prod(chunks.values()) / of_own_side(chunks)) - 1)).alias("_rest"),
+        *(f"{may_lack.get(side, 'false')} AS _{side}_may_lack" for side in sides),
+        f"{of_own_side(chunks)} AS _chunks",
+        f"{of_own_side(strides)} AS _stride",
+        f"explode(sequence(0L, {' * '.join(chunks)} div {of_own_side(chunks)} - 1)) AS _rest",
     )
     # A tile's number has one digit per side. The row's chunk is its side's digit, and the rest take every value.
     chunk = f"if(_chunks = 1, 0, pmod(xxhash64({', '.join(sides)}), _chunks))"
-    tile = F.expr(f"((_rest div _stride) * _chunks + {chunk}) * _stride + _rest % _stride")
+    tile = f"((_rest div _stride) * _chunks + {chunk}) * _stride + _rest % _stride AS _tile"
     # Adaptive execution would merge tiles by their size before they multiply, unless the partitions are numbered.
     width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = placed.select(*keys, *sides, "_whole", tile.alias("_tile")).repartition(width, *keys, "_tile")
-    tiles = dealt.groupBy(*keys, "_tile", "_whole").agg(*(F.collect_list(side).alias(side) for side in sides))
-    for number, side in enumerate(sides):
-        # An empty chunk does not mean that its side is missing.
-        may_lack = F.lit(side not in required) & (F.getbit("_whole", F.lit(number)) == 1)
-        tiles = tiles.where(may_lack | (F.size(side) > 0))
-    for side in sides:
-        tiles = tiles.withColumn(side, F.explode_outer(side))
-    return tiles.drop("_tile", "_whole")
+    return (
+        placed.selectExpr(*keys, *sides, *flags, tile)
+        .repartition(width, *keys, "_tile")
+        .groupBy(*keys, "_tile", *flags)
+        .agg(*(F.expr(f"collect_list({side}) AS _{side}_rows") for side in sides))
+        .where(" AND ".join(f"(_{side}_may_lack OR size(_{side}_rows) > 0)" for side in sides))
+        .selectExpr(*keys, *(f"explode_outer(_{side}_rows) AS {side}" for side in sides))
+    )
 
 
 def _grids(sizes: DataFrame, keys: Sequence[str], sides: Sequence[str]) -> DataFrame:
     """The largest keys, with the number of chunks for each side. Sides share a tile's room by their logarithms."""
-    total = combinations(sides)
-    room = F.least(F.log(F.lit(float(COMBINATIONS_PER_TILE))) / F.log(total), F.lit(1.0))
 
-    def chunks(side: str) -> Column:
-        size = F.greatest(side, F.lit(1))
-        return F.ceil(size / F.least(F.ceil(F.pow(size, room)), F.lit(ROWS_PER_CHUNK))).alias(f"_{side}_chunks")
+    def chunks(side: str) -> str:
+        share = f"pow(greatest({side}, 1), least(log(_total, {COMBINATIONS_PER_TILE}), 1))"
+        return f"ceil(greatest({side}, 1) / least(ceil({share}), {ROWS_PER_CHUNK})) AS _{side}_chunks"
 
-    largest = sizes.where(total > ROWS_PER_CHUNK).orderBy(total.desc(), *keys).limit(MAX_TILED_KEYS)
-    return largest.select(*keys, *map(chunks, sides))
+    large = sizes.withColumn("_total", combinations(sides)).where(f"_total > {ROWS_PER_CHUNK}")
+    return large.orderBy(F.desc("_total"), *keys).limit(MAX_TILED_KEYS).selectExpr(*keys, *map(chunks, sides))

@@ -82,7 +82,7 @@ GROUP BY day
 
 def required_keys_present() -> Column:
     """On a parsed line: one bit for each required key that it has, even with a null value."""
-    return sum(F.when(property_of(key).isNotNull(), 1 << bit).otherwise(0) for bit, key in enumerate(_REQUIRED_KEYS))
+    return F.expr(" + ".join(f"nvl2(properties['{key}'], {1 << bit}, 0)" for bit, key in enumerate(_REQUIRED_KEYS)))
 
 
 def missing_columns(events: DataFrame, runs: Collection[Run]) -> dict[Run, list[str]]:

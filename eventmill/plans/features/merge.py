@@ -7,7 +7,6 @@ every day to itself, while no scope lets events match across the whole input.
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,8 +128,8 @@ def as_counted(merged: DataFrame) -> DataFrame:
     """A merge of counted sides with the sides' values as columns, and the product of their ``copies``."""
     sides = {field.name: field.dataType.names for field in merged.schema if isinstance(field.dataType, StructType)}
     values = [f"{side}.{name}" for side, names in sides.items() for name in names if name != "copies"]
-    copies = prod(F.coalesce(f"{side}.copies", F.lit(1)) for side in sides)
-    return merged.select(*(name for name in merged.columns if name not in sides), *values, copies.alias("copies"))
+    copies = " * ".join(f"nvl({side}.copies, 1)" for side in sides)
+    return merged.selectExpr(*(name for name in merged.columns if name not in sides), *values, f"{copies} AS copies")
 
 
 def merge_events(events: DataFrame, types: Sequence[str] = OUTCOME_TYPES) -> DataFrame:
