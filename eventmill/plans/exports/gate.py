@@ -44,6 +44,7 @@ _CURRENT_EXPORTS_SQL = conversation_features_sql(
     feature_events_sql("SELECT * FROM lines JOIN judged USING (export_day, run_id) WHERE is_current"), ["day"]
 )
 
+# DuckDB reads the first value of a repeated key, so this holds only for lines without repeats.
 GATE_DAILY_EXPORTS_SQL = f"""
 WITH pooled AS (
     SELECT * FROM export_lines UNION ALL BY NAME SELECT * FROM archive_lines

@@ -67,11 +67,13 @@ def workspace_stores(spark: SparkSession, settings: Settings) -> list[Store]:
         return [landing.read_all_runs(spark, folder)]
 
     def days(folder: str) -> list[DataFrame]:
+        files.require_own_output(spark, folder)
         groups = exports.days_by_header(exports.daily_headers(spark, folder))
         return [exports.read_days(spark, folder, *group) for group in groups.items()]
 
     def history(folder: str) -> list[DataFrame]:
-        return [exports.read_export(spark, folder)] if files.exists(spark, folder) else []
+        files.require_own_output(spark, folder)
+        return [exports.read_export(spark, folder)] if files.has_data(spark, folder) else []
 
     by_run = ["export_day", "run_id"]
     landed, daily = (settings.landing, settings.quarantine), (settings.exports, *settings.destinations.values())
@@ -86,6 +88,7 @@ def table_stores(spark: SparkSession, folder: str, partition_by: Sequence[str] =
     """A Parquet table that ``replace_table`` wrote, and its superseded editions."""
 
     def read(edition: str) -> list[DataFrame]:
+        files.require_own_output(spark, edition)
         return [spark.read.parquet(edition)] if files.has_data(spark, edition) else []
 
     return [Store(edition, read, partition_by=partition_by) for edition in files.editions(spark, folder)]

@@ -68,8 +68,8 @@ def upsert_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_export_lines(spark, data_dir)
     in_first_run = in_runs(first_and_latest_runs(lines)[0])
     table = open_event_table(spark, new_folder(spark, "events"))
-    merge_lines(table(lines).where(in_first_run))
-    merge_lines(table(lines).where(~in_first_run))
+    merge_lines(table, lines.where(in_first_run))
+    merge_lines(table, lines.where(~in_first_run))
     city = as_text(stored_property("$city"))
     return table.read().select(*IDENTITY, "day", city.alias("city"), "first_run_id", "last_run_id")
 

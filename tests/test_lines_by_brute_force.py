@@ -1,15 +1,19 @@
-"""The full-width merge and the reconciliation against plain Python over the same lines."""
+"""The full-width merge, the reconciliation and the gate against plain Python over the same lines."""
 
 import json
 from collections import defaultdict
+from contextlib import suppress
 from datetime import datetime, timedelta
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from eventmill.events import COMPLETION, EVENT_TYPES, EXPERIMENT, FIRST_START, START, SUBSCRIPTION
 from eventmill.functions.names import export_name
 from eventmill.plans.audits.reconciliation import EVENT_KEY, reconcile_event_history
+from eventmill.plans.exports.gate import GATE_DAILY_EXPORTS_SQL, gate_daily_exports
 from eventmill.plans.features.wide_merge import (
     SHOWN_COLUMNS,
     AmbiguousColumns,
@@ -17,7 +21,7 @@ from eventmill.plans.features.wide_merge import (
     merge_event_tables,
 )
 from eventmill.plans.ingest.declared import DECLARED_PROPERTIES, DEVICE_PROPERTIES
-from tests.support import assert_same_rows, line, lines_table, read_rows
+from tests.support import assert_matches_sql, assert_same_rows, line, lines_table, read_rows
 
 INTEGERS = "conversation_index duration_s emotion_before_scaled emotion_after_scaled screen_height screen_width".split()
 
@@ -113,3 +117,13 @@ def test_the_reconciliation(spark, sample_dir):
             status = "values_differ" if differing else "counts_differ"
             expected.append((*key, status, len(lines), len(known), differing))
     assert_same_rows(reconcile_event_history(spark, sample_dir), expected)
+
+
+def test_the_gate_matches_its_sql_once_repeated_keys_are_resolved(spark, sample_dir, tmp_path):
+    for table in ("export_lines", "archive_lines"):
+        rows = read_rows(sample_dir, table)
+        for row in rows:
+            with suppress(ValueError):
+                row["line_text"] = json.dumps(json.loads(row["line_text"]))
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{table}.parquet")
+    assert_matches_sql(gate_daily_exports(spark, sample_dir), tmp_path, GATE_DAILY_EXPORTS_SQL)

@@ -15,7 +15,7 @@ from eventmill.plans.analytics import (
     versions,
 )
 from eventmill.plans.audits import extracts, feature_health, keys, merge_losses, volumes
-from eventmill.plans.exports import combine, expiry, gate, jobs
+from eventmill.plans.exports import combine, expiry, jobs
 from eventmill.plans.features import attributes, deduplicated, merge, point_in_time, timing, users
 from eventmill.plans.ingest import download, event_store, history, run_days, staging, subscriptions
 from eventmill.plans.schema import event_tables, properties, vocabulary
@@ -110,7 +110,6 @@ CASES = [
     (encoding.zero_fill_indicators, encoding.ZERO_FILL_INDICATORS_SQL),
     (merging.exclude_monthly, merging.EXCLUDE_MONTHLY_SQL),
     (encoding.path_vocabulary, encoding.PATH_VOCABULARY_SQL),
-    (gate.gate_daily_exports, gate.GATE_DAILY_EXPORTS_SQL),
     (expiry.expire_exports, expiry.EXPIRE_EXPORTS_SQL),
     (attributes.user_attribute_history, attributes.USER_ATTRIBUTE_HISTORY_SQL),
     (encoding.floor_hours, encoding.FLOOR_HOURS_SQL),
