@@ -32,7 +32,7 @@ OVERLAPS = (2, 3, 5, 8)
 _SEARCH_MARGIN = 0.02
 _AUDIT_ROWS_AT_ONCE = 2_000
 _IDENTITY = ["order", "check"]
-_EDGES = "node long, edges array<struct<node: long, home: long, in_range: boolean>>"
+_EDGES = "node long, edges array<long>, leads array<struct<shard: long, seed: long>>"
 _FINDINGS = "node long, root long, n_links long, onward array<struct<shard: long, seed: long>>"
 
 log = logging.getLogger(__name__)
@@ -102,35 +102,37 @@ def _identified(embeddings: DataFrame) -> DataFrame:
 
 
 def _united_graph(placed: DataFrame, min_cosine: float) -> DataFrame:
-    """The shards of all points, in which each point has the ``edges`` that it got in any shard of any sample."""
+    """The shards of all points, in which each point has the ``edges`` and ``leads`` that it got in any shard."""
     lists = placed.groupBy("shard").applyInArrow(lambda shard: _shard_edges(shard, min_cosine), _EDGES)
-    edges = F.sort_array(F.array_distinct(F.flatten(F.collect_list("edges"))))
+    united = [F.sort_array(F.array_distinct(F.flatten(F.collect_list(own)))).alias(own) for own in ("edges", "leads")]
     members = placed.where(F.col("sample") == 0).drop("space", "sample", "closeness")
-    return materialize(members.join(lists.groupBy("node").agg(edges.alias("edges")), "node"))
+    return materialize(members.join(lists.groupBy("node").agg(*united), "node"))
 
 
 def _shard_edges(shard: pa.Table, min_cosine: float) -> pa.Table:
-    """One shard's pruned graph. An edge in range also leads back, once per home, so searches cross it both ways."""
-    shard = shard.sort_by("order").combine_chunks().to_batches()[0]
-    vectors, homes = unit_vectors(shard).astype(np.float32), shard["home"].to_numpy()
+    """One shard's pruned graph. An edge in range is also a lead from either end to the other's home."""
+    shard = shard.sort_by("order")
+    vectors, nodes, homes = unit_vectors(shard).astype(np.float32), shard["node"].to_numpy(), shard["home"].to_numpy()
     adjacency = pruned_graph.build_graph(vectors)
-    cosines = np.column_stack([(vectors * vectors[slot]).sum(axis=1) for slot in adjacency.T])
-    present = np.nonzero(adjacency != pruned_graph.NONE)
-    near = cosines[present] >= min_cosine - _SEARCH_MARGIN
-    forth = pd.DataFrame({"source": present[0], "target": adjacency[present], "in_range": near})
-    back = forth[near].rename(columns={"source": "target", "target": "source"})
-    back = back.assign(home=homes[back.target]).drop_duplicates(["source", "home"])
-    edges = pd.concat([forth, back[forth.columns]]).sort_values("source", kind="stable")
-    ends = shard.select(["node", "home"]).take(edges.target.to_numpy())
-    entries = ends.append_column("in_range", pa.array(edges.in_range)).to_struct_array()
-    degrees = np.bincount(edges.source, minlength=len(shard))
-    return pa.table({"node": shard["node"], "edges": arrays.as_lists(entries, degrees)})
+    present = adjacency != pruned_graph.NONE
+    cosines = np.column_stack([np.einsum("nd,nd->n", vectors, vectors.take(slot, axis=0)) for slot in adjacency.T])
+    near = np.nonzero(present & (cosines >= min_cosine - _SEARCH_MARGIN) & (homes[adjacency] != homes[:, None]))
+    sources, targets = np.append(near[0], adjacency[near]), np.append(adjacency[near], near[0])
+    _, once = np.unique(np.column_stack([sources, homes[targets]]), axis=0, return_index=True)
+    leads = pa.StructArray.from_arrays([homes[targets[once]], nodes[targets[once]]], ["shard", "seed"])
+    return pa.table(
+        {
+            "node": nodes,
+            "edges": arrays.as_lists(nodes[adjacency[present]], present.sum(axis=1)),
+            "leads": arrays.as_lists(leads, np.bincount(sources[once], minlength=len(nodes))),
+        }
+    )
 
 
 def _search(graph: DataFrame, min_cosine: float) -> DataFrame:
     """The findings of every point in its own shards, and in each shard that a finding leads it to."""
-    points = graph.where(F.col("shard") == F.col("home")).drop("shard", "edges")
-    visits, visited, rounds = graph.drop("edges").withColumn("seed", F.col("node")), [], []
+    points = graph.where(F.col("shard") == F.col("home")).drop("shard", "edges", "leads")
+    visits, visited, rounds = graph.drop("edges", "leads").withColumn("seed", F.col("node")), [], []
     schema = StructType.fromDDL(_FINDINGS)
     while True:
         counts = materialize(visits.groupBy("shard").count())
@@ -182,16 +184,17 @@ def _visit(visitors: pa.Table, members: pa.Table, min_cosine: float) -> pa.Table
 
 def _local_edges(members: pa.RecordBatch, nodes: pd.Index) -> tuple[np.ndarray, list[dict[int, int]]]:
     """The united edges inside a shard, and per member the other shards it leads to, each with a point to start at."""
-    edges, shard = members["edges"].flatten(), members["shard"][0].as_py()
-    sources = arrays.owners_of(arrays.list_lengths(members["edges"]))
-    ends, homes = edges.field("node").to_numpy(), edges.field("home").to_numpy()
-    targets = nodes.get_indexer(ends)
-    inside = targets >= 0
-    degree = np.bincount(sources[inside], minlength=1).max()
-    exits = [{} if home == shard else {home: node} for home, node in zip(members["home"].tolist(), nodes, strict=True)]
-    for edge in np.flatnonzero(~inside & edges.field("in_range").to_numpy(zero_copy_only=False)):
-        exits[sources[edge]].setdefault(int(homes[edge]), int(ends[edge]))
-    return pruned_graph.as_table(sources[inside], targets[inside], len(nodes), degree), exits
+    shard = members["shard"][0].as_py()
+    targets = nodes.get_indexer(members["edges"].flatten().to_numpy())
+    sources = arrays.owners_of(arrays.list_lengths(members["edges"]))[targets >= 0]
+    degree = np.bincount(sources, minlength=1).max()
+    exits = [
+        {lead["shard"]: lead["seed"] for lead in leads} | {home: node}
+        for leads, home, node in zip(members["leads"].tolist(), members["home"].tolist(), nodes, strict=True)
+    ]
+    for own in exits:
+        own.pop(shard, None)
+    return pruned_graph.as_table(sources, targets[targets >= 0], len(nodes), degree), exits
 
 
 def _range_searches(
