@@ -58,6 +58,15 @@ def test_check_and_history(spark, run, tmp_path):
     assert read_export(spark, f"{tmp_path}/history").count() == 1
 
 
+def test_erase_and_expire(spark, run, tmp_path):
+    stage_lines(lines_table(spark, [*VISIT, *(text.replace('"u"', '"v"') for text in VISIT)]), f"{tmp_path}/landing")
+    spark.sql("SELECT 1L AS run_id, localtimestamp() AS run_at").write.parquet(f"{tmp_path}/calls")
+    run("backfill")
+    run("erase", "u")
+    run("expire", f"{tmp_path}/calls", f"{tmp_path}/kept")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/kept"), "distinct_id") == [("v",)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, run, sample_dir, tmp_path, capsys):
     run("list")
     assert "active_users" in capsys.readouterr().out

@@ -245,7 +245,8 @@ def test_a_keyed_table_reads_only_back_to_its_last_snapshot(spark, tmp_path):
         table.merge(small_table(spark, rows, "key string, value long, deleted boolean"), version)
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert dict(rows_of(table.read())) == expected
-    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"version=3", "version=4", "version=5"}
+    # Version 4 changed nothing, so it has no bucket to read.
+    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"version=3", "version=5"}
 
 
 def test_the_first_delivery_is_kept_whole(spark):
