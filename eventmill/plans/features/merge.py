@@ -100,7 +100,8 @@ def merge_sides(
         F.when(has("distinct_id"), F.count_if(started & has("conversationid"))).alias("num_convo"),
         F.bool_or(started).alias("started"),
     )
-    users = materialize(users.where(F.col("first_start") > 0))
+    # A user without a first start stays listed: their rows are lost in the end, but must be tiled until then.
+    users = materialize(users)
 
     rows = sided if wanted is None else sided.where(wanted)
     parts = rows.where(~has("first_start")).drop("first_start")
