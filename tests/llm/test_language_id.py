@@ -58,7 +58,7 @@ def test_known_words_score_first_and_unknown_ones_back_off(spark, model):
 
 
 def test_texts_without_letters_or_in_an_unknown_script_score_zero(spark, model):
-    found = identify_languages(docs_table(spark, [None, "", "12 + 3 ́ 😀", "日本語"]), model)
+    found = identify_languages(docs_table(spark, [None, "", "12 + 3 \u0301 😀", "日本語"]), model)
     assert rows_of(found) == [(0, "und", 0.0), (1, "und", 0.0), (2, "und", 0.0), (3, "de", 0.0)]
 
 

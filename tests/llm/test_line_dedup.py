@@ -18,7 +18,7 @@ def test_keys_ignore_ascii_case_and_padding_and_count_documents(spark, batches):
         (1, " \tMENü\r\n\ntwice\ntwice"),
         (1, " \tMENü\r\n\ntwice\ntwice"),
         (2, "menü\x0b\x0c\n\nmenü"),
-        (3, "MENÜ\n menü"),
+        (3, "MENÜ\n\u00a0menü"),
         (None, "menü"),
         (5, None),
     ]
@@ -27,7 +27,7 @@ def test_keys_ignore_ascii_case_and_padding_and_count_documents(spark, batches):
         (1, 4, 1, "\ntwice\ntwice"),
         (1, 4, 1, "\ntwice\ntwice"),
         (2, 3, 2, ""),
-        (3, 2, 0, "MENÜ\n menü"),
+        (3, 2, 0, "MENÜ\n\u00a0menü"),
         (5, 1, 0, ""),
         (None, 1, 1, ""),
     ]

@@ -26,7 +26,7 @@ ROWS = [
     (5, prose(5, 120_000), "en", "b", 1),
     (6, "x" * 300_000, "de", "b", 1),
     (7, "1," * 50_000 + "a\n" * 20_000, None, "b", 1),
-    (-8, "\x00 😀 İ ﻿ ", "en", "b", 1),
+    (-8, "\x00 😀 İ \ufeff\u2028", "en", "b", 1),
 ]
 CLASHING = """score lang_pred kept_text n_lines doc_order text_hash node component_id row others carried rank count
     tokens values size spans places label _salt a.b""".split()

@@ -27,7 +27,7 @@ def close_pairs(fingerprints, distance):
 
 @pytest.mark.parametrize(
     "text",
-    ["", " \n", "One", "a b c", "a b c d", "a b c d e", "É é\x1cx y Z\x0bz w", "ha " * 70_000, prose(0, 130_000)],
+    ["", " \n", "One", "a b c", "a b c d", "a b c d e", "É é\x1cx\u00a0y Z\x0bz w", "ha " * 70_000, prose(0, 130_000)],
     ids=range(9),
 )
 def test_a_fingerprint_is_the_majority_of_its_shingle_hashes(text):

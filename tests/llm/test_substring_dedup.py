@@ -57,7 +57,7 @@ def test_fifty_words_go_and_forty_nine_stay(spark):
         "first\t" + "\r\n".join(passage) + "\x0b last",
         " ".join(passage[1:]) + " other",
         " ".join(passage).upper(),
-        " ".join(passage),
+        "\u00a0".join(passage),
         f"{prose(1, 60)} {prose(1, 60)}",
     ]
     rows = by_id(remove_repeated_spans(docs_table(spark, texts)))

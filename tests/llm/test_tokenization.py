@@ -14,7 +14,7 @@ from eventmill.sources.tables import small_table
 from tests.llm.support import docs_table, prose
 from tests.support import read_rows, rows_of
 
-FRAGMENTS = [*"a' \n\t-=.7lvesé\x00\x1c\x85  ́日😀", "the", "ing", "'ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"a' \n\t-=.7lvesé\x00\x1c\x85\u00a0\u2028\u0301日😀", "the", "ing", "'ll", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
