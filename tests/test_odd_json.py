@@ -93,6 +93,6 @@ def test_a_number_keeps_its_spelling_as_text_and_is_an_integer_only_if_written_a
 
 
 def test_any_line_is_landed_and_read_back_unchanged(spark, settings):
-    texts = ["﻿marked", "two\nlines + 100%", "\x1eencoded:a%20b", "return\r", ""]
+    texts = ["\ufeffmarked", "two\nlines + 100%", "\x1eencoded:a%20b", "return\r", ""]
     landing.stage_lines(lines_table(spark, texts), settings.landing)
     assert rows_of(landing.read_all_runs(spark, settings.landing), "line_text") == [(text,) for text in sorted(texts)]
