@@ -1,11 +1,7 @@
-"""The provider's export endpoint as a Spark data source. Executors fetch the days, in parallel.
-
-This module imports nothing else from the package and is sent to executors by value, so they need no copy of it.
-"""
+"""The provider's export endpoint as a Spark data source. Executors fetch the days, in parallel."""
 
 import base64
 import json
-import sys
 import urllib.parse
 import urllib.request
 import uuid
@@ -17,10 +13,11 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from eventmill.sources.landing import downloaded_bytes
+
 _LINES_PER_BATCH = 4096
 _READ_BYTES = 1 << 20
 
@@ -88,7 +85,8 @@ class FileTransport:
     def fetch(self, request: ExportRequest, part: object) -> Iterator[bytes]:
         system, _ = fs.FileSystem.from_uri(self.folders[request.day])
         with system.open_input_stream(part) as stream:
-            yield from (line for line in _split_lines(stream) if _event_name(line) in request.events)
+            lines = map(downloaded_bytes, _split_lines(stream))
+            yield from (line for line in lines if _event_name(line) in request.events)
 
 
 def _split_lines(stream: pa.NativeFile) -> Iterator[bytes]:
@@ -154,6 +152,5 @@ def fetch_lines(
         def reader(self, schema) -> DataSourceReader:
             return reader
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(EventExport)
     return spark.read.format(source_name).load().selectExpr("export_day", "CAST(line AS STRING) AS line_text")

@@ -6,6 +6,7 @@ A rerun downloads its whole day again, so the run with the greatest id is the on
 from collections.abc import Collection, Iterable
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import unquote_to_bytes
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ def _as_downloaded(stored: DataFrame) -> DataFrame:
     return stored.withColumn("line_text", F.coalesce(decoded, text))
 
 
+def downloaded_bytes(stored: bytes) -> bytes:
+    """A line of a landed file as it was downloaded, for a reader that opens the file itself."""
+    encoded = stored.removeprefix(_ENCODED.encode())
+    return stored if encoded == stored else unquote_to_bytes(encoded.replace(b"+", b" "))
+
+
 def stage_lines(lines: DataFrame, landing: str) -> None:
     """Store lines by day and run, without a shuffle. A run staged again is replaced; other runs stay."""
     line_writer(lines.select("line_text", "export_day", "run_id")).partitionBy("export_day", "run_id").save(landing)

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql.types import VariantType
 
 from eventmill.events import START
-from eventmill.functions.json_values import as_text, stored_property
+from eventmill.functions.json_values import as_text, property_of, stored_property
 from eventmill.plans.audits.extracts import extract_status
 from eventmill.plans.ingest.declared import as_event_history
+from eventmill.plans.ingest.download import fetch_events, replay_transport
 from eventmill.plans.ingest.event_store import merge_lines, open_event_table
 from eventmill.plans.schema.event_tables import split_events
 from eventmill.plans.schema.properties import flatten_lines, schema_drift
@@ -96,3 +97,9 @@ def test_any_line_is_landed_and_read_back_unchanged(spark, settings):
     texts = ["\ufeffmarked", "two\nlines + 100%", "\x1eencoded:a%20b", "return\r", ""]
     landing.stage_lines(lines_table(spark, texts), settings.landing)
     assert rows_of(landing.read_all_runs(spark, settings.landing), "line_text") == [(text,) for text in sorted(texts)]
+
+
+def test_an_event_spread_over_several_lines_is_replayed(spark, settings):
+    landing.stage_lines(lines_table(spark, [start_with('\n"n": "1 + 1"\n')]), settings.landing)
+    fetched = fetch_events(spark, replay_transport(spark, settings.landing), "made-up credential", DAY, DAY)
+    assert rows_of(fetched, as_text(property_of("n"))) == [("1 + 1",)]
