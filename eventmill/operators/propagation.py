@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmill.operators.joins import heaviest_keys, salted_join
 from eventmill.scratch import materialize
+from eventmill.session import derived_session
 
 EDGES_PER_SALT = 100_000
 STEPS_PER_CHECKPOINT = 10
@@ -27,11 +28,15 @@ def propagate(
     A step is one join and one aggregation. The edges are partitioned once, those of a hub over several salts, so
     only values are shuffled. Every few steps the values are stored in the shared folder.
     """
+    # The partitioning is fixed, so adaptive execution would only plan all remaining steps again after every shuffle.
+    looping = derived_session(edges.sparkSession, {"spark.sql.adaptive.enabled": "false"})
     degrees = edges.groupBy(F.col("source").alias("node")).count()
     salts = F.coalesce(F.ceil(F.col("count") / edges_per_salt), F.lit(1))
     nodes = materialize(seeds.join(degrees, "node", "left").withColumn("salts", salts))
-    links = _salted_links(edges, nodes).persist()
-    values, steps_left, total = nodes.selectExpr("node", "seed AS value", "salts"), max_steps, 0.0
+    links = materialize(_salted_links(edges, nodes), read_in=looping)
+    links = links.repartition("node", "salt").sortWithinPartitions("node", "salt").persist()
+    values = materialize(nodes.selectExpr("node", "seed AS value", "salts"), read_in=looping)
+    steps_left, total = max_steps, 0.0
     try:
         while steps_left != 0:
             steps = min(STEPS_PER_CHECKPOINT, steps_left or STEPS_PER_CHECKPOINT)
@@ -46,7 +51,7 @@ def propagate(
                     break
     finally:
         links.unpersist()
-    return values.select("node", "value")
+    return materialize(values.select("node", "value"), read_in=edges.sparkSession)
 
 
 def _salted_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -55,9 +60,7 @@ def _salted_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     salted = salted_join(edges.withColumnRenamed("source", "node"), nodes.select("node", "salts"), ["node"], hot=hot)
     flows = salted.selectExpr("node", "pmod(xxhash64(target), salts) AS salt", "target", "weight", "0D AS seed")
     loops = nodes.selectExpr("node", "0L AS salt", "node AS target", "0D AS weight", "seed", "salts AS target_salts")
-    width = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = materialize(loops.unionByName(flows, allowMissingColumns=True))
-    return links.repartition(width, "node", "salt").sortWithinPartitions("node", "salt")
+    return loops.unionByName(flows, allowMissingColumns=True)
 
 
 def _step(links: DataFrame, values: DataFrame) -> DataFrame:

@@ -40,10 +40,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet and return a scan of it.
+def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into Parquet and return a scan of it, in their own session or in ``read_in``.
 
     This cuts the lineage as a checkpoint does, and later steps still get column pruning, filter pushdown and
     true sizes.
     """
-    return write_table(rows, f"{new_folder(rows.sparkSession, 'step')}/rows")
+    folder = f"{new_folder(rows.sparkSession, 'step')}/rows"
+    stored = write_table(rows, folder)
+    return read_in.read.schema(rows.schema).parquet(folder) if read_in else stored

@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON lines compress tenfold and are costly to parse, so even a few megabytes of them are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # One export compiles more classes than the default cache holds, and a stream compiles them in every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -26,3 +28,13 @@ _DEFAULTS = {
 def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master, memory and shuffle width come from ``spark-submit`` or ``config``."""
     return SparkSession.builder.appName("eventmill").config(map={**_DEFAULTS, **(config or {})}).getOrCreate()
+
+
+def derived_session(spark: SparkSession, config: Mapping[str, str]) -> SparkSession:
+    """A session on the same executors with the settings of ``spark``, but for ``config``. ``spark`` stays as it is."""
+    derived = spark.newSession()
+    inherited = derived.conf.getAll
+    for key, value in {**spark.conf.getAll, **config}.items():
+        if inherited.get(key) != value:
+            derived.conf.set(key, value)
+    return derived

@@ -13,6 +13,7 @@ from eventmill.operators.components import connected_components
 from eventmill.operators.propagation import propagate
 from eventmill.operators.quantiles import cumulative_histogram, quantile
 from eventmill.operators.windows import top_per_group, with_position, with_previous, with_running
+from eventmill.session import derived_session
 from eventmill.sources.tables import small_table
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -155,3 +156,18 @@ def test_propagation_equals_matrix_powers(spark, max_steps, edges_per_salt):
     expected = sum(seeds @ np.linalg.matrix_power(weights, length) for length in lengths)
     allowed = 1e-6 * seeds.sum() if max_steps is None else 1e-12
     assert dict(rows_of(values)) == pytest.approx({str(n): value for n, value in enumerate(expected)}, abs=allowed)
+
+
+def test_propagation_leaves_the_session_as_it_was(spark):
+    edges = small_table(spark, [("a", "b", 0.5)], "source string, target string, weight double")
+    seeds = small_table(spark, [("a", 1.0), ("b", 0.0)], "node string, seed double")
+    before = spark.conf.getAll
+    values = propagate(edges, seeds, max_steps=1)
+    assert rows_of(values) == [("a", 1.0), ("b", 0.5)]
+    assert values.sparkSession is spark and spark.conf.getAll == spark.getActiveSession().conf.getAll == before
+
+
+def test_a_derived_session_has_the_current_settings(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "5"})
+    derived = derived_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    assert derived.conf.getAll == {**spark.conf.getAll, "spark.sql.adaptive.enabled": "false"}
