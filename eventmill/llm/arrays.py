@@ -4,6 +4,7 @@ import unicodedata
 from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -22,6 +23,11 @@ class Memo(dict):
         self[key] = value = self.compute(key)
         return value
 
+    def take(self, keys: np.ndarray) -> np.ndarray:
+        """The integer results for an array of integer arguments, each distinct one looked up once."""
+        codes, distinct = pd.factorize(keys)
+        return np.fromiter(map(self.__getitem__, distinct.tolist()), np.int64, len(distinct))[codes]
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each segment starts, followed by the total length."""

@@ -6,23 +6,25 @@ it. A table of these tokens encodes every prefix at once, and stays valid when b
 """
 
 import base64
-from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Mapping
 from itertools import pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from eventmill.llm.arrays import Memo
+from eventmill.llm.arrays import Memo, as_lists, list_lengths, offsets_of, segment_sums
 
 # How the public byte-level vocabularies cut text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MEMO_ENTRIES = 300_000
-_LONGEST_REMEMBERED_PIECE = 64
+_MEMO_PAIRS = 600_000
+_BYTES_IN_LOCKSTEP = 64
 _TOKEN_BITS = 24
 _PIECES_OF_CONTEXT = 2
 
@@ -42,10 +44,11 @@ class PrefixEncoder:
         self._stems = sorted({spelling[:size] for spelling in ranks for size in range(len(spelling) + 1)})
         self._states = {stem: state for state, stem in enumerate(self._stems)}
         self._longest = max(map(len, ranks))
-        self._endings = Memo(self._tokens_ending, len(self._stems))
+        self._sizes = pc.binary_length(self.spelling_array).fill_null(0).to_numpy()
+        self._endings = Memo(self._longest_ending, _MEMO_ENTRIES)
+        self._shorter = Memo(self._next_shorter, _MEMO_ENTRIES)
         self._steps = Memo(self._step, _MEMO_ENTRIES)
-        self._fits = Memo(self._pair_fits, _MEMO_ENTRIES)
-        self._pieces = Memo(self._packed_piece, _MEMO_ENTRIES)
+        self._fits = Memo(self._pair_fits, _MEMO_PAIRS)
 
     @classmethod
     def from_lines(cls, lines: Iterable[str], pattern: str = SPLIT_PATTERN) -> "PrefixEncoder":
@@ -53,25 +56,27 @@ class PrefixEncoder:
         entries = (line.split() for line in lines if line.strip())
         return cls({base64.b64decode(spelling): int(rank) for spelling, rank in entries}, pattern)
 
-    def encode(self, text: str) -> array:
-        """The token ids of a text. Special tokens are ordinary text."""
-        known, fresh = self._pieces, self._packed_piece
-        pieces = self.pattern.findall(text)
-        packed = [known[piece] if len(piece) <= _LONGEST_REMEMBERED_PIECE else fresh(piece) for piece in pieces]
-        return array("i", b"".join(packed))
+    def encode(self, text: str) -> pa.Array:
+        """The token ids of one text."""
+        return self.encode_all([text]).flatten()
+
+    def encode_all(self, texts: Iterable[str]) -> pa.ListArray:
+        """The token ids of each text. Special tokens are ordinary text. Equal pieces are encoded once."""
+        pieces = pa.array(map(self.pattern.findall, texts), pa.list_(pa.string()))
+        distinct = pieces.flatten().cast(pa.binary()).dictionary_encode()
+        encoded = self._encode_pieces(distinct.dictionary).take(distinct.indices)
+        return as_lists(encoded.flatten(), segment_sums(list_lengths(encoded), list_lengths(pieces)))
 
     def extend(self, last: list[int], data: bytes) -> list[int]:
         """Complete ``last``, the last tokens of the first prefixes of ``data``, to all its prefixes, in place."""
-        steps, fits, state = self._steps, self._fits, 0
-        if done := len(last):
-            for byte in data[max(0, done - self._longest) : done]:
-                state, _ = steps[state | byte]
+        steps, fits, spellings, done, state = self._steps, self._fits, self.spellings, len(last), 0
+        for byte in data[max(0, done - self._longest) : done]:
+            state = steps[state << 8 | byte] >> _TOKEN_BITS
         for end, byte in enumerate(data[done:], done + 1):
-            state, endings = steps[state | byte]
-            for token, size in endings:
-                if size == end or fits[last[-size] << _TOKEN_BITS | token]:
-                    last.append(token)
-                    break
+            state, token = divmod(steps[state << 8 | byte], 1 << _TOKEN_BITS)
+            while (size := len(spellings[token])) < end and not fits[last[-size] << _TOKEN_BITS | token]:
+                token = self._shorter[token]
+            last.append(token)
         return last
 
     def read_back(self, last: list[int], data: bytes) -> list[int]:
@@ -84,21 +89,52 @@ class PrefixEncoder:
             end -= len(self.spellings[token])
         return tokens[::-1]
 
-    def _packed_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        return array("i", self.read_back(self.extend([], data), data)).tobytes()
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """``read_back`` for many pieces at once, from their tables laid end to end."""
+        lengths = pc.binary_length(pieces).to_numpy()
+        offsets = offsets_of(lengths)
+        starts, ends = offsets[:-1], offsets[1:]
+        last = self._fill_tables(b"".join(pieces.to_numpy(zero_copy_only=False)), starts, lengths)
+        whole = pc.index_in(pieces, self.spelling_array).fill_null(-1).to_numpy()
+        last[ends[whole >= 0] - 1] = whole[whole >= 0]
+        chosen = np.zeros(len(last), np.int64)
+        while (unread := ends > starts).any():
+            starts, ends = starts[unread], ends[unread]
+            chosen[ends - 1] = 1
+            ends = ends - self._sizes[last[ends - 1]]
+        return as_lists(last[chosen > 0].astype(np.int32), segment_sums(chosen, lengths))
+
+    def _fill_tables(self, data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """``extend`` for many pieces, which take each byte in lockstep. The few long ones then go on alone."""
+        codes, last = np.frombuffer(data, np.uint8), np.zeros(len(data), np.int64)
+        active, states = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+        for place in range(min(lengths.max(initial=0), _BYTES_IN_LOCKSTEP)):
+            longer = lengths[active] > place
+            active = active[longer]
+            at = starts[active] + place
+            states, last[at] = np.divmod(self._steps.take(states[longer] << 8 | codes[at]), 1 << _TOKEN_BITS)
+            while len(at := at[self._sizes[last[at]] <= place]):
+                at = at[self._fits.take(last[at - self._sizes[last[at]]] << _TOKEN_BITS | last[at]) == 0]
+                last[at] = self._shorter.take(last[at])
+        for piece in np.flatnonzero(lengths > _BYTES_IN_LOCKSTEP):
+            own = slice(starts[piece], starts[piece] + lengths[piece])
+            last[own] = self.extend(last[own][:_BYTES_IN_LOCKSTEP].tolist(), data[own])
+        return last
 
-    def _step(self, state_and_byte: int) -> tuple[int, tuple[tuple[int, int], ...]]:
-        """The next state, shifted to make room for a byte, and the tokens that end in it."""
+    def _step(self, state_and_byte: int) -> int:
+        """The next state, and below it the longest token that ends there."""
         stem = self._stems[state_and_byte >> 8] + bytes([state_and_byte & 255])
         while stem not in self._states:
             stem = stem[1:]
-        return self._endings[stem]
+        return self._states[stem] << _TOKEN_BITS | self._endings[stem]
+
+    def _longest_ending(self, data: bytes) -> int:
+        """The longest token that ``data`` ends with, of those that merging can give."""
+        ends = (data[start:] for start in range(len(data)))
+        return next(self.ranks[end] for end in ends if end in self.ranks and len(self._merged(end)) == 1)
 
-    def _tokens_ending(self, stem: bytes) -> tuple[int, tuple[tuple[int, int], ...]]:
-        ends = (stem[start:] for start in range(len(stem)))
-        reachable = (end for end in ends if end in self.ranks and len(self._merged(end)) == 1)
-        return self._states[stem] << 8, tuple((self.ranks[end], len(end)) for end in reachable)
+    def _next_shorter(self, token: int) -> int:
+        return self._endings[self.spellings[token][1:]]
 
     def _pair_fits(self, pair: int) -> bool:
         left, right = (self.spellings[token] for token in divmod(pair, 1 << _TOKEN_BITS))

@@ -6,7 +6,6 @@ Each job is one pass without a shuffle. The vocabulary, whose size is checked, i
 import os
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from eventmill.llm.prefix_bpe import SPLIT_PATTERN, EncodedText, PrefixEncoder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY = 1_000_000
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _EDITABLE = "token_ids array<int>, last_tokens array<int>"
 
 
@@ -58,12 +58,12 @@ def encode_documents(
     shared = share(docs.sparkSession, encoder)
 
     def encode(texts: pa.Array) -> list:
-        rows = [shared.value.encode(text) for text in texts.to_pylist()]
-        counts = np.fromiter(map(len, rows), np.int64)
-        ids = arrays.as_lists(np.frombuffer(b"".join(rows), np.int32), counts)
+        ids = shared.value.encode_all(texts.to_pylist())
+        counts = arrays.list_lengths(ids)
         return [counts, ids, _decoded(ids, shared.value)] if with_decoded else [counts, ids]
 
-    return map_texts(docs, encode, "n_tokens long, token_ids array<int>" + ", decoded binary" * with_decoded, keep)
+    schema = "n_tokens long, token_ids array<int>" + ", decoded binary" * with_decoded
+    return map_texts(docs, encode, schema, keep, bytes_at_once=_TEXT_BYTES_AT_ONCE)
 
 
 def decode_documents(rows: DataFrame, encoder: PrefixEncoder, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

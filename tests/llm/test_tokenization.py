@@ -38,6 +38,12 @@ def test_any_text_is_encoded_as_by_the_library(encoder, expected_ids, text):
     assert encoder.encode(text).tolist() == expected_ids(text)
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(texts=st.lists(TEXTS | st.text("ab", min_size=60, max_size=70) | st.integers(60, 70).map("=".__mul__)))
+def test_texts_encoded_together_do_not_affect_each_other(encoder, expected_ids, texts):
+    assert encoder.encode_all(texts).tolist() == list(map(expected_ids, texts))
+
+
 @pytest.mark.parametrize("unit", ["a", "-", "=-", "ab", " ", "0", "日本"])
 def test_a_very_long_piece_is_encoded_as_by_the_library(encoder, expected_ids, unit):
     assert encoder.encode(unit * 5_001).tolist() == expected_ids(unit * 5_001)
