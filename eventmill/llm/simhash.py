@@ -3,6 +3,10 @@
 Two fingerprints within ``k`` bits, cut into ``k // 2 + 1`` segments, have a segment in which they differ by at most
 one bit. That segment is equal in both, as it stands or once the differing bit is a wildcard, so an equality join
 on such variants misses no link.
+
+Among billions of fingerprints, thousands share each segment by chance. Keys then also hold a *guard*, one piece of
+the following segment. By the pigeonring principle (Qin and Xiao, 2018) some such segment and its follower together
+differ by at most twice the mean, so with one piece more than that a piece is equal, and still no link is missed.
 """
 
 from collections.abc import Iterator
@@ -21,7 +25,10 @@ from eventmill.operators.joins import heaviest_keys, salted_join
 from eventmill.scratch import materialize
 
 FINGERPRINTS_PER_BLOCK = 1_000
+UNGUARDED_FINGERPRINTS_PER_SEGMENT = 64
 _HASH_SEED = 42
+# Above a segment's 32 bits of value, a key holds the segment's number, the wildcard's place, and the guard.
+_NUMBER_AT, _WILDCARD_AT, _PIECE_AT, _GUARD_AT, _GUARD_BITS = 32, 40, 46, 48, 15
 _SHINGLES_AT_ONCE = 60_000
 _PAIRS_AT_ONCE = 500_000
 
@@ -87,17 +94,24 @@ def fingerprint_of(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(words) - size + 1).tobytes(), "big", signed=True)
 
 
-def link_fingerprints(distinct: DataFrame, max_distance: int, block_size: int = FINGERPRINTS_PER_BLOCK) -> DataFrame:
+def link_fingerprints(
+    distinct: DataFrame, max_distance: int, block_size: int = FINGERPRINTS_PER_BLOCK, guarded: bool | None = None
+) -> DataFrame:
     """Links ``a`` to ``b`` that connect the same values of ``fingerprint`` as all pairs within ``max_distance``.
 
     The join works on blocks of about ``block_size`` fingerprints with an equal segment, and a task reduces the
     pairs it verifies to a spanning forest, so a crowd of near copies never becomes a table of all its pairs.
+    ``guarded`` keys connect the same values with more rows and fewer comparisons. By default they are used once
+    chance alone gives a segment over ``UNGUARDED_FINGERPRINTS_PER_SEGMENT`` fingerprints.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
     count = max(2, max_distance // 2 + 1)
     segments = list(pairwise(64 * cut // count for cut in range(count + 1)))
-    blocks = materialize(_blocks(distinct, segments, block_size))
+    if guarded is None:
+        guarded = distinct.count() > UNGUARDED_FINGERPRINTS_PER_SEGMENT << (64 // count)
+    keys = _guarded_keys(segments, max_distance) if guarded else _segment_keys(segments)
+    blocks = materialize(_blocks(distinct, keys, block_size))
     left, right = (_variants(blocks, segments, bit).alias(side) for bit, side in enumerate(("l", "r")))
     certain = F.expr("bit_count((l.all_set & ~r.any_set) | (r.all_set & ~l.any_set))")
     once = F.expr("l.segment != r.segment OR l.block < r.block OR (l.block = r.block AND size(l.members) > 1)")
@@ -107,13 +121,28 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, block_size: int =
     return tiles.mapInArrow(lambda batches: _verified_links(batches, max_distance), "a long, b long")
 
 
-def _blocks(distinct: DataFrame, segments: list[tuple[int, int]], block_size: int) -> DataFrame:
-    """The ``members`` of each ``block`` of a ``segment``, whose number stands above its 32 bits of value."""
-    values = [
-        F.shiftrightunsigned("fingerprint", start).bitwiseAND((1 << (stop - start)) - 1) + (number << 32)
-        for number, (start, stop) in enumerate(segments)
+def _bits(start: int, width: int) -> Column:
+    return F.shiftrightunsigned("fingerprint", start).bitwiseAND((1 << width) - 1)
+
+
+def _segment_keys(segments: list[tuple[int, int]]) -> list[Column]:
+    return [_bits(start, stop - start) + (number << _NUMBER_AT) for number, (start, stop) in enumerate(segments)]
+
+
+def _guarded_keys(segments: list[tuple[int, int]], max_distance: int) -> list[Column]:
+    """Each segment's key once for every piece of the segment behind it. The first follows the last."""
+    pieces = 2 * max_distance // len(segments) + 1
+    width = min(_GUARD_BITS, 64 // len(segments) // pieces)
+    return [
+        key + (piece << _PIECE_AT) + F.shiftleft(_bits(follower + piece * width, width), _GUARD_AT)
+        for key, (follower, _) in zip(_segment_keys(segments), [*segments[1:], segments[0]], strict=True)
+        for piece in range(pieces)
     ]
-    cut = distinct.select("fingerprint", F.explode(F.array(*values)).alias("segment"))
+
+
+def _blocks(distinct: DataFrame, keys: list[Column], block_size: int) -> DataFrame:
+    """The ``members`` of each ``block`` of a ``segment``, which is a value of one of the ``keys``."""
+    cut = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("segment"))
     crowded = materialize(cut.groupBy("segment").count().where(F.col("count") > block_size))
     sized = salted_join(cut, crowded, ["segment"], "left", heaviest_keys(crowded, ["segment"], F.col("count")))
     block = F.pmod(F.xxhash64("fingerprint"), F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1)))
@@ -129,11 +158,12 @@ def _variants(blocks: DataFrame, segments: list[tuple[int, int]], bit: int) -> D
 
     Segments one bit apart have a 0 and a 1 there, so joining the two kinds finds each such pair once.
     """
-    width = F.lit([stop - start for start, stop in segments])[F.shiftright("segment", 32).cast("int")]
+    number = F.shiftright(F.col("segment") % (1 << _WILDCARD_AT), _NUMBER_AT).cast("int")
+    width = F.lit([stop - start for start, stop in segments])[number]
 
     def wildcard_at(place: Column) -> Column:
         cleared = F.col("segment") - F.call_function("shiftleft", F.lit(bit).cast("long"), place)
-        return cleared + (place + 1) * (1 << 40)
+        return cleared + (place + 1) * (1 << _WILDCARD_AT)
 
     places = F.filter(F.sequence(F.lit(0), width - 1), lambda place: F.getbit("segment", place) == bit)
     return blocks.withColumn("variant", F.explode(F.array_append(F.transform(places, wildcard_at), F.col("segment"))))

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -34,17 +34,30 @@ def test_a_fingerprint_is_the_majority_of_its_shingle_hashes(text):
     assert fingerprint_of(text.encode(), 4) % 2**64 == plain_fingerprint(text)
 
 
+def assert_links_are_exact(spark, values, distance, **options):
+    signed = np.array(values, np.uint64).view(np.int64).tolist()
+    distinct = small_table(spark, zip(signed), "fingerprint long")
+    links = [tuple(map(signed.index, link)) for link in rows_of(link_fingerprints(distinct, distance, **options))]
+    assert least_reachable(len(values), links) == least_reachable(len(values), close_pairs(values, distance))
+
+
+@pytest.mark.parametrize("guarded", [False, True])
 @pytest.mark.parametrize(("distance", "block_size"), [(0, 100), (3, 100), (4, 3), (4, 1_000), (7, 10)])
-def test_links_connect_exactly_what_all_close_pairs_connect(spark, distance, block_size):
+def test_links_connect_exactly_what_all_close_pairs_connect(spark, distance, block_size, guarded):
     choose, values = random.Random(distance), set()
     for centre in [0, 2**64 - 1, *(choose.getrandbits(64) for _ in range(150))]:
         for _ in range(300 if centre == 0 else 4):
             values.add(centre ^ sum(1 << bit for bit in choose.sample(range(64), choose.randrange(distance + 2))))
-    values = sorted(values)
-    signed = np.array(values, np.uint64).view(np.int64).tolist()
-    distinct = small_table(spark, zip(signed), "fingerprint long")
-    links = [tuple(map(signed.index, link)) for link in rows_of(link_fingerprints(distinct, distance, block_size))]
-    assert least_reachable(len(values), links) == least_reachable(len(values), close_pairs(values, distance))
+    assert_links_are_exact(spark, sorted(values), distance, block_size=block_size, guarded=guarded)
+
+
+@pytest.mark.parametrize("guarded", [False, True])
+def test_a_lone_pair_is_linked_wherever_its_differing_bits_lie(spark, guarded):
+    choose, values = random.Random(0), []
+    for pieces in combinations_with_replacement(range(9), 4):
+        bits = [7 * piece + bit for piece in set(pieces) for bit in choose.sample(range(7), pieces.count(piece))]
+        values += [centre := choose.getrandbits(64), centre ^ sum(1 << bit for bit in bits)]
+    assert_links_are_exact(spark, values, 4, guarded=guarded)
 
 
 def test_a_crowd_of_near_copies_gives_far_fewer_links_than_pairs(spark):
