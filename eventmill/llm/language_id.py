@@ -28,11 +28,15 @@ _TEXT_BYTES_AT_ONCE = 3 << 20
 
 @dataclass
 class LanguageModel:
-    """Per level (0 for words, else the n-gram length): the known features, and their log frequency by language."""
+    """Per level (0 for words, else the n-gram length): the known ``features``, and the ``entries`` of each.
+
+    An entry is a ``language`` that has the feature, and its ``gain`` in log frequency over one that has not.
+    Absent pairs take no room, so the model's size does not grow with the number of languages.
+    """
 
     languages: list[str]
     features: dict[int, pa.Array]
-    log_frequencies: dict[int, np.ndarray]
+    entries: dict[int, pa.ListArray]
 
     def identify(self, texts: pa.Array) -> list:
         """The likeliest language of each text and the confidence in it."""
@@ -53,13 +57,17 @@ class LanguageModel:
 
     def _score_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's score per language, and whether anything of it is known."""
-        scores, recognised = np.zeros((len(words), len(self.languages))), np.zeros(len(words), bool)
+        width = len(self.languages)
+        scores, recognised = np.zeros((len(words), width)), np.zeros(len(words), bool)
         for level in (_WORDS, *_GRAM_SIZES):
             pending = np.flatnonzero(~recognised)
             features, owners = _features(words.take(pending), level)
             rows = pc.index_in(features, self.features[level]).fill_null(-1).to_numpy()
             known = np.bincount(owners[rows >= 0], minlength=len(pending))
-            sums = arrays.segment_sums(self.log_frequencies[level][rows[rows >= 0]], known)
+            entries = self.entries[level].take(rows[rows >= 0])
+            language, gain = (field.to_numpy() for field in entries.flatten().flatten())
+            cells = np.repeat(owners[rows >= 0] * width, arrays.list_lengths(entries)) + language
+            sums = np.bincount(cells, gain, len(pending) * width).reshape(-1, width)
             scores[pending], recognised[pending] = sums / np.maximum(known, 1)[:, None], known > 0
         return scores, recognised
 
@@ -163,9 +171,10 @@ def _model_of(entries: pa.Table) -> LanguageModel:
     languages = pc.unique(entries["lang"]).sort()
     model = LanguageModel(languages.to_pylist(), {}, {})
     for level in (_WORDS, *_GRAM_SIZES):
-        own = entries.filter(pc.equal(entries["level"], level))
+        own = entries.filter(pc.equal(entries["level"], level)).sort_by("feature")
         features = own["feature"].combine_chunks().dictionary_encode()
-        table = np.full((len(features.dictionary), len(languages)), _UNSEEN, np.float32)
-        table[features.indices.to_numpy(), pc.index_in(own["lang"], languages).to_numpy()] = own["frequency"]
-        model.features[level], model.log_frequencies[level] = features.dictionary, np.log(table)
+        fields = [pc.index_in(own["lang"], languages).to_numpy(), np.log(own["frequency"].to_numpy() / _UNSEEN)]
+        pairs = pa.StructArray.from_arrays(fields, ["language", "gain"])
+        model.features[level] = features.dictionary
+        model.entries[level] = arrays.as_lists(pairs, np.bincount(features.indices.to_numpy()))
     return model

@@ -1,6 +1,7 @@
 """Language identification against its plain definition and on held-out documents. Short texts are made up."""
 
 import math
+import pickle
 import re
 from collections import Counter
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from eventmill.llm.documents import is_held_out, read_documents
 from eventmill.llm.language_id import fit_language_model, identify_languages, language_id
 from eventmill.sources.tables import small_table
-from tests.llm.support import by_id, docs_table
+from tests.llm.support import by_id, docs_table, prose
 from tests.support import read_rows, rows_of
 
 TRAINING = {
@@ -62,6 +63,14 @@ def test_texts_without_letters_or_in_an_unknown_script_score_zero(spark, model):
     assert rows_of(found) == [(0, "und", 0.0), (1, "und", 0.0), (2, "und", 0.0), (3, "de", 0.0)]
 
 
+def test_the_size_of_the_model_follows_its_entries_and_not_its_languages(spark):
+    rows = [(number, prose(number, 5, vocabulary=10**6), f"l{number}") for number in range(1_000)]
+    docs = small_table(spark, rows, "doc_id long, text string, lang string")
+    wide = fit_language_model(docs, max_features=200_000)
+    assert len(pickle.dumps(wide)) < 30 * 200_000
+    assert rows_of(identify_languages(docs, wide), "doc_id", "lang_pred") == [(doc, lang) for doc, _, lang in rows]
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, tmp_path):
     hidden = F.when(is_held_out(), "xx").otherwise(F.col("lang"))
     read_documents(spark, sample_dir).withColumn("lang", hidden).write.parquet(f"{tmp_path}/documents.parquet")
