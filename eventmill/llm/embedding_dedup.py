@@ -12,13 +12,13 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmill.errors import JobError
 from eventmill.llm import arrays, pruned_graph
-from eventmill.llm.documents import LAST_ID, id_of, share, with_component_ids
+from eventmill.llm.documents import LAST_ID, id_of, with_component_ids
 from eventmill.llm.vector_shards import apply_in_blocks, cluster_shards, unit_vectors, with_counts
 from eventmill.operators.components import merge_roots
 from eventmill.operators.joins import heaviest_keys, salted_join
@@ -27,10 +27,14 @@ from eventmill.sources.tables import read_table
 
 SHARD_SIZE = 2_000
 AUDIT_QUERIES = 2_000
+AUDIT_SHARE = 1 / 50
+AUDIT_LONE_LINKS = 1_000
 OVERLAPS = (2, 3, 5, 8)
 # Searches run in single precision and pass through points slightly out of range, which may lead to more matches.
 _SEARCH_MARGIN = 0.02
-_AUDIT_ROWS_AT_ONCE = 2_000
+_AUDIT_BLOCK = 8_000
+_AUDIT_QUERIES_AT_ONCE = 500
+_FEW_NEIGHBOURS = 4
 _IDENTITY = ["order", "check"]
 _EDGES = "node long, edges array<long>, leads array<struct<shard: long, seed: long>>"
 _FINDINGS = "node long, root long, n_links long, onward array<struct<shard: long, seed: long>>"
@@ -52,8 +56,9 @@ def embedding_groups(
     is at least ``min_cosine``. A vector that is null, empty, zero, or holds a null or non-finite value links with
     nothing, and vectors of different lengths do not link. A repeated row links with its repeats.
 
-    ``AUDIT_QUERIES`` vectors are compared with all rows by brute force. If the search found less than
-    ``min_recall`` of their links, it starts again with more overlap; if the widest overlap fails too, so does the job.
+    A sample that grows with the table is compared with all rows by brute force. The search must find ``min_recall``
+    of its links, separately for labels of each size and for vectors with one or few neighbours. Otherwise it starts
+    again with more overlap; if the widest overlap fails too, so does the job.
     """
     if not 0 < min_cosine < 1 or shard_size < 2 * OVERLAPS[-1]:
         raise ValueError(f"min_cosine must lie between 0 and 1, and shard_size be at least {2 * OVERLAPS[-1]}")
@@ -64,15 +69,17 @@ def embedding_groups(
         .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("own_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    truth = _true_links(points, min_cosine, shard_size)
     for overlap in OVERLAPS:
         placed = cluster_shards(points.select("node", "space", "order", "vector", "copies"), shard_size, overlap)
         findings = _search(_united_graph(placed, min_cosine), min_cosine)
         counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        if (recall := _audit(points, counts, min_cosine)) >= min_recall:
+        recall, weakest = _audit(truth, counts)
+        if weakest >= min_recall:
             break
-        log.warning("Recall is %.3f with each vector in %d shards", recall, overlap)
+        log.warning("Recall is %.3f with each vector in %d shards", weakest, overlap)
     else:
-        raise JobError(f"The search reached a recall of {recall:.3f}, not {min_recall}. Raise shard_size.")
+        raise JobError(f"The search reached a recall of {weakest:.3f}, not {min_recall}. Raise shard_size.")
 
     links = findings.where(F.col("node") != F.col("root")).selectExpr("root AS a", "node AS b")
     nodes = with_component_ids(points.drop("space", "vector"), links).join(counts, "node", "left")
@@ -213,37 +220,79 @@ def _range_searches(
         yield batch
 
 
-def _audit(points: DataFrame, counts: DataFrame, min_cosine: float) -> float:
-    """Recall on the audit queries: of all their links, or per query on average, whichever is worse.
+def _true_links(points: DataFrame, min_cosine: float, shard_size: int) -> DataFrame:
+    """The sampled points that have links, with exact counts of them and the ``weight`` of points each stands for.
 
-    Every found link is a true one, so comparing counts is enough. Without any true link the recall is 1.
+    Recall falls as a space grows, so each ``tier`` of spaces of similar size has its own sample: ``AUDIT_SHARE`` of
+    its points, and at least about ``AUDIT_QUERIES``. Isolated pairs are the easiest to miss, so the sample widens
+    until ``AUDIT_LONE_LINKS`` of its points have exactly one neighbour, or until it holds every point.
     """
-    sample = points.orderBy(F.xxhash64("order")).limit(AUDIT_QUERIES).select("node", "space", "vector").toArrow()
-    by_space = {
-        space: (sample["node"].to_numpy()[rows], unit_vectors(sample.take(rows))) for space, rows in _spaces(sample)
-    }
-    queries = share(points.sparkSession, by_space)
-
-    def count_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {space: np.zeros(len(nodes), np.int64) for space, (nodes, _) in queries.value.items()}
-        for batch in batches:
-            for space, rows in _spaces(batch):
-                if space in totals:
-                    nodes, vectors = queries.value[space]
-                    for start in range(0, len(rows), _AUDIT_ROWS_AT_ONCE):
-                        block = batch.take(rows[start : start + _AUDIT_ROWS_AT_ONCE])
-                        others = nodes[:, None] != block["node"].to_numpy()
-                        linked = others & (vectors @ unit_vectors(block).T >= min_cosine)
-                        totals[space] += linked @ block["copies"].to_numpy()
-        for space, total in totals.items():
-            yield pa.RecordBatch.from_pydict({"node": queries.value[space][0], "exact": total}).filter(total > 0)
-
-    partial = points.select("node", "space", "vector", "copies").mapInArrow(count_exactly, "node long, exact long")
-    exact = partial.groupBy("node").agg(F.sum("exact").alias("exact")).join(counts, "node", "left").fillna(0)
-    recall = F.least(F.sum("n_links") / F.sum("exact"), F.avg(F.col("n_links") / F.col("exact")), F.lit(1.0))
-    return exact.agg(F.round(recall, 9)).first()[0]
-
-
-def _spaces(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    spaces = pd.Series(rows["space"].to_numpy())
-    return iter(spaces.groupby(spaces).indices.items())
+    tiers = F.ceil(F.log(4.0, F.ceil(F.col("count") / shard_size)))
+    sizes = materialize(points.groupBy("space").count().withColumn("tier", tiers))
+    hot = heaviest_keys(sizes, ["space"], F.col("count"))
+    sized = salted_join(points.select("node", "space", "order", "vector", "copies"), sizes, ["space"], hot=hot)
+    samples = []
+    for tier, total in sizes.groupBy("tier").agg(F.sum("count")).collect() or [(0, 1)]:
+        parts, n_lone, covered, wanted = [], 0, 0.0, min(1.0, max(AUDIT_SHARE, AUDIT_QUERIES / total))
+        while covered < 1 and n_lone < AUDIT_LONE_LINKS:
+            parts.append(materialize(_count_exactly(sized.where(F.col("tier") == tier), covered, wanted, min_cosine)))
+            n_lone += parts[-1].where(F.col("neighbours") == 1).count()
+            covered, wanted = wanted, min(1.0, 8 * wanted)
+        samples += [part.withColumns({"tier": F.lit(tier), "weight": F.lit(1 / covered)}) for part in parts]
+    return reduce(DataFrame.union, samples)
+
+
+def _count_exactly(points: DataFrame, low: float, high: float, min_cosine: float) -> DataFrame:
+    """The ``neighbours`` and ``exact`` links of the points whose hash, as a fraction, is from ``low`` up to ``high``.
+
+    Each block of these queries meets each block of their space, so no task holds more than two blocks at a time.
+    """
+
+    def dealt(count: Column) -> tuple[Column, Column]:
+        blocks = F.ceil(count / _AUDIT_BLOCK)
+        return F.pmod("order", blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    (own_query, every_query), (own_row, every_row) = dealt(F.col("count") * (high - low)), dealt(F.col("count"))
+    draw = F.pmod(F.xxhash64("order"), F.lit(1 << 52)) / (1 << 52)
+    columns = ["node", "space", "vector", "copies"]
+    queries = points.where((draw >= low) & (draw < high)).select(*columns, own_query.alias("x"), every_row.alias("y"))
+    rows = points.select(*columns, every_query.alias("x"), own_row.alias("y"))
+    tiles = queries.withColumn("asks", F.lit(True)).union(rows.withColumn("asks", F.lit(False)))
+    partial = tiles.groupBy("space", "x", "y").applyInArrow(
+        lambda tile: _count_tile(tile, min_cosine), "node long, neighbours long, exact long"
+    )
+    return partial.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("neighbours", "exact")))
+
+
+def _count_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """Per query of a tile with matches, how many other points of the tile it matches, and how many rows they are."""
+    asks = tile["asks"].to_numpy()
+    queries, rows = tile.filter(asks), tile.filter(~asks)
+    nodes, (neighbours, exact) = queries["node"].to_numpy(), np.zeros((2, len(queries)), np.int64)
+    if len(queries) and len(rows):
+        asked, vectors = unit_vectors(queries), unit_vectors(rows)
+        others, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        for start in range(0, len(queries), _AUDIT_QUERIES_AT_ONCE):
+            some = slice(start, start + _AUDIT_QUERIES_AT_ONCE)
+            linked = (nodes[some, None] != others) & (asked[some] @ vectors.T >= min_cosine)
+            neighbours[some], exact[some] = linked.sum(axis=1), np.einsum("qr,r->q", linked, copies)
+    return pa.table({"node": nodes, "neighbours": neighbours, "exact": exact}).filter(neighbours > 0)
+
+
+def _audit(truth: DataFrame, counts: DataFrame) -> tuple[float, float]:
+    """The overall recall, and the weakest one of any tier's points with one, few or any number of neighbours.
+
+    Each is that of all links or of the average point, whichever is worse. Every found link is a true one, so
+    comparing counts is enough. ``truth`` is empty only if all pairs were compared and none links: the recall is 1.
+    """
+    judged, weight = truth.join(counts, "node", "left").fillna(0), F.col("weight")
+    of_links = F.sum(weight * F.col("n_links")) / F.sum(weight * F.col("exact"))
+    of_points = F.sum(weight * F.col("n_links") / F.col("exact")) / F.sum(weight)
+    recalls = (
+        judged.withColumn("at_most", F.explode(F.lit([1.0, float(_FEW_NEIGHBOURS), float("inf")])))
+        .where(F.col("neighbours") <= F.col("at_most"))
+        .groupingSets([["at_most", "tier"], ["at_most"]], "at_most", "tier")
+        .agg(F.round(F.least(of_links, of_points), 9))
+    )
+    by_group = {(at_most, tier): recall for at_most, tier, recall in recalls.collect()}
+    return by_group.get((float("inf"), None), 1.0), min(by_group.values(), default=1.0)

@@ -92,3 +92,36 @@ def test_a_failed_audit_fails_the_job(spark, monkeypatch):
     rows = [(number, vector, 1) for number, vector in enumerate(planted_vectors()[:1_200].tolist())]
     with pytest.raises(JobError, match="recall"):
         embedding_groups(small_table(spark, rows, COLUMNS), shard_size=200)
+
+
+def test_a_sample_without_links_is_widened(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "AUDIT_QUERIES", 2)
+    monkeypatch.setattr(embedding_dedup, "OVERLAPS", (1, 5))
+    numbers = np.random.default_rng(1)
+    base = unit(numbers.normal(size=(900, 32)))
+    vectors = np.vstack([base, turned(numbers, base[:15], 0.9301)])
+    rows = [(number, vector, 1) for number, vector in enumerate(vectors.tolist())]
+    found = embedding_groups(small_table(spark, rows, COLUMNS), shard_size=200)
+    assert rows_of(found.where("NOT kept"), "vec_id", "component_id") == [(900 + pair, pair) for pair in range(15)]
+
+
+def test_a_well_found_clump_does_not_hide_lost_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "OVERLAPS", (1,))
+    numbers = np.random.default_rng(1)
+    base = unit(numbers.normal(size=(600, 32)))
+    clumps = turned(numbers, base[-50:].repeat(12, axis=0), 0.99999)
+    vectors = np.vstack([base, turned(numbers, base[:15], 0.9301), clumps])
+    rows = [(number, vector, 1) for number, vector in enumerate(vectors.tolist())]
+    with pytest.raises(JobError, match="recall"):
+        embedding_groups(small_table(spark, rows, COLUMNS), shard_size=200)
+
+
+def test_the_audit_counts_each_link_once_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "AUDIT_QUERIES", 200)
+    monkeypatch.setattr(embedding_dedup, "_AUDIT_BLOCK", 300)
+    vectors = planted_vectors()
+    table = small_table(spark, list(enumerate(vectors.tolist())), "node long, vector array<double>")
+    points = table.selectExpr("*", "0L AS space", "xxhash64(node) AS order", "2L AS copies")
+    exact = ((vectors @ vectors.T >= 0.93).sum(axis=1) - 1).tolist()
+    found = rows_of(embedding_dedup._true_links(points, 0.93, 200), "node", "neighbours", "exact")
+    assert found == [(node, count, 2 * count) for node, count in enumerate(exact) if count]
