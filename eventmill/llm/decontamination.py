@@ -82,7 +82,7 @@ def find_leaks(
     items = materialize(_item_windows(benchmark, window))
     sizes = [row.size for row in items.select("size").distinct().collect()] or [window]
     texts = _with_template(keyed(docs, text_or_empty().alias("text"))).withColumn("size", F.explode(F.lit(sizes)))
-    windows = _windows(texts, KEY, window).drop("size", "template")
+    windows = _hashed(_windows(texts, KEY, window)).drop("size", "wordy", "template")
     hits = materialize(_possible_hits(windows, items))
     alignments = _alignments(salted_join(hits, items, ["window_hash"]))
 
@@ -146,10 +146,7 @@ def _is_slot(code: Column) -> Column:
 
 
 def _windows(texts: DataFrame, ids: Sequence[str], longest: int) -> DataFrame:
-    """Every ``size`` consecutive tokens, with the position ``at`` which they start and their ``window_hash``.
-
-    A window that is mostly slots, such as a row of figures, would match anything. It is hashed by its values.
-    """
+    """Every ``size`` consecutive tokens, with the position ``at`` which they start. ``wordy`` ones are not mostly slots."""
     at, size = F.col("at"), F.col("size")
     starts = F.sequence(F.lit(0), F.greatest(F.size("template") - size, F.lit(0)))
     slots = reduce(
@@ -157,14 +154,23 @@ def _windows(texts: DataFrame, ids: Sequence[str], longest: int) -> DataFrame:
         (F.when((size > step) & _is_slot(F.get("template", at + step)), 1).otherwise(0) for step in range(longest)),
     )
     template, values = F.slice("template", at + 1, size), F.slice("values", at + 1, size)
-    window_hash = F.when(size - slots >= 3, F.xxhash64(template)).otherwise(F.xxhash64(values))
     return (
         texts.withColumn("at", F.explode(starts))
         .where(at + size <= F.size("template"))
-        .select(*ids, at, size, window_hash.alias("window_hash"), template.alias("template"), values.alias("values"))
+        .select(*ids, at, size, (size - slots >= 3).alias("wordy"), template.alias("template"), values.alias("values"))
     )
 
 
+def _hashed(windows: DataFrame) -> DataFrame:
+    """Each window under the ``window_hash`` of its values, which no capital changes, and under that of its template.
+
+    The template of a window that is mostly slots, such as a row of figures, would match anything and gets no hash.
+    """
+    by_values, by_template = F.xxhash64("values"), F.xxhash64("template")
+    hashes = F.when(F.col("wordy"), F.array(by_values, by_template)).otherwise(F.array(by_values))
+    return windows.withColumn("window_hash", F.explode(hashes))
+
+
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of each distinct item, as written and in lower case, which is how a copy without capitals reads."""
     distinct = benchmark.groupBy(text_or_empty().alias("text")).agg(F.min("item_id").alias("id"))
@@ -176,7 +182,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         {"item": F.struct("id", "hash", "n_tokens"), "size": F.least("n_tokens", F.lit(window))}
     )
     renamed = {name: f"item_{name}" for name in ("at", "template", "values")}
-    return _windows(items, ["item"], window).withColumnsRenamed(renamed).distinct()
+    return _hashed(_windows(items, ["item"], window)).withColumnsRenamed(renamed).distinct()
 
 
 def _possible_hits(windows: DataFrame, items: DataFrame) -> DataFrame:

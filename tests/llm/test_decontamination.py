@@ -66,3 +66,11 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, sample_
     result = benchmark_contamination(spark, sample_dir)
     assert rows_of(result, "doc_id", "item_ids") == expected and any(found for _, found in expected)
     assert_no_python([*stored_plans, final_plan(result)])
+
+
+def test_a_copy_is_found_in_any_capitalisation(spark):
+    copies = ["Which river runs below the moor?", "Which River Runs Below The Moor", ORIGINAL.title()]
+    docs = docs_table(spark, [f"{prose(1, 20)} {copy} {prose(2, 20)}" for copy in copies])
+    flagged = flag_contaminated(docs, small_table(spark, ITEMS, "item_id long, text string"))
+    expected = [(0, [3], 1.0, False), (1, [3], 1.0, False), (2, [1], 1.0, False)]
+    assert rows_of(flagged, "doc_id", "item_ids", "coverage", "reparameterised") == expected
