@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.llm.documents import KEY, id_of, keyed, read_documents, text_or_empty
-from eventmill.operators.joins import salted_join
+from eventmill.operators.joins import rows_with_keys, salted_join
 from eventmill.scratch import materialize
 from eventmill.sources.tables import read_table
 
@@ -76,6 +76,7 @@ def find_leaks(
     word for word, or as a template whose slots are filled consistently. A shorter item must match whole, and one
     under ``MIN_ITEM_TOKENS`` tokens, null included, is too common a phrase to match anything. Items with equal
     text are reported under their least id. ``reparameterised`` says that some slot holds another value.
+    A window that is mostly slots counts as a template only in line with a matching one that is not.
     """
     if window < MIN_ITEM_TOKENS:
         raise ValueError(f"window must be at least {MIN_ITEM_TOKENS}")
@@ -84,12 +85,17 @@ def find_leaks(
     texts = _with_template(keyed(docs, text_or_empty().alias("text"))).withColumn("size", F.explode(F.lit(sizes)))
     windows = _hashed(_windows(texts, KEY, window)).drop("size", "wordy", "template")
     hits = materialize(_possible_hits(windows, items))
-    alignments = _alignments(salted_join(hits, items, ["window_hash"]))
+    matches = salted_join(hits, items, ["window_hash"]).withColumn("extension", F.lit(False))
+    alignments = _alignments(_extended(matches, docs, items, window))
 
     def count_places(places: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(places))))
 
-    accepted = F.when(_is_consistent(F.col("bindings")), F.col("places")).otherwise(F.col("verbatim_places"))
+    accepted = (
+        F.when(_is_consistent(F.col("extended_bindings")), F.col("extended_places"))
+        .when(_is_consistent(F.col("bindings")), F.col("places"))
+        .otherwise(F.col("verbatim_places"))
+    )
     return (
         alignments.groupBy(*KEY, "item")
         .agg(count_places(accepted).alias("n_matched"), count_places(F.col("verbatim_places")).alias("n_verbatim"))
@@ -197,6 +203,25 @@ def _possible_hits(windows: DataFrame, items: DataFrame) -> DataFrame:
     return probed.where(bits.bitwiseAND(F.bitwise_not("bits")) == 0).select(*windows.columns)
 
 
+def _extended(matches: DataFrame, docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """``matches``, and as their ``extension`` the slot-heavy windows whose templates agree in line with a wordy match.
+
+    These are looked up by document and position, so rows of figures are never compared with each other at large.
+    """
+    dense = items.where(~F.col("wordy") & (F.col("size") == window))
+    if dense.isEmpty():
+        return matches
+    lines = matches.where("wordy").select(*KEY, "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    wanted = materialize(salted_join(materialize(lines), dense, ["item"]))
+    if wanted.isEmpty():
+        return matches
+    texts = rows_with_keys(keyed(docs, text_or_empty().alias("text")), wanted.select(*KEY)).distinct()
+    windows = _windows(_with_template(texts).withColumn("size", F.lit(window)), KEY, window).drop("size", "wordy")
+    expected = wanted.withColumns({"at": F.col("item_at") + F.col("shift"), "template": F.col("item_template")})
+    found = expected.join(windows, [*KEY, "at", "template"]).withColumn("extension", F.lit(True))
+    return matches.union(found.select(*matches.columns))
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per document, item and distance between the two: the item's matched places and how its slots are filled."""
     places = F.sequence("item_at", F.col("item_at") + F.col("size") - 1)
@@ -207,9 +232,11 @@ def _alignments(hits: DataFrame) -> DataFrame:
         return F.array_distinct(F.flatten(F.collect_set(lists)))
 
     return hits.groupBy(*KEY, "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        union(places).alias("places"),
+        union(places).alias("extended_places"),
+        union(F.when(~F.col("extension"), places)).alias("places"),
         union(F.when(F.col("values") == F.col("item_values"), places)).alias("verbatim_places"),
-        union(bindings).alias("bindings"),
+        union(bindings).alias("extended_bindings"),
+        union(F.when(~F.col("extension"), bindings)).alias("bindings"),
     )
 
 

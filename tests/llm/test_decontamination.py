@@ -74,3 +74,20 @@ def test_a_copy_is_found_in_any_capitalisation(spark):
     flagged = flag_contaminated(docs, small_table(spark, ITEMS, "item_id long, text string"))
     expected = [(0, [3], 1.0, False), (1, [3], 1.0, False), (2, [1], 1.0, False)]
     assert rows_of(flagged, "doc_id", "item_ids", "coverage", "reparameterised") == expected
+
+
+def test_a_match_extends_through_stretches_dense_in_numbers(spark):
+    weights = "{} has {} kg, {} has {} kg, {} has {} kg. What is the total?"
+    scores = "add up all the points that {} scored in the games of last spring and early summer: {}"
+    items = [(1, weights.format("Tom", 5, "Ann", 7, "Bob", 9)), (2, scores.format("Tom", "1 2 3 4 5 6 7 8 8"))]
+    texts = [
+        weights.format("Joe", 2, "Sue", 3, "Max", 4),
+        weights.format("Joe", 2, "Joe", 3, "Max", 4),
+        "Joe has 2 kg, Sue has 3 kg, Max has 4 kg.",
+        scores.format("Joe", "11 12 13 14 15 16 17 18 19"),
+    ]
+    docs = docs_table(spark, [f"{prose(1, 20)} {text} {prose(2, 20)}" for text in texts])
+    benchmark = small_table(spark, items, "item_id long, text string")
+    found = rows_of(flag_contaminated(docs, benchmark), "doc_id", "item_ids", "coverage", "reparameterised")
+    assert found == [(0, [1], 1.0, True), (1, [], 0.0, False), (2, [], 0.0, False), (3, [2], 22 / 26, True)]
+    assert rows_of(decontamination.drop_contaminated(docs, benchmark), "doc_id") == [(1,), (2,)]
