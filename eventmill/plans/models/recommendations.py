@@ -14,9 +14,6 @@ from eventmill.sources.tables import read_app_events
 # A rate seen among few users is pulled towards the overall one, as if this many average users were added.
 _PRIOR_USERS = 10
 
-# The model keeps each opening path's strongest effects. Every other path is still ranked, at its overall rate.
-_EFFECTS_PER_CUE = 200
-
 
 def path_histories(events: DataFrame) -> DataFrame:
     """Per user with completions: the ``opening`` paths of the earliest, and those ``adopted`` if they ``returned``.
@@ -70,15 +67,14 @@ def cue_effects(profiles: DataFrame, rates: DataFrame) -> DataFrame:
     )
     rated = together.join(rates.drop("openers"), "path").join(rates.selectExpr("path AS cue", "openers"), "cue")
     given_cue = F.expr(f"(have - had + {_PRIOR_USERS} * rate) / (openers - had + {_PRIOR_USERS})")
-    effects = rated.select("cue", "path", "rate", (given_cue - F.col("rate")).alias("shift"))
-    return top_per_group(effects, ["cue"], [F.abs("shift").desc(), "path"], _EFFECTS_PER_CUE).drop("place")
+    return rated.select("cue", "path", "rate", (given_cue - F.col("rate")).alias("shift"))
 
 
 def suggest_paths(events: DataFrame, count: int = 3) -> DataFrame:
     """Per user with completions, the ``count`` paths they lack and are most likely to adopt, by ``place``.
 
     Users with equal histories are scored once. Their candidates are the paths that their cues affect, and enough
-    of the most adopted paths overall to leave ``count`` that they lack.
+    of the most adopted paths overall to leave ``count`` that they lack and that no cue of theirs lowers.
     """
     profile = F.md5(F.to_json(F.struct("opening", "adopted", "returned")))
     histories = materialize(path_histories(events).withColumn("profile", profile))
@@ -86,10 +82,12 @@ def suggest_paths(events: DataFrame, count: int = 3) -> DataFrame:
     profiles = materialize(profiles.withColumn("known", F.concat("opening", "adopted")))
     rates = materialize(with_position(adoption_rates(profiles), keys=[], order=[F.desc("rate"), "path"]))
 
-    positions = F.explode(F.sequence(F.lit(1).cast("long"), F.size("known") + count))
-    popular = salted_join(profiles.select("profile", positions.alias("position")), rates, ["position"])
     cues = profiles.select("profile", F.explode("opening").alias("cue"))
     cued = salted_join(cues, cue_effects(profiles, rates), ["cue"])
+    lowered = cued.where(F.col("shift") < 0).groupBy("profile").agg(F.count_distinct("path").alias("lowered"))
+    positions = F.explode(F.sequence(F.lit(1).cast("long"), F.size("known") + F.zeroifnull("lowered") + count))
+    wanted = profiles.join(lowered, "profile", "left").select("profile", positions.alias("position"))
+    popular = salted_join(materialize(wanted), rates, ["position"])
     scores = (
         popular.selectExpr("profile", "path", "rate", "0D AS shift")
         .unionByName(cued.select("profile", "path", "rate", "shift"))

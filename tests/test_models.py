@@ -14,7 +14,17 @@ from eventmill.plans.features.deduplicated import DEDUPLICATED_FEATURES_SQL
 from eventmill.plans.models import coefficients, first_day, recommendations, segments
 from eventmill.plans.models.holdout import HELD_OUT_ENDINGS, is_held_out
 from eventmill.sources.tables import read_app_events
-from tests.support import assert_matches_sql, assert_same_rows, paths_in, read_events, rows_of, run_sql
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    assert_same_rows,
+    event,
+    events_table,
+    paths_in,
+    read_events,
+    rows_of,
+    run_sql,
+)
 
 LABELS = f"""
 SELECT distinct_id, right(distinct_id, 1) IN {HELD_OUT_ENDINGS} AS held_out,
@@ -120,3 +130,27 @@ def test_suggestions_beat_the_most_popular_paths(spark, large_dir):
     baseline = sum(len(set([p for p in popular if p not in visible[user]][:3]) & hidden[user]) for user in visible)
     hits = sum(path in hidden[user] for user, _, path in rows_of(recommendations.recommend_paths(spark, large_dir)))
     assert hits > 1.1 * baseline
+
+
+def suggested_after(spark, opening, histories):
+    """The suggestions for a new user, learned from made-up users with these opening and adopted paths."""
+    events = [event(COMPLETION, "new", paths_completed=opening)]
+    for number, (opened, adopted) in enumerate(histories):
+        events.append(event(COMPLETION, f"{number}-z", paths_completed=opened))
+        events.append(event(COMPLETION, f"{number}-z", at=NOON.replace(hour=13), paths_completed=adopted))
+    suggestions = recommendations.suggest_paths(events_table(spark, events))
+    return [path for user, _, path in rows_of(suggestions) if user == "new"]
+
+
+def test_moderate_shifts_add_up_behind_hundreds_of_larger_ones(spark):
+    histories = [(["other"], [])] * 20
+    for cue in "ab":
+        own = [f"{cue}{number}" for number in range(210)]
+        histories += [([cue], own), *[([cue], [*own, "shared"])] * 2]
+    assert suggested_after(spark, ["a", "b"], histories)[0] == "path_shared"
+
+
+def test_an_unaffected_path_outranks_popular_ones_that_a_cue_lowers(spark):
+    popular = ["p", "q", "r", "s"]
+    histories = [(["other"], [*popular, "steady"])] * 10 + [(["a"], [])] * 10 + [(["a"], popular)]
+    assert suggested_after(spark, ["a"], histories) == ["path_steady", "path_p", "path_q"]
