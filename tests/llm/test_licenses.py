@@ -66,3 +66,15 @@ def test_the_query_finds_what_a_plain_search_finds(spark, sample_dir):
     texts = {row["doc_id"]: " ".join(row["text"].lower().split()) for row in read_rows(sample_dir, "documents")}
     expected = {(doc, name) for doc, text in texts.items() for name, notice in notices.items() if notice in text}
     assert set(rows_of(license_scan(spark, sample_dir).selectExpr("doc_id", "explode(matches.license)"))) == expected
+
+
+def test_the_span_of_a_whole_licence_includes_its_disclaimer():
+    whole = f"""{TEMPLATES[0].text.strip()}
+    The software is provided "as is", without warranty of any kind, express or implied, including but not limited to
+    the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall the
+    authors or copyright holders be liable for any claim, damages or other liability, whether in an action of
+    contract, tort or otherwise, arising from, out of or in connection with the software or the use or other dealings
+    in the software"""
+    text = f"{prose(1, 20)}\n{whole}.\n{prose(2, 20)}"
+    [[(name, coverage, start, stop, _)]] = scan(text)
+    assert (name, coverage, text[start:stop]) == ("MIT", 1.0, whole)
