@@ -36,7 +36,7 @@ def gate_daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recent or archived download: the required columns it lacks, and the export it gave if it is current."""
     settings = Settings.under(new_folder(spark, "workspace"), require_columns=True)
     lines = read_export_lines(spark, data_dir).unionByName(read_table(spark, data_dir, "archive_lines"))
-    stage_lines(lines, settings.landing)
+    stage_lines(lines, settings.landing, compressed=True)
     return export_passed_runs(spark, settings)
 
 

@@ -17,10 +17,10 @@ from eventmill.events import (
     is_type,
     of_type,
 )
-from eventmill.functions.clock import parse_clock_text, parse_clock_text_sql, time_slot
+from eventmill.functions.clock import hours_between, parse_clock_text, parse_clock_text_sql, time_slot
 from eventmill.functions.encoders import NO_PATH, STANDARD_PATHS, mask_indicators, path_mask
 from eventmill.functions.ordering import sort_key
-from eventmill.operators.joins import MAX_SALTS, join_on
+from eventmill.operators.joins import MAX_SALTS, hot_keys, join_on
 from eventmill.plans.features.conversations import encode_values, export_layout_sql, is_exported
 from eventmill.plans.features.timing import gap_sql, hour_summary, pause_before_hour
 from eventmill.scratch import materialize, new_folder
@@ -59,12 +59,28 @@ def reduce_facts(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*CONVERSATION_KEY).agg(*earliest, F.bit_or("path_mask").alias("path_mask"))
 
 
-def candidate_rows(facts: DataFrame) -> DataFrame:
-    """A feature row for each started conversation of a user with a first start, and whether it is ``exported``.
+def _starts_by_user(facts: DataFrame) -> DataFrame:
+    """The starts among reduced ``facts``, each with its user's ``first_start`` and ``num_convo``, and its ``pause``."""
+    user = Window.partitionBy("distinct_id").orderBy("started_at", "conversation_id")
+    history = user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        facts.withColumn("started_at", parse_clock_text("start.conversation_started_at"))
+        .withColumns(
+            {
+                "first_start": F.min("first_start").over(history),
+                "num_convo": F.count("start").over(history),
+                "pause": hours_between(F.lag("started_at").over(user), "started_at"),
+            }
+        )
+        .where(has("start", "first_start"))
+    )
+
+
+def _starts_by_hour(facts: DataFrame) -> DataFrame:
+    """``_starts_by_user`` for users too busy for one task. ``facts`` should be stored, since it is read twice.
 
     What a row needs from the rest of its user's history is worked out on one summary per user and clock hour, and
-    joined back on both. The hour thus splits a busy user over many tasks. ``facts`` must be reduced, and stored,
-    since it is read twice.
+    joined back on both. The hour thus splits a busy user over many tasks.
     """
     slot = ["distinct_id", "hour", "salt"]
     slotted = (
@@ -88,7 +104,21 @@ def candidate_rows(facts: DataFrame) -> DataFrame:
         .where(has("first_start"))
     )
     pause = F.when(F.col("conversation_id") == F.col("opener"), F.col("pause"))
-    merged = join_on(slotted.where(has("start")).drop("first_start"), summaries, slot).select(
+    starts = join_on(slotted.where(has("start")).drop("first_start"), summaries, slot)
+    return starts.withColumn("pause", pause).drop("hour", "salt", "opener")
+
+
+def candidate_rows(facts: DataFrame) -> DataFrame:
+    """A feature row for each started conversation of a user with a first start, and whether it is ``exported``.
+
+    ``facts`` need not be reduced, but should be cheap to read again. One shuffle by user serves both to reduce and
+    to combine them. Only the busiest users take the further shuffles that spread them over many tasks.
+    """
+    busy = F.broadcast(materialize(hot_keys(facts, USER_KEY)))
+    ordinary_facts = reduce_facts(facts.join(busy, "distinct_id", "left_anti").repartition("distinct_id"))
+    busy_facts = materialize(reduce_facts(facts.join(busy, "distinct_id", "left_semi")))
+    starts = _starts_by_user(ordinary_facts).unionByName(_starts_by_hour(busy_facts))
+    merged = starts.select(
         "distinct_id",
         F.col("conversation_id").alias("conversationid"),
         F.col("start.app_version").alias("app_versionconsta"),
@@ -99,7 +129,7 @@ def candidate_rows(facts: DataFrame) -> DataFrame:
         F.col("subscription.frequency").alias("frequencysubcon"),
         F.coalesce("path_mask", F.lit(1 << STANDARD_PATHS.index(NO_PATH))).alias("path_mask"),
         "num_convo",
-        F.when(has("hour"), F.coalesce(pause, F.lit(0))).alias("hours_since_last"),
+        F.when(has("started_at"), F.coalesce("pause", F.lit(0))).alias("hours_since_last"),
     )
     return (
         merged.withColumn("exported", is_exported())
@@ -110,12 +140,13 @@ def candidate_rows(facts: DataFrame) -> DataFrame:
 
 def build_feature_table(events: DataFrame) -> DataFrame:
     """One row of export columns per conversation, over the whole of ``events``."""
-    facts = materialize(reduce_facts(event_facts(events)))
-    return candidate_rows(facts).where("exported").drop("exported")
+    return candidate_rows(event_facts(events)).where("exported").drop("exported")
 
 
 def require_unique_conversations(features: DataFrame) -> None:
-    """Fail if a user and conversation occur more than once."""
+    """Fail if a user and conversation occur more than once. The long keys are shuffled only if a hash repeats."""
+    if features.groupBy(F.xxhash64(*FEATURE_KEY)).count().where(F.col("count") > 1).isEmpty():
+        return
     if repeated := features.groupBy(*FEATURE_KEY).count().where(F.col("count") > 1).first():
         raise DuplicateFeatureRows(
             f"Conversation {repeated.conversationid} of user {repeated.distinct_id} has {repeated['count']} rows."

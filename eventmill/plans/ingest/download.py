@@ -32,7 +32,7 @@ def fetch_events(
 def download_run(spark: SparkSession, transport: Transport, credential: str, run: Run, landing: str) -> None:
     """Fetch the five event types of the run's day and land them unparsed, beside the day's earlier runs."""
     lines = fetch_lines(spark, transport, credential, run.export_day, run.export_day, EVENT_TYPES)
-    stage_lines(lines.withColumn("run_id", F.lit(run.run_id)), landing)
+    stage_lines(lines.withColumn("run_id", F.lit(run.run_id)), landing, compressed=True)
 
 
 def replay_transport(spark: SparkSession, landing: str) -> FileTransport:

@@ -19,6 +19,7 @@ from eventmill.plans.features.deduplicated import build_feature_table, write_fea
 from eventmill.plans.ingest.event_store import merge_lines, open_event_table
 from eventmill.plans.ingest.staging import land_export_lines
 from eventmill.scratch import materialize, new_folder
+from eventmill.session import SMALL_SPLIT_BYTES, with_small_splits
 from eventmill.settings import Settings
 from eventmill.sources import exports, files, landing
 from eventmill.sources.ndjson import only_properties, parse_lines
@@ -66,6 +67,9 @@ def workspace_stores(spark: SparkSession, settings: Settings) -> list[Store]:
     def lines(folder: str) -> list[DataFrame]:
         return [landing.read_all_runs(spark, folder)]
 
+    def line_writer(folder: str, rows: DataFrame) -> DataFrameWriter:
+        return landing.line_writer(rows, compressed=landing.has_compressed_runs(spark, folder))
+
     def days(folder: str) -> list[DataFrame]:
         files.require_own_output(spark, folder)
         groups = exports.days_by_header(exports.daily_headers(spark, folder))
@@ -78,7 +82,7 @@ def workspace_stores(spark: SparkSession, settings: Settings) -> list[Store]:
     by_run = ["export_day", "run_id"]
     landed, daily = (settings.landing, settings.quarantine), (settings.exports, *settings.destinations.values())
     return [
-        *(Store(folder, lines, landing.line_writer, by_run, _with_line_user) for folder in landed),
+        *(Store(folder, lines, partial(line_writer, folder), by_run, _with_line_user) for folder in landed),
         *(Store(folder, days, exports.csv_writer, ["day"]) for folder in daily),
         *(Store(folder, history, exports.csv_writer) for folder in files.editions(spark, settings.history)),
     ]
@@ -107,10 +111,14 @@ def erase_from(spark: SparkSession, stores: Sequence[Store], requests: str | Dat
     """Remove the rows of one user id, or of every ``distinct_id`` in a table. Nothing else may write meanwhile."""
     if isinstance(requests, str):
         requests = small_table(spark, [[requests]], "distinct_id string")
-    users = materialize(_with_row_user(requests).select("_user").where(F.col("_user").isNotNull()).distinct())
+    users = _requested_users(requests)
     run_together(spark, [partial(_erase_store, store, users) for store in stores])
 
 
+def _requested_users(requests: DataFrame) -> DataFrame:
+    return materialize(_with_row_user(requests).select("_user").where(F.col("_user").isNotNull()).distinct())
+
+
 def _erase_store(store: Store, users: DataFrame) -> None:
     spark, journal = users.sparkSession, files.beside(store.folder, "journal")
     _apply_journal(spark, store, journal)
@@ -121,7 +129,8 @@ def _erase_store(store: Store, users: DataFrame) -> None:
         tally = marked.groupBy(partition.alias("path")).agg(F.avg(F.col("_erased").cast("int")).alias("share"))
         touched = tally.where(F.col("share") > 0).collect()
         if thinned := [row.path for row in touched if row.share < 1]:
-            write_table(marked.where(partition.isin(thinned) & ~F.col("_erased")).drop("_user", "_erased"), journal)
+            kept = marked.where(partition.isin(thinned) & ~F.col("_erased")).drop("_user", "_erased")
+            parquet_writer(kept).option("parquet.block.size", SMALL_SPLIT_BYTES).save(journal)
             files.publish_text(spark, f"{journal}/{_PENDING}", "")
             _apply_journal(spark, store, journal)
         for path in (row.path for row in touched if row.share == 1):
@@ -132,7 +141,7 @@ def _erase_store(store: Store, users: DataFrame) -> None:
 def _apply_journal(spark: SparkSession, store: Store, journal: str) -> None:
     """Write a pending journal's partitions over the store's, then empty the journal, which is a copy of them."""
     if files.exists(spark, f"{journal}/{_PENDING}"):
-        _overwrite(store, spark.read.parquet(journal), store.folder, store.partition_by)
+        _overwrite(store, with_small_splits(spark).read.parquet(journal), store.folder, store.partition_by)
         files.move(spark, f"{journal}/{_PENDING}", f"{journal}/{_APPLIED}")
     if files.exists(spark, journal):
         write_table(spark.range(0), journal)
@@ -150,18 +159,19 @@ def _census(rows: DataFrame, users: DataFrame) -> DataFrame:
     with_user = _with_line_user if "line_text" in rows.columns else _with_row_user
     per_user = with_user(rows).groupBy(day.alias("day"), "_user").count()
     return (
-        per_user.join(users.withColumn("_erased", F.lit(True)), "_user", "left")
+        marked_by_keys(per_user, users, "_erased")
         .groupBy("day")
-        .agg(F.sum("count").alias("rows"), F.count("_user").alias("users"), F.count("_erased").alias("erased"))
+        .agg(F.sum("count").alias("rows"), F.count("_user").alias("users"), F.count_if("_erased").alias("erased"))
     )
 
 
 def erase_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill six stores, erase the users of ``erasure_requests`` from them, and report what went and what remains."""
+    caller, spark = spark, with_small_splits(spark)
     settings, folder = land_export_lines(spark, data_dir), new_folder(spark, "stores")
     history, events = read_app_events(spark, data_dir), open_event_table(spark, f"{folder}/events")
     filling = [
-        partial(replace_table, history.hint("rebalance", "export_day"), f"{folder}/history", ["export_day"]),
+        partial(replace_table, history, f"{folder}/history", ["export_day"]),
         partial(merge_lines, events, read_export_lines(spark, data_dir)),
         # Both export jobs write the quarantine, so they take turns.
         lambda: (run_backfill(spark, settings), run_history(spark, settings)),
@@ -177,11 +187,11 @@ def erase_user(spark: SparkSession, data_dir: str) -> DataFrame:
         "features": lambda: spark.read.parquet(f"{folder}/features"),
     }
     requests = read_table(spark, data_dir, "erasure_requests")
-    users = _with_row_user(requests).select("_user").distinct()
+    users = _requested_users(requests)
 
     def measure(*names: str) -> DataFrame:
         counts = [_census(read(), users).withColumn("store", F.lit(store)) for store, read in readers.items()]
-        return materialize(reduce(DataFrame.union, counts)).toDF("day", *names, "store")
+        return materialize(reduce(DataFrame.union, counts), read_in=caller).toDF("day", *names, "store")
 
     before = measure("rows_before", "users_before", "users_erased")
     tables = [*table_stores(spark, f"{folder}/history", ["export_day"]), *table_stores(spark, f"{folder}/features")]

@@ -52,9 +52,10 @@ def merge_lines(table: PartitionedTable, lines: DataFrame) -> None:
     """
     key = ["event_day", *IDENTITY]
     origin = ["export_day AS day", "run_id AS first_run_id", "run_id AS last_run_id", "line_id"]
-    arriving = materialize(parse_for_storage(lines).where("valid").selectExpr(*key, *origin, "properties"))
-    versions = table.versions()
-    copies = arriving.unionByName(on_days_of(table.read(), arriving)) if versions else arriving
+    copies = parse_for_storage(lines).where("valid").selectExpr(*key, *origin, "properties")
+    if versions := table.versions():
+        arriving = materialize(copies)
+        copies = arriving.unionByName(on_days_of(table.read(), arriving))
     recency = ["last_run_id", "line_id"]
     merged = copies.groupBy(*key).agg(
         F.min("first_run_id").alias("first_run_id"),

@@ -30,7 +30,7 @@ def land_latest_lines(spark: SparkSession, data_dir: str, day: date | None = Non
 
 def _workspace_with(lines: DataFrame) -> Settings:
     settings = Settings.under(new_folder(lines.sparkSession, "workspace"))
-    stage_lines(lines, settings.landing)
+    stage_lines(lines, settings.landing, compressed=True)
     return settings
 
 

@@ -2,8 +2,11 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+SMALL_SPLIT_BYTES = 16 << 20
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,5 +39,18 @@ def derived_session(spark: SparkSession, config: Mapping[str, str]) -> SparkSess
     inherited = derived.conf.getAll
     for key, value in {**spark.conf.getAll, **config}.items():
         if inherited.get(key) != value:
-            derived.conf.set(key, value)
+            try:
+                derived.conf.set(key, value)
+            except AnalysisException as refusal:
+                # A builder that finds a running session notes even settings that were fixed at its start.
+                if refusal.getCondition() not in ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG"):
+                    raise
     return derived
+
+
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A ``derived_session`` whose tasks read so little that they can sort it in memory.
+
+    A partitioned write sorts each task's rows, and events take many times more room in memory than in their files.
+    """
+    return derived_session(spark, {"spark.sql.files.maxPartitionBytes": str(SMALL_SPLIT_BYTES)})

@@ -38,16 +38,18 @@ class Run(NamedTuple):
         return f"{landing}/export_day={self.export_day}/run_id={self.run_id}"
 
 
-def line_writer(lines: DataFrame) -> DataFrameWriter:
+def line_writer(lines: DataFrame, compressed: bool = False) -> DataFrameWriter:
     """A writer that overwrites with text files, from which every ``line_text`` is read back unchanged.
 
     A line feed would split a line and a reader drops a leading byte-order mark, so such lines are stored
-    percent-encoded behind a mark.
+    percent-encoded behind a mark. A ``compressed`` file is gzip, which cannot be split, so files are kept small
+    enough for one task.
     """
     text = F.col("line_text")
     is_fragile = text.contains("\n") | text.startswith("\ufeff") | text.startswith(_ENCODED)
     stored = F.when(is_fragile, F.concat(F.lit(_ENCODED), F.url_encode(text))).otherwise(text)
     writer = lines.withColumn("line_text", stored).write.format("text")
+    writer = writer.option("compression", "gzip" if compressed else "none")
     return writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_LINES_PER_FILE).mode("overwrite")
 
 
@@ -63,9 +65,15 @@ def downloaded_bytes(stored: bytes) -> bytes:
     return stored if encoded == stored else unquote_to_bytes(encoded.replace(b"+", b" "))
 
 
-def stage_lines(lines: DataFrame, landing: str) -> None:
+def stage_lines(lines: DataFrame, landing: str, compressed: bool = False) -> None:
     """Store lines by day and run, without a shuffle. A run staged again is replaced; other runs stay."""
-    line_writer(lines.select("line_text", "export_day", "run_id")).partitionBy("export_day", "run_id").save(landing)
+    writer = line_writer(lines.select("line_text", "export_day", "run_id"), compressed)
+    writer.partitionBy("export_day", "run_id").save(landing)
+
+
+def has_compressed_runs(spark: SparkSession, landing: str) -> bool:
+    """Whether any landed file is compressed. Readers take both kinds side by side."""
+    return any(files.glob(spark, f"{landing}/export_day=*/run_id=*/*.gz"))
 
 
 def landed_runs(spark: SparkSession, landing: str) -> list[Run]:

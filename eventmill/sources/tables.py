@@ -26,9 +26,10 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that overwrites with Parquet."""
+    """A writer that overwrites with Parquet. Zstandard shrinks ids and JSON far more than the default codec does."""
+    writer = rows.write.format("parquet").option("compression", "zstd").mode("overwrite")
     # Splitting a VARIANT into typed columns would more than double the cost of a write.
-    return rows.write.format("parquet").option("spark.sql.variant.inferShreddingSchema", "false").mode("overwrite")
+    return writer.option("spark.sql.variant.inferShreddingSchema", "false")
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

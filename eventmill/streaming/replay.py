@@ -41,7 +41,7 @@ def replay_runs(lines: DataFrame, landing: str, arrivals: int = ARRIVALS) -> Ite
     """Yield after each arrival of further runs in ``landing``. Runs arrive in the order they were downloaded."""
     spark = lines.sparkSession
     waiting = new_folder(spark, "replay")
-    stage_lines(lines, waiting)
+    stage_lines(lines, waiting, compressed=True)
     runs = sorted(landed_runs(spark, waiting), key=lambda run: run.run_id)
     for number in range(arrivals):
         if arriving := runs[number * len(runs) // arrivals : (number + 1) * len(runs) // arrivals]:

@@ -1,6 +1,8 @@
 """Erasing users from every store. All users and lines here, the cut-off ones included, are made up."""
 
+import gzip
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from eventmill.plans.exports.jobs import BACKFILL_FEATURES_SQL, HISTORY_FEATURES
 from eventmill.plans.features.deduplicated import DEDUPLICATED_FEATURES_SQL
 from eventmill.plans.ingest import erasure
 from eventmill.plans.ingest.event_store import UPSERT_EVENT_TABLE_SQL, merge_lines, open_event_table
+from eventmill.plans.ingest.staging import land_export_lines
 from eventmill.sources.exports import read_daily_exports, read_export
 from eventmill.sources.landing import read_all_runs, stage_lines
 from eventmill.sources.ndjson import VALID_LINES_SQL
@@ -47,6 +50,27 @@ def test_no_file_keeps_an_erased_user_and_all_other_rows_stay(spark, settings, t
     run_history(spark, settings)
 
 
+def test_landed_lines_are_compressed_before_and_after_an_erasure(spark, tmp_path):
+    kept = [*visit("stayer"), "", "two\nlines", "\ufeffmarked", "return\r"] * 50
+    lines_table(spark, [*visit("leaver"), *kept]).write.parquet(f"{tmp_path}/export_lines.parquet")
+    settings = land_export_lines(spark, str(tmp_path))
+
+    def stored():
+        return b"".join(file.read_bytes() for file in Path(settings.landing).rglob("part-*"))
+
+    before = stored()
+    erasure.erase_from(spark, erasure.workspace_stores(spark, settings), "leaver")
+    assert max(len(before), len(stored())) < len("".join(kept)) / 5
+    assert b"leaver" in gzip.decompress(before) and b"leaver" not in gzip.decompress(stored())
+    assert rows_of(read_all_runs(spark, settings.landing), "line_text") == [(text,) for text in sorted(kept)]
+
+
+def test_a_first_load_writes_its_events_once_and_compactly(spark, tmp_path, stored_plans):
+    merge_lines(open_event_table(spark, str(tmp_path)), lines_table(spark, visit("stayer")))
+    codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("part-*")}
+    assert len(stored_plans) == 1 and codecs == {"ZSTD"}
+
+
 def test_an_erasure_that_fails_while_rewriting_is_finished_by_the_next(spark, tmp_path, monkeypatch):
     folder = f"{tmp_path}/table"
     replace_table(small_table(spark, [["a"], ["b"], ["c"], [None]], "distinct_id string"), folder)

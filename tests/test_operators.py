@@ -13,7 +13,7 @@ from eventmill.operators.components import connected_components
 from eventmill.operators.propagation import propagate
 from eventmill.operators.quantiles import cumulative_histogram, quantile
 from eventmill.operators.windows import top_per_group, with_position, with_previous, with_running
-from eventmill.session import derived_session
+from eventmill.session import build_session, derived_session
 from eventmill.sources.tables import small_table
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -171,3 +171,11 @@ def test_a_derived_session_has_the_current_settings(spark, configure):
     configure({"spark.sql.shuffle.partitions": "5"})
     derived = derived_session(spark, {"spark.sql.adaptive.enabled": "false"})
     assert derived.conf.getAll == {**spark.conf.getAll, "spark.sql.adaptive.enabled": "false"}
+
+
+def test_a_session_can_be_derived_after_a_builder_asked_for_other_memory(spark):
+    memory = spark.conf.get("spark.driver.memory")
+    try:
+        assert derived_session(build_session({"spark.driver.memory": "7g"}), {}).range(3).count() == 3
+    finally:
+        build_session({"spark.driver.memory": memory})

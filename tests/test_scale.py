@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmill.events import COMPLETION, FIRST_START, START
+from eventmill.operators import joins
 from eventmill.operators.copies import expand_copies
 from eventmill.operators.windows import with_previous, with_running
 from eventmill.plans.audits.extracts import require_columns
@@ -13,7 +14,7 @@ from eventmill.plans.features import conversations, deduplicated, merge, point_i
 from eventmill.plans.ingest.history import select_day_events
 from eventmill.scratch import materialize
 from eventmill.sources.tables import read_app_events, read_export_lines, small_table
-from tests.support import final_plan
+from tests.support import assert_matches_sql, final_plan
 
 
 @pytest.fixture
@@ -112,6 +113,13 @@ def test_adaptive_execution_can_split_a_stuck_clock(spark, like_a_cluster, confi
     assert "skew=true" in final_plan(deduplicated.build_feature_table(busy_history(spark, minute="0")))
 
 
+@pytest.mark.parametrize("busy_above", [1, 8])
+def test_features_do_not_depend_on_who_counts_as_busy(spark, odd_dir, monkeypatch, busy_above):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", busy_above)
+    features = deduplicated.build_feature_table(read_app_events(spark, odd_dir))
+    assert_matches_sql(features, odd_dir, deduplicated.DEDUPLICATED_FEATURES_SQL)
+
+
 def test_a_flood_of_copies_is_expanded_by_many_tasks(spark, like_a_cluster):
     assert largest_share(expand_copies(small_table(spark, [(1, 3_000_000)], "id int, copies long"))) < 0.2
 
