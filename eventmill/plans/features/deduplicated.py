@@ -108,17 +108,23 @@ def _starts_by_hour(facts: DataFrame) -> DataFrame:
     return starts.withColumn("pause", pause).drop("hour", "salt", "opener")
 
 
-def candidate_rows(facts: DataFrame) -> DataFrame:
+def candidate_rows(facts: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """A feature row for each started conversation of a user with a first start, and whether it is ``exported``.
 
     ``facts`` need not be reduced, but should be cheap to read again. One shuffle by user serves both to reduce and
     to combine them. Only the busiest users take the further shuffles that spread them over many tasks.
+    A table of ``users`` limits the result to them, within that same shuffle.
     """
-    busy = F.broadcast(materialize(hot_keys(facts, USER_KEY)))
-    ordinary_facts = reduce_facts(facts.join(busy, "distinct_id", "left_anti").repartition("distinct_id"))
-    busy_facts = materialize(reduce_facts(facts.join(busy, "distinct_id", "left_semi")))
-    starts = _starts_by_user(ordinary_facts).unionByName(_starts_by_hour(busy_facts))
-    merged = starts.select(
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if users is None else rows.join(users, "distinct_id", "left_semi")
+
+    busy = materialize(hot_keys(facts, USER_KEY))
+    ordinary_facts = wanted(facts.join(F.broadcast(busy), "distinct_id", "left_anti")).repartition("distinct_id")
+    busy_facts = facts.join(F.broadcast(wanted(busy)), "distinct_id", "left_semi")
+    ordinary_starts = _starts_by_user(reduce_facts(ordinary_facts))
+    busy_starts = _starts_by_hour(materialize(reduce_facts(busy_facts)))
+    merged = ordinary_starts.unionByName(busy_starts).select(
         "distinct_id",
         F.col("conversation_id").alias("conversationid"),
         F.col("start.app_version").alias("app_versionconsta"),

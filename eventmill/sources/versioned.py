@@ -6,7 +6,7 @@ time. Superseded versions stay on disk, since nothing is ever removed here.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -106,8 +106,10 @@ class KeyedTable(AppendTable):
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that match ``wanted`` in its columns, which are leading keys. Other buckets are not read."""
-        buckets = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
-        return self._newest(rows_with_keys(self._recent_changes(buckets), wanted)).drop("deleted")
+        return self._newest(rows_with_keys(self._recent_changes(self._buckets_of(wanted)), wanted)).drop("deleted")
+
+    def _buckets_of(self, wanted: DataFrame) -> list[int]:
+        return [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets))
@@ -123,3 +125,29 @@ class KeyedTable(AppendTable):
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
         return changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("deleted")).drop("_age", "version")
+
+
+class ReducedTable(KeyedTable):
+    """A keyed table in which a merge adds to a key's row instead of replacing it, and so needs no stored row.
+
+    A merge may hold any number of rows per key, and deletes none. ``reduce`` folds a key's rows into one, on
+    reading and in a snapshot. Its result must not depend on their order, nor on which were folded before.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        buckets: int = 1,
+    ):
+        super().__init__(spark, path, keys, buckets)
+        self.reduce = reduce
+
+    def read_buckets(self, wanted: DataFrame) -> DataFrame:
+        """All rows in the buckets of the ``wanted`` first keys, not yet reduced. This is a plain scan."""
+        return self._recent_changes(self._buckets_of(wanted)).drop("deleted", "version")
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return self.reduce(changes.drop("deleted", "version")).withColumn("deleted", F.lit(False))

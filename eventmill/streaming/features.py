@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.events import CONVERSATION_KEY, USER_KEY
-from eventmill.operators.joins import join_on
 from eventmill.plans.features.conversations import FEATURE_INPUTS
 from eventmill.plans.features.deduplicated import FEATURE_KEY, candidate_rows, event_facts, reduce_facts
 from eventmill.scratch import materialize
 from eventmill.sources.tables import read_app_events
-from eventmill.sources.versioned import KeyedTable
+from eventmill.sources.versioned import ReducedTable
 from eventmill.streaming.replay import replay_events
 from eventmill.streaming.runner import LiveTable
 
 
 class HistoryFeatures(LiveTable):
-    """One feature row per conversation, kept beside the reduced facts that it is built from.
+    """One feature row per conversation, kept beside the facts that it is built from.
 
     An event can change all rows of its user, since they share the target, but nobody else's. So each batch
     recomputes just the users that it touches.
@@ -27,20 +26,16 @@ class HistoryFeatures(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         super().__init__(spark, folder, buckets)
-        self.facts = KeyedTable(spark, f"{folder}/facts", CONVERSATION_KEY, self.table.buckets)
+        self.facts = ReducedTable(spark, f"{folder}/facts", CONVERSATION_KEY, reduce_facts, self.table.buckets)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return event_facts(events)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = materialize(reduce_facts(batch))
-        histories = arrived
-        if self.facts.versions():
-            known = self.facts.read_matching(arrived.select(*USER_KEY))
-            histories = materialize(reduce_facts(arrived.unionByName(known)))
-        self.facts.merge(join_on(histories, arrived, CONVERSATION_KEY, "left_semi"), batch_id)
+        self.facts.merge(batch, batch_id)
+        touched = materialize(batch.select(*USER_KEY).distinct())
         # A candidate never ceases to be one, so a row that a late event disqualifies is always here to be deleted.
-        rows = candidate_rows(histories)
+        rows = candidate_rows(self.facts.read_buckets(touched), touched)
         return rows.withColumn("deleted", ~F.col("exported")).drop("exported")
 
 

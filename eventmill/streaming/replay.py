@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventmill.scratch import new_folder
 from eventmill.sources import files
 from eventmill.sources.landing import landed_runs, stage_lines
+from eventmill.sources.tables import parquet_writer
 from eventmill.streaming.runner import LiveTable
 
 ARRIVALS = 3
@@ -23,7 +24,7 @@ def replay_events(events: DataFrame, job: type[LiveTable], arrivals: int = ARRIV
     waiting, inbox = f"{workspace}/waiting", f"{workspace}/inbox"
     events = events.select(*job.columns)
     arrival = F.pmod(F.xxhash64(*job.columns), F.lit(arrivals))
-    events.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(waiting)
+    parquet_writer(events.withColumn("arrival", arrival)).partitionBy("arrival").save(waiting)
     folders = list(files.glob(spark, f"{waiting}/arrival=*"))
     if not folders:
         # A file without rows still makes a batch, which gives the table its columns.

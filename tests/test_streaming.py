@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventmill.events import COMPLETION, FIRST_START, START, SUBSCRIPTION
-from eventmill.sources import files
+from eventmill.operators import joins
+from eventmill.sources import files, tables
 from eventmill.sources.exports import read_daily_exports
 from eventmill.sources.landing import Run, stage_lines, stream_lines
 from eventmill.sources.versioned import KeyedTable
@@ -174,6 +175,31 @@ def test_an_arrival_reads_only_the_bucket_of_its_user(spark, feed, job):
     assert rows_of(live.read()) == rows_of(undisturbed)
 
 
+def test_an_arrival_does_not_write_the_known_facts_again(feed, monkeypatch):
+    feed(HistoryFeatures, ENTRY, *(started(f"c{number}", number) for number in range(30)))
+    facts_written, writer = [], tables.parquet_writer
+
+    def counting(rows):
+        if "start" in rows.columns:
+            facts_written.append(rows.count())
+        return writer(rows)
+
+    monkeypatch.setattr(tables, "parquet_writer", counting)
+    live = feed(HistoryFeatures, started("late", 60))
+    assert rows_of(live.read(), "num_convo") == [(31,)] * 31
+    assert sum(facts_written) == 1
+
+
+@pytest.mark.parametrize("busy_above", [1, 100])
+def test_an_arrival_merges_only_the_rows_of_its_users(feed, configure, monkeypatch, busy_above):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", busy_above)
+    history = [{**row, "distinct_id": f"u{user}"} for user in range(40) for row in (ENTRY, started("a", 0))]
+    feed(HistoryFeatures, *history)
+    merged = feed(HistoryFeatures, started("b", 7200)).table.read_version(1)
+    assert rows_of(merged, "distinct_id", "conversationid", "hours_since_last") == [("u1", "a", 0), ("u1", "b", 2)]
+
+
 def test_facts_are_compacted(feed, monkeypatch):
     monkeypatch.setattr(KeyedTable, "snapshot_every", 1)
     feed(HistoryFeatures, ENTRY, started("a", 0))
