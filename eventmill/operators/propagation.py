@@ -1,5 +1,7 @@
 """Pushing values along weighted edges, the computation behind PageRank and absorption probabilities."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from eventmill.session import derived_session
 
 EDGES_PER_SALT = 100_000
 STEPS_PER_CHECKPOINT = 10
+LINKS_PER_TASK = 250_000
+MIN_TASKS = 4
 
 
 def propagate(
@@ -34,6 +38,7 @@ def propagate(
     salts = F.coalesce(F.ceil(F.col("count") / edges_per_salt), F.lit(1))
     nodes = materialize(seeds.join(degrees, "node", "left").withColumn("salts", salts))
     links = materialize(_salted_links(edges, nodes), read_in=looping)
+    looping.conf.set("spark.sql.shuffle.partitions", _loop_width(links))
     links = links.repartition("node", "salt").sortWithinPartitions("node", "salt").persist()
     values = materialize(nodes.selectExpr("node", "seed AS value", "salts"), read_in=looping)
     steps_left, total = max_steps, 0.0
@@ -63,6 +68,16 @@ def _salted_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return loops.unionByName(flows, allowMissingColumns=True)
 
 
+def _loop_width(links: DataFrame) -> int:
+    """The tasks per stage that the graph needs, within the session's shuffle width.
+
+    That width suits the raw data, which is far larger. Each task reports the metrics of all steps since the last
+    checkpoint to the driver, however few rows it had, and a run has hundreds of stages.
+    """
+    needed = max(MIN_TASKS, math.ceil(links.count() / LINKS_PER_TASK))
+    return min(needed, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _step(links: DataFrame, values: DataFrame) -> DataFrame:
     sent = values.selectExpr("node", "explode(sequence(0L, salts - 1)) AS salt", "value")
     return (

@@ -1,6 +1,7 @@
 """Each skew-safe operator against the plain way of computing the same thing."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventmill.operators import copies, joins, multiway
+from eventmill.operators import copies, joins, multiway, propagation
 from eventmill.operators.components import connected_components
 from eventmill.operators.propagation import propagate
 from eventmill.operators.quantiles import cumulative_histogram, quantile
@@ -158,6 +159,27 @@ def test_propagation_equals_matrix_powers(spark, max_steps, edges_per_salt):
     assert dict(rows_of(values)) == pytest.approx({str(n): value for n, value in enumerate(expected)}, abs=allowed)
 
 
+def widths_of_steps(spark, stored_plans):
+    """The shuffle widths that two steps around a ring of 30 nodes use."""
+    edges = spark.range(30).selectExpr("id AS source", "(id + 1) % 30 AS target", "0.5D AS weight")
+    values = propagate(edges, spark.range(30).selectExpr("id AS node", "1D AS seed"), max_steps=2)
+    assert rows_of(values) == [(node, 1.75) for node in range(30)]
+    steps = "".join(plan for plan in stored_plans if "InMemoryTableScan" in plan)
+    return set(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", steps)))
+
+
+def test_a_small_graph_takes_few_tasks_in_a_wide_session(spark, configure, stored_plans):
+    configure({"spark.sql.shuffle.partitions": 64})
+    assert widths_of_steps(spark, stored_plans) == {4}
+
+
+@pytest.mark.parametrize(("links_per_task", "width"), [(10, 6), (1, 8)])
+def test_a_larger_graph_takes_more_tasks(spark, configure, stored_plans, monkeypatch, links_per_task, width):
+    configure({"spark.sql.shuffle.partitions": 8})
+    monkeypatch.setattr(propagation, "LINKS_PER_TASK", links_per_task)
+    assert widths_of_steps(spark, stored_plans) == {width}
+
+
 def test_propagation_leaves_the_session_as_it_was(spark):
     edges = small_table(spark, [("a", "b", 0.5)], "source string, target string, weight double")
     seeds = small_table(spark, [("a", 1.0), ("b", 0.0)], "node string, seed double")
