@@ -71,14 +71,19 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_
     return _join_by_size(rows, wanted.distinct(), wanted.columns, "left_semi", max_broadcast)
 
 
-def marked_by_keys(rows: DataFrame, wanted: DataFrame, mark: str) -> DataFrame:
-    """All ``rows``, with the column ``mark`` true for those that ``rows_with_keys`` would select."""
-    marks = wanted.distinct().withColumn(mark, F.lit(True))
-    marked = _join_by_size(rows, marks, wanted.columns, "left", MAX_BROADCAST_KEYS)
+def marked_by_keys(rows: DataFrame, wanted: DataFrame, mark: str, distinct_keys: int | None = None) -> DataFrame:
+    """All ``rows``, with the column ``mark`` true for those that ``rows_with_keys`` would select.
+
+    If ``wanted`` has no repeats, pass its size as ``distinct_keys``, and it is neither deduplicated nor counted again.
+    """
+    marks = (wanted.distinct() if distinct_keys is None else wanted).withColumn(mark, F.lit(True))
+    marked = _join_by_size(rows, marks, wanted.columns, "left", MAX_BROADCAST_KEYS, distinct_keys)
     return marked.withColumn(mark, F.col(mark).isNotNull())
 
 
-def _join_by_size(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, max_broadcast: int) -> DataFrame:
-    if lookup.count() <= max_broadcast:
+def _join_by_size(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, max_broadcast: int, size: int | None = None
+) -> DataFrame:
+    if (lookup.count() if size is None else size) <= max_broadcast:
         return join_on(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)

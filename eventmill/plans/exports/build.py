@@ -33,17 +33,25 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Export:
-    """What a job exported: its feature rows and their ``runs``, what each run lacked, and the days without lines."""
+    """What a job exported: its feature rows and their ``runs``, what each run lacked, and the days without lines.
+
+    ``events`` are the parsed lines of all the runs in ``missing_columns``, blocked ones included.
+    """
 
     features: DataFrame
     runs: Collection[Run] = ()
     missing_columns: Mapping[Run, Sequence[str]] = field(default_factory=dict)
     missing_days: Sequence[date] = ()
+    events: DataFrame | None = None
 
     def rows(self, paths: Collection[str] = STANDARD_PATHS) -> DataFrame:
         """The exported rows with the given indicators."""
         return export_layout(self.features, paths)
 
+    def has_events_of(self, runs: Collection[Run]) -> bool:
+        """Whether the job parsed exactly these runs."""
+        return self.events is not None and set(self.missing_columns) == set(runs)
+
 
 def export_days(
     spark: SparkSession, settings: Settings, runs: Collection[Run], own_paths: bool = False, skip_blocked: bool = True
@@ -66,9 +74,14 @@ def export_event_history(events: DataFrame, settings: Settings) -> Export:
     return Export(features)
 
 
-def export_as_one_batch(spark: SparkSession, settings: Settings, runs: Collection[Run]) -> Export:
-    """Replace the history export with the features of all the runs together."""
-    export = _features_of_runs(spark, settings, runs, scope=[], skip_blocked=False)
+def export_as_one_batch(
+    spark: SparkSession, settings: Settings, runs: Collection[Run], after: Export | None = None
+) -> Export:
+    """Replace the history export with the features of all the runs together.
+
+    ``after`` is an export just made with the same settings. If it was of the same runs, they are not parsed again.
+    """
+    export = _features_of_runs(spark, settings, runs, scope=[], skip_blocked=False, after=after)
     used = _used_paths(export.features, F.lit("all")).get("all", ())
     paths = paths_of(_header_rule(spark, settings)(used))
     write_export(export_layout(export.features.hint("rebalance"), paths), settings.history)
@@ -77,19 +90,27 @@ def export_as_one_batch(spark: SparkSession, settings: Settings, runs: Collectio
 
 
 def _features_of_runs(
-    spark: SparkSession, settings: Settings, runs: Collection[Run], scope: list[str], skip_blocked: bool
+    spark: SparkSession,
+    settings: Settings,
+    runs: Collection[Run],
+    scope: list[str],
+    skip_blocked: bool,
+    after: Export | None = None,
 ) -> Export:
-    # The checks, the quarantine and the merge all read the events, so the JSON is parsed once, into a narrow table.
-    events = materialize(parse_feature_events(read_runs(spark, settings.landing, runs)))
-    if settings.strict:
-        require_valid(events)
-    missing = missing_columns(events, runs)
+    if after and after.has_events_of(runs):
+        events, missing, quarantine = after.events, after.missing_columns, []
+    else:
+        # The checks, the quarantine and the merge all read the events, so the JSON is parsed once, into a narrow table.
+        events = materialize(parse_feature_events(read_runs(spark, settings.landing, runs)))
+        if settings.strict:
+            require_valid(events)
+        missing = missing_columns(events, runs)
+        quarantine = [partial(quarantine_invalid, events, settings.quarantine)]
     report_missing(missing, fail=settings.require_columns and not skip_blocked)
     passed = [run for run in sorted(runs) if not (settings.require_columns and missing[run])]
     chosen = set({run.export_day: run for run in passed}.values())
-    quarantine = partial(quarantine_invalid, events, settings.quarantine)
-    features, _ = run_together(spark, [partial(_stored_features, events.where(in_runs(chosen)), scope), quarantine])
-    return Export(features, chosen, missing)
+    features, *_ = run_together(spark, [partial(_stored_features, events.where(in_runs(chosen)), scope), *quarantine])
+    return Export(features, chosen, missing, events=events)
 
 
 def _stored_features(events: DataFrame, scope: list[str]) -> DataFrame:

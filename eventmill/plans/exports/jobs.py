@@ -61,12 +61,15 @@ def run_backfill(
     return _export_latest(spark, settings, days_from(first_day or min(landed), last_day or max(landed)))
 
 
-def run_history(spark: SparkSession, settings: Settings) -> Export:
-    """Export all landed days as one batch. Unlike daily exports, it keeps conversations after a user's first day."""
+def run_history(spark: SparkSession, settings: Settings, after: Export | None = None) -> Export:
+    """Export all landed days as one batch. Unlike daily exports, it keeps conversations after a user's first day.
+
+    Right ``after`` a backfill of all days with the same settings, it uses the events which that has parsed.
+    """
     landed = latest_runs(spark, settings.landing)
     if not landed:
         raise NoLines(f"No lines have landed in {settings.landing}.")
-    return export_as_one_batch(spark, settings, landed.values())
+    return export_as_one_batch(spark, settings, landed.values(), after)
 
 
 def _export_latest(spark: SparkSession, settings: Settings, days: list[date], own_paths: bool = False) -> Export:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.functions.json_values import as_text, property_of
@@ -107,35 +107,69 @@ def version_stores(table: AppendTable) -> list[Store]:
     return [Store(table.folder(version), read, partition_by=table.partition_by) for version in table.versions()]
 
 
-def erase_from(spark: SparkSession, stores: Sequence[Store], requests: str | DataFrame) -> None:
-    """Remove the rows of one user id, or of every ``distinct_id`` in a table. Nothing else may write meanwhile."""
+def erase_from(
+    spark: SparkSession, stores: Sequence[Store], requests: str | DataFrame, count_days: bool = False
+) -> dict[str, list[Row]]:
+    """Remove the rows of one user id, or of every ``distinct_id`` in a table. Nothing else may write meanwhile.
+
+    With ``count_days``, the result lists by folder each ``day`` of a store, with ``rows_before`` and ``users_erased``.
+    """
     if isinstance(requests, str):
         requests = small_table(spark, [[requests]], "distinct_id string")
     users = _requested_users(requests)
-    run_together(spark, [partial(_erase_store, store, users) for store in stores])
+    mark = partial(marked_by_keys, wanted=users, mark="_erased", distinct_keys=users.count())
+    days = run_together(spark, [partial(_erase_store, spark, store, mark, count_days) for store in stores])
+    return {store.folder: own for store, own in zip(stores, days, strict=True)}
 
 
 def _requested_users(requests: DataFrame) -> DataFrame:
     return materialize(_with_row_user(requests).select("_user").where(F.col("_user").isNotNull()).distinct())
 
 
-def _erase_store(store: Store, users: DataFrame) -> None:
-    spark, journal = users.sparkSession, files.beside(store.folder, "journal")
+def _erase_store(
+    spark: SparkSession, store: Store, mark: Callable[[DataFrame], DataFrame], count_days: bool
+) -> list[Row]:
+    journal, days = files.beside(store.folder, "journal"), []
     _apply_journal(spark, store, journal)
     values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in store.partition_by]
     partition = F.format_string("".join(f"/{name}=%s" for name in store.partition_by), *values)
     for rows in store.read(store.folder):
-        marked = marked_by_keys(store.with_user(rows), users, "_erased")
-        tally = marked.groupBy(partition.alias("path")).agg(F.avg(F.col("_erased").cast("int")).alias("share"))
-        touched = tally.where(F.col("share") > 0).collect()
-        if thinned := [row.path for row in touched if row.share < 1]:
+        marked = mark(store.with_user(rows))
+        tally = _tally(marked, partition, count_days).collect()
+        days += [row for row in tally if row.path is None]
+        touched = [row for row in tally if row.path is not None]
+        if thinned := [row.path for row in touched if row.rows_erased < row.rows_before]:
             kept = marked.where(partition.isin(thinned) & ~F.col("_erased")).drop("_user", "_erased")
             parquet_writer(kept).option("parquet.block.size", SMALL_SPLIT_BYTES).save(journal)
             files.publish_text(spark, f"{journal}/{_PENDING}", "")
             _apply_journal(spark, store, journal)
-        for path in (row.path for row in touched if row.share == 1):
+        for path in (row.path for row in touched if row.rows_erased == row.rows_before):
             nothing = spark.createDataFrame([], rows.drop(*store.partition_by).schema)
             _overwrite(store, nothing, store.folder + path, partition_by=())
+    return days
+
+
+def _tally(marked: DataFrame, partition: Column, count_days: bool) -> DataFrame:
+    """From one scan, a row per partition ``path`` with erased rows and, on request, one without a path per ``day``."""
+    levels = [["path"], ["day", "_user"]] if count_days else [["path"]]
+    return (
+        marked.select(partition.alias("path"), _day_of(marked), "_user", "_erased")
+        .groupingSets(levels, "path", "day", "_user")
+        .agg(F.count("*").alias("rows"), F.count_if("_erased").alias("erased"))
+        .groupBy("path", "day")
+        .agg(
+            F.sum("rows").alias("rows_before"),
+            F.sum("erased").alias("rows_erased"),
+            F.count(F.when(F.col("erased") > 0, F.col("_user"))).alias("users_erased"),
+        )
+        .where(F.col("path").isNull() | (F.col("rows_erased") > 0))
+    )
+
+
+def _day_of(rows: DataFrame) -> Column:
+    """The ``day`` of a store's rows, null if it has none."""
+    day = next((F.col(name) for name in ("export_day", "day") if name in rows.columns), F.lit(None).cast("date"))
+    return day.alias("day")
 
 
 def _apply_journal(spark: SparkSession, store: Store, journal: str) -> None:
@@ -153,16 +187,11 @@ def _overwrite(store: Store, rows: DataFrame, folder: str, partition_by: Sequenc
         files.mark_as_output(rows.sparkSession, folder)
 
 
-def _census(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Per day of a store, null if it has none: its rows, its users, and those of them that are to be erased."""
-    day = next((F.col(name) for name in ("export_day", "day") if name in rows.columns), F.lit(None).cast("date"))
+def _census(rows: DataFrame) -> DataFrame:
+    """Per day of a store, the rows and the users that it has left."""
     with_user = _with_line_user if "line_text" in rows.columns else _with_row_user
-    per_user = with_user(rows).groupBy(day.alias("day"), "_user").count()
-    return (
-        marked_by_keys(per_user, users, "_erased")
-        .groupBy("day")
-        .agg(F.sum("count").alias("rows"), F.count("_user").alias("users"), F.count_if("_erased").alias("erased"))
-    )
+    per_user = with_user(rows).groupBy(_day_of(rows), "_user").count()
+    return per_user.groupBy("day").agg(F.sum("count").alias("rows_after"), F.count("_user").alias("users_left"))
 
 
 def erase_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,28 +202,28 @@ def erase_user(spark: SparkSession, data_dir: str) -> DataFrame:
     filling = [
         partial(replace_table, history, f"{folder}/history", ["export_day"]),
         partial(merge_lines, events, read_export_lines(spark, data_dir)),
-        # Both export jobs write the quarantine, so they take turns.
-        lambda: (run_backfill(spark, settings), run_history(spark, settings)),
+        lambda: run_history(spark, settings, after=run_backfill(spark, settings)),
         lambda: write_feature_table(build_feature_table(history), f"{folder}/features"),
     ]
     run_together(spark, filling)
-    readers = {
-        "landing": partial(landing.read_all_runs, spark, settings.landing),
-        "history": lambda: spark.read.schema(history.schema).parquet(f"{folder}/history"),
-        "events": events.read,
-        "daily_exports": partial(exports.read_daily_exports, spark, settings.exports, ()),
-        "history_export": partial(exports.read_export, spark, settings.history),
-        "features": lambda: spark.read.parquet(f"{folder}/features"),
-    }
     requests = read_table(spark, data_dir, "erasure_requests")
-    users = _requested_users(requests)
-
-    def measure(*names: str) -> DataFrame:
-        counts = [_census(read(), users).withColumn("store", F.lit(store)) for store, read in readers.items()]
-        return materialize(reduce(DataFrame.union, counts), read_in=caller).toDF("day", *names, "store")
-
-    before = measure("rows_before", "users_before", "users_erased")
     tables = [*table_stores(spark, f"{folder}/history", ["export_day"]), *table_stores(spark, f"{folder}/features")]
-    erase_from(spark, [*workspace_stores(spark, settings), *version_stores(events), *tables], requests)
-    report = join_on(before, measure("rows_after", "users_left", "users_missed"), ["store", "day"], "left")
+    stores = [*workspace_stores(spark, settings), *version_stores(events), *tables]
+    days = erase_from(spark, stores, requests, count_days=True)
+    # Each reported store's folder, and how to read it back. A first load puts all events in version 0.
+    reported = {
+        "landing": (settings.landing, partial(landing.read_all_runs, spark, settings.landing)),
+        "history": (f"{folder}/history", lambda: spark.read.schema(history.schema).parquet(f"{folder}/history")),
+        "events": (events.folder(0), events.read),
+        "daily_exports": (settings.exports, partial(exports.read_daily_exports, spark, settings.exports, ())),
+        "history_export": (settings.history, partial(exports.read_export, spark, settings.history)),
+        "features": (f"{folder}/features", lambda: spark.read.parquet(f"{folder}/features")),
+    }
+    found, left = [], []
+    for name, (location, read) in reported.items():
+        found += [(name, row.day, row.rows_before, row.users_erased) for row in days[location]]
+        left.append(_census(read()).withColumn("store", F.lit(name)))
+    before = small_table(caller, found, "store string, day date, rows_before bigint, users_erased bigint")
+    after = materialize(reduce(DataFrame.union, left), read_in=caller)
+    report = join_on(before, after, ["store", "day"], "left")
     return report.select("store", "day", "rows_before", "rows_after", "users_erased", "users_left").fillna(0)

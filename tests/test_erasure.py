@@ -1,12 +1,15 @@
 """Erasing users from every store. All users and lines here, the cut-off ones included, are made up."""
 
 import gzip
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from eventmill.operators import joins
 from eventmill.plans.exports.jobs import BACKFILL_FEATURES_SQL, HISTORY_FEATURES_SQL, run_backfill, run_history
 from eventmill.plans.features.deduplicated import DEDUPLICATED_FEATURES_SQL
 from eventmill.plans.ingest import erasure
@@ -86,7 +89,47 @@ def test_an_erasure_that_fails_while_rewriting_is_finished_by_the_next(spark, tm
     assert rows_of(spark.read.parquet(folder)) == [("c",), (None,)]
 
 
-def test_the_report_counts_what_the_stores_held_and_hold(spark, sample_dir):
+def test_one_scan_of_a_store_finds_the_erased_rows_and_counts_its_days(spark, tmp_path):
+    folder, seen = f"{tmp_path}/table", spark.sparkContext.accumulator(0)
+    replace_table(small_table(spark, [["a"], ["b"], ["b"]], "distinct_id string"), folder)
+    counting = F.udf(lambda user: seen.add(1) or user, "string").asNondeterministic()
+    (store,) = erasure.table_stores(spark, folder)
+    store = replace(store, with_user=lambda rows: rows.withColumn("_user", counting("distinct_id")))
+    (day,) = erasure.erase_from(spark, [store], "unknown", count_days=True)[folder]
+    assert (day.day, day.rows_before, day.users_erased) == (None, 3, 0) and seen.value == 3
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_days_are_counted_across_partitions_with_nulls_and_repeats(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_broadcast)
+    folder, eve = f"{tmp_path}/table", date(2024, 3, 9)
+    gone = [("a", DAY, 1), ("a", DAY, 1), ("a", DAY, 2), ("b", DAY, None), ("a", None, 2)]
+    kept = [("", DAY, 1), ("A", eve, 3), ("A", eve, 3), (None, DAY, None), (None, None, 1)]
+    replace_table(small_table(spark, gone + kept, "distinct_id string, day date, part int"), folder, ["part"])
+    requests = small_table(spark, [["a"], ["a"], ["b"], [""], [None], ["unknown"]], "distinct_id string")
+
+    def erase(users):
+        days = erasure.erase_from(spark, erasure.table_stores(spark, folder, ["part"]), users, count_days=True)
+        return {row.day: (row.rows_before, row.users_erased) for row in days[folder]}
+
+    assert erase(requests.limit(0)) == {DAY: (6, 0), eve: (2, 0), None: (2, 0)}
+    assert erase(requests) == {DAY: (6, 2), eve: (2, 0), None: (2, 1)}
+    assert rows_of(spark.read.parquet(folder)) == kept
+
+
+def test_a_history_export_parses_again_only_if_other_runs_landed_since_the_backfill(spark, settings, stored_plans):
+    stage_lines(lines_table(spark, visit("early")), settings.landing)
+    backfill = run_backfill(spark, settings)
+    run_history(spark, settings, after=backfill)
+    assert sum("from_json" in plan for plan in stored_plans) == 1
+    assert rows_of(read_export(spark, settings.history), "distinct_id") == [("early",)]
+    stage_lines(lines_table(spark, visit("late"), run=2), settings.landing)
+    run_history(spark, settings, after=backfill)
+    assert rows_of(read_export(spark, settings.history), "distinct_id") == [("late",)]
+    assert rows_of(read_all_runs(spark, settings.quarantine), "run_id") == [(1,), (2,)]
+
+
+def test_the_report_counts_what_the_stores_held_and_hold(spark, sample_dir, stored_plans):
     expected = f"""
     WITH stored(store, day, person) AS (
         SELECT 'landing', l.export_day, if(valid, json_extract_string(properties, '/distinct_id'),
@@ -106,3 +149,5 @@ def test_the_report_counts_what_the_stores_held_and_hold(spark, sample_dir):
     GROUP BY store, day
     """
     assert_matches_sql(erasure.erase_user(spark, sample_dir), sample_dir, expected)
+    # Two stored steps read the landed text: the events of both exports, and the counts of what is left.
+    assert sum("FileScan text" in plan for plan in stored_plans) == 2
