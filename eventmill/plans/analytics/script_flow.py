unit_transitions: gather routes by user before counting their moves

Symptom: Counting distinct users per move kept a row per user and move for a whole input split in one task, which spills as splits grow.
Evidence: On 0.07 GB the scan stage held up to 218 MB in a task and shuffled 8,628,908 such rows (314 MB), made from only 294,326 routes.
Fix: Shuffle the routes by user into tasks sized by the number of moves, splitting only the busiest users, and count each user's moves inside that task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1004 -> 463 s, shuffle 3.69 -> 1.52 GB, spill 3.18 -> 0.00 GB, read 0.14 -> 0.30 GB, longest task 68 -> 6 s, peak JVM execution memory of a task 705 -> 340 MB; at 6 GB of input CPU 5006 -> 1555 s, shuffle 21.66 -> 9.05 GB, spill 19.84 -> 0.00 GB, read 0.84 -> 1.76 GB, longest task 108 -> 11 s, peak JVM execution memory of a task 1409 -> 512 MB; with hot keys, at 1 GB of input CPU 869 -> 458 s, shuffle 3.18 -> 1.55 GB, spill 2.78 -> 0.00 GB, read 0.14 -> 0.29 GB, longest task 56 -> 7 s, peak JVM execution memory of a task 705 -> 340 MB.

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.events import COMPLETION, CONVERSATION_KEY, SUBSCRIPTION, has, is_type
-from eventmill.operators.joins import salted_join
+from eventmill.events import COMPLETION, CONVERSATION_KEY, SUBSCRIPTION, USER_KEY, has, is_type
+from eventmill.operators.joins import ROWS_PER_SALT, heaviest_keys, join_on, salted_join
 from eventmill.operators.propagation import propagate
 from eventmill.operators.windows import top_per_group
 from eventmill.scratch import materialize
 from eventmill.sources.tables import read_app_events
 
+MOVES_PER_TASK = 250_000
+MOVES_PER_SALT = 50_000
+
 
 def routes(events: DataFrame, *columns: str) -> DataFrame:
     """The ``route`` of every completion, without null units, beside ``columns``."""
@@ -28,10 +31,37 @@ FROM app_events WHERE event_name = '{COMPLETION}'
 """
 
 
-def _count_moves(events: DataFrame, *more: Column) -> DataFrame:
-    """A stored table of the ``transitions`` from each unit to the next. A null ``to_unit`` is an ending."""
-    moves = routes(events, "distinct_id").select("distinct_id", stretches("from_unit", "to_unit"))
-    return materialize(moves.groupBy("from_unit", "to_unit").agg(F.count("*").alias("transitions"), *more))
+def _routes_by_user(events: DataFrame) -> DataFrame:
+    """The routes, partitioned by ``distinct_id`` and ``salt`` into tasks of about ``MOVES_PER_TASK`` moves at most.
+
+    Only the busiest users are split and have a ``salt``. Any other user's routes are all in one task.
+    """
+    own = routes(events, "distinct_id")
+    totals = materialize(own.groupBy("distinct_id").agg(F.sum(F.array_size("route")).alias("moves")))
+    busy = heaviest_keys(totals, USER_KEY, F.col("moves") / MOVES_PER_SALT * ROWS_PER_SALT)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), "route"), F.col("_salts"))
+    salted = join_on(own, F.broadcast(busy), USER_KEY, "left").select("distinct_id", salt.alias("salt"), "route")
+    # Adaptive execution would size the partitions by their compressed routes, far smaller than their moves.
+    width = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moves = totals.agg(F.sum("moves")).first()[0] or 0
+    return salted.repartition(max(width, moves // MOVES_PER_TASK + 1), "distinct_id", "salt")
+
+
+def _count_moves(events: DataFrame, with_users: bool = False) -> DataFrame:
+    """A stored table of the ``transitions`` from each unit to the next. A null ``to_unit`` is an ending.
+
+    Distinct ``users`` take a row per user and move. Those rows are made only once the far fewer routes are gathered
+    by user, so a task holds a bounded number of them, and only those of split users are shuffled.
+    """
+    move = ("from_unit", "to_unit")
+    if not with_users:
+        moves = routes(events).select(stretches(*move))
+        return materialize(moves.groupBy(*move).agg(F.count("*").alias("transitions")))
+    moves = _routes_by_user(events).select("distinct_id", "salt", stretches(*move))
+    per_user = moves.groupBy("distinct_id", "salt", *move).count()
+    user, is_split = F.col("distinct_id"), has("salt")
+    users = F.count(F.when(~is_split, user)) + F.count_distinct(F.when(is_split, user))
+    return materialize(per_user.groupBy(*move).agg(F.sum("count").alias("transitions"), users.alias("users")))
 
 
 def _visits(moves: DataFrame) -> DataFrame:
@@ -46,7 +76,7 @@ def _with_probability(moves: DataFrame) -> DataFrame:
 
 def transition_counts(events: DataFrame) -> DataFrame:
     """Per unit and next unit: how often, by how many users and how likely. A null ``to_unit`` is an ending."""
-    return _with_probability(_count_moves(events, F.count_distinct("distinct_id").alias("users")))
+    return _with_probability(_count_moves(events, with_users=True))
 
 
 def unit_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
