merge_event_tables: share scans between event types and between size counts

Symptom: The full-width merge scanned the downloaded lines once per event type, and counted the rows of every conversation twice.
Evidence: On 0.04 GB it read 2,764,948 rows in 20 scans and 24 stages; the five typing scans read 1,337,965 of them, and the same 10.6 MB size aggregate ran twice.
Fix: Fetch the discovered columns once, type all five events in one scan, and store the few large conversations with the user totals, which the feature exports share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1514 -> 1441 s, shuffle 2.01 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 1.54 GB, longest task 40 -> 55 s, peak JVM execution memory of a task 84 -> 72 MB; at 6 GB of input CPU 5596 -> 5244 s, shuffle 12.08 -> 11.16 GB, spill 0.00 -> 0.00 GB, read 20.62 -> 9.12 GB, longest task 72 -> 95 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1568 -> 1406 s, shuffle 2.01 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 1.54 GB, longest task 42 -> 52 s, peak JVM execution memory of a task 84 -> 72 MB.

@@ -26,6 +26,11 @@ def combinations(sides: Sequence[str]) -> Column:
     return F.expr(" * ".join(f"greatest({side}, 1D)" for side in sides))
 
 
+def large_keys(sizes: DataFrame, sides: Sequence[str]) -> DataFrame:
+    """The rows of ``side_sizes`` whose key is worth cutting into tiles. ``join_sides`` needs no others."""
+    return sizes.where(combinations(sides) > ROWS_PER_CHUNK)
+
+
 def join_sides(
     rows: DataFrame, keys: Sequence[str], sides: Sequence[str], required: Collection[str], sizes: DataFrame
 ) -> DataFrame:
@@ -75,5 +80,5 @@ def _grids(sizes: DataFrame, keys: Sequence[str], sides: Sequence[str]) -> DataF
         share = f"pow(greatest({side}, 1), least(log(_total, {COMBINATIONS_PER_TILE}), 1))"
         return f"ceil(greatest({side}, 1) / least(ceil({share}), {ROWS_PER_CHUNK})) AS _{side}_chunks"
 
-    large = sizes.withColumn("_total", combinations(sides)).where(f"_total > {ROWS_PER_CHUNK}")
+    large = large_keys(sizes, sides).withColumn("_total", combinations(sides))
     return large.orderBy(F.desc("_total"), *keys).limit(MAX_TILED_KEYS).selectExpr(*keys, *map(chunks, sides))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from eventmill.events import COMPLETION, EXPERIMENT, FIRST_START, START, SUBSCRIPTION, has, is_type, of_type
 from eventmill.operators.copies import count_copies, expand_copies
-from eventmill.operators.multiway import combinations, join_sides, side_sizes
+from eventmill.operators.multiway import combinations, join_sides, large_keys, side_sizes
 from eventmill.scratch import materialize
 from eventmill.sources.tables import read_app_events
 
@@ -100,8 +100,10 @@ def merge_sides(
         F.when(has("distinct_id"), F.count_if(started & has("conversationid"))).alias("num_convo"),
         F.bool_or(started).alias("started"),
     )
+    # Stored together, the users and the few large conversations share one scan and one shuffle of ``sided``.
+    totals = materialize(_stacked(users, large_keys(sizes, sides)))
     # A user without a first start stays listed: their rows are lost in the end, but must be tiled until then.
-    users = materialize(users)
+    users, sizes = totals.where(has("target")), totals.where(F.col("target").isNull())
 
     rows = sided if wanted is None else sided.where(wanted)
     parts = rows.where(~has("first_start")).drop("first_start")

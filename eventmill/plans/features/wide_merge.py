@@ -1,7 +1,6 @@
 """The merge of the five event types with every property that they carry, not just those of the feature export."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +43,8 @@ def merge_all_properties(lines: DataFrame) -> DataFrame:
 
     Null keys match and repeats multiply, as in the feature merge. A first start without starts stays.
     """
-    found = materialize(discover_columns(lines))
-    tables, names = [], {}
+    found = discover_columns(lines).collect()
+    shared, sides, names = {name: [] for name in SHARED_COLUMNS}, [], {}
     for event, side in SIDES.items():
         columns = columns_of(found, event)
         if clash := name_clashes(columns):
@@ -56,10 +55,14 @@ def merge_all_properties(lines: DataFrame) -> DataFrame:
             keys["conversationid"] = F.lit(None).cast("string")
         # The line's id tells repeated events apart, so that a flood of them can be spread over tasks.
         own = F.struct(F.col("line_id"), *(value.alias(name) for name, value in values.items()))
-        table = with_leaves(lines, event).withColumns({"day": F.col("export_day"), **keys, side: own})
-        tables.append(table.select("day", *keys, side))
+        is_own = F.col("event") == event
+        sides.append(F.when(is_own, own).alias(side))
+        for name, key in keys.items():
+            shared[name].append(F.when(is_own, key))
         names[side] = list(values)
-    sided = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables))
+    # One scan types the lines of all five events, each by the columns of its own.
+    key_columns = [F.coalesce(*per_event).alias(name) for name, per_event in shared.items()]
+    sided = materialize(with_leaves(lines, SIDES).select(F.col("export_day").alias("day"), *key_columns, *sides))
     merged = merge_sides(sided, scope=["day"], keep_unstarted=True)
     wide = [F.col(side)[name].alias(name) for side, own in names.items() for name in own]
     return merged.select("day", *SHARED_COLUMNS, *wide)

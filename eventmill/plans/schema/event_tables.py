@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -68,13 +68,13 @@ def discover_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def columns_of(found: DataFrame, event: str) -> list[Row]:
-    """The schema of one event's table, fetched from ``discover_columns``."""
-    return sorted(found.where(F.col("event") == event).select("property", "column_name", "data_type").collect())
+def columns_of(found: Sequence[Row], event: str) -> list[Row]:
+    """The schema of one event's table, out of the collected rows of ``discover_columns``."""
+    return sorted(column for column in found if column.event == event)
 
 
-def with_leaves(lines: DataFrame, event: str) -> DataFrame:
-    """The valid lines of one event, each with a map of its ``leaves``."""
+def with_leaves(lines: DataFrame, event: str | Collection[str]) -> DataFrame:
+    """The valid lines of one event or several, each with a map of its ``leaves``."""
     return lines_of_event(lines, event).withColumn("leaves", computed_once(F.map_from_entries(leaves())))
 
 
@@ -89,7 +89,7 @@ def typed_columns(columns: Sequence[Row]) -> dict[str, Column]:
             return F.transform(value.try_cast(data_type), unmarked)
         return unmarked(value.try_cast("string")).try_cast(data_type)
 
-    return {name: typed(key, data_type) for key, name, data_type in columns}
+    return {column.column_name: typed(column.property, column.data_type) for column in columns}
 
 
 def name_clashes(columns: Sequence[Row]) -> str:
@@ -106,9 +106,10 @@ def split_events(lines: DataFrame, folder: str) -> EventTables:
     A table in which two keys would share a column name is refused, since either choice would lose values.
     """
     outcome = EventTables(materialize(discover_columns(lines)), {}, {})
+    found = outcome.columns.collect()
 
     def write(event: str) -> None:
-        columns = columns_of(outcome.columns, event)
+        columns = columns_of(found, event)
         if clash := name_clashes(columns):
             log.error("Not writing the table of %r: %s", event, clash)
             outcome.refused[event] = clash

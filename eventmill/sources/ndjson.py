@@ -1,6 +1,8 @@
 """Parsing the provider's JSON lines, each of the form ``{"event": name, "properties": {...}}``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,11 +79,11 @@ def valid_lines(lines: DataFrame, properties: DataType = ALL_PROPERTIES) -> Data
     return parse_lines(lines, properties).where("valid").drop("valid")
 
 
-def lines_of_event(lines: DataFrame, name: str, properties: DataType = ALL_PROPERTIES) -> DataFrame:
-    """The ``valid_lines`` of one event. Lines that neither spell out its name nor use escapes are not parsed."""
-    text = F.col("line_text")
-    candidates = lines.where(text.contains(name) | text.contains("\\"))
-    return valid_lines(candidates, properties).where(F.col("event") == name)
+def lines_of_event(lines: DataFrame, name: str | Collection[str], properties: DataType = ALL_PROPERTIES) -> DataFrame:
+    """The ``valid_lines`` of one event or several. Lines with neither such a name nor escapes are not parsed."""
+    names = [name] if isinstance(name, str) else list(name)
+    candidates = lines.where(reduce(or_, (F.col("line_text").contains(text) for text in [*names, "\\"])))
+    return valid_lines(candidates, properties).where(F.col("event").isin(names))
 
 
 def identity_columns(read: Callable[[str], Column] = property_of) -> list[Column]:

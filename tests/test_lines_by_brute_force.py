@@ -21,7 +21,7 @@ from eventmill.plans.features.wide_merge import (
     merge_event_tables,
 )
 from eventmill.plans.ingest.declared import DECLARED_PROPERTIES, DEVICE_PROPERTIES
-from tests.support import assert_matches_sql, assert_same_rows, line, lines_table, read_rows
+from tests.support import assert_matches_sql, assert_same_rows, line, lines_table, read_rows, rows_of
 
 INTEGERS = "conversation_index duration_s emotion_before_scaled emotion_after_scaled screen_height screen_width".split()
 
@@ -70,6 +70,34 @@ def test_the_full_width_merge(spark, sample_dir):
     assert_same_rows(merge_event_tables(spark, sample_dir), expected)
 
 
+def test_each_event_keeps_its_own_keys_and_types_in_the_full_width_merge(spark):
+    # Made-up lines with null, empty and numeric keys, a repeat, an escaped event name and broken text.
+    started = line(START, {"Distinct_ID": "7", "Conversation ID": 1, "n": 2})
+    texts = [
+        line(FIRST_START, {"distinct_id": 7, "Conversation ID": "ignored", "n": "text"}),
+        line(FIRST_START, {"n": "nobody"}),
+        line(FIRST_START, {"distinct_id": ""}),
+        started,
+        started.replace("Started", "St\\u0061rted"),
+        line(COMPLETION, {"distinct_id": "7", "conversation-id": "1", "n": 0.5}),
+        line(EXPERIMENT, {"distinct_id": None, "n": True}),
+        line("Other", {"distinct_id": "7", "n": START}),
+        *[started[:-1], "", None],
+    ]
+    merged = merge_all_properties(lines_table(spark, texts))
+    assert rows_of(merged, "distinct_id", "conversationid", "ncomfirsta", "nconsta", "nconcom", "nabonbvoi") == [
+        ("", None, None, None, None, None),
+        *[("7", "1", "text", 2, 0.5, None)] * 2,
+        (None, None, "nobody", None, None, True),
+    ]
+    assert not [name for name in merged.columns if name.endswith("subcon")]
+
+
+def test_the_full_width_merge_of_no_lines_has_only_its_keys(spark):
+    merged = merge_all_properties(lines_table(spark, []))
+    assert merged.columns == ["day", "distinct_id", "conversationid"] and merged.isEmpty()
+
+
 def test_keys_that_share_a_name_stop_the_full_width_merge(spark):
     with pytest.raises(AmbiguousColumns, match="osconsta"):
         merge_all_properties(lines_table(spark, [line(START, {"$os": "a", "OS": "b"})]))

@@ -10,7 +10,7 @@ from eventmill.operators import joins
 from eventmill.operators.copies import expand_copies
 from eventmill.operators.windows import with_previous, with_running
 from eventmill.plans.audits.extracts import require_columns
-from eventmill.plans.features import conversations, deduplicated, merge, point_in_time, timing, users
+from eventmill.plans.features import conversations, deduplicated, merge, point_in_time, timing, users, wide_merge
 from eventmill.plans.ingest.history import select_day_events
 from eventmill.scratch import materialize
 from eventmill.sources.tables import read_app_events, read_export_lines, small_table
@@ -103,6 +103,13 @@ def test_the_feature_merge_scans_the_events_once_and_shuffles_little(spark, samp
     assert "SortMergeJoin" not in plans
 
 
+def test_the_full_width_merge_types_all_events_in_one_scan_and_sizes_them_once(spark, sample_dir, stored_plans):
+    wide_merge.merge_event_tables(spark, sample_dir)
+    *_, typed, sized, merged = stored_plans
+    assert typed.count("FileScan") == 1
+    assert "partial_count(start" in sized and "partial_count(start" not in merged
+
+
 def test_adaptive_execution_can_split_a_stuck_clock(spark, like_a_cluster, configure):
     configure(
         {
